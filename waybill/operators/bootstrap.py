@@ -1,0 +1,42 @@
+"""The Poisson bootstrap for statistics that are functions of sums."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RESAMPLES = 600
+
+
+def resampled_sums(
+    units: DataFrame, by: Sequence[str], counts: Sequence[str], resamples: int = RESAMPLES
+) -> DataFrame:
+    """Per group and ``resample``, the sums of whole-number columns over units drawn again.
+
+    Resample 0 is the sample itself. In the others each unit is drawn a Poisson(1) number of times.
+    Units with equal counts are interchangeable, so m of them take one Poisson(m) draw together, and
+    the work follows the number of distinct units. Seeds come from the counts themselves, so neither
+    the partitioning nor a retried task changes the result.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def draws(sizes: pd.Series, seeds: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                np.append(size, np.random.default_rng(seed).poisson(size, resamples))
+                for size, seed in zip(sizes, seeds, strict=True)
+            ]
+        )
+
+    kinds = units.groupBy(*by, *counts).agg(F.count("*").alias("_size"))
+    seed = F.shiftrightunsigned(F.xxhash64(*by, *counts), 1)
+    # Each row is about to grow by the number of resamples, which its present size doesn't show.
+    spread = kinds.repartition(units.sparkSession.sparkContext.defaultParallelism, seed)
+    drawn = spread.select(*by, *counts, F.posexplode(draws("_size", seed)).alias("resample", "_times"))
+    return drawn.groupBy(*by, "resample").agg(
+        *(F.sum(F.col(name) * F.col("_times")).alias(name) for name in counts)
+    )
