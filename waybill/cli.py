@@ -1,0 +1,247 @@
+"""Order-fulfillment and customer-sentiment analytics on Spark."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from argparse import Namespace as Arguments
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waybill.jobs import changes, dashboard, database, full_build, ingest, publish, refresh
+from waybill.model import exports
+from waybill.model.tables import DEFAULT_CALENDAR, FACT_ORDER_ITEMS, Calendar
+from waybill.plans.staging import stage
+from waybill.queries.catalog import all_queries
+from waybill.reports import raw_audit
+from waybill.session import build_session
+from waybill.sources import csv, jdbc, parquet
+from waybill.sources.scratch import small_table
+from waybill.streaming import tables as live
+from waybill.warehouse import Warehouse
+
+log = logging.getLogger("waybill")
+
+Command = Callable[[SparkSession, Arguments], DataFrame]
+
+
+class Incomplete(RuntimeError):
+    """A job ran to its end, but its report shows that it left work undone."""
+
+
+def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Count the defects of every CSV file in a folder."""
+    return raw_audit.audit(csv.read_csv_folder(spark, arguments.source))
+
+
+def _profile(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the columns of every CSV file in a folder."""
+    return raw_audit.schema_profiles(csv.read_csv_folder(spark, arguments.source))
+
+
+def _build(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Go from a folder of CSV exports to published views and headline figures."""
+    return full_build.build_warehouse(
+        spark,
+        arguments.source,
+        arguments.warehouse,
+        prefix=arguments.prefix,
+        manifest=arguments.manifest,
+        calendar=_calendar(arguments),
+    )
+
+
+def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load a folder of CSV exports into the staging tables."""
+    warehouse = _warehouse(spark, arguments)
+    statuses = ingest.ingest(warehouse, arguments.source, arguments.manifest)
+    return ingest.ingest_report(warehouse, statuses)
+
+
+def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Rebuild the star schema from staging and publish the views."""
+    warehouse = _warehouse(spark, arguments)
+    star = warehouse.star(_calendar(arguments))
+    load = refresh.load_strictly if arguments.strict else refresh.refresh_star
+    report = load(warehouse, star)
+    publish.publish_views_if_ready(warehouse)
+    return report
+
+
+def _rejects(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Count the rows that each rule kept out of the star schema."""
+    return refresh.rejection_summary(_warehouse(spark, arguments))
+
+
+def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Apply the change feed to the stored orders and the stored fact."""
+    warehouse = _warehouse(spark, arguments)
+    raw = parquet.read_export(spark, arguments.source, exports.ORDER_UPDATES)
+    feed = stage(exports.ORDER_UPDATES, raw)
+    return _row_count(changes.merge_fact(warehouse, warehouse.star(), feed, checked=True))
+
+
+def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Refresh the result tables behind the dashboard."""
+    return dashboard.refresh_dashboard(_warehouse(spark, arguments))
+
+
+def _deliver(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Copy the staging tables to the database that the environment names."""
+    connection = jdbc.Database.from_environment()
+    if connection is None:
+        raise ValueError(f"{jdbc.URL_VARIABLE} is not set")
+    return database.deliver_staging(_warehouse(spark, arguments).star(), connection)
+
+
+def _stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Keep a live table current as files arrive."""
+    warehouse = _warehouse(spark, arguments)
+    follow = partial(parquet.stream_export, spark, arguments.source)
+    match arguments.table:
+        case live.STAGED_ORDERS:
+            landing = csv.stream_csv_export(spark, arguments.source, exports.ORDERS)
+            keep, inputs = live.keep_staged_orders, [landing]
+        case live.FACT:
+            keep, inputs = live.keep_fact, [follow(exports.ORDER_ITEMS), warehouse.star()]
+        case live.DAILY_ORDER_VOLUME:
+            keep, inputs = live.keep_daily_order_volume, [follow(exports.ORDERS)]
+        case live.ORDER_STATE:
+            keep, inputs = live.keep_order_state, [follow(exports.ORDER_UPDATES)]
+        case live.SELLER_SENTIMENT:
+            fact = warehouse.read(FACT_ORDER_ITEMS.name)
+            keep, inputs = live.keep_seller_sentiment, [follow(exports.ORDER_REVIEWS), fact]
+        case live.LATE_REVIEW_ALERTS:
+            inputs = [follow(exports.ORDERS), follow(exports.ORDER_REVIEWS)]
+            keep = live.keep_late_review_alerts
+    keep(warehouse, *inputs, every=arguments.every).awaitTermination()
+    return _row_count(warehouse.live.read(arguments.table))
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a SQL statement over the warehouse's tables and views."""
+    publish.attach(_warehouse(spark, arguments))
+    return spark.sql(arguments.statement)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fold pending changes into their tables, and list the folders that are no longer needed."""
+    folders = []
+    for namespace in _warehouse(spark, arguments).namespaces:
+        for table in namespace.tables():
+            namespace.compact(table)
+        folders += namespace.superseded()
+    return small_table(spark, zip(folders), "superseded_folder string")
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a ready-made query over a folder of Parquet exports."""
+    return all_queries()[arguments.name](spark, arguments.source)
+
+
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    return Warehouse(spark, arguments.warehouse, arguments.prefix)
+
+
+def _calendar(arguments: Arguments) -> Calendar:
+    return Calendar(*arguments.calendar) if arguments.calendar else DEFAULT_CALENDAR
+
+
+def _row_count(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("count(*) AS rows_stored")
+
+
+def _manifest(path: str) -> ingest.Manifest:
+    by_table = {export.staging_name: export for export in exports.EXPORTS}
+    try:
+        named = json.loads(Path(path).read_text(encoding="utf-8"))
+        return {file: by_table[table] for file, table in named.items()}
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    except KeyError as error:
+        raise argparse.ArgumentTypeError(f"{error} is not one of {', '.join(by_table)}") from error
+
+
+_ARGUMENTS = {
+    "source": {"help": "the folder of exports"},
+    "warehouse": {"help": "the warehouse's root folder"},
+    "statement": {"help": "for example: SELECT * FROM analytics.vw_executive_overview"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "table": {"choices": live.TABLES, "metavar": "table", "help": "one of: %(choices)s"},
+    "--manifest": {
+        "type": _manifest,
+        "default": ingest.DEFAULT_MANIFEST,
+        "help": "a JSON file that maps file names to staging tables",
+    },
+    "--calendar": {
+        "nargs": 2,
+        "type": date.fromisoformat,
+        "metavar": ("FIRST", "LAST"),
+        "help": "the days of the date dimension (default: 2016 to 2018)",
+    },
+    "--strict": {"action": "store_true", "help": "refuse a table that has any offending row"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running at this interval, such as '5 minutes'"},
+    "--prefix": {"default": "", "help": "put before the names of the warehouse's databases"},
+    "--output": {"metavar": "FOLDER", "help": "write the result to this new folder, as Parquet"},
+    "--show": {"type": int, "default": 100, "metavar": "ROWS", "help": "print at most this many"},
+    "--master": {"help": "the Spark master, if spark-submit doesn't give one"},
+}
+
+_COMMANDS: dict[Command, Sequence[str]] = {
+    _audit: ["source"],
+    _profile: ["source"],
+    _build: ["source", "warehouse", "--manifest", "--calendar"],
+    _ingest: ["source", "warehouse", "--manifest"],
+    _refresh: ["warehouse", "--calendar", "--strict"],
+    _rejects: ["warehouse"],
+    _merge: ["source", "warehouse"],
+    _dashboard: ["warehouse"],
+    _deliver: ["warehouse"],
+    _stream: ["table", "source", "warehouse", "--every"],
+    _sql: ["warehouse", "statement"],
+    _compact: ["warehouse"],
+    _query: ["name", "source"],
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waybill", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, names in _COMMANDS.items():
+        title, summary = command.__name__.lstrip("_"), command.__doc__
+        subparser = commands.add_parser(title, help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        prefix = ["--prefix"] if "warehouse" in names else []
+        for name in (*names, *prefix, "--output", "--show", "--master"):
+            subparser.add_argument(name, **_ARGUMENTS[name])
+    return parser
+
+
+def _run(arguments: Arguments) -> None:
+    result = arguments.command(build_session(arguments.master), arguments)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.show, truncate=False)
+    if arguments.command in (_ingest, _refresh) and "status" in result.columns:
+        undone = result.where("status != 'loaded'").select("table_name", "status").collect()
+        if undone:
+            raise Incomplete(", ".join(f"{table} is {status}" for table, status in undone))
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it failed or left a table missing or refused."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        _run(arguments)
+    except (Incomplete, full_build.IncompleteDelivery, FileNotFoundError, ValueError) as error:
+        log.error("%s", error)
+        return 1
+    return 0

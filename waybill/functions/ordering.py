@@ -8,4 +8,5 @@ from pyspark.sql import functions as F
 
 def nulls_last(*columns: Column) -> Column:
     """A struct of the columns that orders by each in turn, ascending with nulls last."""
-    return F.struct(*(part for column in columns for part in (column.isNull(), column)))
+    pairs = ((column.isNull().alias(f"_is_null_{n}"), column) for n, column in enumerate(columns))
+    return F.struct(*(part for pair in pairs for part in pair))

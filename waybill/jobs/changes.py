@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
-from waybill.operators.constraints import conform
+from waybill.operators.constraints import conform, rejected_rows, screen, sound_rows
 from waybill.operators.joins import carry_selection
 from waybill.plans.fact import fact_order_items, order_facts
 from waybill.plans.star import Star
@@ -56,19 +56,28 @@ def merge_orders(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return warehouse.staging.merge(ORDERS.staging_name, _KEY, newer.select(*stored.columns))
 
 
-def merge_fact(warehouse: Warehouse, star: Star, changes: DataFrame) -> DataFrame:
+def merge_fact(
+    warehouse: Warehouse, star: Star, changes: DataFrame, *, checked: bool = False
+) -> DataFrame:
     """Merge staged changes into the stored orders, then rebuild those orders' rows in the fact.
 
-    Items and customers come from ``star``; no row is rejected. Every order in the feed is rebuilt
-    from its stored state, not only those that just changed, so a run that stopped between the two
-    tables is completed by the next. Returns the stored fact.
+    Items and customers come from ``star``. With ``checked``, rebuilt rows that break a constraint
+    are set aside as a refresh would; without, none is. Every order in the feed is rebuilt from its
+    stored state, not only those that just changed, so a run that stopped between two tables is
+    completed by the next. Returns the stored fact.
     """
+    fact = FACT_ORDER_ITEMS
+    orders = merge_orders(warehouse, changes)
     # Storing the two small sides tells the planner their size, so that it can broadcast them past
     # the customers and the items instead of shuffling those.
-    current = materialize(carry_selection(_changed(merge_orders(warehouse, changes)), changes, _KEY))
-    order_half = materialize(order_facts(current, star.staged(CUSTOMERS)))
-    rows = conform(fact_order_items(star.staged(ORDER_ITEMS), order_half), FACT_ORDER_ITEMS)
-    return warehouse.analytics.merge(FACT_ORDER_ITEMS.name, _KEY, rows, keys=current)
+    touched = materialize(carry_selection(_changed(orders), changes, _KEY))
+    order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
+    rows = fact_order_items(star.staged(ORDER_ITEMS), order_half)
+    if checked:
+        screened = materialize(screen(rows, fact, warehouse.analytics.read))
+        warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
+        rows = sound_rows(screened)
+    return warehouse.analytics.merge(fact.name, _KEY, conform(rows, fact), keys=touched)
 
 
 def _changed(orders: DataFrame) -> DataFrame:

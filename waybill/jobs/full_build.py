@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.jobs.ingest import DEFAULT_MANIFEST, LOADED, Manifest, ingest
 from waybill.jobs.publish import publish_views, published_views
-from waybill.jobs.refresh import refresh_dimensions, refresh_fact
+from waybill.jobs.refresh import refresh_star
 from waybill.model.exports import EXPORTS
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar
 from waybill.plans.views import with_tally
@@ -36,9 +36,7 @@ def build_warehouse(
     statuses = ingest(warehouse, source_folder, manifest)
     if absent := [e.staging_name for e in EXPORTS if statuses.get(e.staging_name) != LOADED]:
         raise IncompleteDelivery(f"{source_folder} has no file for {', '.join(absent)}")
-    star = warehouse.star(calendar)
-    refresh_dimensions(warehouse, star)
-    refresh_fact(warehouse, star)
+    refresh_star(warehouse, warehouse.star(calendar))
     publish_views(warehouse)
     overview, bottlenecks, sentiment = published_views(warehouse)
     return headline_figures(overview, bottlenecks, with_tally(sentiment))

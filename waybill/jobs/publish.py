@@ -10,6 +10,7 @@ from waybill.model.views import REPORT_VIEWS, View
 from waybill.operators.reshape import stack
 from waybill.plans.views import view_sql
 from waybill.session import in_parallel
+from waybill.sources.tables import Namespace
 from waybill.warehouse import Warehouse
 
 # The stored tables that the views read.
@@ -31,6 +32,18 @@ def publish_views(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, publish, REPORT_VIEWS)
 
 
+def publish_views_if_ready(warehouse: Warehouse) -> None:
+    """Publish the views unless a table that they read has never been loaded."""
+    if all(warehouse.home_of(table).exists(table) for table in VIEW_TABLES):
+        publish_views(warehouse)
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Name a stored warehouse's tables and views in a session that has no lasting metastore."""
+    in_parallel(warehouse.spark, Namespace.attach, warehouse.namespaces)
+    publish_views_if_ready(warehouse)
+
+
 def published_views(warehouse: Warehouse) -> list[DataFrame]:
     """The executive, logistics and sentiment views, read from the catalog by their names."""
     names = [warehouse.catalog_name(view.name) for view in REPORT_VIEWS]

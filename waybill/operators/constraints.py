@@ -137,3 +137,13 @@ def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     tests |= {f"no_parent:{column}": test for column, test in orphaned.items()}
     reasons = F.trim(F.concat_ws(" ", "_faults", _names_of_true(tests)))
     return looked_up.select(*table.columns, "copies", reasons.alias("reasons"))
+
+
+def sound_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that break no rule, with the table's columns only."""
+    return screened.where("reasons = ''").drop("copies", "reasons")
+
+
+def rejected_rows(screened: DataFrame) -> DataFrame:
+    """The screened rows that break a rule, with ``reasons`` as an array."""
+    return screened.where("reasons != ''").withColumn("reasons", F.split("reasons", " "))

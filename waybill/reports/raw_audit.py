@@ -127,6 +127,11 @@ def _audit_table(rows: DataFrame) -> DataFrame:
     return counts.union(repeats.select(F.lit("repeated_id"), "extra_rows"))
 
 
+def schema_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The position, inferred kind and filled count of every column of the named tables."""
+    return stack("table_name", {name: profiling.schema_profile(t) for name, t in tables.items()})
+
+
 def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count each kind of defect in the named tables: ``table_name``, ``finding``, ``row_count``.
 

@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Hot join keys are split by adaptive execution. The last setting allows that in plain SQL over the
-# published views too, where it costs an extra shuffle.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Hot join keys are split by adaptive execution. Forcing it covers plain SQL over the published
+    # views too, where the split can cost an extra shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_PARALLEL_JOBS = 12

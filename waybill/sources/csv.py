@@ -98,6 +98,8 @@ def read_csv_export(spark: SparkSession, path: str, export: Export) -> DataFrame
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read every ``*.csv`` in a folder, by its name without the extension."""
     files = [entry for entry in Location(spark, folder).entries() if entry.name.endswith(".csv")]
+    if not files:
+        raise FileNotFoundError(f"there is no CSV file in {folder}")
     tables = in_parallel(spark, lambda file: read_csv(spark, file.path), files)
     return {file.name.removesuffix(".csv"): rows for file, rows in zip(files, tables, strict=True)}
 

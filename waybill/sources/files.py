@@ -49,6 +49,8 @@ class Location:
 
     def entries(self) -> list[Entry]:
         """The folder's entries by name, or the file itself. Hidden names are left out."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.url} doesn't exist")
         found = (
             Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
             for status in self._system.listStatus(self._path)

@@ -95,6 +95,9 @@ class Namespace:
     def exists(self, table: str) -> bool:
         return self._find(table) is not None
 
+    def tables(self) -> list[str]:
+        return list(filter(self.exists, self._subfolders(self.root)))
+
     def location(self, table: str) -> str:
         """The folder of the table's current version."""
         return self._path(table, self._current(table).folder)
@@ -162,15 +165,14 @@ class Namespace:
 
     def attach(self) -> None:
         """Name all stored tables in the catalog, for a session that has no lasting metastore."""
-        for table in self._table_folders():
-            if version := self._find(table):
-                self._register(table, version)
+        for table in self.tables():
+            self._register(table, self._current(table))
 
     def superseded(self) -> list[str]:
         """The folders older than their table's current version that it no longer needs."""
         return [
             self._path(table, folder)
-            for table in self._table_folders()
+            for table in self._subfolders(self.root)
             if (current := self._find(table))
             for folder in self._version_folders(table)
             if folder < current.folder and folder != current.base
@@ -187,9 +189,6 @@ class Namespace:
         entries = location.entries() if location.exists() else []
         return [entry.name for entry in entries if entry.is_folder]
 
-    def _table_folders(self) -> list[str]:
-        return self._subfolders(self.root)
-
     def _version_folders(self, table: str) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, self._subfolders(f"{self.root}/{table}")))
 

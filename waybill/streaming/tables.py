@@ -26,6 +26,14 @@ DAILY_ORDER_VOLUME = "daily_order_volume"
 ORDER_STATE = "order_state"
 SELLER_SENTIMENT = "seller_sentiment"
 LATE_REVIEW_ALERTS = "late_review_alerts"
+TABLES = (
+    STAGED_ORDERS,
+    FACT,
+    DAILY_ORDER_VOLUME,
+    ORDER_STATE,
+    SELLER_SENTIMENT,
+    LATE_REVIEW_ALERTS,
+)
 
 
 def keep_staged_orders(
