@@ -170,7 +170,8 @@ class _Marketplace:
 
     def customer(self, number: int) -> dict:
         person = self.usually(self.key("u", 200), "", "u" * 51)
-        return {"customer_id": f"c{number}", "customer_unique_id": person, **self.address("customer")}
+        ids = {"customer_id": f"c{number}", "customer_unique_id": person}
+        return ids | self.address("customer")
 
     def seller(self, number: int) -> dict:
         return {"seller_id": f"s{number}", **self.address("seller")}
@@ -182,7 +183,8 @@ class _Marketplace:
             else str(self.random.randint(10, 50))
             for name in exports.LISTING_FIGURES + exports.PACKAGE_SIZES
         }
-        return {"product_id": f"p{number}", "product_category_name": self.pick(CATEGORIES), **measures}
+        category = self.pick(CATEGORIES)
+        return {"product_id": f"p{number}", "product_category_name": category, **measures}
 
     def point(self) -> dict:
         place = self.random.randrange(len(ZIPS))

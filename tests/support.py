@@ -60,7 +60,11 @@ def tidy_rows() -> dict[Export, list[dict]]:
         ],
         "order_items": [("o1", 1, *item), ("o1", 2, *item), ("o1", 3, *item), ("o2", 1, *item)],
         "order_payments": [("o1", 1, "card", 1, Decimal(36)), ("o2", 1, "card", 1, Decimal(12))],
-        "order_reviews": [("r1", "o1", 1, *comment), ("r2", "o1", 5, *comment), ("r3", "o2", 4, *comment)],
+        "order_reviews": [
+            ("r1", "o1", 1, *comment),
+            ("r2", "o1", 5, *comment),
+            ("r3", "o2", 4, *comment),
+        ],
         "customers": [("c1", "u1", "7301", "alba", "AA"), ("c2", "u2", "7301.0", "alba", "AA")],
         "products": [("p1", "casa", *["10"] * 7)],
         "sellers": [("s1", "07301", "alba", "AA")],

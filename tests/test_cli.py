@@ -66,7 +66,7 @@ def test_a_query_is_printed(spark, odd, capsys):
     assert "Anomalous Flow" in capsys.readouterr().out
 
 
-def test_a_missing_file_is_reported_and_fails_the_command(spark, target, tidy_csv, tmp_path, caplog):
+def test_a_missing_file_fails_the_command(spark, target, tidy_csv, tmp_path, caplog):
     manifest = tmp_path / "manifest.json"
     manifest.write_text(json.dumps({"raw_sellers.csv": "stg_sellers", "gone.csv": "stg_orders"}))
 

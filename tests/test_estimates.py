@@ -15,7 +15,8 @@ CATEGORY = "product_category_name_english"
 
 
 def test_distinct_buyers_are_close_at_every_level(spark, exports_folder):
-    fact, people = (sql_frame(name, exports_folder) for name in ("fact_order_items", "dim_customers"))
+    fact = sql_frame("fact_order_items", exports_folder)
+    people = sql_frame("dim_customers", exports_folder)
     rows = fact.dropna(subset="customer_unique_id").merge(people, on="customer_unique_id")
     groups: dict[tuple, list] = {}
     for row in rows[rows.purchase_date_key.between(20160101, 20181231)].itertuples():
@@ -86,8 +87,9 @@ def test_penalty_interval_agrees_with_resampling_orders(spark, exports_folder):
 
 def test_adjusted_scores_hold_together(spark, exports_folder):
     view = sql_frame("customer_sentiment", exports_folder).dropna(subset="review_score")
-    levels = {"seller": view.seller_id, "category": view[CATEGORY], "late": view.is_late.astype(str)}
-    found = {row[:2]: row for row in reviews.seller_adjusted_scores(spark, exports_folder).collect()}
+    levels = {"seller": view.seller_id, "category": view[CATEGORY], "late": view.is_late.map(str)}
+    result = reviews.seller_adjusted_scores(spark, exports_folder)
+    found = {row[:2]: row for row in result.collect()}
 
     assert found.keys() == {(factor, level) for factor in levels for level in levels[factor]}
     effects = {f: np.array([found[f, level].effect for level in levels[f]]) for f in levels}

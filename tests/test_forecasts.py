@@ -7,7 +7,6 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.odd_exports import odd_rows
 from tests.support import assert_same_rows, sql_frame, write_exports
@@ -91,7 +90,8 @@ def test_later_milestones_do_not_reach_a_purchase_forecast(spark, odd, tmp_path,
     later, rows = {row.order_id for row in before}, odd_rows()
     for order in rows[exports.ORDERS]:
         if order["order_id"].strip() in later:
-            order.update(dict.fromkeys(exports.MILESTONES[1:4], "2019-06-01"), order_status="delivered")
+            order |= dict.fromkeys(exports.MILESTONES[1:4], "2019-06-01")
+            order["order_status"] = "delivered"
 
     after = query(spark, write_exports(tmp_path, rows)).collect()
 
@@ -128,8 +128,9 @@ def test_a_stored_model_recovers_a_slope_and_a_level(spark, tmp_path):
 
 @pytest.mark.parametrize(("size", "expected"), [(0, 0.5), (8, 0.1)])
 def test_a_risk_with_nothing_to_learn_is_constant(spark, tmp_path, size, expected):
-    history = spark.range(size).select(F.col("id").alias("x"), F.lit("a").alias("shop"), F.lit(0).alias("y"))
+    history = spark.range(size).selectExpr("id AS x", "'a' AS shop", "0 AS y")
     design = Design("y", ["x"], {"shop": ["y"]}, logistic=True)
     model = LinearModel.fit(history, design, str(tmp_path / "model"))
 
-    assert model.score(spark.sql("SELECT 3 AS x, 'a' AS shop")).first().score == pytest.approx(expected)
+    scored = model.score(spark.sql("SELECT 3 AS x, 'a' AS shop"))
+    assert scored.first().score == pytest.approx(expected)

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tests import support
 from waybill.functions import logistics, text, times
+from waybill.functions.logistics import CANCELED_WITH_ARRIVAL, DELIVERED_WITHOUT_ARRIVAL
 from waybill.model.exports import MILESTONES
 from waybill.plans.fact import with_delivery
 from waybill.sources.scratch import small_table
 
+LOOKS_LIKE_A_TIME = r"[0-9]{4}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})?"
+
 in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
@@ -54,7 +57,7 @@ def test_parse_number_equals_pythons(spark, values):
 
 
 @in_batches
-@given(values=batches(st.from_regex(r"[0-9]{4}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})?", fullmatch=True)))
+@given(values=batches(st.from_regex(LOOKS_LIKE_A_TIME, fullmatch=True)))
 def test_parse_time_equals_pythons(spark, values):
     def expected(value: str) -> datetime | None:
         try:
@@ -65,15 +68,27 @@ def test_parse_time_equals_pythons(spark, values):
     assert apply(spark, times.parse_time, values) == list(map(expected, values))
 
 
+def test_one_wrong_character_makes_a_time_unreadable(spark):
+    usual = "2018-03-04 10:20:30"
+    wrong = [
+        usual[:place] + character + usual[place + skipped :]
+        for place in range(len(usual) + 1)
+        for character in " \t+-.:Zx\x00"
+        for skipped in (0, 1)
+    ]
+    assert set(apply(spark, times.parse_time, set(wrong) - {usual})) == {None}
+
+
 def test_what_a_cast_would_accept_is_still_unreadable(spark):
     numbers = ["nan", "Infinity", "1d", "1f", "0x1p3", "1e999", "1\n", None]
-    moments = ["2018", "2018-03", "2018-3-4", "2018-03-04 10:00", "2018-03-04 10:00:00Z", "now", None]
+    moments = ["2018", "2018-03", "2018-3-4", "2018-03-04 10:00", "2018-03-04 10:00:00Z", "now"]
     assert set(apply(spark, text.parse_number, numbers)) == {None}
-    assert set(apply(spark, times.parse_time, moments)) == {None}
+    assert set(apply(spark, times.parse_time, [*moments, None])) == {None}
 
 
 def test_pad_zip(spark):
-    cases = {"4195": "04195", "4195.0": "04195", "123456": "123456", "": "00000", "x": "0000x", None: None}
+    cases = {"4195": "04195", "4195.0": "04195", "123456": "123456", "": "00000", "x": "0000x"}
+    cases[None] = None
     assert apply(spark, text.pad_zip, cases) == list(cases.values())
 
 
@@ -91,8 +106,8 @@ DELIVERIES = [
     (("delivered", "01 12:00", "05 12:00"), (None, 4, 4, -4, 0, "delivered")),
     (("delivered", "06 00:00", "05 00:00"), (4, None, 3, -5, 0, "delivered")),
     (("delivered", "10 12:00", "11 12:00"), (8, 1, 10, 1, 1, "delivered")),
-    (("delivered", "03 23:00", None), (2, None, None, None, 0, logistics.DELIVERED_WITHOUT_ARRIVAL)),
-    (("canceled", "03 23:00", "13 00:00"), (2, 9, None, 3, 1, logistics.CANCELED_WITH_ARRIVAL)),
+    (("delivered", "03 23:00", None), (2, None, None, None, 0, DELIVERED_WITHOUT_ARRIVAL)),
+    (("canceled", "03 23:00", "13 00:00"), (2, 9, None, 3, 1, CANCELED_WITH_ARRIVAL)),
     (("canceled", None, None), (None, None, None, None, 0, "canceled")),
     (("Delivered", None, None), (None, None, None, None, 0, "Delivered")),
 ]

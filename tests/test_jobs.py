@@ -50,7 +50,7 @@ def test_a_build_that_stopped_finishes_when_run_again(warehouse, tidy_csv, monke
 
     figures = build(warehouse, tidy_csv)
 
-    assert [tuple(map(float, row)) for row in rows_of(figures)] == [(4, 2, 48, 0.25, 1, 7.5, 3 / 7, -1)]
+    assert rows_of(figures) == [(4, 2, 48, 0.25, 1, 7.5, 3 / 7, -1)]
     assert [warehouse.read(table.name).count() for table in STAR_TABLES] == [2, 1, 1, 1, 2, 1096, 4]
     report = dashboard.refresh_dashboard(warehouse).where("table_name = 'executive_kpis'")
     assert rows_of(report) == [("executive_kpis", 1, 4, 16)]
@@ -76,10 +76,15 @@ def test_a_missing_file_keeps_its_table_and_stops_the_build(spark, warehouse, ti
 
 def test_a_strict_load_stores_sound_tables_and_keeps_refused_ones(spark, warehouse, tmp_path):
     rows = tidy_rows()
-    first = refresh.load_strictly(warehouse, Star.from_exports(spark, write_exports(tmp_path / "1", rows)))
+
+    def load(folder):
+        star = Star.from_exports(spark, write_exports(folder, rows))
+        return refresh.load_strictly(warehouse, star)
+
+    first = load(tmp_path / "first")
     rows[exports.SELLERS].append({"seller_id": "s1", "seller_city": "elsewhere"})
     rows[exports.ORDER_ITEMS].pop()
-    second = refresh.load_strictly(warehouse, Star.from_exports(spark, write_exports(tmp_path / "2", rows)))
+    second = load(tmp_path / "second")
 
     assert {row.status for row in first.collect()} == {"loaded"}
     assert_same_rows(
@@ -95,7 +100,8 @@ def test_the_calendar_decides_which_purchases_are_kept(spark, warehouse, tmp_pat
     report = refresh.refresh_star(warehouse, star)
 
     assert rows_of(report.where(F.col("table_name") == FACT)) == [(FACT, 4, 1, 3)]
-    assert rows_of(refresh.rejection_summary(warehouse)) == [(FACT, "no_parent:purchase_date_key", 3)]
+    summary = refresh.rejection_summary(warehouse)
+    assert rows_of(summary) == [(FACT, "no_parent:purchase_date_key", 3)]
 
 
 def test_rejections_are_counted_under_each_rule(spark, odd):
@@ -104,10 +110,13 @@ def test_rejections_are_counted_under_each_rule(spark, odd):
     loaded_sellers = sellers[sellers.sound].seller_id
 
     assert summary["dim_sellers", "shared_key"] == sellers.seller_id.duplicated(keep=False).sum()
-    assert summary["dim_sellers", "too_large:seller_city"] == (sellers.seller_city.str.len() > 50).sum()
+    long_cities = sellers.seller_city.str.len() > 50
+    assert summary["dim_sellers", "too_large:seller_city"] == long_cities.sum()
     assert summary[FACT, "null:price"] == items.price.isna().sum()
-    assert summary[FACT, "shared_key"] == items.duplicated(list(FACT_ORDER_ITEMS.key), keep=False).sum()
-    assert summary[FACT, "no_parent:seller_id"] == (~items.seller_id.dropna().isin(loaded_sellers)).sum()
+    sharers = items.duplicated(list(FACT_ORDER_ITEMS.key), keep=False)
+    assert summary[FACT, "shared_key"] == sharers.sum()
+    orphans = ~items.seller_id.dropna().isin(loaded_sellers)
+    assert summary[FACT, "no_parent:seller_id"] == orphans.sum()
 
 
 def test_published_views_equal_the_plans_and_follow_their_tables(spark, warehouse, odd):
@@ -115,6 +124,7 @@ def test_published_views_equal_the_plans_and_follow_their_tables(spark, warehous
     refresh.store_unchecked(warehouse, star, publish.VIEW_TABLES)
     for _ in range(2):
         publish.publish_views(warehouse)
+    publish.alias_views(warehouse)
 
     for view, published in zip(REPORT_VIEWS, publish.published_views(warehouse), strict=True):
         assert published.dtypes == star.view(view).dtypes
@@ -150,7 +160,8 @@ def test_changes_may_come_in_any_order_twice_and_across_a_stop(spark, warehouse,
         fact = changes.merge_fact(warehouse, star, batch)
 
     assert_same_rows(warehouse.read("stg_orders"), loads.orders_upsert(spark, odd))
-    assert_same_rows(fact.select(*FACT_ORDER_ITEMS.columns), loads.fact_incremental_merge(spark, odd))
+    in_one_batch = loads.fact_incremental_merge(spark, odd)
+    assert_same_rows(fact.select(*FACT_ORDER_ITEMS.columns), in_one_batch)
 
 
 def test_a_checked_merge_gives_what_a_full_refresh_would(spark, warehouse, odd):

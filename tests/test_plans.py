@@ -60,7 +60,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, odd):
 
 
 def generated_star(spark, **hot_columns: list[str]) -> Star:
-    """A marketplace of ``ROWS`` rows per table, where one value fills a third of each hot column."""
+    """A marketplace of ``ROWS`` rows per table. One value fills a third of each hot column."""
     keys = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id")
     values = {
         **dict.fromkeys((*keys, "product_category_name"), UNIQUE_KEY),
@@ -70,7 +70,10 @@ def generated_star(spark, **hot_columns: list[str]) -> Star:
 
     def staged(export):
         chosen = values | dict.fromkeys(hot_columns.get(export.name, []), HOT_KEY)
-        columns = (f"CAST({chosen.get(c, 1)} AS {kind}) AS {c}" for c, kind in export.columns.items())
+        columns = (
+            f"CAST({chosen.get(name, 1)} AS {kind}) AS {name}"
+            for name, kind in export.columns.items()
+        )
         return stage(export, spark.range(0, ROWS, numPartitions=8).selectExpr(*columns))
 
     return Star(spark, staged)
@@ -94,8 +97,9 @@ def test_every_join_of_the_views_splits_its_hot_key(spark):
         return sorted(re.findall(r"skew=true\) \[\S+ (\w+)#", final_plan(rows)))
 
     with settings(spark, AS_IF_HUGE):
-        assert split_keys(hot_items.rated_items()) == ["order_id", "order_id", "product_id", "seller_id"]
-        assert split_keys(hot_buyer.view(EXECUTIVE_OVERVIEW)) == ["customer_id", "customer_unique_id"]
+        assert split_keys(hot_items.rated_items()) == ["order_id", "product_id", "seller_id"]
+        overview = hot_buyer.view(EXECUTIVE_OVERVIEW)
+        assert split_keys(overview) == ["customer_id", "customer_unique_id"]
 
 
 def test_measures_do_not_pair_the_items_and_reviews_of_a_hot_order(spark):

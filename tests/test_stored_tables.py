@@ -30,7 +30,8 @@ def assert_holds(space: Namespace, table: str, rows: list[tuple]) -> None:
 
 
 def test_replacing_changes_rows_and_schema_but_not_open_readers(spark, space, frame):
-    opened = space.replace("t", frame((1, "a")))
+    space.replace("t", frame((1, "a")))
+    opened = space.read("t")
     space.replace("t", spark.sql("SELECT 'new' AS other"))
 
     assert_holds(space, "t", [("new",)])
@@ -40,7 +41,8 @@ def test_replacing_changes_rows_and_schema_but_not_open_readers(spark, space, fr
 def test_a_failed_write_leaves_the_old_table(spark, space, frame):
     space.replace("t", frame((1, "a")))
     with pytest.raises(Exception, match="disk full"):
-        space.replace("t", spark.range(9).select(F.assert_true(F.col("id") < 8, "disk full").cast("int")))
+        failing = F.assert_true(F.col("id") < 8, "disk full").cast("int")
+        space.replace("t", spark.range(9).select(failing))
     assert_holds(space, "t", [(1, "a")])
 
     space.replace("t", frame((2, "b")))
@@ -63,11 +65,12 @@ def test_merges_update_insert_and_remove(space, frame, monkeypatch, compact_at):
 
 def test_a_merge_writes_only_the_changes(spark, space, frame):
     big = spark.range(50_000).selectExpr("int(id) AS n", "md5(string(id)) AS k")
-    base_files = set(space.replace("t", big).inputFiles())
+    space.replace("t", big)
+    base_files = set(space.read("t").inputFiles())
 
-    merged = space.merge("t", ["k"], frame((1, "new")))
+    space.merge("t", ["k"], frame((1, "new")))
 
-    assert base_files < set(merged.inputFiles())
+    assert base_files < set(space.read("t").inputFiles())
     written = Path(space.location("t").removeprefix("file:")).glob("*.parquet")
     assert sum(file.stat().st_size for file in written) < 10_000
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -23,7 +24,12 @@ PARTS = 3
 # Per live table: its job, its streams, its standing inputs and the SQL for its final rows.
 JOBS = {
     tables.FACT: (tables.keep_fact, [ORDER_ITEMS], lambda star: [star], "fact_order_items"),
-    tables.DAILY_ORDER_VOLUME: (tables.keep_daily_order_volume, [ORDERS], None, "distinct_daily_orders"),
+    tables.DAILY_ORDER_VOLUME: (
+        tables.keep_daily_order_volume,
+        [ORDERS],
+        None,
+        "distinct_daily_orders",
+    ),
     tables.ORDER_STATE: (tables.keep_order_state, [ORDER_UPDATES], None, "order_state"),
     tables.SELLER_SENTIMENT: (
         tables.keep_seller_sentiment,
@@ -45,47 +51,55 @@ def land(folder: Path, export, part: int) -> None:
     write_rows(path, export, odd_rows()[export][part::PARTS])
 
 
-@pytest.mark.parametrize("table", JOBS)
-def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, warehouse, odd, tmp_path, table):
-    keep, exports, standing, statement = JOBS[table]
-    for parts in ([0, 1], [2]):
-        for export in exports:
-            for part in parts:
-                land(tmp_path, export, part)
+@pytest.fixture
+def catch_up(spark, warehouse, odd, tmp_path):
+    """Land some parts of a live table's inputs, and run its job with one batch per part."""
+
+    def run(table: str, *parts: int) -> None:
+        keep, exports, standing, _ = JOBS[table]
+        for export, part in product(exports, parts):
+            land(tmp_path, export, part)
         streams = [stream_export(spark, str(tmp_path), export, batch_bytes=1) for export in exports]
         inputs = standing(Star.from_exports(spark, odd)) if standing else []
         query = keep(warehouse, *streams, *inputs)
         query.awaitTermination()
+        assert query.lastProgress.batchId == parts[-1]
 
-    assert query.lastProgress.batchId == PARTS - 1
-    assert_matches_sql(warehouse.live.read(table), equivalent_sql(statement), odd)
-    assert_same_rows(spark.table(warehouse.live.catalog_name(table)), warehouse.live.read(table))
+    return run
 
 
-def test_a_batch_that_was_stored_but_not_recorded_counts_once(
-    spark, warehouse, odd, tmp_path, monkeypatch
-):
-    merge = Namespace.merge
+def assert_is_complete(warehouse, table: str, folder: str) -> None:
+    stored = warehouse.live.read(table)
+    statement = equivalent_sql(JOBS[table][-1])
+    assert_matches_sql(stored.drop(*tables.BOOKKEEPING_COLUMNS), statement, folder)
+    assert_same_rows(warehouse.spark.table(warehouse.live.catalog_name(table)), stored)
 
-    def merge_and_fail(*arguments):
-        merge(*arguments)
-        raise RuntimeError("lost just after the write")
 
-    def run(part: int) -> None:
-        land(tmp_path, ORDER_UPDATES, part)
-        changes = stream_export(spark, str(tmp_path), ORDER_UPDATES)
-        tables.keep_order_state(warehouse, changes).awaitTermination()
+@pytest.mark.parametrize("table", JOBS)
+def test_shuffled_batches_and_a_restart_give_the_batch_result(catch_up, warehouse, odd, table):
+    catch_up(table, 0, 1)
+    catch_up(table, 2)
+
+    assert_is_complete(warehouse, table, odd)
+
+
+@pytest.mark.parametrize("table", [tables.ORDER_STATE, tables.SELLER_SENTIMENT])
+def test_a_batch_that_was_stored_but_not_recorded_counts_once(
+    catch_up, warehouse, odd, monkeypatch, table
+):
+    def fail(*_) -> None:
+        raise RuntimeError("lost between the write and its registration")
 
-    run(0)
+    catch_up(table, 0, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Namespace, "merge", merge_and_fail)
-        run(1)
-    run(2)
+        patch.setattr(Namespace, "define_view", fail)
+        catch_up(table, 2)
+    catch_up(table, 2)
 
-    assert_matches_sql(warehouse.live.read(tables.ORDER_STATE), equivalent_sql("order_state"), odd)
+    assert_is_complete(warehouse, table, odd)
 
 
-def test_csv_files_are_staged_once_each_while_the_stream_runs_and_after(spark, warehouse, odd, tmp_path):
+def test_csv_files_are_staged_once_each_across_a_stop(spark, warehouse, odd, tmp_path):
     def start(**options):
         arriving = stream_csv_export(spark, str(tmp_path), ORDERS)
         return tables.keep_staged_orders(warehouse, arriving, **options)

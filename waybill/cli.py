@@ -185,7 +185,7 @@ _ARGUMENTS = {
         "help": "the days of the date dimension (default: 2016 to 2018)",
     },
     "--strict": {"action": "store_true", "help": "refuse a table that has any offending row"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running at this interval, such as '5 minutes'"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running at this pace, such as '5 minutes'"},
     "--prefix": {"default": "", "help": "put before the names of the warehouse's databases"},
     "--output": {"metavar": "FOLDER", "help": "write the result to this new folder, as Parquet"},
     "--show": {"type": int, "default": 100, "metavar": "ROWS", "help": "print at most this many"},

@@ -46,14 +46,13 @@ class Forecast:
         the actual value and the prediction of each later order whose outcome is known.
         """
         design = self.design
-        needed = [self.actual, design.label, *design.features, *design.outcomes, *design.track_records]
-        known = materialize(
-            orders.select("order_id", "purchased_at", *dict.fromkeys(needed)).dropna(subset=self.actual)
-        )
+        needed = dict.fromkeys(["order_id", "purchased_at", self.actual, *design.columns])
+        known = materialize(orders.select(*needed).dropna(subset=self.actual))
         earlier = F.col("purchased_at").cast("date") < F.lit(cutoff.isoformat()).cast("date")
         LinearModel.fit(known.where(earlier), design, folder)
         model = LinearModel.load(orders.sparkSession, folder)
-        return self.predict(model, known.where(~earlier)).select("order_id", self.actual, self.output)
+        predicted = self.predict(model, known.where(~earlier))
+        return predicted.select("order_id", self.actual, self.output)
 
 
 def _days(log_days: Column) -> Column:

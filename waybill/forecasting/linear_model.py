@@ -44,6 +44,11 @@ class Design:
     def outcomes(self) -> list[str]:
         return sorted({name for names in self.track_records.values() for name in names})
 
+    @property
+    def columns(self) -> list[str]:
+        """Every column that fitting reads."""
+        return [self.label, *self.features, *self.outcomes, *self.track_records]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -78,7 +83,8 @@ class LinearModel:
         else:
             model = replace(model, intercept=mean)
         # Written last, so that a folder without it is known to be unfinished.
-        Location(history.sparkSession, f"{folder}/{_PARAMETERS}").create_text(json.dumps(asdict(model)))
+        parameters = Location(history.sparkSession, f"{folder}/{_PARAMETERS}")
+        parameters.create_text(json.dumps(asdict(model)))
         return model
 
     @classmethod
@@ -107,11 +113,13 @@ class LinearModel:
             else LinearRegression(regParam=PENALTY, solver="normal")
         )
         fitted = estimator.fit(examples.withColumn("features", array_to_vector("inputs")))
-        model = replace(self, intercept=fitted.intercept, coefficients=fitted.coefficients.toArray().tolist())
+        coefficients = fitted.coefficients.toArray().tolist()
+        model = replace(self, intercept=fitted.intercept, coefficients=coefficients)
         if self.design.logistic:
             return model
         error = F.col("label") - model._linear([F.col("inputs")[i] for i in range(len(inputs))])
-        return replace(model, margin=examples.agg(F.percentile_approx(error, MARGIN_SHARE)).first()[0])
+        (margin,) = examples.agg(F.percentile_approx(error, MARGIN_SHARE)).first()
+        return replace(model, margin=margin)
 
     def _inputs(self, rows: DataFrame, own_outcomes: bool) -> tuple[DataFrame, list[Column]]:
         """Join the track records; return the rows and the model's inputs, all centred on 0.
@@ -124,17 +132,19 @@ class LinearModel:
             lowest, mean, highest = map(F.lit, self.ranges[name])
             inputs.append(F.least(F.greatest(F.coalesce(name, mean), lowest), highest) - mean)
 
-        counts = ", ".join(f"rows_{name} bigint, sum_{name} double" for name in self.design.outcomes)
+        counts = ", ".join(f"rows_{o} bigint, sum_{o} double" for o in self.design.outcomes)
         reader = rows.sparkSession.read.schema(f"category string, level string, {counts}")
         stored = reader.parquet(literal_path(f"{self.folder}/{_RECORDS}"))
         for category, outcomes in self.design.track_records.items():
             record = f"_record_{category}"
             levels = stored.where(F.col("category") == category)
-            rows = skew_join(rows, levels.select("level", F.struct("*")).toDF(category, record), category, "left")
+            lookup = levels.select("level", F.struct("*")).toDF(category, record)
+            rows = skew_join(rows, lookup, category, "left")
             for name in outcomes:
                 size, total = F.col(record)[f"rows_{name}"], F.col(record)[f"sum_{name}"]
                 if own_outcomes:
-                    size, total = size - F.col(name).isNotNull().cast("int"), total - F.zeroifnull(name)
+                    size -= F.col(name).isNotNull().cast("int")
+                    total -= F.zeroifnull(name)
                 _, mean, _ = self.ranges[name]
                 inputs.append(F.zeroifnull((total - size * mean) / (size + PRIOR_ROWS)))
         return rows, inputs

@@ -26,10 +26,10 @@ _KEY = ["order_id"]
 _CHANGE_COLUMNS = ("update_id", "updated_at")
 
 
-def store_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def store_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Replace the staged orders, with empty columns for the change that each row stems from."""
     unchanged = {name: F.lit(None).cast(ORDER_UPDATES.columns[name]) for name in _CHANGE_COLUMNS}
-    return warehouse.staging.replace(ORDERS.staging_name, orders.withColumns(unchanged))
+    warehouse.staging.replace(ORDERS.staging_name, orders.withColumns(unchanged))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -46,14 +46,16 @@ def merge_orders(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """
     stored = warehouse.read(ORDERS.staging_name)
     if "update_id" not in stored.columns:
-        stored = store_orders(warehouse, stored)
+        store_orders(warehouse, stored)
+        stored = warehouse.read(ORDERS.staging_name)
     applied = _changed(stored).select(*_KEY, F.struct(*PRECEDENCE).alias("applied"))
     newer = (
         latest_changes(changes)
         .join(applied, _KEY, "left")
         .where(F.col("applied").isNull() | (F.struct(*PRECEDENCE) > F.col("applied")))
     )
-    return warehouse.staging.merge(ORDERS.staging_name, _KEY, newer.select(*stored.columns))
+    warehouse.staging.merge(ORDERS.staging_name, _KEY, newer.select(*stored.columns))
+    return warehouse.read(ORDERS.staging_name)
 
 
 def merge_fact(
@@ -77,7 +79,8 @@ def merge_fact(
         screened = materialize(screen(rows, fact, warehouse.analytics.read))
         warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
         rows = sound_rows(screened)
-    return warehouse.analytics.merge(fact.name, _KEY, conform(rows, fact), keys=touched)
+    warehouse.analytics.merge(fact.name, _KEY, conform(rows, fact), keys=touched)
+    return warehouse.read(fact.name)
 
 
 def _changed(orders: DataFrame) -> DataFrame:

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.jobs.publish import VIEW_TABLES
-from waybill.model.views import BOTTLENECK_ANALYSIS, EXECUTIVE_OVERVIEW
 from waybill.operators.joins import union_all
-from waybill.plans.views import Reader, rated_items, view_rows
+from waybill.plans.views import Pages, page_rows
 from waybill.reports import executive, logistics, sentiment
 from waybill.session import in_parallel
 from waybill.sources.scratch import materialize
@@ -42,23 +40,17 @@ TILES = (
 )
 
 
-def refresh_dashboard(warehouse: Warehouse, read: Reader | None = None) -> DataFrame:
+def refresh_dashboard(warehouse: Warehouse, pages: Pages | None = None) -> DataFrame:
     """Replace every tile's table; report each one's rows and control total as stored.
 
-    The tables under the views come from ``read``, by default the warehouse's own. They are opened
-    once, so a load that runs meanwhile can't make the pages disagree, and each page's view is
-    joined once for all of its tiles.
+    ``pages`` defaults to the views over the warehouse's tables as they are now, so a load that runs
+    meanwhile can't make the pages disagree. Each page's view is joined once for all of its tiles.
     """
-    state = {name: (read or warehouse.read)(name) for name in VIEW_TABLES}
-    views = [
-        view_rows(EXECUTIVE_OVERVIEW, state.__getitem__),
-        view_rows(BOTTLENECK_ANALYSIS, state.__getitem__),
-        rated_items(state.__getitem__),
-    ]
-    pages = dict(enumerate(in_parallel(warehouse.spark, materialize, views), start=1))
+    stored = in_parallel(warehouse.spark, materialize, pages or page_rows(warehouse.read))
 
     def refresh(tile: Tile) -> DataFrame:
-        return warehouse.dashboard.replace(tile.table, tile.report(pages[tile.page])).agg(
+        warehouse.dashboard.replace(tile.table, tile.report(stored[tile.page - 1]))
+        return warehouse.dashboard.read(tile.table).agg(
             F.lit(tile.table).alias("table_name"),
             F.lit(tile.page).alias("page"),
             F.count("*").alias("row_count"),

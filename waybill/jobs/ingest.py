@@ -73,4 +73,4 @@ def ingest_report(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFram
             chars.alias("text_chars"),
         )
 
-    return stack("table_name", {table: describe(table, status) for table, status in statuses.items()})
+    return stack("table_name", {table: describe(table, statuses[table]) for table in statuses})

@@ -20,18 +20,25 @@ VIEW_TABLES = tuple(dict.fromkeys(table for view in REPORT_VIEWS for table in vi
 def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the three views in the ``analytics`` database.
 
-    They name their tables and hold no data, so they follow every later refresh or merge. In this
-    session they also answer to their bare names.
+    They name their tables and hold no data, so they follow every later refresh or merge.
     """
 
     def publish(view: View) -> None:
-        query = view_sql(view, warehouse.catalog_name)
-        warehouse.analytics.define_view(view.name, query)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS {query}")
+        warehouse.analytics.define_view(view.name, view_sql(view, warehouse.catalog_name))
 
     in_parallel(warehouse.spark, publish, REPORT_VIEWS)
 
 
+def alias_views(warehouse: Warehouse) -> None:
+    """Let this session's SQL find the published views without naming their database."""
+
+    def alias(view: View) -> None:
+        query = f"SELECT * FROM {warehouse.catalog_name(view.name)}"
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS {query}")
+
+    in_parallel(warehouse.spark, alias, REPORT_VIEWS)
+
+
 def publish_views_if_ready(warehouse: Warehouse) -> None:
     """Publish the views unless a table that they read has never been loaded."""
     if all(warehouse.home_of(table).exists(table) for table in VIEW_TABLES):

@@ -99,3 +99,10 @@ CUSTOMER_SENTIMENT = View(
 )
 
 REPORT_VIEWS = (EXECUTIVE_OVERVIEW, BOTTLENECK_ANALYSIS, CUSTOMER_SENTIMENT)
+
+# Not published: it serves the route report, which alone needs both ends of a delivery.
+ROUTES = View(
+    "routes",
+    lookups=(_PERSON, _SELLER),
+    columns=("order_id", "seller_state", "customer_state", "carrier_transit_days", "is_late"),
+)

@@ -86,7 +86,8 @@ def _solve_directly(
         joined = cells
         for factor in narrow:
             own = [(level, v) for (f, level), v in zip(levels, values, strict=True) if f == factor]
-            lookup = small_table(cells.sparkSession, own, f"{factor} string, {prefix}{factor} {kind}")
+            schema = f"{factor} string, {prefix}{factor} {kind}"
+            lookup = small_table(cells.sparkSession, own, schema)
             joined = joined.join(F.broadcast(lookup), factor)
         return joined
 
@@ -132,7 +133,8 @@ def _normal_equations(vectors: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch([filled, system.flat[filled]], names=["place", "amount"])
 
     named = vectors.toDF("entries", "weight", "target")
-    totals = named.mapInArrow(accumulate, "place bigint, amount double").groupBy("place").sum("amount")
+    parts = named.mapInArrow(accumulate, "place bigint, amount double")
+    totals = parts.groupBy("place").sum("amount")
     places, amounts = (column.to_numpy() for column in totals.toArrow().columns)
     system = np.zeros((size, size + 1))
     system.flat[places] = amounts
@@ -146,7 +148,8 @@ def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str], shrinkage: float)
         moved = 0.0
         for factor in factors:
             best = _best_effect([other for other in factors if other != factor], shrinkage)
-            cells = materialize(skew_join(cells, cells.groupBy(factor).agg(best.alias("new")), factor))
+            refitted = cells.groupBy(factor).agg(best.alias("new"))
+            cells = materialize(skew_join(cells, refitted, factor))
             moved += cells.agg(F.max(F.abs(F.col("new") - F.col(_effect(factor))))).first()[0]
             cells = cells.drop(_effect(factor)).withColumnRenamed("new", _effect(factor))
         if moved < SWEEP_TOLERANCE:

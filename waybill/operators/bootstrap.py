@@ -36,7 +36,7 @@ def resampled_sums(
     seed = F.shiftrightunsigned(F.xxhash64(*by, *counts), 1)
     # Each row is about to grow by the number of resamples, which its present size doesn't show.
     spread = kinds.repartition(units.sparkSession.sparkContext.defaultParallelism, seed)
-    drawn = spread.select(*by, *counts, F.posexplode(draws("_size", seed)).alias("resample", "_times"))
+    drawn = spread.select("*", F.posexplode(draws("_size", seed)).alias("resample", "_times"))
     return drawn.groupBy(*by, "resample").agg(
         *(F.sum(F.col(name) * F.col("_times")).alias(name) for name in counts)
     )

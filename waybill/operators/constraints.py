@@ -131,9 +131,11 @@ def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
     # A struct is never null and its null fields equal each other, as null keys must here.
     keyed = distinct.withColumn("_key", F.struct(*table.key))
-    shared = keyed.groupBy("_key").agg(F.count("*").alias("_versions")).where("_versions > 1")
+    # Asking through the copies keeps both uses of these rows alike, so Spark computes them once.
+    has_versions = F.sum("copies") > F.max("copies")
+    shared = keyed.groupBy("_key").agg(has_versions.alias("_shared")).where("_shared")
     looked_up, orphaned = _orphaned(skew_join(keyed, shared, "_key", "left"), table, parents)
-    tests = {"shared_key": F.col("_versions").isNotNull()}
+    tests = {"shared_key": F.col("_shared")}
     tests |= {f"no_parent:{column}": test for column, test in orphaned.items()}
     reasons = F.trim(F.concat_ws(" ", "_faults", _names_of_true(tests)))
     return looked_up.select(*table.columns, "copies", reasons.alias("reasons"))

@@ -18,13 +18,19 @@ def correlations(
 ) -> DataFrame:
     """Per group: the ``row_count`` of pairs and their ``correlation``, null if a side is constant.
 
-    A row stands for ``count`` pairs that share its ``x``, given by the sum of their y values and the
-    sum of the squares of those. ``F.corr`` takes no such rows, and raises on a constant column.
+    A row stands for ``count`` pairs that share its ``x``, given by the sum of their y values and
+    the sum of the squares of those. ``F.corr`` takes no such rows, and raises on a constant column.
     ``x`` should have few distinct values: rows are first summed per value, and only those sums are
-    multiplied out.
+    multiplied out. Rows whose ``x`` is null are skipped.
     """
-    per_value = rows.groupBy(*scope_keys(scopes), x.alias("x")).agg(
-        F.sum(count).alias("n"), F.sum(y_sum.cast(_EXACT)).alias("y"), F.sum(y_squares).alias("yy")
+    per_value = (
+        rows.groupBy(*scope_keys(scopes), x.alias("x"))
+        .agg(
+            F.sum(F.when(x.isNotNull(), count)).alias("n"),
+            F.sum(y_sum.cast(_EXACT)).alias("y"),
+            F.sum(y_squares.cast(_EXACT)).alias("yy"),
+        )
+        .where("n > 0")
     )
     value, n, y, yy = (F.col(name).cast(_EXACT) for name in ("x", "n", "y", "yy"))
     size, sum_x, sum_y = F.sum(n), F.sum(n * value), F.sum(y)
@@ -32,7 +38,8 @@ def correlations(
     def spread(products: Column, a: Column, b: Column) -> Column:
         """``size * products - a * b``, exact as long as that fits 38 digits."""
         exact = F.try_subtract(F.try_multiply(size, products), F.try_multiply(a, b))
-        return F.coalesce(exact.cast("double"), size.cast("double") * products - a.cast("double") * b)
+        close = size.cast("double") * products - a.cast("double") * b
+        return F.coalesce(exact.cast("double"), close)
 
     spread_x = spread(F.sum(n * value * value), sum_x, sum_x)
     spread_y = spread(F.sum(yy), sum_y, sum_y)

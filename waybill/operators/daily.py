@@ -77,7 +77,8 @@ def open_intervals(
     quiet_days = date_series(rows.sparkSession, calendar).select(
         "date", records(*({"kind": kind, "change": 0} for kind in intervals))
     )
-    daily = changes.unionByName(quiet_days).groupBy("kind", "date").agg(F.sum("change").alias("net"))
+    net = F.sum("change").alias("net")
+    daily = changes.unionByName(quiet_days).groupBy("kind", "date").agg(net)
     level = F.sum("net").over(Window.partitionBy("kind").orderBy("date"))
     return (
         daily.withColumn("level", level)
@@ -124,7 +125,9 @@ def sparkline_points(rows: DataFrame, measure: Column, scopes: Scopes) -> DataFr
 def sparkline_paths(rows: DataFrame, measure: Column, scopes: Scopes) -> DataFrame:
     """Per group, the ``points`` of an SVG polyline, whose y axis runs down, and the last point."""
     points = F.col("points")
-    pairs = F.transform(points, lambda p: F.format_string("%s,%s", p["x"], SPARKLINE_HEIGHT - p["y"]))
+    pairs = F.transform(
+        points, lambda point: F.format_string("%s,%s", point["x"], SPARKLINE_HEIGHT - point["y"])
+    )
     last = F.element_at(points, -1)
     return sparkline_points(rows, measure, scopes).select(
         "scope",

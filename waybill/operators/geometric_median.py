@@ -92,7 +92,8 @@ def _descend(start: np.ndarray, measure: Measure, tolerance: float) -> list[np.n
         trial = position[:, active] + step
         at_trial = measure(active, trial)
         better = at_trial[1] <= smoothed * (1 + 1e-13)
-        position[:, active[better]], means[:, active[better]] = trial[:, better], at_trial[:, better]
+        position[:, active[better]] = trial[:, better]
+        means[:, active[better]] = at_trial[:, better]
         damping[active] = np.clip(np.where(better, weight / 4, weight * 8), 1e-12, 1)
     return [*position, means[0]]
 

@@ -21,7 +21,8 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> D
     terms = [F.lit(1), *map(F.col, predictors)]
     y = F.col(outcome).cast("double")
     products = (
-        F.array(*(F.sum((a.cast("bigint") * b).cast("decimal(28,0)")) for b in terms)) for a in terms
+        F.array(*(F.sum((a.cast("bigint") * b).cast("decimal(28,0)")) for b in terms))
+        for a in terms
     )
     sums = (
         rows.dropna(subset=[outcome, *predictors])

@@ -47,7 +47,8 @@ class Distribution:
         self._spark = series.sparkSession
         self._counts = materialize(series.groupBy("series", "value").agg(F.count("*").alias("n")))
         mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
-        totals = self._counts.groupBy("series").agg(F.min("value"), F.max("value"), F.sum("n"), mean)
+        extent = F.min("value"), F.max("value"), F.sum("n")
+        totals = self._counts.groupBy("series").agg(*extent, mean)
         self.spans: dict[str, Span] = {}
         self.means: dict[str, float] = {}
         for name, low, high, size, average in totals.collect():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import logistics
 from waybill.functions.times import date_key
-from waybill.model.exports import ORDERS, PURCHASE
+from waybill.model.exports import MONEY, ORDERS, PURCHASE
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.operators.joins import skew_join
 
@@ -37,9 +37,10 @@ def order_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(with_delivery(orders.select(*ORDERS.columns)), customers, "customer_id")
 
 
-def item_facts(items: DataFrame) -> DataFrame:
-    """The item half: every item with its total of price and freight."""
-    return items.withColumn("total_item_value", F.col("price") + F.col("freight_value"))
+def item_facts(items: DataFrame, *, narrowed: bool = False) -> DataFrame:
+    """The item half: every item with its total. If ``narrowed``, one that doesn't fit is null."""
+    total = F.col("price") + F.col("freight_value")
+    return items.withColumn("total_item_value", total.try_cast(MONEY) if narrowed else total)
 
 
 def fact_order_items(items: DataFrame, order_half: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.measures import TOTAL
 from waybill.functions.ordering import nulls_last
-from waybill.model.exports import ESTIMATE, MONEY, PURCHASE
+from waybill.model.exports import ESTIMATE, PURCHASE
 from waybill.model.tables import CATEGORY, DURATIONS
 from waybill.operators.joins import skew_join
 from waybill.plans.fact import item_facts
@@ -34,12 +34,12 @@ def order_summary(
     of_items, of_versions = of_items or {}, of_versions or {}
     outcomes = (*DURATIONS, "is_late")
     baskets = (
-        item_facts(items)
+        item_facts(items, narrowed=True)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("units"),
             F.count_distinct("seller_id").alias("sellers"),
-            F.sum(F.col("total_item_value").try_cast(MONEY)).alias("value"),
+            F.sum("total_item_value").alias("value"),
             *(aggregate.alias(name) for name, aggregate in of_items.items()),
         )
     )

@@ -6,11 +6,13 @@ Cleaning is a projection: it never drops, adds or shuffles a row, and works on s
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.text import finite, pad_zip, parse_number, quoted, strip
+from waybill.functions.text import finite, pad_zip, parse_number, strip
 from waybill.functions.times import parse_time
 from waybill.model import exports
 from waybill.model.exports import Export
@@ -63,14 +65,17 @@ RULES: Mapping[Export, Mapping[str, Rule]] = {
 }
 
 
-def trim_strings(rows: DataFrame) -> DataFrame:
-    """Strip Unicode white space from both ends of every text column. Null stays null."""
-    return rows.withColumns(
-        {name: strip(F.col(quoted(name))) for name, kind in rows.dtypes if kind == "string"}
-    )
-
-
 def stage(export: Export, raw: DataFrame) -> DataFrame:
     """Clean the rows of an export."""
-    trimmed = trim_strings(raw.select(*export.columns))
-    return trimmed.withColumns({name: rule(F.col(name)) for name, rule in RULES[export].items()})
+    trimming, rules = _projections(raw.sparkSession.sparkContext, export)
+    return raw.select(trimming).withColumns(rules)
+
+
+@lru_cache(maxsize=2 * len(RULES))
+def _projections(_: SparkContext, export: Export) -> tuple[list[Column], dict[str, Column]]:
+    """Building these takes longer than planning the rest of a query, so each context keeps them."""
+    trimming = [
+        strip(F.col(name)).alias(name) if kind == "string" else F.col(name)
+        for name, kind in export.columns.items()
+    ]
+    return trimming, {name: rule(F.col(name)) for name, rule in RULES[export].items()}

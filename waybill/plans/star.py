@@ -12,6 +12,7 @@ from waybill.model.exports import Export
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar, Table
 from waybill.model.views import View
 from waybill.operators.constraints import conform
+from waybill.operators.joins import skew_join
 from waybill.plans import dimensions, fact, orders, views
 from waybill.plans.staging import stage
 from waybill.sources.parquet import read_export
@@ -22,7 +23,10 @@ _TABLES = {table.name: table for table in tables.STAR_TABLES}
 # Each dimension that comes from staging: its builder and the builder's inputs.
 _BUILDERS = {
     tables.DIM_CUSTOMERS: (dimensions.dim_customers, [exports.CUSTOMERS]),
-    tables.DIM_PRODUCTS: (dimensions.dim_products, [exports.PRODUCTS, exports.CATEGORY_TRANSLATION]),
+    tables.DIM_PRODUCTS: (
+        dimensions.dim_products,
+        [exports.PRODUCTS, exports.CATEGORY_TRANSLATION],
+    ),
     tables.DIM_SELLERS: (dimensions.dim_sellers, [exports.SELLERS]),
     tables.DIM_GEOGRAPHY: (dimensions.dim_geography, [exports.GEOLOCATION]),
     tables.DIM_PAYMENTS: (dimensions.dim_payments, [exports.ORDER_PAYMENTS]),
@@ -74,12 +78,26 @@ class Star:
         return self.staged(_EXPORTS[name]) if name in _EXPORTS else self.table(_TABLES[name])
 
     def view(self, view: View) -> DataFrame:
-        """The rows of a report view."""
-        return views.view_rows(view, self.read)
+        """The rows of a view.
+
+        Days, persons and reviews belong to an order, so they are joined to the fact's order half
+        before it meets the items, of which there are several times as many.
+        """
+        half = self.order_facts()
+        half = half.drop(*set(half.columns).difference(tables.FACT_ORDER_ITEMS.columns))
+        of_orders = [lookup for lookup in view.lookups if lookup.fact_column in half.columns]
+        of_items = [lookup for lookup in view.lookups if lookup not in of_orders]
+        items = fact.item_facts(self.staged(exports.ORDER_ITEMS), narrowed=True)
+        rows = skew_join(items, views.look_up(half, view, of_orders, self.read), "order_id")
+        return views.look_up(rows, view, of_items, self.read).select(*view.columns)
 
     def rated_items(self) -> DataFrame:
         """The sentiment view in tallied form."""
-        return views.rated_items(self.read)
+        return self.view(views.RATED_ITEMS)
+
+    def pages(self) -> views.Pages:
+        """The rows behind the three dashboard pages."""
+        return views.Pages(*map(self.view, views.PAGE_VIEWS))
 
     def order_summary(self) -> DataFrame:
         """One row per order."""

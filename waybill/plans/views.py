@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +13,67 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import TALLY, tally
 from waybill.model.exports import ORDER_REVIEWS
 from waybill.model.tables import FACT_ORDER_ITEMS
-from waybill.model.views import CUSTOMER_SENTIMENT, View
+from waybill.model.views import (
+    BOTTLENECK_ANALYSIS,
+    CUSTOMER_SENTIMENT,
+    EXECUTIVE_OVERVIEW,
+    Lookup,
+    View,
+)
 from waybill.operators.joins import skew_join
 
 Reader = Callable[[str], DataFrame]
 
+# The sentiment view in tallied form: each item once, with the tally of its order's reviews. Every
+# review measure gives the same result on it as on ``with_tally`` of the view itself, but an order
+# with many items and many reviews doesn't grow to their product.
+RATED_ITEMS = replace(
+    CUSTOMER_SENTIMENT,
+    name="rated_items",
+    columns=(*(name for name in CUSTOMER_SENTIMENT.columns if name != "review_score"), *TALLY),
+)
 
-def view_rows(view: View, read: Reader) -> DataFrame:
-    """The view's rows. Every match counts, and nulls never match."""
-    rows = read(FACT_ORDER_ITEMS.name)
-    for lookup in view.lookups:
+
+class Pages(NamedTuple):
+    """The rows behind the three dashboard pages, all from one state of the tables."""
+
+    overview: DataFrame
+    bottlenecks: DataFrame
+    rated: DataFrame
+
+
+PAGE_VIEWS = (EXECUTIVE_OVERVIEW, BOTTLENECK_ANALYSIS, RATED_ITEMS)
+
+
+def look_up(rows: DataFrame, view: View, lookups: Iterable[Lookup], read: Reader) -> DataFrame:
+    """Join some of a view's tables to the rows. Every match counts, and nulls never match."""
+    for lookup in lookups:
         table = read(lookup.table).withColumnRenamed(lookup.table_column, lookup.fact_column)
+        if view is RATED_ITEMS and lookup.table == ORDER_REVIEWS.staging_name:
+            table = tally_by_order(table)
         rows = skew_join(rows, table, lookup.fact_column)
-    return rows.select(*view.columns)
+    return rows
+
+
+def view_rows(view: View, read: Reader) -> DataFrame:
+    """The rows of a view over a finished fact."""
+    return look_up(read(FACT_ORDER_ITEMS.name), view, view.lookups, read).select(*view.columns)
+
+
+def page_rows(read: Reader) -> Pages:
+    """The dashboard's views over a finished fact, with each table opened only once."""
+    read_once = cache(read)
+    return Pages(*(view_rows(view, read_once) for view in PAGE_VIEWS))
 
 
 def view_sql(view: View, catalog_name: Callable[[str], str]) -> str:
     """The query that gives the view's rows from tables in the catalog."""
     columns = (f"f.{name}" if name in FACT_ORDER_ITEMS.columns else name for name in view.columns)
-    joins = (
-        f"JOIN {catalog_name(lookup.table)} t{n} ON f.{lookup.fact_column} = t{n}.{lookup.table_column}"
-        for n, lookup in enumerate(view.lookups)
-    )
-    fact = catalog_name(FACT_ORDER_ITEMS.name)
-    return f"SELECT {', '.join(columns)} FROM {fact} f {' '.join(joins)}"
+    query = f"SELECT {', '.join(columns)} FROM {catalog_name(FACT_ORDER_ITEMS.name)} f"
+    for lookup in view.lookups:
+        table = catalog_name(lookup.table)
+        query += f" JOIN {table} ON f.{lookup.fact_column} = {table}.{lookup.table_column}"
+    return query
 
 
 def with_tally(reviews: DataFrame) -> DataFrame:
@@ -45,17 +84,3 @@ def with_tally(reviews: DataFrame) -> DataFrame:
 def tally_by_order(reviews: DataFrame) -> DataFrame:
     """One row per reviewed order, with the tally of all its reviews."""
     return with_tally(reviews).groupBy("order_id").agg(*(F.sum(name).alias(name) for name in TALLY))
-
-
-def rated_items(read: Reader) -> DataFrame:
-    """The sentiment view in tallied form: each item once, with the tally of its order's reviews.
-
-    Every review measure gives the same result on this as on ``with_tally`` of the view itself, but
-    an order with many items and many reviews doesn't grow to their product.
-    """
-    kept = (name for name in CUSTOMER_SENTIMENT.columns if name != "review_score")
-
-    def read_tallied(table: str) -> DataFrame:
-        return tally_by_order(read(table)) if table == ORDER_REVIEWS.staging_name else read(table)
-
-    return view_rows(replace(CUSTOMER_SENTIMENT, columns=(*kept, *TALLY)), read_tallied)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model.exports import SELLERS
-from waybill.model.tables import DIM_CUSTOMERS, DIM_GEOGRAPHY, DIM_SELLERS, FACT_ORDER_ITEMS
+from waybill.model.tables import DIM_GEOGRAPHY, FACT_ORDER_ITEMS
+from waybill.model.views import ROUTES
 from waybill.plans.star import Star
 from waybill.queries.staging import stage_orders
 from waybill.queries.star_schema import bottleneck_analysis, fact_order_items
@@ -34,8 +35,7 @@ def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, late rate and transit time from each seller state to each customer state."""
-    star = Star.from_exports(spark, folder)
-    return logistics.route_risk(*map(star.table, (FACT_ORDER_ITEMS, DIM_SELLERS, DIM_CUSTOMERS)))
+    return logistics.route_risk(Star.from_exports(spark, folder).view(ROUTES))
 
 
 def transit_by_distance(spark: SparkSession, folder: str) -> DataFrame:

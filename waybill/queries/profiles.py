@@ -19,10 +19,8 @@ def orders_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values of every column of the nine exports."""
-    return stack(
-        "table_name",
-        {e.raw_name: profiling.null_profile(read_export(spark, folder, e)) for e in exports.EXPORTS},
-    )
+    tables = {export.raw_name: read_export(spark, folder, export) for export in exports.EXPORTS}
+    return stack("table_name", {name: profiling.null_profile(t) for name, t in tables.items()})
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +40,8 @@ def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
         repeats = profiling.duplicate_key_count(read_export(spark, folder, export), [key])
         return stack("column_name", {key: repeats})
 
-    return stack("table_name", {e.raw_name: count(e, key) for e, key in raw_audit.ID_COLUMNS.items()})
+    counts = {export.raw_name: count(export, key) for export, key in raw_audit.ID_COLUMNS.items()}
+    return stack("table_name", counts)
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,8 +37,9 @@ def distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers and orders by month and state, from stored sketches."""
     view = replace(EXECUTIVE_OVERVIEW, columns=(*EXECUTIVE_OVERVIEW.columns, "customer_unique_id"))
     sketches = executive.buyer_sketches(Star.from_exports(spark, folder).view(view))
-    stored = Warehouse.scratch(spark).dashboard.replace("buyer_sketches", sketches)
-    return executive.distinct_buyers(stored)
+    tables = Warehouse.scratch(spark).dashboard
+    tables.replace("buyer_sketches", sketches)
+    return executive.distinct_buyers(tables.read("buyer_sketches"))
 
 
 def repeat_purchase_after_late(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def stream_seller_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     reviews, fact = stream_export(spark, folder, ORDER_REVIEWS), fact_order_items(spark, folder)
     tables.keep_seller_sentiment(warehouse, reviews, fact).awaitTermination()
-    return warehouse.live.read(tables.SELLER_SENTIMENT)
+    return warehouse.live.read(tables.SELLER_SENTIMENT).drop(*tables.BOOKKEEPING_COLUMNS)
 
 
 def stream_late_review_alerts(spark: SparkSession, folder: str) -> DataFrame:

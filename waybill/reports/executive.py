@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import measures
 from waybill.functions.times import month_start
 from waybill.model.exports import PURCHASE
 from waybill.operators import daily
-from waybill.operators.reshape import Scopes, aggregate_scopes, records
+from waybill.operators.reshape import Scopes, aggregate_scopes, records, scope_keys
 from waybill.reports.scopes import BY_CUSTOMER_STATE, BY_MONTH_AND_STATE, OVERALL
 
 # 2^14 registers: a sketch takes at most 16 KB and has a standard error under 1%.
@@ -21,9 +21,23 @@ def _with_month(overview: DataFrame) -> DataFrame:
 
 
 def executive_kpis(overview: DataFrame, scopes: Scopes = BY_MONTH_AND_STATE) -> DataFrame:
-    """Items, orders, revenue and on-time rate, with subtotals and the grand total."""
-    figures = (measures.items(), measures.orders(), measures.revenue(), measures.on_time_rate())
-    return aggregate_scopes(_with_month(overview), scopes, *figures)
+    """Items, orders, revenue and on-time rate, with subtotals and the grand total.
+
+    A plain distinct count would shuffle every order once per scope. But nearly every order lies in
+    a single cell of the report and can simply be counted; only the others need that treatment.
+    """
+    cells = _with_month(overview).groupBy("order_id", *scope_keys(scopes)).agg(
+        measures.items(), measures.revenue(), F.count_if(F.col("is_late") == 0).alias("on_time")
+    )
+    is_scattered = F.count("*").over(Window.partitionBy("order_id")) > 1
+    return aggregate_scopes(
+        cells.withColumn("scattered", F.when(is_scattered, F.col("order_id"))),
+        scopes,
+        F.sum("items").alias("items"),
+        (F.count_if(F.isnull("scattered")) + F.count_distinct("scattered")).alias("orders"),
+        measures.money_total("revenue").alias("revenue"),
+        (F.sum("on_time") / F.sum("items")).alias("on_time_rate"),
+    )
 
 
 def revenue_sparkline_points(overview: DataFrame) -> DataFrame:
@@ -39,8 +53,9 @@ def revenue_sparkline_paths(overview: DataFrame, scopes: Scopes = BY_CUSTOMER_ST
 
 def kpi_sparkline_paths(overview: DataFrame) -> DataFrame:
     """The sparkline of each headline card: ``revenue``, ``orders`` and ``on_time_rate``."""
-    days = overview.groupBy("date").agg(measures.revenue(), measures.orders(), measures.on_time_rate())
-    cards = ({"kpi": name, "value": F.col(name).cast("decimal(30,12)")} for name in days.columns[1:])
+    kpis = measures.revenue(), measures.orders(), measures.on_time_rate()
+    days = overview.groupBy("date").agg(*kpis)
+    cards = ({"kpi": kpi, "value": F.col(kpi).cast("decimal(30,12)")} for kpi in days.columns[1:])
     series = days.select("date", records(*cards))
     return daily.sparkline_paths(series, F.max("value"), {"kpi": ("kpi",)}).drop("scope")
 

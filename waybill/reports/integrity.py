@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,22 @@ from waybill.operators.reshape import aggregate_records, stack
 from waybill.plans.star import Star
 
 
+def _for_every_table(star: Star, check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
+    return stack("table_name", {t.name: check(star.computed(t), t) for t in STAR_TABLES})
+
+
 def primary_key_violations(star: Star) -> DataFrame:
     """The repeated or null keys of every table: ``key_text``, and ``key_number`` if it has two."""
 
-    def violations(table: Table) -> DataFrame:
+    def violations(rows: DataFrame, table: Table) -> DataFrame:
         first, *second = map(F.col, table.key)
-        return constraints.key_violations(star.computed(table), table).select(
+        return constraints.key_violations(rows, table).select(
             first.cast("string").alias("key_text"),
             (second[0] if second else F.lit(None)).cast("bigint").alias("key_number"),
             "row_count",
         )
 
-    return stack("table_name", {table.name: violations(table) for table in STAR_TABLES})
+    return _for_every_table(star, violations)
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
@@ -43,16 +48,12 @@ def foreign_key_violations(star: Star) -> DataFrame:
 
 def null_violations(star: Star) -> DataFrame:
     """The number of nulls in every required column."""
-    return stack(
-        "table_name", {t.name: constraints.null_violations(star.computed(t), t) for t in STAR_TABLES}
-    )
+    return _for_every_table(star, constraints.null_violations)
 
 
 def bound_violations(star: Star) -> DataFrame:
     """The number of values that are too long or too large, for every text or decimal column."""
-    return stack(
-        "table_name", {t.name: constraints.bound_violations(star.computed(t), t) for t in STAR_TABLES}
-    )
+    return _for_every_table(star, constraints.bound_violations)
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
         "order_id", (F.zeroifnull("price") + F.zeroifnull("freight_value")).alias("billed")
     )
     receipts = payments.select("order_id", F.zeroifnull("payment_value").alias("paid"))
-    difference = F.col("difference")
+    difference = (F.zeroifnull("paid") - F.zeroifnull("billed")).cast(measures.TOTAL)
     finding = (
         F.when(F.col("billed").isNull(), "no_items")
         .when(F.col("paid").isNull(), "no_payment")
@@ -137,7 +138,7 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
         charges.unionByName(receipts, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(*(measures.money_total(side).alias(side) for side in ("billed", "paid")))
-        .withColumn("difference", (F.zeroifnull("paid") - F.zeroifnull("billed")).cast(measures.TOTAL))
+        .withColumn("difference", difference)
         .withColumn("finding", finding)
         .dropna(subset="finding")
     )

@@ -83,23 +83,28 @@ def duration_percentiles(bottlenecks: DataFrame, scopes: Scopes = BY_SELLER_STAT
     """
     durations = (*(phase.column for phase in PHASES), "actual_delivery_days")
     keys = scope_keys(scopes)
-    values = bottlenecks.select(*keys, records(*({"duration": d, "days": F.col(d)} for d in durations)))
-    finest = values.dropna(subset="days").groupBy(*keys, "duration", "days").count()
-    counts = aggregate_scopes(finest, scopes, F.sum("count").alias("n"), within=["duration", "days"])
+    long_form = records(*({"duration": name, "days": F.col(name)} for name in durations))
+    values = bottlenecks.select(*keys, long_form).dropna(subset="days")
+    finest = values.groupBy(*values.columns).count()
+    counts = aggregate_scopes(
+        finest, scopes, F.sum("count").alias("n"), within=["duration", "days"]
+    )
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return quantiles_of_counts(counts, ["scope", *keys, "duration"], "days", "n", shares)
 
 
-def route_risk(fact: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
+def route_risk(routes: DataFrame) -> DataFrame:
     """Volume, late rate and transit time from each seller state to each customer state."""
-    routed = skew_join(skew_join(fact, sellers, "seller_id"), customers, "customer_unique_id")
-    return routed.groupBy("seller_state", "customer_state").agg(
+    return routes.groupBy("seller_state", "customer_state").agg(
         measures.items(), measures.orders(), measures.late_rate(), measures.mean_transit_days()
     )
 
 
 def transit_by_distance(
-    fact: DataFrame, staged_sellers: DataFrame, geography: DataFrame, band_km: int = DISTANCE_BAND_KM
+    fact: DataFrame,
+    staged_sellers: DataFrame,
+    geography: DataFrame,
+    band_km: int = DISTANCE_BAND_KM,
 ) -> DataFrame:
     """Transit time, freight and lateness by the distance from seller to buyer.
 
@@ -108,7 +113,8 @@ def transit_by_distance(
 
     def locate(rows: DataFrame, zip_column: str, end: str) -> DataFrame:
         places = geography.select("zip_code_prefix", "latitude", "longitude")
-        return skew_join(rows, places.toDF(zip_column, f"{end}_lat", f"{end}_lng"), zip_column, "left")
+        named = places.toDF(zip_column, f"{end}_lat", f"{end}_lng")
+        return skew_join(rows, named, zip_column, "left")
 
     depots = staged_sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("depot"))
     placed = skew_join(
@@ -127,7 +133,7 @@ def transit_by_distance(
 
 
 def late_order_blame(fact: DataFrame) -> DataFrame:
-    """Each month's late items by whose phase missed its target: seller, carrier, both or neither."""
+    """Each month's late items by who missed their target: seller, carrier, both or neither."""
     seller, carrier = (F.col(p.column) >= p.target_days for p in (SELLER_PHASE, CARRIER_PHASE))
     cause = (
         F.when(seller.isNull() | carrier.isNull(), "unknown")
@@ -136,6 +142,7 @@ def late_order_blame(fact: DataFrame) -> DataFrame:
         .when(carrier, "carrier")
         .otherwise("neither")
     )
+    missed_deadline = F.col(HAND_OVER) > F.col("shipping_limit_date")
     return (
         fact.where("is_late = 1")
         .groupBy(month_start(F.col(PURCHASE)).alias("purchase_month"), cause.alias("cause"))
@@ -143,7 +150,7 @@ def late_order_blame(fact: DataFrame) -> DataFrame:
             measures.items(),
             measures.orders(),
             measures.revenue(),
-            F.count_if(F.col(HAND_OVER) > F.col("shipping_limit_date")).alias("missed_deadline_items"),
+            F.count_if(missed_deadline).alias("missed_deadline_items"),
             F.avg("delivery_variance_days").alias("mean_days_late"),
         )
     )
@@ -164,7 +171,8 @@ def seller_rolling_scorecard(fact: DataFrame, days: int = SCORECARD_DAYS) -> Dat
         )
         .where("seller_id IS NOT NULL AND purchase_date IS NOT NULL")
     )
-    span = Window.partitionBy("seller_id").orderBy(F.unix_date("purchase_date")).rangeBetween(1 - days, 0)
+    history = Window.partitionBy("seller_id").orderBy(F.unix_date("purchase_date"))
+    span = history.rangeBetween(1 - days, 0)
 
     def trailing(name: str) -> Column:
         return F.sum(name).over(span)
@@ -179,7 +187,7 @@ def seller_rolling_scorecard(fact: DataFrame, days: int = SCORECARD_DAYS) -> Dat
 
 
 def daily_order_backlog(orders: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """At the end of each day: the staged orders at sellers, with carriers, and past their promise."""
+    """At the end of each day: the staged orders at sellers, with carriers, and overdue."""
     approved, handed_over, arrived, promised = (
         F.col(milestone).cast("date") for milestone in (APPROVAL, HAND_OVER, ARRIVAL, ESTIMATE)
     )

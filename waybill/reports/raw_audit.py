@@ -89,7 +89,8 @@ def _review_findings(_: DataFrame) -> dict[str, Column]:
 
 def _product_findings(products: DataFrame) -> dict[str, Column]:
     sizes = profiling.as_numbers(products, exports.PACKAGE_SIZES)
-    outside = (~sizes[name].between(*limits) for name, limits in fence_limits(products, sizes).items())
+    fences = fence_limits(products, sizes)
+    outside = (~sizes[name].between(*limits) for name, limits in fences.items())
     return {
         "no_category": F.col("product_category_name").isNull(),
         "no_weight": F.col("product_weight_g").isNull(),

@@ -25,13 +25,14 @@ def repeat_purchase_after_late(order_summary: DataFrame, days: int = RETURN_DAYS
 
     First orders are found by an aggregate and joined back, so nobody's orders meet in one task.
     """
-    orders = materialize(order_summary.select(_PERSON, "purchased_at", "order_id", "is_late").dropna())
+    dated = order_summary.select(_PERSON, "purchased_at", "order_id", "is_late").dropna()
+    orders = materialize(dated)
     firsts = orders.groupBy(_PERSON).agg(
         F.min(F.struct("purchased_at", "order_id", "is_late")).alias("first")
     )
     bought, began = F.col("purchased_at"), F.col("first.purchased_at")
     is_return = (bought > began) & (bought <= began + F.make_dt_interval(F.lit(days)))
-    cohort = [month_start(began).alias("cohort_month"), F.col("first.is_late").alias("first_is_late")]
+    cohort = month_start(began).alias("cohort_month"), F.col("first.is_late").alias("first_is_late")
     return (
         skew_join(orders, firsts, _PERSON)
         .groupBy(_PERSON, *cohort)
@@ -92,7 +93,10 @@ def _follow_ups(orders: DataFrame, days: int) -> DataFrame:
     # Each visit stands on the person's timeline twice: as a purchase, and where its clock starts.
     timeline = visits.select(
         "*",
-        records({"day": F.col("bought"), "is_start": False}, {"day": F.col("promised"), "is_start": True}),
+        records(
+            {"day": F.col("bought"), "is_start": False},
+            {"day": F.col("promised"), "is_start": True},
+        ),
     )
     person = Window.partitionBy(_PERSON)
     from_the_end = person.orderBy(F.desc("day"), F.desc("is_start"))

@@ -36,9 +36,10 @@ def negative_review_rate(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> Data
     """The share of one- and two-star scores. The grand total is there even without rows."""
     sums = [measures.total(name).alias(name) for name in ("scores", "negatives")]
     totals = [(name,) for name, keys in scopes.items() if not keys]
+    empty_totals = small_table(rated.sparkSession, totals, "scope string")
     return (
         aggregate_scopes(with_category(rated), scopes, *sums)
-        .unionByName(small_table(rated.sparkSession, totals, "scope string"), allowMissingColumns=True)
+        .unionByName(empty_totals, allowMissingColumns=True)
         .groupBy("scope", *scope_keys(scopes))
         .agg(
             measures.total("scores").alias("scored_rows"),
@@ -84,7 +85,8 @@ def late_penalty_interval(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> Dat
     def observed(value: Column) -> Column:
         return F.max(F.when(F.col("resample") == 0, value))
 
-    penalty = F.try_divide("late_stars", "late_scores") - F.try_divide("other_stars", "other_scores")
+    late, other = (F.try_divide(f"{side}_stars", f"{side}_scores") for side in ("late", "other"))
+    penalty = late - other
     enough = observed(F.least("late_orders", "other_orders")) >= MIN_ORDERS_PER_SIDE
     margin = Z_95 * F.col("std_error")
     return (
@@ -113,17 +115,13 @@ def delivery_correlation(
     bottlenecks: DataFrame, rated: DataFrame, scopes: Scopes = BY_CATEGORY
 ) -> DataFrame:
     """Pearson's coefficient of package volume with delivery days, and of those with the score."""
-    days, volume = F.col("actual_delivery_days"), F.col("product_volume_cm3")
-    sized = with_category(bottlenecks).where(days.isNotNull() & volume.isNotNull())
-    scored = with_category(rated).where(days.isNotNull() & (F.col("scores") > 0))
-    hundredths = (volume * 100).cast("bigint")
+    days = F.col("actual_delivery_days")
+    volume = (F.col("product_volume_cm3") * 100).cast("decimal(10,0)")
+    volumes = (volume.isNotNull().cast("int"), volume, volume * volume)
+    scores = map(F.col, ("scores", "stars", "squared_stars"))
     pairs = {
-        "volume_delivery": correlations(
-            sized, scopes, days, F.lit(1), hundredths, hundredths.cast("decimal(10,0)") * hundredths
-        ),
-        "delivery_score": correlations(
-            scored, scopes, days, F.col("scores"), F.col("stars"), F.col("squared_stars")
-        ),
+        "volume_delivery": correlations(with_category(bottlenecks), scopes, days, *volumes),
+        "delivery_score": correlations(with_category(rated), scopes, days, *scores),
     }
     return stack("pair", pairs)
 
@@ -145,7 +143,8 @@ def _is_established(min_orders: int) -> Column:
 def seller_risk_matrix(rated: DataFrame, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
     """``seller_ratings`` with a ``risk_rank`` for established sellers, the lowest score first."""
     established = _is_established(min_orders)
-    order = [~established, "mean_score", F.desc("orders"), "seller_id", F.asc_nulls_last("seller_state")]
+    ties = [F.desc("orders"), "seller_id", F.asc_nulls_last("seller_state")]
+    order = [~established, "mean_score", *ties]
     numbered = number_rows(seller_ratings(rated), order, "risk_rank")
     return numbered.withColumn("risk_rank", F.when(established, F.col("risk_rank")))
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from waybill.functions.text import quoted
 from waybill.operators.joins import skew_join
 from waybill.sources.files import Location, literal_path
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import held
 
 # Pending changes are folded into a table once they reach this share of its bytes.
 COMPACT_AT = 0.25
@@ -55,13 +55,13 @@ class Layout:
         return rows.withColumn(part.name, part.derive(F.col(part.source))) if part else rows
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write extended rows. Sorting by range cuts a hot value into files of the usual size."""
+        """Write extended rows. Rebalancing cuts a hot value into files of the usual size."""
         folders = [self.partitioning.name] if self.partitioning else []
-        order = [*folders, *self.sort_by]
+        if order := [*folders, *self.sort_by]:
+            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
         options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = True
-        arranged = rows.orderBy(*order) if order else rows
-        arranged.write.options(**options).partitionBy(*folders).parquet(path)
+        rows.write.options(**options).partitionBy(*folders).parquet(path)
         if folders and not Location(rows.sparkSession, path).entries():
             # Without rows there are no partitions, and the catalog view needs a file's schema.
             rows.limit(0).write.mode("append").parquet(path)
@@ -114,43 +114,43 @@ class Namespace:
             return rows.where(F.col(part.name) == part.derive(F.lit(value)))
         return rows
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included, and return it as stored."""
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table, schema included."""
         layout, folder = self._layout(table), self._next_folder(table)
         extended = layout.extend(rows)
         layout.write(extended, self._path(table, folder))
-        return self._publish(table, _Version(folder, extended.schema))
+        self._publish(table, _Version(folder, extended.schema))
 
     def merge(
         self, table: str, key: Sequence[str], rows: DataFrame, keys: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace the stored rows of some keys by ``rows``, and return the table as stored.
+    ) -> None:
+        """Replace the stored rows of some keys by ``rows``.
 
         ``keys`` defaults to those of ``rows``; a key without rows leaves the table. The bulk of the
-        table is not rewritten. The changed keys and their rows are kept beside it, and both ``read``
-        and the catalog view lay them over it, until they have grown to ``COMPACT_AT`` of its size.
+        table is not rewritten. The changed keys and their rows are kept beside it, and ``read`` and
+        the catalog view lay them over it, until they have grown to ``COMPACT_AT`` of its size.
         Merging the same rows again changes nothing.
         """
         current = self._find(table)
         if current is None:
-            return self.replace(table, rows)
+            self.replace(table, rows)
+            return
         if current.base and (list(current.key) != list(key) or self._is_bloated(table, current)):
             self.compact(table)
             current = self._current(table)
-        if keys is None:
-            keys = rows = materialize(rows)
-        keys = keys.select(*key).distinct()
-        fresh = self._layout(table).extend(rows).to(current.schema.toNullable())
-        changes = fresh.withColumn(_HIDES_KEY, F.lit(False)).unionByName(
-            keys.withColumn(_HIDES_KEY, F.lit(True)), allowMissingColumns=True
-        )
-        if current.base:
-            earlier = skew_join(self._changes(table, current), keys, key, "left_anti")
-            changes = changes.unionByName(earlier)
         folder = self._next_folder(table)
-        changes.write.parquet(self._path(table, folder))
+        with held(rows if keys is None else keys) as named:
+            changed = named.select(*key).distinct()
+            fresh = self._layout(table).extend(rows).to(current.schema.toNullable())
+            changes = fresh.withColumn(_HIDES_KEY, F.lit(False)).unionByName(
+                changed.withColumn(_HIDES_KEY, F.lit(True)), allowMissingColumns=True
+            )
+            if current.base:
+                earlier = skew_join(self._changes(table, current), changed, key, "left_anti")
+                changes = changes.unionByName(earlier)
+            changes.write.parquet(self._path(table, folder))
         base = current.base or current.folder
-        return self._publish(table, _Version(folder, current.schema, base, key))
+        self._publish(table, _Version(folder, current.schema, base, key))
 
     def compact(self, table: str) -> None:
         """Fold a table's pending changes into it, so that reading it takes no join."""
@@ -234,11 +234,10 @@ class Namespace:
         kept = rows.join(changes.where(_HIDES_KEY), list(version.key), "left_anti")
         return changes.where(~F.col(_HIDES_KEY)).drop(_HIDES_KEY).unionByName(kept)
 
-    def _publish(self, table: str, version: _Version) -> DataFrame:
+    def _publish(self, table: str, version: _Version) -> None:
         facts = {"schema": version.schema.jsonValue(), "base": version.base, "key": version.key}
         self._marker(table, version.folder).create_text(json.dumps(facts))
         self._register(table, version)
-        return self._rows(table, version)
 
     def _register(self, table: str, version: _Version) -> None:
         def files(folder: str) -> str:

@@ -6,18 +6,40 @@ on a stream as on the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import logistics, measures
 from waybill.jobs.changes import PRECEDENCE
 from waybill.model.exports import PURCHASE
+from waybill.operators.joins import skew_join
 from waybill.plans.fact import with_delivery
-from waybill.plans.views import with_tally
+from waybill.plans.views import tally_by_order
 
 # A review raises an alert only if it is answered within this many days of the purchase.
 ALERT_DAYS = 90
 
+# The reviews of one order are spread over this many tasks. A checkpoint depends on the number.
+ALERT_SALTS = 8
+
+
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, when it first comes.
+
+    On a stream ``dropDuplicates`` sends every copy of a row to the same task. Each Arrow batch is
+    therefore freed of its own repeats before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()
+
 
 def daily_order_volume(orders: DataFrame) -> DataFrame:
     """Per purchase date, the distinct ``orders`` and the ``last_purchase``.
@@ -28,9 +50,9 @@ def daily_order_volume(orders: DataFrame) -> DataFrame:
     purchases = orders.select(
         "order_id", F.col(PURCHASE).cast("date").alias("purchase_date"), PURCHASE
     ).dropna(subset=PURCHASE)
-    first_seen = purchases.drop(PURCHASE).dropDuplicates()
     return (
-        first_seen.unionByName(purchases.drop("order_id"), allowMissingColumns=True)
+        first_seen(purchases.drop(PURCHASE))
+        .unionByName(purchases.drop("order_id"), allowMissingColumns=True)
         .groupBy("purchase_date")
         .agg(F.count("order_id").alias("orders"), F.max(PURCHASE).alias("last_purchase"))
     )
@@ -40,9 +62,7 @@ def order_state(changes: DataFrame) -> DataFrame:
     """Per order: status and lateness by its latest change, its changes, and if any made it late."""
     state = ("clean_order_status", "delivery_variance_days", "is_late")
     return (
-        with_delivery(changes)
-        .select("order_id", *PRECEDENCE, *state)
-        .dropDuplicates(["update_id"])
+        first_seen(with_delivery(changes).select("order_id", *PRECEDENCE, *state))
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*PRECEDENCE, *state)).alias("latest"),
@@ -63,19 +83,28 @@ def order_sellers(fact: DataFrame) -> DataFrame:
     return fact.select("order_id", "seller_id").dropna().distinct()
 
 
-def seller_sentiment(reviews: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each seller's review figures. A review counts once for each of its ``order_sellers``."""
-    distinct = reviews.select("review_id", "order_id", "review_score").dropna().dropDuplicates()
-    return (
-        with_tally(distinct)
-        .join(sellers, "order_id")
-        .groupBy("seller_id")
-        .agg(
-            measures.total("scores").alias("reviews"),
-            measures.total("negatives").alias("negative_reviews"),
-            measures.negative_review_rate(),
-            measures.mean_score(),
-        )
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """The scored reviews. Rows that are equal in review, order and score are one review."""
+    return first_seen(reviews.select("review_id", "order_id", "review_score").dropna())
+
+
+def seller_tallies(reviews: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each seller's tally of a batch of reviews. One counts once for each of its ``order_sellers``.
+
+    The batch is reduced to a row per order first, so a hot order can't skew the join.
+    """
+    tallies = skew_join(sellers, tally_by_order(reviews), "order_id")
+    return tallies.groupBy("seller_id").agg(*(F.sum(name).alias(name) for name in measures.TALLY))
+
+
+def seller_sentiment(tallies: DataFrame) -> DataFrame:
+    """Add up ``seller_tallies`` into each seller's figures, which keep the tally beside them."""
+    return tallies.groupBy("seller_id").agg(
+        measures.total("scores").alias("reviews"),
+        measures.total("negatives").alias("negative_reviews"),
+        measures.negative_review_rate(),
+        measures.mean_score(),
+        *(F.sum(name).alias(name) for name in measures.TALLY),
     )
 
 
@@ -83,22 +112,21 @@ def late_review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """One alert per late delivery and negative review of it, whichever of the two comes first.
 
     Both sides are filtered and freed of repeats before the join, so its state holds only the late
-    orders and the negative reviews, each once.
+    orders and the negative reviews.
     """
     answered, bought = F.col("review_answer_timestamp"), F.col(PURCHASE)
-    late = (
-        orders.select("order_id", bought, logistics.delivery_variance_days().alias("days_late"))
-        .where(logistics.is_late(F.col("days_late")) == 1)
-        .dropDuplicates()
-    )
-    negative = (
-        reviews.select("order_id", "review_id", "review_score", answered)
-        .where(F.col("review_score").isin(*measures.NEGATIVE_SCORES))
-        .dropDuplicates()
+    days_late = logistics.delivery_variance_days().alias("days_late")
+    late = orders.select("order_id", bought, days_late).where("days_late > 0")
+    negative = reviews.select("order_id", "review_id", "review_score", answered).where(
+        F.col("review_score").isin(*measures.NEGATIVE_SCORES)
     )
+    one_salt = F.pmod(F.hash("review_id", answered), ALERT_SALTS)
+    every_salt = F.explode(F.lit(list(range(ALERT_SALTS))))
     return (
-        negative.join(late, "order_id")
+        first_seen(negative)
+        .withColumn("salt", one_salt)
+        .join(first_seen(late).withColumn("salt", every_salt), ["order_id", "salt"])
         .where(answered.between(bought, bought + F.make_dt_interval(F.lit(ALERT_DAYS))))
-        .drop(PURCHASE)
+        .drop("salt", PURCHASE)
         .dropDuplicates()
     )

@@ -8,12 +8,13 @@ Without, it works off what has arrived and ends.
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from waybill.sources.scratch import small_table
+from waybill.sources.scratch import held, small_table
 from waybill.warehouse import Warehouse
 
 # No row is dropped for coming late, so there is no watermark and state grows with the distinct
@@ -49,7 +50,39 @@ def merge_into(
     def merge(changed: DataFrame, _batch: int) -> None:
         warehouse.live.merge(table, key, changed)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(merge), warehouse, table, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
+    return _start(writer, warehouse, table, every)
+
+
+def add_into(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    key: Sequence[str],
+    increments: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add each batch's ``increments`` to a table's totals.
+
+    ``add_up`` gets the increments together with the stored rows of their keys, and returns a row
+    per key. Rows keep the ``last_batch`` that changed them, so a repeated batch isn't added twice.
+    """
+
+    def with_stored(parts: DataFrame, number: int) -> DataFrame:
+        if not warehouse.live.exists(table):
+            return parts
+        stored = warehouse.live.read(table).join(parts, list(key), "left_semi")
+        pending = parts.join(stored.where(F.col("last_batch") == number), list(key), "left_anti")
+        return pending.unionByName(stored.select(*parts.columns))
+
+    def add(batch: DataFrame, number: int) -> None:
+        with held(batch), held(increments(batch)) as parts:
+            totals = add_up(with_stored(parts, number))
+            stamped = totals.withColumn("last_batch", F.lit(number).cast("bigint"))
+            warehouse.live.merge(table, key, stamped)
+
+    return _start(rows.writeStream.foreachBatch(add), warehouse, table, every)
 
 
 def _start(

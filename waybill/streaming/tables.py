@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.functions.measures import TALLY
 from waybill.model.exports import ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.operators.constraints import conform
@@ -17,7 +18,7 @@ from waybill.plans.staging import stage
 from waybill.plans.star import Star
 from waybill.sources.scratch import materialize
 from waybill.streaming import figures
-from waybill.streaming.sinks import append_to, merge_into
+from waybill.streaming.sinks import add_into, append_to, merge_into
 from waybill.warehouse import Warehouse
 
 STAGED_ORDERS = ORDERS.staging_name
@@ -35,6 +36,9 @@ TABLES = (
     LATE_REVIEW_ALERTS,
 )
 
+# What the seller figures keep only so that the next batch can be added to them.
+BOOKKEEPING_COLUMNS = (*TALLY, "last_batch")
+
 
 def keep_staged_orders(
     warehouse: Warehouse, orders: DataFrame, every: str | None = None
@@ -72,8 +76,15 @@ def keep_seller_sentiment(
 ) -> StreamingQuery:
     """Keep each seller's mean score and negative review rate, by the standing fact."""
     sellers = materialize(figures.order_sellers(fact))
-    rows = figures.seller_sentiment(stage(ORDER_REVIEWS, reviews), sellers)
-    return merge_into(rows, warehouse, SELLER_SENTIMENT, ["seller_id"], every)
+    return add_into(
+        figures.distinct_reviews(stage(ORDER_REVIEWS, reviews)),
+        warehouse,
+        SELLER_SENTIMENT,
+        key=["seller_id"],
+        increments=lambda batch: figures.seller_tallies(batch, sellers),
+        add_up=figures.seller_sentiment,
+        every=every,
+    )
 
 
 def keep_late_review_alerts(

@@ -11,18 +11,20 @@ from waybill.plans.star import Star
 from waybill.sources.scratch import scratch_folder
 from waybill.sources.tables import Layout, Namespace, Partitioning
 
-# What takes the place of indexes. A date finds its month's folder. Within a month, file statistics
-# lead to a seller, and Bloom filters rule out most row groups for a product or a person. The key
-# ends each sort order so that a hot seller or state can be cut into many files.
+_BY_MONTH = Partitioning("purchase_month_key", "purchase_date_key", lambda d: (d / 100).cast("int"))
+
+# What takes the place of indexes. A date finds its month's folder. The statistics of sorted files
+# lead to the pages of a seller, a state or a category, and Bloom filters rule out the row groups
+# that lack a product or a person.
 LAYOUTS = {
     tables.FACT_ORDER_ITEMS.name: Layout(
-        Partitioning("purchase_month_key", "purchase_date_key", lambda key: (key / 100).cast("int")),
-        sort_by=("seller_id", "product_id", *tables.FACT_ORDER_ITEMS.key),
+        _BY_MONTH,
+        sort_by=("seller_id", "product_id"),
         bloom_filters=("product_id", "customer_unique_id"),
     ),
-    tables.DIM_CUSTOMERS.name: Layout(sort_by=("customer_state", "customer_unique_id")),
-    tables.DIM_SELLERS.name: Layout(sort_by=("seller_state", "seller_id")),
-    tables.DIM_PRODUCTS.name: Layout(sort_by=(tables.CATEGORY, "product_id")),
+    tables.DIM_CUSTOMERS.name: Layout(sort_by=("customer_state",)),
+    tables.DIM_SELLERS.name: Layout(sort_by=("seller_state",)),
+    tables.DIM_PRODUCTS.name: Layout(sort_by=(tables.CATEGORY,)),
 }
 
 _STAGING_TABLES = {export.staging_name for export in EXPORTS}
