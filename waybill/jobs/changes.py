@@ -76,7 +76,7 @@ def merge_fact(
     order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
     rows = fact_order_items(star.staged(ORDER_ITEMS), order_half)
     if checked:
-        screened = materialize(screen(rows, fact, warehouse.analytics.read))
+        screened = screen(rows, fact, warehouse.analytics.read)
         warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
         rows = sound_rows(screened)
     warehouse.analytics.merge(fact.name, _KEY, conform(rows, fact), keys=touched)

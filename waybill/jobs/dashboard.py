@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import total
+from waybill.functions.measures import TALLY, total
+from waybill.model.tables import CATEGORY, DURATIONS
 from waybill.operators.joins import union_all
 from waybill.plans.views import Pages, page_rows
 from waybill.reports import executive, logistics, sentiment
@@ -39,6 +40,14 @@ TILES = (
     Tile("seller_risk_matrix", 3, sentiment.seller_risk_matrix, "orders"),
 )
 
+# The view columns that each page's tiles read.
+PAGE_COLUMNS = (
+    ("order_id", "date", "customer_state", "total_item_value", "is_late"),
+    (CATEGORY, "product_weight_g", "product_volume_cm3", "seller_state", *DURATIONS),
+    (CATEGORY, "order_id", "seller_id", "seller_state", "delivery_variance_days", "is_late")
+    + TALLY,
+)
+
 
 def refresh_dashboard(warehouse: Warehouse, pages: Pages | None = None) -> DataFrame:
     """Replace every tile's table; report each one's rows and control total as stored.
@@ -46,7 +55,8 @@ def refresh_dashboard(warehouse: Warehouse, pages: Pages | None = None) -> DataF
     ``pages`` defaults to the views over the warehouse's tables as they are now, so a load that runs
     meanwhile can't make the pages disagree. Each page's view is joined once for all of its tiles.
     """
-    stored = in_parallel(warehouse.spark, materialize, pages or page_rows(warehouse.read))
+    views = zip(pages or page_rows(warehouse.read), PAGE_COLUMNS, strict=True)
+    stored = in_parallel(warehouse.spark, materialize, [rows.select(*used) for rows, used in views])
 
     def refresh(tile: Tile) -> DataFrame:
         warehouse.dashboard.replace(tile.table, tile.report(stored[tile.page - 1]))

@@ -7,7 +7,7 @@ parent table by its name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waybill.model.tables import Field, Table
 from waybill.operators.joins import mark_matches, skew_join
 from waybill.operators.reshape import aggregate_records, records
+from waybill.sources.scratch import materialize
 
 Parents = Callable[[str], DataFrame]
 
@@ -107,38 +108,42 @@ def bound_violations(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _names_of_true(tests: Mapping[str, Column]) -> Column:
-    return F.concat_ws(" ", *(F.when(test, name) for name, test in tests.items()))
-
-
-def _column_faults(table: Table) -> Column:
+def _row_faults(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+    """The conformed rows with the ``reasons`` that each has on its own."""
+    looked_up, orphaned = _orphaned(rows, table, parents)
     tests = {f"null:{field.name}": test for field, test in _missing(table).items()}
     tests |= {f"too_large:{field.name}": test for field, test in _oversized(table).items()}
-    return _names_of_true(tests)
+    tests |= {f"no_parent:{column}": test for column, test in orphaned.items()}
+    reasons = F.concat_ws(" ", *(F.when(test, name) for name, test in tests.items()))
+    return conform(looked_up, table, reasons.alias("reasons"))
 
 
 def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
-    """Check every constraint, row by row.
+    """Check every constraint, row by row. The rows are computed once, by this call.
 
     The result has each distinct conformed row once, with ``copies``, how often it came, and
     ``reasons``, the rules it breaks, separated by spaces and empty for a sound row:
-    ``null:<column>``, ``too_large:<column>``, ``shared_key`` and ``no_parent:<column>``.
+    ``null:<column>``, ``too_large:<column>``, ``no_parent:<column>`` and ``shared_key``.
 
-    Copies collapse before the first shuffle. Shared keys are found by counting and joining back,
-    since a window would put all versions of a hot key in one task.
+    Repeated keys are found from the key columns alone, and only their rows are compared in full.
+    While they are few, Spark broadcasts them and the other rows are never shuffled. A window would
+    move every row, and put all versions of a hot key in one task.
     """
-    flagged = conform(rows, table, _column_faults(table).alias("_faults"))
-    distinct = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
     # A struct is never null and its null fields equal each other, as null keys must here.
-    keyed = distinct.withColumn("_key", F.struct(*table.key))
-    # Asking through the copies keeps both uses of these rows alike, so Spark computes them once.
-    has_versions = F.sum("copies") > F.max("copies")
-    shared = keyed.groupBy("_key").agg(has_versions.alias("_shared")).where("_shared")
-    looked_up, orphaned = _orphaned(skew_join(keyed, shared, "_key", "left"), table, parents)
-    tests = {"shared_key": F.col("_shared")}
-    tests |= {f"no_parent:{column}": test for column, test in orphaned.items()}
-    reasons = F.trim(F.concat_ws(" ", "_faults", _names_of_true(tests)))
-    return looked_up.select(*table.columns, "copies", reasons.alias("reasons"))
+    keyed = materialize(_row_faults(rows, table, parents)).withColumn("_key", F.struct(*table.key))
+    counts = keyed.groupBy(*table.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated = materialize(counts.select(F.struct(*table.key).alias("_key"), "_rows"))
+
+    single = skew_join(keyed, repeated, "_key", "left_anti").withColumn("copies", F.lit(1))
+    shared = F.when(F.col("copies") < F.col("_rows"), "shared_key")
+    versions = materialize(
+        skew_join(keyed, repeated, "_key")
+        .groupBy(*table.columns, "reasons", "_rows")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("reasons", F.trim(F.concat_ws(" ", "reasons", shared)))
+    )
+    columns = [*table.columns, "copies", "reasons"]
+    return single.select(columns).union(versions.select(columns))
 
 
 def sound_rows(screened: DataFrame) -> DataFrame:
