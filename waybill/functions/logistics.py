@@ -26,6 +26,7 @@ class Phase:
     target_days: int
 
 
+# The marketplace's service targets.
 SELLER_PHASE = Phase("seller_processing", "seller_processing_days", 3)
 CARRIER_PHASE = Phase("carrier_transit", "carrier_transit_days", 7)
 PHASES = (SELLER_PHASE, CARRIER_PHASE)

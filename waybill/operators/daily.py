@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waybill.model.tables import Calendar
 from waybill.operators.reshape import Scopes, aggregate_scopes, records, scope_keys
 
+# The box that a sparkline is drawn in.
 SPARKLINE_WIDTH = 150
 SPARKLINE_HEIGHT = 50
 

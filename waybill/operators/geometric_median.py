@@ -111,7 +111,7 @@ def _solve_in_task(batch: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
         offset = points[:, members] - np.repeat(positions, counts, axis=1)
         r = np.hypot(*offset)
         s = np.hypot(r, _smoothing(tolerance))
-        return np.add.reduceat(_terms(r, s, *offset), starts, axis=1) / counts
+        return np.array([np.add.reduceat(term, starts) for term in _terms(r, s, *offset)]) / counts
 
     centroids = np.add.reduceat(points, firsts, axis=1) / sizes
     columns = [batch.column("key"), sizes, *_descend(centroids, measure, tolerance)]

@@ -12,6 +12,7 @@ from waybill.operators.quantiles import Distribution, as_series
 from waybill.operators.reshape import aggregate_records
 from waybill.sources.scratch import small_table
 
+# Tukey's fences lie this many interquartile ranges beyond the quartiles.
 FENCE_WIDTH = 1.5
 QUARTILES = (0.25, 0.75)
 

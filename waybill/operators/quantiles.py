@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,16 +13,17 @@ from waybill.functions.text import finite
 from waybill.operators.reshape import records
 from waybill.sources.scratch import materialize, small_table
 
-BUCKETS = 1024
+BUCKETS = 16_384
 
 
 class Span(NamedTuple):
-    """The ``size`` values of a series that lie from ``low`` to ``high``."""
+    """The ``size`` values of a series from ``low`` to ``high``, the lowest of rank ``first``."""
 
     series: str
     low: float
     high: float
     size: int
+    first: int = 0
 
 
 def as_series(rows: DataFrame, numbers: Mapping[str, Column], *keep: str) -> DataFrame:
@@ -39,12 +39,11 @@ class Distribution:
 
     ``F.percentile`` holds every distinct value in one task. Here the count of each value is stored
     as a table, and a rank is found by narrowing: each pass cuts the span that holds it into
-    ``BUCKETS`` buckets and keeps one, until a single value is left. Three or four passes do, all
-    ranks share them, and only the buckets' totals are collected.
+    ``BUCKETS`` buckets and keeps one, until a single value is left. Two to four passes do, all
+    ranks share them, and each pass collects one row per rank at most.
     """
 
     def __init__(self, series: DataFrame) -> None:
-        self._spark = series.sparkSession
         self._counts = materialize(series.groupBy("series", "value").agg(F.count("*").alias("n")))
         mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
         extent = F.min("value"), F.max("value"), F.sum("n")
@@ -60,15 +59,19 @@ class Distribution:
         positions = {
             name: [share * (span.size - 1) for share in shares] for name, span in self.spans.items()
         }
-        found = self._values_at(
-            (name, rank)
+        ranks = {
+            name: [rank for p in wanted for rank in (math.floor(p), math.ceil(p))]
             for name, wanted in positions.items()
-            for position in wanted
-            for rank in (math.floor(position), math.ceil(position))
-        )
+        }
+        spans = list(self.spans.values())
+        while wide := [span for span in spans if span.low < span.high]:
+            spans = [span for span in spans if span.low == span.high] + self._narrow(wide, ranks)
+
+        def value_at(name: str, rank: int) -> float:
+            return next(s.low for s in spans if s.series == name and 0 <= rank - s.first < s.size)
 
         def between(name: str, position: float) -> float:
-            below, above = found[name, math.floor(position)], found[name, math.ceil(position)]
+            below, above = value_at(name, math.floor(position)), value_at(name, math.ceil(position))
             return below + (above / 2 - below / 2) * (position % 1 * 2)
 
         return {name: [between(name, p) for p in wanted] for name, wanted in positions.items()}
@@ -76,7 +79,8 @@ class Distribution:
     def deviations(self) -> dict[str, float]:
         """The sample standard deviation of each series that has at least two values."""
         squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("n"))
-        sums = self._joined(self.means.items(), "mean double").groupBy("series").agg(squares)
+        centred = _with_parameters(self._counts, self.means.items(), "mean double")
+        sums = centred.groupBy("series").agg(squares)
         return {
             name: math.sqrt(total / (self.spans[name].size - 1))
             for name, total in sums.collect()
@@ -85,43 +89,35 @@ class Distribution:
 
     def count_outside(self, limits: Mapping[str, tuple[float, float]]) -> dict[str, int]:
         """Per series, the number of values strictly outside its two limits."""
-        rows = self._joined(((name, *pair) for name, pair in limits.items()), "a double, b double")
-        outside = rows.where("value < a OR value > b").groupBy("series").sum("n")
+        pairs = ((name, *pair) for name, pair in limits.items())
+        limited = _with_parameters(self._counts, pairs, "low double, high double")
+        outside = limited.where("value < low OR value > high").groupBy("series").sum("n")
         return dict.fromkeys(limits, 0) | dict(outside.collect())
 
-    def _joined(self, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-        parameters = small_table(self._spark, rows, f"series string, {schema}")
-        return self._counts.join(F.broadcast(parameters), "series")
-
-    def _values_at(self, ranks: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
-        searches = {(name, rank): (self.spans[name], rank) for name, rank in ranks}
-        while wide := {span for span, _ in searches.values() if span.low < span.high}:
-            buckets = self._cut(list(wide))
-            for target, (span, rank) in searches.items():
-                for bucket in buckets.get(span, ()):
-                    if rank < bucket.size:
-                        searches[target] = (bucket, rank)
-                        break
-                    rank -= bucket.size
-        return {target: span.low for target, (span, _) in searches.items()}
-
-    def _cut(self, spans: Sequence[Span]) -> dict[Span, list[Span]]:
-        """Cut each span into its non-empty buckets, in ascending order."""
+    def _narrow(self, spans: Sequence[Span], ranks: Mapping[str, list[int]]) -> list[Span]:
+        """Cut the spans into buckets, and return those that hold one of their series' ranks."""
         value, low, high = F.col("value"), F.col("low"), F.col("high")
         # Halving first keeps the widest span from overflowing.
         place = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
         bucket = F.when(value == high, BUCKETS).otherwise(F.floor(place * BUCKETS))
-        limits = ((span.series, index, span.low, span.high) for index, span in enumerate(spans))
-        totals = (
-            self._joined(limits, "span int, low double, high double")
+        searches = ((span.series, span.low, span.high, span.first) for span in spans)
+        buckets = (
+            _with_parameters(self._counts, searches, "low double, high double, start bigint")
             .where(value.between(low, high))
-            .groupBy("span", bucket)
-            .agg(F.min(value), F.max(value), F.sum("n"))
+            .groupBy("series", "start", bucket)
+            .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("n").alias("size"))
         )
-        buckets = defaultdict(list)
-        for index, _, *extent in sorted(totals.collect()):
-            buckets[spans[index]].append(Span(spans[index].series, *extent))
-        return buckets
+        reached = F.sum("size").over(Window.partitionBy("series", "start").orderBy("low"))
+        placed = buckets.withColumn("first", F.col("start") + reached - F.col("size"))
+        wanted = _with_parameters(placed, ranks.items(), "ranks array<bigint>")
+        kept = wanted.where("exists(ranks, rank -> rank >= first AND rank < first + size)")
+        return [Span(*row) for row in kept.select(*Span._fields).collect()]
+
+
+def _with_parameters(rows: DataFrame, parameters: Iterable[Sequence], schema: str) -> DataFrame:
+    """Join a few values to each series. The caller names the series, which bounds their number."""
+    table = small_table(rows.sparkSession, parameters, f"series string, {schema}")
+    return rows.join(F.broadcast(table), "series")
 
 
 def quantiles_of_counts(

@@ -50,9 +50,10 @@ def lateness_revenue_loss(order_details: DataFrame, days: int = RETURN_DAYS) ->
     date, a clock that lateness doesn't move. ``return_rate_drop`` is how much less often late
     orders are followed, net of seller, category, destination, month, order value and the buyer's
     earlier purchases. It is fitted once, on the orders old enough to show their whole follow-up.
-    ``lost_revenue`` is late orders times that drop times the mean ``next_purchase_value``, with an
-    approximate 95% interval. A negative loss means that late buyers came back more often. Without
-    both late and punctual orders to compare, the estimates are null.
+    ``next_purchase_value`` is what the returning buyers of that seller and route spent on their
+    next day of purchase, shrunk toward the overall mean. ``lost_revenue`` is the late orders times
+    both, with an approximate 95% interval. A negative loss means that late buyers came back more
+    often. Without both late and punctual orders to compare, the estimates are null.
     """
     orders = materialize(
         order_details.select(
@@ -63,18 +64,22 @@ def lateness_revenue_loss(order_details: DataFrame, days: int = RETURN_DAYS) ->
             *("order_value", "category", "seller_id", "seller_state", "customer_state"),
         )
     )
-    drop, error, value = (
-        F.lit(figure).cast("double") for figure in _return_rate_drop(_follow_ups(orders, days))
-    )
-    at_stake = F.col("late_orders") * value
+    follow_ups = _follow_ups(orders, days)
+    drop, error, usual_value = (F.lit(n).cast("double") for n in _return_rate_drop(follow_ups))
+    spent = F.zeroifnull(F.sum("next_value")) + SHRINKAGE_ROWS * usual_value
+    at_stake = F.col("late_orders") * F.col("next_purchase_value")
     return (
         orders.dropna(subset="late")
+        .unionByName(follow_ups.drop("late"), allowMissingColumns=True)
         .groupBy("seller_id", "seller_state", "customer_state")
-        .agg(F.count("*").alias("arrived_orders"), F.sum("late").alias("late_orders"))
+        .agg(
+            F.count("late").alias("arrived_orders"),
+            F.sum("late").alias("late_orders"),
+            drop.alias("return_rate_drop"),
+            (spent / (F.count("next_value") + SHRINKAGE_ROWS)).alias("next_purchase_value"),
+        )
         .withColumns(
             {
-                "return_rate_drop": drop,
-                "next_purchase_value": value,
                 "lost_revenue": at_stake * drop,
                 "lost_revenue_low": at_stake * (drop - Z_95 * error),
                 "lost_revenue_high": at_stake * (drop + Z_95 * error),

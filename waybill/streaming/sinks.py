@@ -91,12 +91,16 @@ def _start(
     """Start a stream with those ``STATE_SETTINGS`` that the session leaves open."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{table}")
-    conf = warehouse.spark.conf
+    conf, context = warehouse.spark.conf, warehouse.spark.sparkContext
+    wanted = dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        # Spark's default would open 200 stores for each stateful step, all on one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _starting:
-        borrowed = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        borrowed = [name for name in wanted if conf.get(name, None) is None]
         try:
             for name in borrowed:
-                conf.set(name, STATE_SETTINGS[name])
+                conf.set(name, wanted[name])
             # A stream copies the session's settings as it starts.
             return writer.queryName(f"{warehouse.live.name}.{table}").start()
         finally:
