@@ -7,9 +7,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import rows_of, tidy_rows, write_exports
+from tests.support import rows_of, sql_frame, tidy_rows, write_exports
 from waybill.cli import main
-from waybill.model.exports import ARRIVAL, ORDER_UPDATES, ORDERS
+from waybill.jobs.refresh import store_unchecked
+from waybill.model.exports import ARRIVAL, EXPORTS, ORDER_UPDATES, ORDERS
+from waybill.plans.star import Star
 from waybill.sources.jdbc import URL_VARIABLE, embedded_database
 
 
@@ -50,6 +52,20 @@ def test_a_days_work(spark, run, target, tidy_csv, tmp_path, monkeypatch):
         assert ("stg_orders", "order_id", 2, 2, 4) in run("deliver", *target)
 
 
+def test_a_stored_model_scores_the_open_orders(spark, run, warehouse, target, odd):
+    staged = [export.staging_name for export in EXPORTS]
+    store_unchecked(warehouse, Star.from_exports(spark, odd), staged)
+    assert main(["predict", "late_delivery", *target]) == 1
+
+    run("train", "late_delivery", *target)
+    scored = run("predict", "late_delivery", *target)
+
+    orders = sql_frame("order_summary", odd)
+    under_way = orders[orders.delivery_variance_days.isna()]
+    assert sorted(order for order, *_ in scored) == sorted(under_way.order_id)
+    assert all(0 < probability < 1 for *_, probability in scored)
+
+
 def test_audit_and_profile(run, tidy_csv):
     findings = {row for row in run("audit", tidy_csv) if row[2] and row[1] != "rows"}
 

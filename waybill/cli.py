@@ -11,9 +11,20 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.jobs import changes, dashboard, database, full_build, ingest, publish, refresh
+from waybill.forecasting.forecasts import FORECASTS
+from waybill.jobs import (
+    changes,
+    dashboard,
+    database,
+    forecast,
+    full_build,
+    ingest,
+    publish,
+    refresh,
+)
 from waybill.model import exports
 from waybill.model.tables import DEFAULT_CALENDAR, FACT_ORDER_ITEMS, Calendar
 from waybill.plans.staging import stage
@@ -34,6 +45,16 @@ class Incomplete(RuntimeError):
     """A job ran to its end, but its report shows that it left work undone."""
 
 
+# Failures that their first line explains, so no traceback is shown.
+_USER_ERRORS = (
+    Incomplete,
+    full_build.IncompleteDelivery,
+    AnalysisException,
+    FileNotFoundError,
+    ValueError,
+)
+
+
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Count the defects of every CSV file in a folder."""
     return raw_audit.audit(csv.read_csv_folder(spark, arguments.source))
@@ -91,6 +112,16 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return dashboard.refresh_dashboard(_warehouse(spark, arguments))
 
 
+def _train(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fit a forecast on the staged orders whose outcome is known, and store its model."""
+    return forecast.train(_warehouse(spark, arguments), arguments.forecast)
+
+
+def _predict(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Score the staged orders whose outcome is unknown, with a forecast's stored model."""
+    return forecast.predict(_warehouse(spark, arguments), arguments.forecast)
+
+
 def _deliver(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Copy the staging tables to the database that the environment names."""
     connection = jdbc.Database.from_environment()
@@ -173,6 +204,7 @@ _ARGUMENTS = {
     "statement": {"help": "for example: SELECT * FROM analytics.vw_executive_overview"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "table": {"choices": live.TABLES, "metavar": "table", "help": "one of: %(choices)s"},
+    "forecast": {"choices": list(FORECASTS), "metavar": "forecast", "help": "one of: %(choices)s"},
     "--manifest": {
         "type": _manifest,
         "default": ingest.DEFAULT_MANIFEST,
@@ -201,6 +233,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _rejects: ["warehouse"],
     _merge: ["source", "warehouse"],
     _dashboard: ["warehouse"],
+    _train: ["forecast", "warehouse"],
+    _predict: ["forecast", "warehouse"],
     _deliver: ["warehouse"],
     _stream: ["table", "source", "warehouse", "--every"],
     _sql: ["warehouse", "statement"],
@@ -241,7 +275,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _run(arguments)
-    except (Incomplete, full_build.IncompleteDelivery, FileNotFoundError, ValueError) as error:
-        log.error("%s", error)
+    except _USER_ERRORS as error:
+        log.error("%s", str(error).partition("\n")[0])
         return 1
     return 0

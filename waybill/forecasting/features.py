@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from waybill.functions.logistics import distance_km
 from waybill.functions.measures import NEGATIVE_SCORES
 from waybill.functions.times import whole_days
-from waybill.model.exports import ESTIMATE
+from waybill.model.exports import ESTIMATE, GEOLOCATION
 from waybill.operators.joins import skew_join
+from waybill.plans.star import Star
 
 # A longer way is taken for a stray coordinate.
 MAX_DISTANCE_KM = 5000
@@ -37,6 +38,11 @@ DELIVERY_FEATURES = (
 )
 
 
+def star_features(star: Star) -> DataFrame:
+    """The ``order_features`` of every order of a star."""
+    return order_features(star.order_details(), star.staged(GEOLOCATION))
+
+
 def order_features(order_details: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Add the features, the ``route`` and the labels to ``order_details``.
 

@@ -85,3 +85,10 @@ NEGATIVE_REVIEW = Forecast(
     "is_negative",
     "negative_probability",
 )
+
+FORECASTS = {
+    "delivery_days": DELIVERY_DAYS,
+    "promised_days": PROMISED_DAYS,
+    "late_delivery": LATE_DELIVERY,
+    "negative_review": NEGATIVE_REVIEW,
+}

@@ -44,10 +44,14 @@ class Design:
     def outcomes(self) -> list[str]:
         return sorted({name for names in self.track_records.values() for name in names})
 
+    @property
+    def numbers(self) -> list[str]:
+        return list(dict.fromkeys([self.label, *self.features, *self.outcomes]))
+
     @property
     def columns(self) -> list[str]:
         """Every column that fitting reads."""
-        return [self.label, *self.features, *self.outcomes, *self.track_records]
+        return [*self.numbers, *self.track_records]
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class LinearModel:
     def fit(cls, history: DataFrame, design: Design, folder: str) -> LinearModel:
         """Learn from the rows that have a label, and store the model in a new folder."""
         history = history.dropna(subset=design.label)
-        columns = list(dict.fromkeys([design.label, *design.features, *design.outcomes]))
+        columns = design.numbers
         spans = (F.array(*(F.zeroifnull(of(c)) for of in (F.min, F.avg, F.max))) for c in columns)
         size, *ranges = history.agg(F.count("*"), *spans).first()
         model = cls(folder, design, dict(zip(columns, ranges, strict=True)))

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.forecasting import forecasts
-from waybill.forecasting.features import order_features
-from waybill.model.exports import GEOLOCATION
+from waybill.forecasting.features import star_features
 from waybill.plans.star import Star
 from waybill.sources.scratch import scratch_folder
 
 
 def _backtest(spark: SparkSession, folder: str, forecast: forecasts.Forecast) -> DataFrame:
-    star = Star.from_exports(spark, folder)
-    orders = order_features(star.order_details(), star.staged(GEOLOCATION))
+    orders = star_features(Star.from_exports(spark, folder))
     return forecast.backtest(orders, scratch_folder(spark, "model"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -87,6 +88,7 @@ class Namespace:
         self.name = name
         self.root = Location(spark, root).url
         self._layouts = layouts or {}
+        self._creating = threading.Lock()
 
     def catalog_name(self, table: str) -> str:
         """The name under which SQL finds a table."""
@@ -160,7 +162,8 @@ class Namespace:
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view, and the database if it is absent."""
         root = self.root.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION '{root}'")
+        with self._creating:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION '{root}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
 
     def attach(self) -> None:

@@ -31,13 +31,14 @@ _STAGING_TABLES = {export.staging_name for export in EXPORTS}
 
 
 class Warehouse:
-    """Five namespaces under one root folder, each also a catalog database.
+    """Six namespaces under one root folder, each also a catalog database.
 
     - ``staging``: the cleaned exports.
     - ``analytics``: the star schema and the report views.
     - ``rejected``: the rows that each star-schema table's last refresh set aside.
     - ``dashboard``: the result tables behind the dashboard.
     - ``live``: the tables that streams keep current.
+    - ``forecasts``: the current models' folders, and their predictions.
 
     ``prefix`` goes before the database names, so that several warehouses can share a metastore.
     """
@@ -49,6 +50,7 @@ class Warehouse:
         self.rejected = self._namespace("rejected")
         self.dashboard = self._namespace("dashboard")
         self.live = self._namespace("live")
+        self.forecasts = self._namespace("forecasts")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -57,8 +59,8 @@ class Warehouse:
         return cls(spark, root, prefix=f"scratch_{root.rsplit('-', 1)[-1]}_")
 
     @property
-    def namespaces(self) -> tuple[Namespace, ...]:
-        return self.staging, self.analytics, self.rejected, self.dashboard, self.live
+    def namespaces(self) -> list[Namespace]:
+        return [member for member in vars(self).values() if isinstance(member, Namespace)]
 
     def home_of(self, table: str) -> Namespace:
         """The namespace of a staging table, a star-schema table or a report view."""
