@@ -49,7 +49,9 @@ def test_a_days_work(spark, run, target, tidy_csv, tmp_path, monkeypatch):
     assert run("stream", "order_state", feed, *target) == [(1,)]
     with embedded_database(spark) as database:
         monkeypatch.setenv(URL_VARIABLE, database.url)
-        assert ("stg_orders", "order_id", 2, 2, 4) in run("deliver", *target)
+        assert ("stg_orders", "order_id", 2, 2, 4) in run("deliver", "staging", *target)
+        delivered = run("deliver", "analytics", *target)
+        assert ("vw_customer_sentiment", "review_score", 7, 7, None) in delivered
 
 
 def test_a_stored_model_scores_the_open_orders(spark, run, warehouse, target, odd):
@@ -77,9 +79,9 @@ def test_audit_and_profile(run, tidy_csv):
     assert ("raw_order_items", "price", 6, "number", 4, 4) in run("profile", tidy_csv)
 
 
-def test_a_query_is_printed(spark, odd, capsys):
-    assert main(["query", "status_anomalies", odd]) == 0
-    assert "Anomalous Flow" in capsys.readouterr().out
+def test_a_query_runs_on_csv_exports_and_is_printed(spark, tidy_csv, capsys):
+    assert main(["query", "daily_order_volume", tidy_csv]) == 0
+    assert "2018-03-02" in capsys.readouterr().out
 
 
 def test_a_missing_file_fails_the_command(spark, target, tidy_csv, tmp_path, caplog):

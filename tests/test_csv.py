@@ -19,8 +19,9 @@ from waybill.sources.csv import (
     read_csv_folder,
     write_csv,
 )
-from waybill.sources.parquet import read_export
+from waybill.sources.deliveries import read_export
 
+TRANSLATIONS = exports.CATEGORY_TRANSLATION
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 700}
 WHOLE_OR_SPLIT = pytest.mark.parametrize("split_bytes", [10**9, 0], ids=["whole", "split"])
 
@@ -113,3 +114,25 @@ def test_a_folder_gives_its_csv_files_only(spark, tmp_path):
     for name in ("one.csv", "two.csv", "notes.txt"):
         (tmp_path / name).write_text("a\n1\n")
     assert list(read_csv_folder(spark, str(tmp_path))) == ["one", "two"]
+
+
+def test_a_folders_manifest_names_its_files(spark, tmp_path):
+    (tmp_path / "names 2018.csv").write_text(",".join(TRANSLATIONS.columns) + "\ncasa,home\n")
+    with pytest.raises(FileNotFoundError, match="neither as Parquet nor as CSV"):
+        read_export(spark, str(tmp_path), TRANSLATIONS)
+
+    (tmp_path / "manifest.json").write_text('{"names 2018.csv": "stg_category_translation"}')
+    assert rows_of(read_export(spark, str(tmp_path), TRANSLATIONS)) == [("casa", "home")]
+
+
+@pytest.mark.parametrize(
+    ("manifest", "problem"),
+    [
+        ('{"a.csv": "stg_parcels"}', "stg_parcels"),
+        ('{"a.csv": "stg_orders", "b.csv": "stg_orders"}', "two files"),
+    ],
+)
+def test_a_faulty_manifest_is_refused(spark, tmp_path, manifest, problem):
+    (tmp_path / "manifest.json").write_text(manifest)
+    with pytest.raises(ValueError, match=problem):
+        read_export(spark, str(tmp_path), TRANSLATIONS)

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from datetime import date
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from waybill.model.tables import FACT_ORDER_ITEMS, STAR_TABLES, Calendar
 from waybill.model.views import REPORT_VIEWS
 from waybill.plans.star import Star
 from waybill.queries import loads
+from waybill.sources.deliveries import DEFAULT_MANIFEST
 from waybill.sources.tables import Namespace
 
 FACT = FACT_ORDER_ITEMS.name
@@ -60,7 +63,7 @@ def test_a_missing_file_keeps_its_table_and_stops_the_build(spark, warehouse, ti
     warehouse.staging.replace("stg_sellers", spark.sql("SELECT 'old' AS seller_id"))
     manifest = {
         f"absent_{file}" if export in (exports.SELLERS, exports.PRODUCTS) else file: export
-        for file, export in ingest.DEFAULT_MANIFEST.items()
+        for file, export in DEFAULT_MANIFEST.items()
     }
 
     statuses = ingest.ingest(warehouse, tidy_csv, manifest)
@@ -104,6 +107,15 @@ def test_the_calendar_decides_which_purchases_are_kept(spark, warehouse, tmp_pat
     assert rows_of(summary) == [(FACT, "no_parent:purchase_date_key", 3)]
 
 
+def test_the_calendar_can_follow_the_orders(spark, odd, empty):
+    def years(folder: str) -> list[tuple]:
+        calendar = Star.from_exports(spark, folder, calendar=None).read("dim_date")
+        return rows_of(calendar.agg(F.min("date_key"), F.max("date_key")))
+
+    assert years(odd) == [(20150101, 20181231)]
+    assert years(empty) == [(20160101, 20181231)]
+
+
 def test_rejections_are_counted_under_each_rule(spark, odd):
     summary = Counter({row[:2]: row[2] for row in rows_of(loads.rejection_summary(spark, odd))})
     items, sellers = sql_frame("judged_items", odd), sql_frame("judged_sellers", odd)
@@ -147,6 +159,22 @@ def test_a_date_lookup_reads_one_month(spark, warehouse, odd):
     assert_same_rows(found.select(*expected.columns), expected)
 
 
+def test_the_facts_files_are_sorted_by_seller_and_have_bloom_filters(spark, warehouse, sample):
+    # Parquet writes no Bloom filter where a dictionary already lists all values, so none repeats.
+    unique = dict.fromkeys(("product_id", "customer_unique_id"), F.uuid())
+    fact = Star.from_exports(spark, sample).read(FACT).withColumns(unique)
+    warehouse.analytics.replace(FACT, fact)
+    files = [file.removeprefix("file://") for file in warehouse.read(FACT).inputFiles()]
+
+    for file in files:
+        sellers = pq.ParquetFile(file).read(["seller_id"]).drop_null().column(0).to_pylist()
+        assert sellers == sorted(sellers)
+    filtered = duckdb.sql(
+        f"SELECT path_in_schema FROM parquet_metadata({files}) WHERE bloom_filter_offset > 0"
+    )
+    assert set(filtered.fetchall()) == {("product_id",), ("customer_unique_id",)}
+
+
 def test_changes_may_come_in_any_order_twice_and_across_a_stop(spark, warehouse, odd, monkeypatch):
     star = Star.from_exports(spark, odd)
     feed = star.staged(exports.ORDER_UPDATES)

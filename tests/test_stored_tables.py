@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
-from waybill.sources import tables
+from tests.support import assert_same_rows
+from waybill.sources import scratch, tables
+from waybill.sources.layout import Layout, Partitioning
 from waybill.sources.scratch import materialize, scratch_folder, small_table
-from waybill.sources.tables import Layout, Namespace, Partitioning
+from waybill.sources.tables import Namespace
 
 
 @pytest.fixture
@@ -108,8 +110,17 @@ def test_another_session_attaches_to_the_stored_tables(spark, space, frame):
         again.read("absent")
 
 
-def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
-            assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    files = materialize(spark.range(3)).inputFiles()
+
+    assert files and all(urlparse(shared).path in file for file in files)
+    assert scratch_folder(spark, "rows") != scratch_folder(spark, "rows")
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "waybill.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="all executors can reach"):
+        scratch_folder(spark, "rows")

@@ -15,7 +15,8 @@ from waybill.plans.staging import stage
 from waybill.plans.star import Star
 from waybill.queries.equivalent_sql import equivalent_sql
 from waybill.sources.csv import MISSING_MARKERS, stream_csv_export
-from waybill.sources.parquet import read_export, stream_export
+from waybill.sources.deliveries import read_export
+from waybill.sources.parquet import stream_export
 from waybill.sources.tables import Namespace
 from waybill.streaming import sinks, tables
 

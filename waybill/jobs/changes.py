@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
-from waybill.operators.constraints import conform, rejected_rows, screen, sound_rows
+from waybill.operators.constraints import conform, rejected_rows, sound_rows
 from waybill.operators.joins import carry_selection
-from waybill.plans.fact import fact_order_items, order_facts
+from waybill.plans.fact import fact_order_items, order_facts, screened_fact
 from waybill.plans.star import Star
 from waybill.sources.scratch import materialize
 from waybill.warehouse import Warehouse
@@ -74,12 +74,14 @@ def merge_fact(
     # the customers and the items instead of shuffling those.
     touched = materialize(carry_selection(_changed(orders), changes, _KEY))
     order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
-    rows = fact_order_items(star.staged(ORDER_ITEMS), order_half)
+    items = star.staged(ORDER_ITEMS)
     if checked:
-        screened = screen(rows, fact, warehouse.analytics.read)
+        screened = screened_fact(items, order_half, warehouse.analytics.read)
         warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
         rows = sound_rows(screened)
-    warehouse.analytics.merge(fact.name, _KEY, conform(rows, fact), keys=touched)
+    else:
+        rows = conform(fact_order_items(items, order_half), fact)
+    warehouse.analytics.merge(fact.name, _KEY, rows, keys=touched)
     return warehouse.read(fact.name)
 
 

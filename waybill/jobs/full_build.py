@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.jobs.ingest import DEFAULT_MANIFEST, LOADED, Manifest, ingest
+from waybill.jobs.ingest import LOADED, ingest
 from waybill.jobs.publish import publish_views, published_views
 from waybill.jobs.refresh import refresh_star
 from waybill.model.exports import EXPORTS
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar
 from waybill.plans.views import with_tally
 from waybill.reports.executive import headline_figures
+from waybill.sources.deliveries import Manifest
 from waybill.warehouse import Warehouse
 
 
@@ -24,8 +25,8 @@ def build_warehouse(
     target: str,
     *,
     prefix: str = "",
-    manifest: Manifest = DEFAULT_MANIFEST,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    manifest: Manifest | None = None,
+    calendar: Calendar | None = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Stage the exports, load the checked star schema, publish the views and return the figures.
 

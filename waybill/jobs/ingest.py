@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.measures import total
-from waybill.model.exports import EXPORTS, Export
 from waybill.operators.reshape import stack
 from waybill.plans.staging import stage
 from waybill.session import in_parallel
 from waybill.sources.csv import read_csv_export
+from waybill.sources.deliveries import Manifest, manifest_of
 from waybill.sources.files import Location
 from waybill.warehouse import Warehouse
 
@@ -21,21 +21,14 @@ log = logging.getLogger(__name__)
 
 LOADED, MISSING = "loaded", "missing"
 
-# Which file of a delivery holds which export.
-Manifest = Mapping[str, Export]
-DEFAULT_MANIFEST: Manifest = {f"{export.raw_name}.csv": export for export in EXPORTS}
 
-
-def ingest(
-    warehouse: Warehouse, folder: str, manifest: Manifest = DEFAULT_MANIFEST
-) -> dict[str, str]:
-    """Replace the staging table of every manifest file that is in the folder.
+def ingest(warehouse: Warehouse, folder: str, manifest: Manifest | None = None) -> dict[str, str]:
+    """Replace the staging table of every file of the manifest, by default the folder's own.
 
     A missing file leaves its old table as it is and doesn't stop the others. Each load is a single
     stage without a shuffle. Returns ``LOADED`` or ``MISSING`` by staging table.
     """
-    if len(set(manifest.values())) < len(manifest):
-        raise ValueError("the manifest names two files for one table")
+    manifest = manifest or manifest_of(warehouse.spark, folder)
 
     def load(file: str) -> tuple[str, str]:
         export, path = manifest[file], f"{folder}/{file}"

@@ -51,17 +51,26 @@ def _oversized(table: Table) -> dict[Field, Column]:
     return tests
 
 
-def _orphaned(
-    rows: DataFrame, table: Table, parents: Parents
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Look the rows up in every parent; return them with a test per foreign-key column."""
-    tests = {}
+def _found(column: str) -> str:
+    return f"_found_{column}"
+
+
+def find_parents(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+    """Look up those of the table's foreign keys that the rows have and that aren't looked up yet.
+
+    The checks do this themselves. For a table that is a join, it is cheaper done on its inputs.
+    """
     for foreign_key in table.foreign_keys:
         column, parent = foreign_key.column, foreign_key.parent
-        found = f"_found_{column}"
-        rows = mark_matches(rows, parents(parent.name).select(*parent.key).toDF(column), found)
-        tests[column] = F.col(column).isNotNull() & ~F.col(found)
-    return rows, tests
+        if column in rows.columns and _found(column) not in rows.columns:
+            keys = parents(parent.name).select(*parent.key).toDF(column)
+            rows = mark_matches(rows, keys, _found(column))
+    return rows
+
+
+def _orphaned(table: Table) -> dict[str, Column]:
+    columns = (foreign_key.column for foreign_key in table.foreign_keys)
+    return {column: F.col(column).isNotNull() & ~F.col(_found(column)) for column in columns}
 
 
 def key_violations(rows: DataFrame, table: Table) -> DataFrame:
@@ -73,12 +82,12 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 def foreign_key_violations(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     """One row per row and broken foreign key: its key, ``column_name`` and ``missing_value``."""
-    looked_up, tests = _orphaned(rows, table, parents)
+    tests = _orphaned(table)
     findings = (
         {"column_name": column, "missing_value": F.when(test, F.col(column).cast("string"))}
         for column, test in tests.items()
     )
-    orphans = looked_up.where(reduce(or_, tests.values()))
+    orphans = find_parents(rows, table, parents).where(reduce(or_, tests.values()))
     return orphans.select(*table.key, records(*findings)).dropna(subset="missing_value")
 
 
@@ -110,12 +119,11 @@ def bound_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 def _row_faults(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     """The conformed rows with the ``reasons`` that each has on its own."""
-    looked_up, orphaned = _orphaned(rows, table, parents)
     tests = {f"null:{field.name}": test for field, test in _missing(table).items()}
     tests |= {f"too_large:{field.name}": test for field, test in _oversized(table).items()}
-    tests |= {f"no_parent:{column}": test for column, test in orphaned.items()}
+    tests |= {f"no_parent:{column}": test for column, test in _orphaned(table).items()}
     reasons = F.concat_ws(" ", *(F.when(test, name) for name, test in tests.items()))
-    return conform(looked_up, table, reasons.alias("reasons"))
+    return conform(find_parents(rows, table, parents), table, reasons.alias("reasons"))
 
 
 def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:

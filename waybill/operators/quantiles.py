@@ -28,10 +28,8 @@ class Span(NamedTuple):
 
 def as_series(rows: DataFrame, numbers: Mapping[str, Column], *keep: str) -> DataFrame:
     """One row per named number: ``keep``, ``series`` and ``value``. Only finite values stay."""
-    long_form = records(
-        *({"series": name, "value": finite(n.cast("double"))} for name, n in numbers.items())
-    )
-    return rows.select(*keep, long_form).dropna(subset="value")
+    entries = ({"series": name, "value": number.cast("double")} for name, number in numbers.items())
+    return rows.select(*keep, records(*entries)).where(finite(F.col("value")).isNotNull())
 
 
 class Distribution:

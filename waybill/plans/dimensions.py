@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.logistics import package_volume
 from waybill.functions.ordering import nulls_last
 from waybill.functions.times import date_key
+from waybill.model.exports import PURCHASE
 from waybill.model.tables import CATEGORY, DEFAULT_CALENDAR, DIM_PAYMENTS, DIM_SELLERS, Calendar
 from waybill.operators.daily import date_series
 from waybill.plans.staging import UNKNOWN_CATEGORY
@@ -58,6 +61,12 @@ def dim_payments(payments: DataFrame) -> DataFrame:
     return payments.select(*DIM_PAYMENTS.columns)
 
 
+def years_of(orders: DataFrame) -> Calendar:
+    """The whole years from the first purchase to the last; the default calendar without any."""
+    first, last = orders.agg(F.year(F.min(PURCHASE)), F.year(F.max(PURCHASE))).first()
+    return Calendar(date(first, 1, 1), date(last, 12, 31)) if first else DEFAULT_CALENDAR
+
+
 def dim_date(
     spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR, *, pad_names: bool = True
 ) -> DataFrame:

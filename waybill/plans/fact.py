@@ -13,6 +13,7 @@ from waybill.functions import logistics
 from waybill.functions.times import date_key
 from waybill.model.exports import MONEY, ORDERS, PURCHASE
 from waybill.model.tables import FACT_ORDER_ITEMS
+from waybill.operators.constraints import Parents, find_parents, screen
 from waybill.operators.joins import skew_join
 
 
@@ -49,3 +50,9 @@ def fact_order_items(items: DataFrame, order_half: DataFrame) -> DataFrame:
     Items without an order or a customer vanish, and repeated rows on either side multiply.
     """
     return skew_join(item_facts(items), order_half, "order_id").select(*FACT_ORDER_ITEMS.columns)
+
+
+def screened_fact(items: DataFrame, order_half: DataFrame, parents: Parents) -> DataFrame:
+    """The ``screen`` of the fact. Each half finds its own parents, so no whole row is shuffled."""
+    halves = [find_parents(h, FACT_ORDER_ITEMS, parents) for h in (item_facts(items), order_half)]
+    return screen(skew_join(*halves, "order_id"), FACT_ORDER_ITEMS, parents)

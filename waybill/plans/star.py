@@ -11,11 +11,11 @@ from waybill.model import exports, tables
 from waybill.model.exports import Export
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar, Table
 from waybill.model.views import View
-from waybill.operators.constraints import conform
+from waybill.operators.constraints import Parents, conform, screen
 from waybill.operators.joins import skew_join
 from waybill.plans import dimensions, fact, orders, views
 from waybill.plans.staging import stage
-from waybill.sources.parquet import read_export
+from waybill.sources.deliveries import read_export
 
 _EXPORTS = {export.staging_name: export for export in exports.EXPORTS}
 _TABLES = {table.name: table for table in tables.STAR_TABLES}
@@ -36,14 +36,15 @@ _BUILDERS = {
 class Star:
     """Star-schema tables and views, computed on demand. No constraint removes a row here.
 
-    Each staged table is opened once, so all plans of one instance see the same files.
+    Each staged table is opened once, so all plans of one instance see the same files. A
+    ``calendar`` of None stands for the whole years in which the staged orders were bought.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         staged: Callable[[Export], DataFrame],
-        calendar: Calendar = DEFAULT_CALENDAR,
+        calendar: Calendar | None = DEFAULT_CALENDAR,
     ) -> None:
         self.spark = spark
         self.staged = cache(staged)
@@ -51,7 +52,7 @@ class Star:
 
     @classmethod
     def from_exports(
-        cls, spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+        cls, spark: SparkSession, folder: str, calendar: Calendar | None = DEFAULT_CALENDAR
     ) -> Star:
         """The model over a folder of Parquet exports, cleaned as they are read."""
         return cls(spark, lambda table: stage(table, read_export(spark, folder, table)), calendar)
@@ -65,7 +66,8 @@ class Star:
         if table is tables.FACT_ORDER_ITEMS:
             return fact.fact_order_items(self.staged(exports.ORDER_ITEMS), self.order_facts())
         if table is tables.DIM_DATE:
-            return dimensions.dim_date(self.spark, self.calendar)
+            calendar = self.calendar or dimensions.years_of(self.staged(exports.ORDERS))
+            return dimensions.dim_date(self.spark, calendar)
         build, inputs = _BUILDERS[table]
         return build(*map(self.staged, inputs))
 
@@ -73,6 +75,12 @@ class Star:
         """A table's rows with their declared types."""
         return conform(self.computed(table), table)
 
+    def screened(self, table: Table, parents: Parents) -> DataFrame:
+        """A table's distinct rows with the constraints that they break, computed by this call."""
+        if table is tables.FACT_ORDER_ITEMS:
+            return fact.screened_fact(self.staged(exports.ORDER_ITEMS), self.order_facts(), parents)
+        return screen(self.computed(table), table, parents)
+
     def read(self, name: str) -> DataFrame:
         """A staging or star-schema table by its name."""
         return self.staged(_EXPORTS[name]) if name in _EXPORTS else self.table(_TABLES[name])

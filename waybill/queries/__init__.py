@@ -1,4 +1,4 @@
-"""Ready-made queries: functions of a session and a folder of Parquet exports.
+"""Ready-made queries: functions of a session and a folder of exports.
 
 Each binds a plan, report or job to that folder and returns its result. Those that store tables do
 so in a scratch warehouse that lasts as long as the application; to keep the tables, call the job

@@ -9,7 +9,7 @@ from waybill.operators import daily, outliers, profiling
 from waybill.operators.reshape import stack
 from waybill.reports import raw_audit
 from waybill.session import in_parallel
-from waybill.sources.parquet import read_export
+from waybill.sources.deliveries import read_export
 
 
 def orders_preview(spark: SparkSession, folder: str) -> DataFrame:

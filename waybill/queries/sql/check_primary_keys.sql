@@ -10,7 +10,8 @@ FROM (
     SELECT 'dim_customers', customer_unique_id, NULL, customer_unique_id IS NULL FROM dim_customers
     UNION ALL SELECT 'dim_products', product_id, NULL, product_id IS NULL FROM dim_products
     UNION ALL SELECT 'dim_sellers', seller_id, NULL, seller_id IS NULL FROM dim_sellers
-    UNION ALL SELECT 'dim_geography', zip_code_prefix, NULL, zip_code_prefix IS NULL FROM dim_geography
+    UNION ALL SELECT 'dim_geography', zip_code_prefix, NULL, zip_code_prefix IS NULL
+        FROM dim_geography
     UNION ALL SELECT 'dim_date', date_key::VARCHAR, NULL, date_key IS NULL FROM calendar_days
 )
 GROUP BY table_name, key_text, key_number

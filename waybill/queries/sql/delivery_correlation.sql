@@ -1,4 +1,5 @@
-SELECT pair, if(grouping(category) = 1, 'all', 'category') AS scope, category, count(*) AS row_count,
+SELECT pair, if(grouping(category) = 1, 'all', 'category') AS scope, category,
+    count(*) AS row_count,
     CASE WHEN min(x) < max(x) AND min(y) < max(y)
         THEN if(abs(corr(x, y)) < 1e-9, 0, corr(x, y)) END AS correlation
 FROM (

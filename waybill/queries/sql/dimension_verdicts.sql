@@ -5,4 +5,5 @@ UNION ALL SELECT 'dim_sellers', copies, sound FROM judged_sellers
 UNION ALL SELECT 'dim_geography', copies, sound FROM judged_geography
 UNION ALL SELECT 'dim_payments', copies, sound FROM judged_payments
 UNION ALL SELECT 'dim_date', 1, true FROM calendar_days
-UNION ALL SELECT 'dim_' || unnest(['customers', 'products', 'sellers', 'geography', 'payments']), 0, NULL
+UNION ALL
+SELECT 'dim_' || unnest(['customers', 'products', 'sellers', 'geography', 'payments']), 0, NULL

@@ -8,7 +8,8 @@ WITH texts AS (
         FROM raw_order_items) ON COLUMNS(*))
     UNION ALL
     SELECT 'raw_order_payments' AS table_name, * FROM (UNPIVOT (
-        SELECT coalesce(list(COLUMNS(['payment_sequential', 'payment_installments', 'payment_value'])::VARCHAR), [NULL])
+        SELECT coalesce(list(COLUMNS(['payment_sequential', 'payment_installments',
+            'payment_value'])::VARCHAR), [NULL])
         FROM raw_order_payments) ON COLUMNS(*))
     UNION ALL
     SELECT 'raw_order_reviews' AS table_name, * FROM (UNPIVOT (
@@ -16,11 +17,13 @@ WITH texts AS (
         FROM raw_order_reviews) ON COLUMNS(*))
     UNION ALL
     SELECT 'raw_products' AS table_name, * FROM (UNPIVOT (
-        SELECT coalesce(list(COLUMNS(* EXCLUDE (product_id, product_category_name))::VARCHAR), [NULL])
+        SELECT coalesce(list(COLUMNS(* EXCLUDE (product_id, product_category_name))::VARCHAR),
+            [NULL])
         FROM raw_products) ON COLUMNS(*))
     UNION ALL
     SELECT 'raw_geolocation' AS table_name, * FROM (UNPIVOT (
-        SELECT coalesce(list(COLUMNS(['geolocation_zip_code_prefix', 'geolocation_lat', 'geolocation_lng'])::VARCHAR), [NULL])
+        SELECT coalesce(list(COLUMNS(['geolocation_zip_code_prefix', 'geolocation_lat',
+            'geolocation_lng'])::VARCHAR), [NULL])
         FROM raw_geolocation) ON COLUMNS(*))
 ),
 parsed AS (

@@ -10,7 +10,8 @@ FROM (
     FROM (
         FROM order_summary
         WHERE customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id) = 1
+        QUALIFY
+            row_number() OVER (PARTITION BY customer_unique_id ORDER BY purchased_at, order_id) = 1
     ) AS earliest
 )
 GROUP BY ALL

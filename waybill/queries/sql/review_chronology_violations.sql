@@ -7,7 +7,8 @@ FROM (
         ) AS TIMESTAMP)
     FROM (
         SELECT review_id,
-            regexp_replace(COLUMNS('_date$|_timestamp$'), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+            regexp_replace(COLUMNS('_date$|_timestamp$'),
+                '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
         FROM raw_order_reviews
     )
 )

@@ -6,7 +6,8 @@ FROM (
     SELECT *, string_split(geolocation_zip_code_prefix, '.')[1] AS digits
     FROM (
         SELECT geolocation_lat, geolocation_lng,
-            regexp_replace(COLUMNS('prefix|city|state'), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+            regexp_replace(COLUMNS('prefix|city|state'),
+                '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
         FROM raw_geolocation
     )
 )

@@ -7,6 +7,7 @@ SELECT review_id, order_id, review_score,
     ) AS TIMESTAMP)
 FROM (
     SELECT review_score,
-        regexp_replace(COLUMNS(* EXCLUDE review_score), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+        regexp_replace(COLUMNS(* EXCLUDE review_score),
+            '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
     FROM raw_order_reviews
 )

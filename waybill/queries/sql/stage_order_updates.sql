@@ -6,6 +6,7 @@ SELECT order_id, customer_id, order_status,
     update_id, updated_at
 FROM (
     SELECT update_id, updated_at,
-        regexp_replace(COLUMNS('^order_|^customer_'), '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+        regexp_replace(COLUMNS('^order_|^customer_'),
+            '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
     FROM raw_order_updates
 )

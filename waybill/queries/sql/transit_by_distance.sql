@@ -6,8 +6,9 @@ trips AS (
         sin(origin.lat) * sin(destination.lat)
             + cos(origin.lat) * cos(destination.lat) * cos(origin.lng - destination.lng) AS cosine
     FROM fact_order_items
-    LEFT JOIN (SELECT seller_id, min(seller_zip_code_prefix) AS depot FROM stage_sellers GROUP BY ALL)
-        USING (seller_id)
+    LEFT JOIN (
+        SELECT seller_id, min(seller_zip_code_prefix) AS depot FROM stage_sellers GROUP BY ALL
+    ) USING (seller_id)
     LEFT JOIN places AS origin ON origin.zip_code_prefix = depot
     LEFT JOIN places AS destination ON destination.zip_code_prefix = customer_zip_code_prefix
 )

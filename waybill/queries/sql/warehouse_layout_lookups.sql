@@ -2,8 +2,10 @@ SELECT table_name, column_name, lookup_value, count(*) AS row_count,
     sum(amount)::DECIMAL(20, 2) AS revenue
 FROM (
     SELECT 'fact_order_items' AS table_name,
-        unnest(['purchase_date_key', 'seller_id', 'product_id', 'customer_unique_id']) AS column_name,
-        unnest([purchase_date_key::VARCHAR, seller_id, product_id, customer_unique_id]) AS lookup_value,
+        unnest(['purchase_date_key', 'seller_id', 'product_id', 'customer_unique_id'])
+            AS column_name,
+        unnest([purchase_date_key::VARCHAR, seller_id, product_id, customer_unique_id])
+            AS lookup_value,
         total_item_value AS amount
     FROM fact_order_items
     UNION ALL SELECT 'dim_customers', 'customer_state', customer_state, NULL FROM dim_customers

@@ -58,6 +58,10 @@ class Location:
         visible = (entry for entry in found if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.name)
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders in this one, in order; none if it doesn't exist."""
+        return [entry.name for entry in self.entries() if entry.is_folder] if self.exists() else []
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

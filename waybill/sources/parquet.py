@@ -11,10 +11,9 @@ from waybill.sources.files import literal_path
 BATCH_BYTES = 16 * 2**30
 
 
-def read_export(spark: SparkSession, folder: str, export: Export) -> DataFrame:
+def read_parquet_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
     """Scan an export. The declared schema spares a pass over the file footers."""
-    path = literal_path(f"{folder}/{export.raw_name}.parquet")
-    return spark.read.schema(export.schema).parquet(path)
+    return spark.read.schema(export.schema).parquet(literal_path(path))
 
 
 def stream_export(

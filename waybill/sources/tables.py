@@ -1,83 +1,32 @@
-"""Parquet tables that are replaced all at once and can be queried by name.
+"""Parquet tables that change all at once and can be queried by name.
 
-``mode("overwrite")`` deletes a table before it writes the new one, so a stop in between loses it.
-Here every write goes to a new folder, ``<table>/<number>-<token>``, and counts only once a marker
-file stands in it. A catalog view is then pointed at that folder. Readers see the old rows or the
-new ones, and a DataFrame keeps the version that it was opened on. Nothing is ever deleted;
-``Namespace.superseded`` tells what may be. A table has one writer at a time.
+Each write makes a new version of the table, and a catalog view is then pointed at it. Readers see
+the old rows or the new ones, and a DataFrame keeps the version that it was opened on.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import threading
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.text import quoted
 from waybill.operators.joins import skew_join
 from waybill.sources.files import Location, literal_path
+from waybill.sources.layout import Layout
 from waybill.sources.scratch import held
+from waybill.sources.versions import Version, Versions
 
 # Pending changes are folded into a table once they reach this share of its bytes.
 COMPACT_AT = 0.25
 
-_MARKER = "_table.json"
-_VERSION_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
+# Among pending changes, this marks the one row per changed key that hides the key's older rows.
 _HIDES_KEY = "_hides_key"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A folder per value of the added column ``name``, which is ``derive(source)``."""
-
-    name: str
-    source: str
-    derive: Callable[[Column], Column]
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are arranged so that lookups can skip most of them."""
-
-    partitioning: Partitioning | None = None
-    sort_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
-
-    def extend(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column, if there is one."""
-        part = self.partitioning
-        return rows.withColumn(part.name, part.derive(F.col(part.source))) if part else rows
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write extended rows. Rebalancing cuts a hot value into files of the usual size."""
-        folders = [self.partitioning.name] if self.partitioning else []
-        if order := [*folders, *self.sort_by]:
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
-        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
-        options["parquet.bloom.filter.adaptive.enabled"] = True
-        rows.write.options(**options).partitionBy(*folders).parquet(path)
-        if folders and not Location(rows.sparkSession, path).entries():
-            # Without rows there are no partitions, and the catalog view needs a file's schema.
-            rows.limit(0).write.mode("append").parquet(path)
-
-
-@dataclass(frozen=True)
-class _Version:
-    """A finished folder. With ``base``, it holds only the changes by ``key`` since that folder."""
-
-    folder: str
-    schema: StructType
-    base: str | None = None
-    key: Sequence[str] = ()
-
-
 class Namespace:
     """A catalog database and the folder that holds its tables."""
 
@@ -95,52 +44,59 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def exists(self, table: str) -> bool:
-        return self._find(table) is not None
+        return self._versions(table).current() is not None
 
     def tables(self) -> list[str]:
-        return list(filter(self.exists, self._subfolders(self.root)))
+        return list(filter(self.exists, Location(self.spark, self.root).subfolders()))
 
     def location(self, table: str) -> str:
         """The folder of the table's current version."""
-        return self._path(table, self._current(table).folder)
+        return self._versions(table).path(self._current(table).folder)
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows. Later writes don't change what this DataFrame returns."""
-        return self._rows(table, self._current(table))
+        version = self._current(table)
+        rows = self._scan(table, version.base or version.folder, version.schema)
+        if not version.base:
+            return rows
+        changes = self._pending_changes(table, version)
+        kept = rows.join(changes.where(_HIDES_KEY), list(version.key), "left_anti")
+        return changes.where(~F.col(_HIDES_KEY)).drop(_HIDES_KEY).unionByName(kept)
 
     def lookup(self, table: str, column: str, value: object) -> DataFrame:
-        """The rows where ``column`` equals ``value``, reading only the partition that has them."""
-        rows = self.read(table).where(F.col(column) == value)
-        part = self._layout(table).partitioning
-        if part and part.source == column:
-            return rows.where(F.col(part.name) == part.derive(F.lit(value)))
-        return rows
+        """The rows where ``column`` equals ``value``, skipping what the layout rules out."""
+        return self.read(table).where(self._layout(table).matches(column, value))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table, schema included."""
-        layout, folder = self._layout(table), self._next_folder(table)
-        extended = layout.extend(rows)
-        layout.write(extended, self._path(table, folder))
-        self._publish(table, _Version(folder, extended.schema))
+        layout, versions = self._layout(table), self._versions(table)
+        extended, folder = layout.extend(rows), versions.next_folder()
+        layout.write(extended, versions.path(folder))
+        self._publish(table, Version(folder, extended.schema))
 
     def merge(
         self, table: str, key: Sequence[str], rows: DataFrame, keys: DataFrame | None = None
     ) -> None:
-        """Replace the stored rows of some keys by ``rows``.
+        """Replace the stored rows of some keys by ``rows``. Keys must not be null.
 
         ``keys`` defaults to those of ``rows``; a key without rows leaves the table. The bulk of the
         table is not rewritten. The changed keys and their rows are kept beside it, and ``read`` and
         the catalog view lay them over it, until they have grown to ``COMPACT_AT`` of its size.
         Merging the same rows again changes nothing.
         """
-        current = self._find(table)
+        versions, key = self._versions(table), tuple(key)
+        current = versions.current()
         if current is None:
             self.replace(table, rows)
             return
-        if current.base and (list(current.key) != list(key) or self._is_bloated(table, current)):
+        if current.base and (
+            current.key != key
+            or versions.size(current.folder) > COMPACT_AT * versions.size(current.base)
+        ):
             self.compact(table)
             current = self._current(table)
-        folder = self._next_folder(table)
+
+        folder = versions.next_folder()
         with held(rows if keys is None else keys) as named:
             changed = named.select(*key).distinct()
             fresh = self._layout(table).extend(rows).to(current.schema.toNullable())
@@ -148,17 +104,20 @@ class Namespace:
                 changed.withColumn(_HIDES_KEY, F.lit(True)), allowMissingColumns=True
             )
             if current.base:
-                earlier = skew_join(self._changes(table, current), changed, key, "left_anti")
-                changes = changes.unionByName(earlier)
-            changes.write.parquet(self._path(table, folder))
-        base = current.base or current.folder
-        self._publish(table, _Version(folder, current.schema, base, key))
+                earlier = self._pending_changes(table, current)
+                changes = changes.unionByName(skew_join(earlier, changed, key, "left_anti"))
+            changes.write.parquet(versions.path(folder))
+        self._publish(table, Version(folder, current.schema, current.base or current.folder, key))
 
     def compact(self, table: str) -> None:
         """Fold a table's pending changes into it, so that reading it takes no join."""
         if self._current(table).base:
             self.replace(table, self.read(table))
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. They may go once no reader has them open."""
+        return [path for table in self.tables() for path in self._versions(table).superseded()]
+
     def define_view(self, name: str, query: str) -> None:
         """Create or replace a view, and the database if it is absent."""
         root = self.root.replace("\\", "\\\\").replace("'", "\\'")
@@ -167,93 +126,47 @@ class Namespace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
 
     def attach(self) -> None:
-        """Name all stored tables in the catalog, for a session that has no lasting metastore."""
+        """Point the catalog at all stored tables, as a session without a metastore must."""
         for table in self.tables():
-            self._register(table, self._current(table))
-
-    def superseded(self) -> list[str]:
-        """The folders older than their table's current version that it no longer needs."""
-        return [
-            self._path(table, folder)
-            for table in self._subfolders(self.root)
-            if (current := self._find(table))
-            for folder in self._version_folders(table)
-            if folder < current.folder and folder != current.base
-        ]
+            self.define_view(table, self._query(table, self._current(table)))
 
     def _layout(self, table: str) -> Layout:
         return self._layouts.get(table, Layout())
 
-    def _path(self, table: str, folder: str) -> str:
-        return f"{self.root}/{table}/{folder}"
-
-    def _subfolders(self, path: str) -> list[str]:
-        location = Location(self.spark, path)
-        entries = location.entries() if location.exists() else []
-        return [entry.name for entry in entries if entry.is_folder]
-
-    def _version_folders(self, table: str) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, self._subfolders(f"{self.root}/{table}")))
-
-    def _next_folder(self, table: str) -> str:
-        taken = (int(folder.split("-")[0]) for folder in self._version_folders(table))
-        return f"{max(taken, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}"
-
-    def _marker(self, table: str, folder: str) -> Location:
-        return Location(self.spark, f"{self._path(table, folder)}/{_MARKER}")
-
-    def _find(self, table: str) -> _Version | None:
-        for folder in reversed(self._version_folders(table)):
-            marker = self._marker(table, folder)
-            if marker.exists():
-                facts = json.loads(marker.read_text())
-                schema = StructType.fromJson(facts["schema"])
-                return _Version(folder, schema, facts["base"], facts["key"])
-        return None
+    def _versions(self, table: str) -> Versions:
+        return Versions(self.spark, f"{self.root}/{table}")
 
-    def _current(self, table: str) -> _Version:
-        version = self._find(table)
+    def _current(self, table: str) -> Version:
+        version = self._versions(table).current()
         if version is None:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
         return version
 
-    def _is_bloated(self, table: str, version: _Version) -> bool:
-        changes = Location(self.spark, self._path(table, version.folder))
-        base = Location(self.spark, self._path(table, version.base))
-        return changes.size() > COMPACT_AT * base.size()
+    def _publish(self, table: str, version: Version) -> None:
+        self._versions(table).finish(version)
+        self.define_view(table, self._query(table, version))
 
     def _scan(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(self._path(table, folder)))
+        path = literal_path(self._versions(table).path(folder))
+        return self.spark.read.schema(schema).parquet(path)
 
-    def _changes(self, table: str, version: _Version) -> DataFrame:
+    def _pending_changes(self, table: str, version: Version) -> DataFrame:
         schema = StructType(list(version.schema)).add(_HIDES_KEY, "boolean")
         return self._scan(table, version.folder, schema)
 
-    def _rows(self, table: str, version: _Version) -> DataFrame:
-        rows = self._scan(table, version.base or version.folder, version.schema)
-        if not version.base:
-            return rows
-        changes = self._changes(table, version)
-        kept = rows.join(changes.where(_HIDES_KEY), list(version.key), "left_anti")
-        return changes.where(~F.col(_HIDES_KEY)).drop(_HIDES_KEY).unionByName(kept)
-
-    def _publish(self, table: str, version: _Version) -> None:
-        facts = {"schema": version.schema.jsonValue(), "base": version.base, "key": version.key}
-        self._marker(table, version.folder).create_text(json.dumps(facts))
-        self._register(table, version)
+    def _query(self, table: str, version: Version) -> str:
+        """The SQL that gives what ``read`` does."""
 
-    def _register(self, table: str, version: _Version) -> None:
         def files(folder: str) -> str:
-            return f"parquet.{quoted(literal_path(self._path(table, folder)))}"
+            return f"parquet.{quoted(literal_path(self._versions(table).path(folder)))}"
 
         columns = ", ".join(map(quoted, version.schema.names))
-        query = f"SELECT {columns} FROM {files(version.folder)}"
-        if version.base:
-            key = ", ".join(map(quoted, version.key))
-            query += f"""
-                WHERE NOT {_HIDES_KEY}
-                UNION ALL
-                SELECT {columns} FROM {files(version.base)}
-                ANTI JOIN (SELECT {key} FROM {files(version.folder)} WHERE {_HIDES_KEY})
-                USING ({key})"""
-        self.define_view(table, query)
+        if not version.base:
+            return f"SELECT {columns} FROM {files(version.folder)}"
+        key = ", ".join(map(quoted, version.key))
+        return f"""
+            SELECT {columns} FROM {files(version.folder)} WHERE NOT {_HIDES_KEY}
+            UNION ALL
+            SELECT {columns} FROM {files(version.base)}
+            ANTI JOIN (SELECT {key} FROM {files(version.folder)} WHERE {_HIDES_KEY}) USING ({key})
+        """

@@ -8,8 +8,9 @@ from waybill.model import tables
 from waybill.model.exports import EXPORTS
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar
 from waybill.plans.star import Star
+from waybill.sources.layout import Layout, Partitioning
 from waybill.sources.scratch import scratch_folder
-from waybill.sources.tables import Layout, Namespace, Partitioning
+from waybill.sources.tables import Namespace
 
 _BY_MONTH = Partitioning("purchase_month_key", "purchase_date_key", lambda d: (d / 100).cast("int"))
 
@@ -74,7 +75,7 @@ class Warehouse:
         """The name under which SQL finds a staging table, star-schema table or report view."""
         return self.home_of(table).catalog_name(table)
 
-    def star(self, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
+    def star(self, calendar: Calendar | None = DEFAULT_CALENDAR) -> Star:
         """The model as it would be built from the stored staging tables."""
         return Star(self.spark, lambda export: self.staging.read(export.staging_name), calendar)
 
