@@ -23,6 +23,7 @@ from waybill.operators.least_squares import least_squares
 from waybill.operators.quantiles import Distribution
 from waybill.operators.ranking import number_rows
 from waybill.operators.reshape import aggregate_scopes
+from waybill.plans.dimensions import dim_date
 from waybill.sources.scratch import small_table
 
 OVERALL = {"all": ()}
@@ -126,6 +127,15 @@ def test_sparkline_paths(spark, amounts, expected):
     assert rows_of(paths) == [("all", *expected)]
 
 
+@pytest.mark.parametrize(
+    ("pad_names", "month", "day"), [(True, "May      ", "Sunday   "), (False, "May", "Sunday")]
+)
+def test_a_calendar_of_one_day(spark, pad_names, month, day):
+    sunday = date(2018, 5, 6)
+    calendar = dim_date(spark, Calendar(sunday, sunday), pad_names=pad_names)
+    assert rows_of(calendar) == [(20180506, sunday, 2018, "Q2", month, 5, day, 1)]
+
+
 def test_gaps_form_runs(spark):
     rows = _days(spark, [1, 0, 0, 1, 0, 1], "int").where("amount = 1")
     day = [None, *(date(2018, 3, n) for n in range(1, 7))]

@@ -50,6 +50,19 @@ def test_no_forced_broadcast_cross_join_global_window_or_python(spark, odd, quer
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [staging.stage_products, sales.executive_kpis, reviews.cross_view_filter],
+    ids=lambda query: query.__name__,
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd, query, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        query(spark, odd).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, odd):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = final_plan(reviews.score_by_variance(spark, odd))

@@ -76,7 +76,7 @@ def is_late(variance_days: Column) -> Column:
 
 def package_volume(length: Column, height: Column, width: Column) -> Column:
     """The product of the sides; 0 if one is 0, even where the other two overflow."""
-    return F.when(width == 0, 0.0).otherwise(length * height * width)
+    return F.nanvl(length * height * width, F.lit(0.0))
 
 
 def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:

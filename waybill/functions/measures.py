@@ -18,7 +18,8 @@ TOTAL = "decimal(20,2)"
 # The star ratings that count as negative.
 NEGATIVE_SCORES = (1, 2)
 
-TALLY = ("answers", "scores", "stars", "squared_stars", "negatives")
+# A 95% interval reaches this many standard errors to either side.
+Z_95 = 1.96
 
 
 def money_total(amount: Column | str) -> Column:

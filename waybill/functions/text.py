@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +47,12 @@ def pad_zip(prefix: Column, width: int = ZIP_WIDTH) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """Turn NaN and the infinities into null."""
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    """Turn NaN and the infinities into null.
+
+    The remainder by infinity is the number itself if that is finite, and NaN if not. Unlike a test
+    with ``when`` it names the number once, which keeps the code of pushed-down filters small.
+    """
+    return F.nanvl(number % math.inf, F.lit(None).cast("double"))
 
 
 def parse_number(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS
+from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRECEDENCE
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.operators.constraints import conform, rejected_rows, sound_rows
 from waybill.operators.joins import carry_selection
@@ -19,9 +19,6 @@ from waybill.plans.star import Star
 from waybill.sources.scratch import materialize
 from waybill.warehouse import Warehouse
 
-# What orders the changes of one order, most significant first.
-PRECEDENCE = ("updated_at", "update_id")
-
 _KEY = ["order_id"]
 _CHANGE_COLUMNS = ("update_id", "updated_at")
 

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import TALLY, total
+from waybill.functions.measures import total
 from waybill.model.tables import CATEGORY, DURATIONS
+from waybill.model.views import TALLY
 from waybill.operators.joins import union_all
 from waybill.plans.views import Pages, page_rows
 from waybill.reports import executive, logistics, sentiment

@@ -127,3 +127,6 @@ EXPORTS = (
 ORDER_UPDATES = Export(
     "order_updates", {"update_id": "bigint", "updated_at": "timestamp_ntz", **ORDERS.columns}
 )
+
+# Among the changes of one order, the greatest by these columns is the current one.
+PRECEDENCE = ("updated_at", "update_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from waybill.model.exports import ORDER_REVIEWS
 from waybill.model.tables import (
@@ -15,14 +15,22 @@ from waybill.model.tables import (
     FACT_ORDER_ITEMS,
 )
 
+# What stands for any number of reviews: their count, that of their scores, the sum of the scores
+# and of their squares, and the count of negative ones.
+TALLY = ("answers", "scores", "stars", "squared_stars", "negatives")
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """An inner join from the fact's ``fact_column`` to ``table_column`` of ``table``."""
+    """An inner join from the fact's ``fact_column`` to ``table_column`` of ``table``.
+
+    If ``tallied``, the table holds reviews, and they are first summed to one ``TALLY`` per order.
+    """
 
     fact_column: str
     table: str
     table_column: str
+    tallied: bool = False
 
 
 @dataclass(frozen=True)
@@ -100,6 +108,14 @@ CUSTOMER_SENTIMENT = View(
 
 REPORT_VIEWS = (EXECUTIVE_OVERVIEW, BOTTLENECK_ANALYSIS, CUSTOMER_SENTIMENT)
 
+# Not published: the sentiment view with each item once and the tally of its order's reviews. The
+# review measures give the same on both, but here items and reviews don't grow to their product.
+RATED_ITEMS = View(
+    "rated_items",
+    lookups=(replace(_REVIEWS, tallied=True), _SELLER, _PRODUCT),
+    columns=(*(name for name in CUSTOMER_SENTIMENT.columns if name != "review_score"), *TALLY),
+)
+
 # Not published: it serves the route report, which alone needs both ends of a delivery.
 ROUTES = View(
     "routes",

@@ -18,6 +18,9 @@ from waybill.operators.joins import skew_join, union_all
 from waybill.operators.reshape import records
 from waybill.sources.scratch import materialize, small_table
 
+# An effect is shrunk as if its level had this many more rows at the overall mean.
+SHRINKAGE_ROWS = 10
+
 MAX_DIRECT_LEVELS = 1000
 SWEEP_TOLERANCE = 1e-4
 
@@ -27,7 +30,7 @@ def additive_effects(
     factors: Sequence[str],
     weight: Column,
     outcome: Column,
-    shrinkage: float,
+    shrinkage: float = SHRINKAGE_ROWS,
     max_direct_levels: int = MAX_DIRECT_LEVELS,
 ) -> DataFrame:
     """One row per ``factor`` and ``factor_level``: ``weight``, ``overall_mean`` and ``effect``.

@@ -11,11 +11,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 from itertools import islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import skew_join, union_all
@@ -32,6 +33,7 @@ MAX_STEPS = 500
 # the means of r, s, u, v, 1/s, (1 - uu)/s, (1 - vv)/s and uv/s, where r is a point's distance,
 # s its smoothed distance and (u, v) its offset divided by s.
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Values = TypeVar("Values", np.ndarray, Column)
 
 
 def geometric_medians(
@@ -135,7 +137,7 @@ def _solve_across_tasks(points: DataFrame, groups: list[Row], tolerance: float)
     return [(group.key, group.points, *median) for group, *median in solved]
 
 
-def _terms(r, s, dx, dy):
+def _terms(r: Values, s: Values, dx: Values, dy: Values) -> list[Values]:
     """The per-point terms of a ``Measure``, from NumPy arrays or from Spark columns."""
     u, v = dx / s, dy / s
     return [r, s, u, v, 1 / s, (1 - u * u) / s, (1 - v * v) / s, u * v / s]

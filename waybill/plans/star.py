@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.model import exports, tables
 from waybill.model.exports import Export
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar, Table
-from waybill.model.views import View
+from waybill.model.views import RATED_ITEMS, View
 from waybill.operators.constraints import Parents, conform, screen
 from waybill.operators.joins import skew_join
 from waybill.plans import dimensions, fact, orders, views
@@ -96,12 +96,12 @@ class Star:
         of_orders = [lookup for lookup in view.lookups if lookup.fact_column in half.columns]
         of_items = [lookup for lookup in view.lookups if lookup not in of_orders]
         items = fact.item_facts(self.staged(exports.ORDER_ITEMS), narrowed=True)
-        rows = skew_join(items, views.look_up(half, view, of_orders, self.read), "order_id")
-        return views.look_up(rows, view, of_items, self.read).select(*view.columns)
+        rows = skew_join(items, views.look_up(half, of_orders, self.read), "order_id")
+        return views.look_up(rows, of_items, self.read).select(*view.columns)
 
     def rated_items(self) -> DataFrame:
         """The sentiment view in tallied form."""
-        return self.view(views.RATED_ITEMS)
+        return self.view(RATED_ITEMS)
 
     def pages(self) -> views.Pages:
         """The rows behind the three dashboard pages."""

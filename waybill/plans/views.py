@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import replace
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.measures import TALLY, tally
-from waybill.model.exports import ORDER_REVIEWS
+from waybill.functions.measures import tally
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.model.views import (
     BOTTLENECK_ANALYSIS,
-    CUSTOMER_SENTIMENT,
     EXECUTIVE_OVERVIEW,
+    RATED_ITEMS,
+    TALLY,
     Lookup,
     View,
 )
@@ -24,15 +23,6 @@ from waybill.operators.joins import skew_join
 
 Reader = Callable[[str], DataFrame]
 
-# The sentiment view in tallied form: each item once, with the tally of its order's reviews. Every
-# review measure gives the same result on it as on ``with_tally`` of the view itself, but an order
-# with many items and many reviews doesn't grow to their product.
-RATED_ITEMS = replace(
-    CUSTOMER_SENTIMENT,
-    name="rated_items",
-    columns=(*(name for name in CUSTOMER_SENTIMENT.columns if name != "review_score"), *TALLY),
-)
-
 
 class Pages(NamedTuple):
     """The rows behind the three dashboard pages, all from one state of the tables."""
@@ -45,11 +35,11 @@ class Pages(NamedTuple):
 PAGE_VIEWS = (EXECUTIVE_OVERVIEW, BOTTLENECK_ANALYSIS, RATED_ITEMS)
 
 
-def look_up(rows: DataFrame, view: View, lookups: Iterable[Lookup], read: Reader) -> DataFrame:
+def look_up(rows: DataFrame, lookups: Iterable[Lookup], read: Reader) -> DataFrame:
     """Join some of a view's tables to the rows. Every match counts, and nulls never match."""
     for lookup in lookups:
         table = read(lookup.table).withColumnRenamed(lookup.table_column, lookup.fact_column)
-        if view is RATED_ITEMS and lookup.table == ORDER_REVIEWS.staging_name:
+        if lookup.tallied:
             table = tally_by_order(table)
         rows = skew_join(rows, table, lookup.fact_column)
     return rows
@@ -57,7 +47,7 @@ def look_up(rows: DataFrame, view: View, lookups: Iterable[Lookup], read: Reader
 
 def view_rows(view: View, read: Reader) -> DataFrame:
     """The rows of a view over a finished fact."""
-    return look_up(read(FACT_ORDER_ITEMS.name), view, view.lookups, read).select(*view.columns)
+    return look_up(read(FACT_ORDER_ITEMS.name), view.lookups, read).select(*view.columns)
 
 
 def page_rows(read: Reader) -> Pages:

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.measures import Z_95
 from waybill.functions.times import month_start
 from waybill.model.exports import ESTIMATE
-from waybill.operators.additive_effects import additive_effects
+from waybill.operators.additive_effects import SHRINKAGE_ROWS, additive_effects
 from waybill.operators.joins import skew_join
 from waybill.operators.reshape import records
-from waybill.reports.sentiment import SHRINKAGE_ROWS, Z_95
 from waybill.sources.scratch import materialize
 
 RETURN_DAYS = 180
@@ -138,9 +138,8 @@ def _return_rate_drop(follow_ups: DataFrame) -> tuple[float | None, float | None
         "history_band": F.floor(F.log2(F.col("earlier") + 1)),
     }
     levels = (F.coalesce(level.cast("string"), F.lit("")).alias(f) for f, level in factors.items())
-    effects = additive_effects(
-        follow_ups.select(*levels, "next_value"), list(factors), F.lit(1), followed, SHRINKAGE_ROWS
-    )
+    described = follow_ups.select(*levels, "next_value")
+    effects = additive_effects(described, list(factors), weight=F.lit(1), outcome=followed)
     effect = dict(effects.where("factor = 'late'").select("factor_level", "effect").collect())
     error = math.sqrt(rate * (1 - rate) * (1 / late + 1 / punctual))
     return effect["0"] - effect["1"], error, value

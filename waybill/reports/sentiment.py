@@ -25,11 +25,8 @@ from waybill.sources.scratch import small_table
 MIN_SELLER_ORDERS = 5
 SELLER_SEGMENTS = 4
 
-# An effect is shrunk as if its level had this many more rows at the overall mean.
-SHRINKAGE_ROWS = 10
-
+# With fewer late or other orders than this, a resampled interval would mislead.
 MIN_ORDERS_PER_SIDE = 30
-Z_95 = 1.96
 
 
 def negative_review_rate(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> DataFrame:
@@ -88,7 +85,7 @@ def late_penalty_interval(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> Dat
     late, other = (F.try_divide(f"{side}_stars", f"{side}_scores") for side in ("late", "other"))
     penalty = late - other
     enough = observed(F.least("late_orders", "other_orders")) >= MIN_ORDERS_PER_SIDE
-    margin = Z_95 * F.col("std_error")
+    margin = measures.Z_95 * F.col("std_error")
     return (
         resampled_sums(orders, keys, list(sums))
         .groupBy(*keys)
@@ -161,9 +158,8 @@ def seller_segments(
 def seller_adjusted_scores(rated: DataFrame) -> DataFrame:
     """The stars that each seller, each category and lateness add or cost, net of the other two."""
     rows = with_category(rated).withColumnsRenamed({"seller_id": "seller", "is_late": "late"})
-    effects = additive_effects(
-        rows, ["seller", "category", "late"], F.col("scores"), F.col("stars"), SHRINKAGE_ROWS
-    )
+    factors = ["seller", "category", "late"]
+    effects = additive_effects(rows, factors, weight=F.col("scores"), outcome=F.col("stars"))
     return effects.withColumnRenamed("weight", "scored_rows")
 
 

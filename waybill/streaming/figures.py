@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import logistics, measures
-from waybill.jobs.changes import PRECEDENCE
-from waybill.model.exports import PURCHASE
+from waybill.model.exports import PRECEDENCE, PURCHASE
+from waybill.model.views import TALLY
 from waybill.operators.joins import skew_join
 from waybill.plans.fact import with_delivery
 from waybill.plans.views import tally_by_order
@@ -94,7 +94,7 @@ def seller_tallies(reviews: DataFrame, sellers: DataFrame) -> DataFrame:
     The batch is reduced to a row per order first, so a hot order can't skew the join.
     """
     tallies = skew_join(sellers, tally_by_order(reviews), "order_id")
-    return tallies.groupBy("seller_id").agg(*(F.sum(name).alias(name) for name in measures.TALLY))
+    return tallies.groupBy("seller_id").agg(*(F.sum(name).alias(name) for name in TALLY))
 
 
 def seller_sentiment(tallies: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def seller_sentiment(tallies: DataFrame) -> DataFrame:
         measures.total("negatives").alias("negative_reviews"),
         measures.negative_review_rate(),
         measures.mean_score(),
-        *(F.sum(name).alias(name) for name in measures.TALLY),
+        *(F.sum(name).alias(name) for name in TALLY),
     )
 
 

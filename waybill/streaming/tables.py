@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.functions.measures import TALLY
 from waybill.model.exports import ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
+from waybill.model.views import TALLY
 from waybill.operators.constraints import conform
 from waybill.plans.fact import fact_order_items
 from waybill.plans.staging import stage

@@ -61,7 +61,8 @@ class Warehouse:
 
     @property
     def namespaces(self) -> list[Namespace]:
-        return [member for member in vars(self).values() if isinstance(member, Namespace)]
+        loaded = [self.staging, self.analytics, self.rejected]
+        return [*loaded, self.dashboard, self.live, self.forecasts]
 
     def home_of(self, table: str) -> Namespace:
         """The namespace of a staging table, a star-schema table or a report view."""
