@@ -11,7 +11,7 @@ from waybill.model.exports import Export
 
 ORDERS = 400
 
-PADDING = [" ", "\t", "\xa0", "  ", "\n", "\r\n", "　", "\x85"]
+PADDING = [" ", "\t", "\xa0", "\u2003 ", "\n", "\r\n", "\u3000", "\x85"]
 BAD_TIMES = [
     *("", " ", "pending", "N/A", "2017", "2017-3-4", "2018-02-30", "0000-01-01"),
     *("2017-03-04 10:00", "2017-03-04 24:00:00", "2017-03-04 10:00:60"),
@@ -21,7 +21,7 @@ ODD_NUMBERS = [
     *("", "12,5", "30 cm", "nan", "Infinity", "1d", "0x10", "1e400", "٣"),
     *("0", "-4", "+.5", "7.", "2.5E1", "10.125", "99999999.999", "1e9"),
 ]
-CITIES = ["alba", "Alba", "\xe1lba", "álba", 'port "x", north', "", None, "📦" * 50, "y" * 51]
+CITIES = ["alba", "Alba", "\xe1lba", "a\u0301lba", 'port "x", north', "", None, "📦" * 50, "y" * 51]
 STATES = ["AA", "AA", "AA", "BB", "BB", "CC", "aa", "", None, "a long state"]
 ZIPS = ["7301", "07301", "7301.0", "20000", "31000.0", "44444", "55555", "", ".5", "12345678901"]
 CATEGORIES = ["casa", "casa", "jogo", "jogo", "longa", "CASA", "nova", "nan", "", None]

@@ -39,7 +39,7 @@ def test_white_space_is_pythons_without_the_separator_controls():
 
 
 @in_batches
-@given(values=batches(st.text(text.WHITE_SPACE + "a!~\x7f\x00\xe0​📦", max_size=6)))
+@given(values=batches(st.text(text.WHITE_SPACE + "a!~\x7f\x00\xe0\u200b📦", max_size=6)))
 def test_strip_equals_pythons(spark, values):
     assert apply(spark, text.strip, values) == [value.strip(text.WHITE_SPACE) for value in values]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import product
 from pathlib import Path
 
@@ -110,7 +111,9 @@ def test_csv_files_are_staged_once_each_across_a_stop(spark, warehouse, odd, tmp
     running = start(every="1 second")
     running.processAllAvailable()
     running.stop()
+    # This file was written long ago, and only now moved into the folder.
     write_csv_rows(tmp_path / "later" / "second.csv", ORDERS, rows[1::2])
+    os.utime(tmp_path / "later" / "second.csv", (1e9, 1e9))
     start().awaitTermination()
 
     as_read = read_export(spark, odd, ORDERS).replace(["", *MISSING_MARKERS], None)

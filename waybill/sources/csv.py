@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from waybill.functions.text import parse_as, quoted
 from waybill.model.exports import Export
 from waybill.session import in_parallel
-from waybill.sources.files import Location, literal_path
-from waybill.sources.parquet import BATCH_BYTES
+from waybill.sources.files import BATCH_BYTES, Location, file_stream, literal_path
 from waybill.sources.scratch import materialize
 
 # The field values that mean "missing", quoted or not, besides the empty field.
@@ -64,7 +63,8 @@ def read_csv(
     """Read a CSV file as text columns named by its header, with missing values as null.
 
     Quoted line breaks are kept as they are. Spark's own multi-line reader gives each piece to one
-    task, so it is used only while all pieces are small or compressed.
+    task, so it is used only while all pieces are small or compressed. A row with too few
+    fields is filled with nulls, and fields beyond the header's are ignored.
     """
     entries = Location(spark, path).entries()
     pieces = [entry for entry in entries if entry.size and not entry.is_folder]
@@ -111,12 +111,8 @@ def stream_csv_export(
 
     Their columns must be in the declared order; any other header stops the stream.
     """
-    reader = spark.readStream.schema(_text_schema(list(export.columns))).options(
-        **_HEADED,
-        multiLine=True,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        maxBytesPerTrigger=batch_bytes,
+    reader = file_stream(spark, _text_schema(list(export.columns)), batch_bytes).options(
+        **_HEADED, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
     )
     return _typed(_null_missing(reader.csv(literal_path(folder)), MISSING_MARKERS), export)
 

@@ -1,4 +1,4 @@
-"""Listing folders and keeping small marker files, on any file system that Spark can reach."""
+"""Listing and following folders, and small marker files, on any file system that Spark reaches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,16 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A stream works off a backlog in batches of about this size, so that a stop loses little work.
+BATCH_BYTES = 16 * 2**30
+
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip any a week older than the newest."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def literal_path(path: str) -> str:

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model.exports import Export
-from waybill.sources.files import literal_path
-
-# A backlog is worked off in batches of about this size, so that a stop loses little work.
-BATCH_BYTES = 16 * 2**30
+from waybill.sources.files import BATCH_BYTES, file_stream, literal_path
 
 
 def read_parquet_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
@@ -22,5 +19,4 @@ def stream_export(
     """Follow an export as a stream: its present files, then those that are added."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{literal_path(str(folder))}/{{{export.raw_name}.parquet}}"
-    reader = spark.readStream.schema(export.schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return file_stream(spark, export.schema, batch_bytes).parquet(pattern)
