@@ -126,6 +126,18 @@ def test_a_stored_model_recovers_a_slope_and_a_level(spark, tmp_path):
     assert scores == pytest.approx([11, 6, 9 + 5 / 3, 18 + 5 / 3], abs=0.05)
 
 
+@pytest.mark.parametrize("logistic", [False, True])
+def test_a_category_with_one_level_does_not_give_the_label_away(spark, tmp_path, logistic):
+    history = spark.range(4000).selectExpr(
+        "id % 2 AS x", "'only' AS shop", "int(id div 2 % 10 < 2 + 5 * x) AS y"
+    )
+    design = Design("y", ["x"], {"shop": ["y"]}, logistic)
+    model = LinearModel.fit(history, design, str(tmp_path / "model"))
+
+    scored = model.score(history.drop("y").distinct()).orderBy("x").collect()
+    assert [row.score for row in scored] == pytest.approx([0.2, 0.7], abs=0.02)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(0, 0.5), (8, 0.1)])
 def test_a_risk_with_nothing_to_learn_is_constant(spark, tmp_path, size, expected):
     history = spark.range(size).selectExpr("id AS x", "'a' AS shop", "0 AS y")

@@ -111,10 +111,13 @@ class LinearModel:
         joined, inputs = self._inputs(history, own_outcomes=True)
         label = F.col(self.design.label).cast("double").alias("label")
         examples = materialize(joined.select(label, F.array(*inputs).alias("inputs")))
+        # Taking a row's own outcome out of a large level leaves a faint trace of that outcome.
+        # Penalising the inputs unscaled keeps the fit from amplifying it.
+        penalty = {"regParam": PENALTY, "standardization": False}
         estimator = (
-            LogisticRegression(regParam=PENALTY, tol=1e-4)
+            LogisticRegression(**penalty, tol=1e-4)
             if self.design.logistic
-            else LinearRegression(regParam=PENALTY, solver="normal")
+            else LinearRegression(**penalty, solver="normal")
         )
         fitted = estimator.fit(examples.withColumn("features", array_to_vector("inputs")))
         coefficients = fitted.coefficients.toArray().tolist()
