@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _HASH = "_key_hash"
 
+# The most that ``lookup_join`` broadcasts.
+BROADCAST_ROWS = 500_000
+BROADCAST_FILE_BYTES = 8 * 2**20
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -36,6 +40,20 @@ def skew_join(
     return joined.drop(_HASH)
 
 
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join wide rows to a narrow stored table, leaving the rows where they are if that is safe.
+
+    The table is measured first. It is broadcast if both its rows and its files are within fixed
+    bounds, and goes through ``skew_join`` otherwise. The result is the same either way.
+    """
+    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if file_bytes <= BROADCAST_FILE_BYTES and stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), on if isinstance(on, str) else list(on), how)
+    return skew_join(rows, stored, on, how)
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's values occur in ``keys``. Nulls never match."""
     found = keys.distinct().withColumn(flag, F.lit(True))
