@@ -51,12 +51,16 @@ def test_a_failed_write_leaves_the_old_table(spark, space, frame):
     assert_holds(space, "t", [(2, "b")])
 
 
-@pytest.mark.parametrize("compact_at", [0, 1e9], ids=["compacting", "accumulating"])
-def test_merges_update_insert_and_remove(space, frame, monkeypatch, compact_at):
+@pytest.mark.parametrize(
+    ("compact_at", "folders"), [(0, 99), (1e9, 2), (1e9, 99)], ids=["compact", "fold", "accumulate"]
+)
+def test_merges_update_insert_and_remove(space, frame, monkeypatch, compact_at, folders):
     monkeypatch.setattr(tables, "COMPACT_AT", compact_at)
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", folders)
     space.replace("t", frame((1, "a"), (2, "a"), (3, "b"), (3, "b"), (4, "c")))
     for _ in range(2):
         space.merge("t", ["k"], frame((5, "a"), (6, "d")))
+        space.tidy("t")
     space.merge("t", ["k"], frame((7, "d"), (8, "d")), keys=frame((0, "c"), (0, "d")))
     expected = [(5, "a"), (3, "b"), (3, "b"), (7, "d"), (8, "d")]
 
@@ -68,6 +72,8 @@ def test_merges_update_insert_and_remove(space, frame, monkeypatch, compact_at):
 def test_a_merge_writes_only_the_changes(spark, space, frame):
     big = spark.range(50_000).selectExpr("int(id) AS n", "md5(string(id)) AS k")
     space.replace("t", big)
+    for step in (2, 3, 5):
+        space.merge("t", ["k"], big.where(f"n % {step} = 0"))
     base_files = set(space.read("t").inputFiles())
 
     space.merge("t", ["k"], frame((1, "new")))
@@ -75,6 +81,32 @@ def test_a_merge_writes_only_the_changes(spark, space, frame):
     assert base_files < set(space.read("t").inputFiles())
     written = Path(space.location("t").removeprefix("file:")).glob("*.parquet")
     assert sum(file.stat().st_size for file in written) < 10_000
+    assert space.read("t").count() == 50_001
+
+
+def test_a_batch_is_appended_once_and_later_merges_cover_it(space, frame):
+    for batch, row in [("1", (1, "a")), ("2", (2, "b")), ("2", (2, "b"))]:
+        space.append("t", frame(row), batch)
+    assert_holds(space, "t", [(1, "a"), (2, "b")])
+
+    space.merge("t", ["k"], frame((3, "a")))
+    space.append("t", frame((0, "a")).drop("n"), "3")
+    assert_holds(space, "t", [(3, "a"), (2, "b"), (None, "a")])
+    space.compact("t")
+    space.append("t", frame((0, "a")), "3")
+    assert space.read("t").count() == 3
+
+
+def test_temporary_tables_go_with_their_block_and_nothing_else_does(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with scratch.temporary_tables(spark):
+        passing = materialize(spark.range(2))
+        lasting = materialize(passing, lasting=True)
+
+    assert [exists(rows) for rows in (before, passing, lasting)] == [True, False, True]
 
 
 def test_partitioned_tables_take_nulls_moves_and_emptiness(space, frame):

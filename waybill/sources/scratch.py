@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def _shared_folder(spark: SparkSession, configured: str | None) -> str:
@@ -41,18 +43,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``. Unlike it, later steps can prune columns, and the
-    planner knows the true size when it decides whether to broadcast.
+    planner knows the true size when it decides whether to broadcast. A ``lasting`` table outlives
+    the ``temporary_tables`` block that it is made in.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
+    if not lasting and (made := _temporary.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that this thread materialized in it."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors, with their size known, while a block uses them repeatedly.

@@ -8,23 +8,25 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.text import quoted
-from waybill.operators.joins import skew_join
 from waybill.sources.files import Location, literal_path
 from waybill.sources.layout import Layout
 from waybill.sources.scratch import held
 from waybill.sources.versions import Version, Versions
 
-# Pending changes are folded into a table once they reach this share of its bytes.
+# ``tidy`` folds changes into their table at this share of its bytes, and together at this number.
 COMPACT_AT = 0.25
+MAX_CHANGE_FOLDERS = 32
 
-# Among pending changes, this marks the one row per changed key that hides the key's older rows.
-_HIDES_KEY = "_hides_key"
+# Changes carry the name of the folder that they first went to, which orders them. One extra row
+# per merged key hides the key's rows in the base and in all earlier changes.
+_WRITTEN, _HIDES_KEY = "_written", "_hides_key"
 
 
 class Namespace:
@@ -56,12 +58,17 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         """The table's current rows. Later writes don't change what this DataFrame returns."""
         version = self._current(table)
-        rows = self._scan(table, version.base or version.folder, version.schema)
-        if not version.base:
+        rows = self._scan(table, [version.base], version.schema)
+        if not version.changes:
             return rows
-        changes = self._pending_changes(table, version)
-        kept = rows.join(changes.where(_HIDES_KEY), list(version.key), "left_anti")
-        return changes.where(~F.col(_HIDES_KEY)).drop(_HIDES_KEY).unionByName(kept)
+        changes = self._changes(table, version)
+        fresh = changes.where(~F.col(_HIDES_KEY))
+        if key := list(version.key):
+            hidden = changes.where(_HIDES_KEY).groupBy(key).agg(F.max(_WRITTEN).alias("_before"))
+            rows = rows.join(hidden, key, "left_anti").select(*map(quoted, rows.columns))
+            is_hidden = F.coalesce(F.col(_WRITTEN) < F.col("_before"), F.lit(False))
+            fresh = fresh.join(hidden, key, "left").where(~is_hidden)
+        return rows.union(fresh.select(*map(quoted, rows.columns)))
 
     def lookup(self, table: str, column: str, value: object) -> DataFrame:
         """The rows where ``column`` equals ``value``, skipping what the layout rules out."""
@@ -72,48 +79,52 @@ class Namespace:
         layout, versions = self._layout(table), self._versions(table)
         extended, folder = layout.extend(rows), versions.next_folder()
         layout.write(extended, versions.path(folder))
-        self._publish(table, Version(folder, extended.schema))
+        previous = versions.current()
+        self._publish(table, Version(folder, extended.schema, batch=previous and previous.batch))
 
     def merge(
         self, table: str, key: Sequence[str], rows: DataFrame, keys: DataFrame | None = None
     ) -> None:
         """Replace the stored rows of some keys by ``rows``. Keys must not be null.
 
-        ``keys`` defaults to those of ``rows``; a key without rows leaves the table. The bulk of the
-        table is not rewritten. The changed keys and their rows are kept beside it, and ``read`` and
-        the catalog view lay them over it, until they have grown to ``COMPACT_AT`` of its size.
-        Merging the same rows again changes nothing.
+        ``keys`` defaults to those of ``rows``; a key without rows leaves the table. Only these rows
+        and keys are written, beside the table, and ``read`` and the catalog view let the newest
+        win. Merging the same rows again changes nothing.
         """
-        versions, key = self._versions(table), tuple(key)
-        current = versions.current()
-        if current is None:
+        if not self.exists(table):
             self.replace(table, rows)
             return
-        if current.base and (
-            current.key != key
-            or versions.size(current.folder) > COMPACT_AT * versions.size(current.base)
-        ):
+        if self._current(table).key not in ((), tuple(key)):
             self.compact(table)
-            current = self._current(table)
-
-        folder = versions.next_folder()
         with held(rows if keys is None else keys) as named:
-            changed = named.select(*key).distinct()
-            fresh = self._layout(table).extend(rows).to(current.schema.toNullable())
-            changes = fresh.withColumn(_HIDES_KEY, F.lit(False)).unionByName(
-                changed.withColumn(_HIDES_KEY, F.lit(True)), allowMissingColumns=True
-            )
-            if current.base:
-                earlier = self._pending_changes(table, current)
-                changes = changes.unionByName(skew_join(earlier, changed, key, "left_anti"))
-            changes.write.parquet(versions.path(folder))
-        self._publish(table, Version(folder, current.schema, current.base or current.folder, key))
+            self._add_changes(table, rows, named.select(*key).distinct(), key=tuple(key))
+
+    def append(self, table: str, rows: DataFrame, batch: str) -> None:
+        """Add a stream's named batch of rows, unless it is the one that was added last."""
+        if not self.exists(table):
+            self.replace(table, rows.limit(0))
+        if self._current(table).batch == batch:
+            self.define_view(table, self._query(table, self._current(table)))
+        else:
+            self._add_changes(table, rows, None, batch=batch)
 
     def compact(self, table: str) -> None:
-        """Fold a table's pending changes into it, so that reading it takes no join."""
-        if self._current(table).base:
+        """Fold a table's changes into it, so that reading it takes no join."""
+        if self._current(table).changes:
             self.replace(table, self.read(table))
 
+    def tidy(self, table: str) -> None:
+        """Keep a table that is changed again and again quick to read. Mostly this does nothing."""
+        versions, current = self._versions(table), self._current(table)
+        if len(current.changes) < 2:
+            return
+        if sum(map(versions.size, current.changes)) > COMPACT_AT * versions.size(current.base):
+            self.compact(table)
+        elif len(current.changes) >= MAX_CHANGE_FOLDERS:
+            folder = versions.next_folder()
+            self._changes(table, current).write.parquet(versions.path(folder))
+            self._publish(table, replace(current, changes=(folder,)))
+
     def superseded(self) -> list[str]:
         """The folders that no table needs any more. They may go once no reader has them open."""
         return [path for table in self.tables() for path in self._versions(table).superseded()]
@@ -146,27 +157,45 @@ class Namespace:
         self._versions(table).finish(version)
         self.define_view(table, self._query(table, version))
 
-    def _scan(self, table: str, folder: str, schema: StructType) -> DataFrame:
-        path = literal_path(self._versions(table).path(folder))
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _pending_changes(self, table: str, version: Version) -> DataFrame:
-        schema = StructType(list(version.schema)).add(_HIDES_KEY, "boolean")
-        return self._scan(table, version.folder, schema)
+    def _add_changes(
+        self, table: str, rows: DataFrame, hidden: DataFrame | None, **facts: object
+    ) -> None:
+        versions, current = self._versions(table), self._current(table)
+        folder = versions.next_folder()
+        fresh = self._layout(table).extend(rows).to(current.schema.toNullable())
+        changes = fresh.withColumn(_HIDES_KEY, F.lit(False))
+        if hidden is not None:
+            hiding = hidden.withColumn(_HIDES_KEY, F.lit(True))
+            changes = changes.unionByName(hiding, allowMissingColumns=True)
+        changes.withColumn(_WRITTEN, F.lit(folder)).write.parquet(versions.path(folder))
+        self._publish(table, replace(current, changes=(*current.changes, folder), **facts))
+
+    def _files(self, table: str, folders: Sequence[str]) -> str:
+        """A pattern that matches some folders of a table."""
+        names = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        return f"{literal_path(f'{self.root}/{table}')}/{names}"
+
+    def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._files(table, folders))
+
+    def _changes(self, table: str, version: Version) -> DataFrame:
+        schema = StructType(list(version.schema)).add(_HIDES_KEY, "boolean").add(_WRITTEN, "string")
+        return self._scan(table, version.changes, schema)
 
     def _query(self, table: str, version: Version) -> str:
         """The SQL that gives what ``read`` does."""
-
-        def files(folder: str) -> str:
-            return f"parquet.{quoted(literal_path(self._versions(table).path(folder)))}"
-
         columns = ", ".join(map(quoted, version.schema.names))
-        if not version.base:
-            return f"SELECT {columns} FROM {files(version.folder)}"
+        base = f"SELECT {columns} FROM parquet.{quoted(self._files(table, [version.base]))}"
+        if not version.changes:
+            return base
+        changes = f"parquet.{quoted(self._files(table, version.changes))}"
+        if not version.key:
+            return f"{base} UNION ALL SELECT {columns} FROM {changes}"
         key = ", ".join(map(quoted, version.key))
+        hidden = f"SELECT {key}, max({_WRITTEN}) AS _before FROM {changes} WHERE {_HIDES_KEY}"
         return f"""
-            SELECT {columns} FROM {files(version.folder)} WHERE NOT {_HIDES_KEY}
+            {base} ANTI JOIN ({hidden} GROUP BY {key}) USING ({key})
             UNION ALL
-            SELECT {columns} FROM {files(version.base)}
-            ANTI JOIN (SELECT {key} FROM {files(version.folder)} WHERE {_HIDES_KEY}) USING ({key})
+            SELECT {columns} FROM {changes} LEFT JOIN ({hidden} GROUP BY {key}) USING ({key})
+            WHERE NOT {_HIDES_KEY} AND ({_WRITTEN} < _before) IS NOT TRUE
         """

@@ -23,12 +23,21 @@ _FOLDER_NAME = re.compile(r"\d{10}-[0-9a-f]{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """A finished folder. With ``base``, it holds only the changes by ``key`` since that folder."""
+    """A table's rows: those in the folder ``base``, under the ``changes`` by ``key`` since.
 
-    folder: str
+    ``batch`` names the last batch that a stream appended.
+    """
+
+    base: str
     schema: StructType
-    base: str | None = None
+    changes: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    batch: str | None = None
+
+    @property
+    def folder(self) -> str:
+        """The newest of its folders, which holds its marker."""
+        return (self.base, *self.changes)[-1]
 
 
 class Versions:
@@ -51,7 +60,7 @@ class Versions:
 
     def finish(self, version: Version) -> None:
         """Make a written folder the table's current version."""
-        facts = {"schema": version.schema.jsonValue(), "base": version.base, "key": version.key}
+        facts = vars(version) | {"schema": version.schema.jsonValue()}
         self._marker(version.folder).create_text(json.dumps(facts))
 
     def current(self) -> Version | None:
@@ -60,14 +69,15 @@ class Versions:
             if marker.exists():
                 facts = json.loads(marker.read_text())
                 schema = StructType.fromJson(facts["schema"])
-                return Version(folder, schema, facts["base"], tuple(facts["key"]))
+                changes, key = tuple(facts["changes"]), tuple(facts["key"])
+                return Version(facts["base"], schema, changes, key, facts["batch"])
         return None
 
     def superseded(self) -> list[str]:
         """The paths of the folders before the current version that it doesn't need."""
         current = self.current()
         older = (folder for folder in self._folders() if current and folder < current.folder)
-        return [self.path(folder) for folder in older if folder != current.base]
+        return [self.path(it) for it in older if it not in (current.base, *current.changes)]
 
     def _folders(self) -> list[str]:
         return list(filter(_FOLDER_NAME.fullmatch, Location(self._spark, self._root).subfolders()))
