@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings
 from waybill.model import exports
 from waybill.sources.csv import (
     MISSING_MARKERS,
@@ -20,10 +20,11 @@ from waybill.sources.csv import (
     write_csv,
 )
 from waybill.sources.deliveries import read_export
+from waybill.sources.scratch import small_table
 
 TRANSLATIONS = exports.CATEGORY_TRANSLATION
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 700}
-WHOLE_OR_SPLIT = pytest.mark.parametrize("split_bytes", [10**9, 0], ids=["whole", "split"])
+WHOLE_OR_SPLIT = pytest.mark.parametrize("block_bytes", [10**9, 700], ids=["whole", "split"])
+FILLER = "0,filler\n" * 300
 
 
 def _scrambled_rows(pieces: list[str]) -> list[tuple]:
@@ -45,39 +46,73 @@ def _write(path: Path, rows: list[tuple], line_end: str = "\n") -> str:
 @WHOLE_OR_SPLIT
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("breaks", [[], ["\n", "\r\n", "line\n" * 400]], ids=["flat", "multiline"])
-def test_any_text_comes_back_unchanged(spark, tmp_path, split_bytes, line_end, breaks):
-    rows = _scrambled_rows([*'",\\ \t#📦x' * 8, '""', '","', *breaks])
+def test_any_text_comes_back_unchanged(spark, tmp_path, block_bytes, line_end, breaks):
+    rows = _scrambled_rows([*'",\\ \t#📦x\0\uffff' * 16, '""', '","', *breaks])
     path = _write(tmp_path / "text [1].csv", rows, line_end)
 
-    with settings(spark, SMALL_BLOCKS):
-        table = read_csv(spark, path, split_bytes=split_bytes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        table = read_csv(spark, path, block_bytes=block_bytes)
         assert table.columns == ["a", "b c", "d.e"]
         assert_same_rows(table, rows)
 
 
-def test_a_large_piece_is_read_by_many_tasks(spark, tmp_path):
-    path = _write(tmp_path / "flat.csv", _scrambled_rows([*'",x']))
-    with settings(spark, SMALL_BLOCKS):
-        assert read_csv(spark, path, split_bytes=0).rdd.getNumPartitions() > 5
+@pytest.mark.parametrize("name", ["flat.csv", "FLAT.CSV", "flat.txt"])
+def test_a_large_piece_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path, name):
+    table = read_csv(spark, _write(tmp_path / name, _scrambled_rows([*'",x'])), block_bytes=1000)
 
+    assert table.rdd.getNumPartitions() > 5
+    assert "Exchange" not in final_plan(table)
 
-def test_a_stray_quote_stops_a_split_read(spark, tmp_path):
-    (tmp_path / "nails.csv").write_text('a,b\n1,5" nail\n2,plain\n3,7" nail\n')
-    with pytest.raises(Exception, match="stray quote"):
-        read_csv(spark, str(tmp_path / "nails.csv"), split_bytes=0).collect()
+
+def test_no_row_is_lost_when_the_cluster_changes_before_the_action(spark, tmp_path):
+    rows = _scrambled_rows([*'",x', "\n"])
+    table = read_csv(spark, _write(tmp_path / "rows.csv", rows), block_bytes=1000)
+
+    for cores, size in [(3, 333), (1, 10**9)]:
+        changed = {"leafNodeDefaultParallelism": cores, "files.maxPartitionBytes": size}
+        with settings(spark, {f"spark.sql.{name}": value for name, value in changed.items()}):
+            assert_same_rows(table.select("*"), rows)
+
+
+@WHOLE_OR_SPLIT
+def test_stray_quotes_mixed_endings_and_short_rows(spark, tmp_path, block_bytes):
+    text = f'a,b\r\n1,a 5" screen\n{FILLER}2,"x\r\ny"\r\n\n3,7" nail\r\n4\n5,"open"ed'
+    (tmp_path / "rows.csv").write_bytes(text.encode())
+
+    table = read_csv(spark, str(tmp_path / "rows.csv"), block_bytes=block_bytes)
+
+    odd = [("1", 'a 5" screen'), ("2", "x\r\ny"), ("3", '7" nail'), ("4", None), ("5", "opened")]
+    assert_same_rows(table, [*odd, *[("0", "filler")] * 300])
 
 
 @WHOLE_OR_SPLIT
-def test_pieces_must_share_their_header(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(
+    ("line", "problem"),
+    [("1,good, fast", "more than its 2"), ("1,x,", "more than its 2"), ('1,"on', "unclosed quote")],
+)
+def test_a_broken_row_is_an_error_whatever_is_selected(spark, tmp_path, block_bytes, line, problem):
+    (tmp_path / "rows.csv").write_text(f"a,b\n{FILLER}{line}\n{FILLER}")
+    with pytest.raises(Exception, match=problem):
+        read_csv(spark, str(tmp_path / "rows.csv"), block_bytes=block_bytes).select("a").collect()
+
+
+@WHOLE_OR_SPLIT
+def test_pieces_must_share_their_header(spark, tmp_path, block_bytes):
     (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines"\n')
-    (tmp_path / "2.csv").write_text("b,a\nx,2\n")
+    (tmp_path / "2.csv").write_text(f"b,a\n{FILLER}")
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), split_bytes=split_bytes).collect()
+        read_csv(spark, str(tmp_path), block_bytes=block_bytes).collect()
 
 
 def test_compressed_pieces_are_read(spark, tmp_path):
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(b'a,b\n1,"two\nlines"\n'))
-    assert rows_of(read_csv(spark, str(tmp_path), split_bytes=0)) == [("1", "two\nlines")]
+    assert rows_of(read_csv(spark, str(tmp_path), block_bytes=5)) == [("1", "two\nlines")]
+
+
+def test_what_is_written_is_read_back(spark, tmp_path):
+    rows = _scrambled_rows([*'",\\ x\0', "\n", "\r\n", "\r"])
+    write_csv(small_table(spark, rows, "a string, b string, c string"), str(tmp_path / "rows.csv"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "rows.csv")), rows)
 
 
 def test_markers_are_null_only_when_exact(spark, tmp_path):

@@ -25,8 +25,8 @@ LOADED, MISSING = "loaded", "missing"
 def ingest(warehouse: Warehouse, folder: str, manifest: Manifest | None = None) -> dict[str, str]:
     """Replace the staging table of every file of the manifest, by default the folder's own.
 
-    A missing file leaves its old table as it is and doesn't stop the others. Each load is a single
-    stage without a shuffle. Returns ``LOADED`` or ``MISSING`` by staging table.
+    A missing file leaves its old table as it is and doesn't stop the others. Rows are cleaned where
+    they are read, without a shuffle. Returns ``LOADED`` or ``MISSING`` by staging table.
     """
     manifest = manifest or manifest_of(warehouse.spark, folder)
 

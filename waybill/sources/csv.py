@@ -8,14 +8,14 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.text import parse_as, quoted
 from waybill.model.exports import Export
 from waybill.session import in_parallel
+from waybill.sources.csv_records import BLOCK_BYTES, read_records
 from waybill.sources.files import BATCH_BYTES, Location, file_stream, literal_path
-from waybill.sources.scratch import materialize
 
 # The field values that mean "missing", quoted or not, besides the empty field.
 MISSING_MARKERS = (
@@ -39,14 +39,10 @@ MISSING_MARKERS = (
     "null",
 )
 
-# A piece up to this size is read by one task; a larger one is split.
-SPLIT_BYTES = 256 * 2**20
-
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_HEADED = {**_DIALECT, "header": "true", "enforceSchema": "false"}
 
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|[^",]*+),)*+{_QUOTED_TEXT}\z'
+_QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf"\G((?:{_QUOTED_TEXT})?[^,]*+),"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -56,38 +52,39 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     missing: Sequence[str] = MISSING_MARKERS,
-    split_bytes: int = SPLIT_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Read a CSV file as text columns named by its header, with missing values as null.
+    """Read one or more CSV files as text columns named by the header, with missing values as null.
 
-    Quoted line breaks are kept as they are. Spark's own multi-line reader gives each piece to one
-    task, so it is used only while all pieces are small or compressed. A row with too few
-    fields is filled with nulls, and fields beyond the header's are ignored.
+    A task reads ``block_bytes``, and the rows don't depend on that. Each line may end in LF or
+    CRLF, and quoted line breaks are kept as they are. A quote in the middle of a field is text. A
+    row with too few fields is filled with nulls. Nothing is dropped in silence: a row with too many
+    fields, an unclosed quote and a piece with another header are errors.
     """
-    entries = Location(spark, path).entries()
+    paths = [path] if isinstance(path, str) else path
+    entries = (entry for each in paths for entry in Location(spark, each).entries())
     pieces = [entry for entry in entries if entry.size and not entry.is_folder]
     if not pieces:
         raise ValueError(f"{path} has no header line")
     header = spark.read.text(literal_path(pieces[0].path), lineSep="\n").first().value
-    schema = _text_schema(next(csv.reader([header])))
-    options = {**_HEADED, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
-    reader = spark.read.schema(schema).options(**options)
-
-    if not any(piece.size > split_bytes and piece.name.endswith(".csv") for piece in pieces):
-        return _null_missing(reader.csv(literal_path(path), multiLine=True), missing)
-
-    lines = _numbered_lines(spark, path)
-    blocks = materialize(lines.groupBy("file", "block").agg(F.sum("toggle").alias("toggles")))
-    if blocks.where("toggles > 0").isEmpty():
-        return _null_missing(reader.csv(literal_path(path)), missing)
-    fields = F.from_csv("record", F.lit(schema), _DIALECT).alias("fields")
-    parsed = _records(lines, blocks, header).select(fields).select("fields.*")
-    return _null_missing(parsed, missing)
+    names = next(csv.reader([header]))
+
+    record, fields = F.col("record"), F.col("fields")
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    split = F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
+    problem = F.lit(f"a row of {paths[0]} has more than its {len(names)} fields: ")
+    checked = F.when(F.size(fields) > len(names), F.raise_error(F.concat(problem, record)))
+    # The generator evaluates the split once per row, whatever is filtered or selected later.
+    rows = read_records(spark, pieces, header, block_bytes).select(
+        "record", F.explode(F.array(split)).alias("fields")
+    )
+    values = (_unquoted(F.get(checked.otherwise(fields), place)) for place in range(len(names)))
+    return _null_missing(rows.select(*values).toDF(*names), missing)
 
 
-def read_csv_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str | Sequence[str], export: Export) -> DataFrame:
     """Read an export with its declared types, binding the columns by their header names."""
     text = read_csv(spark, path)
     if absent := [column for column in export.columns if column not in text.columns]:
@@ -97,28 +94,31 @@ def read_csv_export(spark: SparkSession, path: str, export: Export) -> DataFrame
 
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read every ``*.csv`` in a folder, by its name without the extension."""
-    files = [entry for entry in Location(spark, folder).entries() if entry.name.endswith(".csv")]
+    entries = Location(spark, folder).entries()
+    files = [entry for entry in entries if entry.name.lower().endswith(".csv")]
     if not files:
         raise FileNotFoundError(f"there is no CSV file in {folder}")
     tables = in_parallel(spark, lambda file: read_csv(spark, file.path), files)
-    return {file.name.removesuffix(".csv"): rows for file, rows in zip(files, tables, strict=True)}
+    return {file.name[: -len(".csv")]: rows for file, rows in zip(files, tables, strict=True)}
 
 
-def stream_csv_export(
-    spark: SparkSession, folder: str, export: Export, batch_bytes: int = BATCH_BYTES
+def arriving_csv_files(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow the ``*.csv`` files that land anywhere below a folder.
+    """A stream of the ``path`` of each non-empty ``*.csv`` file that lands below a folder.
 
-    Their columns must be in the declared order; any other header stops the stream.
+    Hand each batch to ``read_csv_export``: the rows are then those of a batch load, and a large
+    file is shared among tasks.
     """
-    reader = file_stream(spark, _text_schema(list(export.columns)), batch_bytes).options(
-        **_HEADED, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    return _typed(_null_missing(reader.csv(literal_path(folder)), MISSING_MARKERS), export)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = file_stream(spark, schema, batch_bytes).format("binaryFile")
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
+    return reader.load(literal_path(folder)).where("length > 0").select("path")
 
 
-def _text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(column)} string" for column in columns)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, f"^{_QUOTED_TEXT}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _null_missing(text: DataFrame, missing: Sequence[str]) -> DataFrame:
@@ -133,55 +133,3 @@ def _typed(text: DataFrame, export: Export) -> DataFrame:
     return text.select(
         *(parse_as(F.col(column), kind).alias(column) for column, kind in export.columns.items())
     )
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines. One with an odd number of quotes opens or closes a multi-line record."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(literal_path(path), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        line.alias("line"),
-        (quotes % 2).alias("toggle"),
-    )
-
-
-def _records(lines: DataFrame, blocks: DataFrame, header: str) -> DataFrame:
-    """Put the lines of multi-line records back together, and leave out headers and empty lines.
-
-    A line lies inside a record if an odd number of toggles precede it in its file. That number is
-    a running count within the line's block plus the totals of the blocks before, so no task sees
-    more than a block.
-    """
-    in_file = Window.partitionBy("file").orderBy("block")
-    in_block = Window.partitionBy("file", "block").orderBy("position")
-    offsets = blocks.withColumn("offset", F.sum("toggles").over(in_file) - F.col("toggles"))
-    placed = lines.join(offsets, ["file", "block"]).withColumns(
-        {
-            "before": F.col("offset") + F.sum("toggle").over(in_block) - F.col("toggle"),
-            "is_header": (F.row_number().over(in_block) == 1) & (F.col("block") == 0),
-        }
-    )
-
-    def fail(problem: str) -> Column:
-        return F.raise_error(F.concat("file", F.lit(f" has {problem}: "), "line"))
-
-    line, toggles, inside = F.col("line"), F.col("toggle") == 1, F.col("before") % 2 == 1
-    checked = placed.withColumn(
-        "line",
-        F.when(F.col("is_header") & (line != header), fail("another header"))
-        .when(F.col("is_header"), "")
-        .when(toggles & ~inside & ~line.rlike(_ENDS_INSIDE_QUOTES), fail("a stray quote"))
-        .otherwise(line),
-    )
-    parts = F.array_sort(F.collect_list(F.struct("block", "position", "line")))
-    rejoined = (
-        checked.where(toggles | inside)
-        .groupBy("file", F.shiftright("before", 1))
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-    )
-    whole = checked.where(~toggles & ~inside).select("line").union(rejoined.select("line"))
-    record = F.rtrim("line", F.lit("\r")) if header.endswith("\r") else line
-    return whole.select(record.alias("record")).where("record != ''")
