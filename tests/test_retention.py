@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -20,10 +21,12 @@ DETAILS = (
 )
 
 
-def _order(person: str, day: int, state: str, late: int | None, value: int) -> tuple:
+def _order(
+    person: str, day: int, state: str, late: int | None, value: int, seller="s1", promise=10
+) -> tuple:
     bought = datetime(2017, 1, 1) + timedelta(day)
-    promised = bought + timedelta(10)
-    return person, bought, promised, late, late or 0, Decimal(value), "toys", "s1", "AA", state
+    promised = bought + timedelta(promise)
+    return person, bought, promised, late, late or 0, Decimal(value), "toys", seller, "AA", state
 
 
 @pytest.mark.parametrize("planted", [0, 10])
@@ -52,6 +55,37 @@ def test_the_drop_is_net_of_who_gets_late_parcels(spark, planted):
     assert far.lost_revenue_low < 4001 * 80 * planted / 100 < far.lost_revenue_high
 
 
+@pytest.mark.parametrize("planted", [0, 0.1])
+def test_small_sellers_who_are_often_late_and_seldom_revisited_fake_no_loss(spark, planted):
+    chance, rows = random.Random(3), [_order("last buyer", 400, "near", None, 1)]
+    for number in range(2000 * 12):
+        seller, is_poor = f"s{number // 12}", number // 12 % 2
+        late = int(chance.random() < (0.6 if is_poor else 0.1))
+        rows.append(_order(str(number), 0, "near", late, 50, seller))
+        if chance.random() < (0.2 if is_poor else 0.6) - planted * late:
+            rows.append(_order(str(number), 50, "near", None, 80, seller))
+
+    found = lateness_revenue_loss(small_table(spark, rows, DETAILS)).toPandas()
+
+    truth = planted * 80 * found.late_orders.sum()
+    assert found.lost_revenue_low.sum() < truth < found.lost_revenue_high.sum()
+    assert (found.lost_revenue_low.sum() > 0) == (planted > 0)
+    assert found.return_rate_drop[0] == pytest.approx(planted, abs=0.015)
+
+
+def test_the_next_purchase_is_all_that_was_spent_that_day(spark):
+    rows = [
+        _order("last buyer", 400, "near", None, 1),
+        _order("buyer", 0, "near", 1, 50),
+        _order("buyer", 30, "near", None, 5, promise=7),
+        _order("buyer", 30, "near", None, 500, promise=20),
+    ]
+    (found,) = lateness_revenue_loss(small_table(spark, rows, DETAILS)).collect()
+
+    assert found.next_purchase_value == pytest.approx(505)
+    assert found.return_rate_drop is None
+
+
 def test_every_arrived_order_is_in_one_row(spark, exports_folder):
     arrived = sql_frame("order_summary", exports_folder).dropna(subset="delivery_variance_days")
 

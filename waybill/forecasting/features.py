@@ -12,8 +12,6 @@ from waybill.model.exports import ESTIMATE, GEOLOCATION
 from waybill.operators.joins import skew_join
 from waybill.plans.star import Star
 
-# A longer way is taken for a stray coordinate.
-MAX_DISTANCE_KM = 5000
 # Pick-up and drop-off take about as long as this much travel.
 HANDLING_KM = 400
 
@@ -66,7 +64,7 @@ def order_features(order_details: DataFrame, geolocation: DataFrame) -> DataFram
             "is_negative": F.col("min_score").isin(*NEGATIVE_SCORES).cast("int"),
             "arrived_late": F.when(arrived, F.col("is_late")),
             "log_promise": F.ln(whole_days(F.col("purchased_at"), F.col(ESTIMATE))),
-            "log_distance": F.when(distance <= MAX_DISTANCE_KM, F.ln(distance + HANDLING_KM)),
+            "log_distance": F.ln(distance + HANDLING_KM),
             "log_volume": F.ln("largest_volume_cm3"),
             "log_value": F.ln(F.col("order_value") / F.col("items")),
             "several_sellers": (F.col("sellers") > 1).cast("int"),

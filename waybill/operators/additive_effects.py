@@ -1,8 +1,8 @@
-"""Split an outcome into the additive effects of categorical factors, each net of the others.
+"""Split outcomes into the additive effects of categorical factors, each net of the others.
 
-This is ridge regression on one indicator per level. At the solution every level's effect equals
-its rows' residual sum, after the overall mean and the other effects, divided by their number plus
-the shrinkage.
+This is ridge regression on one indicator per level, solved exactly. The first factor may have any
+number of levels and is never collected: its block of the normal equations is diagonal, so it is
+eliminated by subtracting one outer product per level. The other factors' levels remain as unknowns.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ from waybill.sources.scratch import materialize, small_table
 # An effect is shrunk as if its level had this many more rows at the overall mean.
 SHRINKAGE_ROWS = 10
 
-MAX_DIRECT_LEVELS = 1000
-SWEEP_TOLERANCE = 1e-4
+# The remaining system is dense, so this many unknowns take 128 MB in each task.
+MAX_UNKNOWNS = 4000
+
+# Just enough to choose among the fits that are equally good.
+_NO_SHRINKAGE = 1e-4
+_ROWS_PER_PRODUCT = 1024
+
+Level = tuple[str, str]
 
 
 def additive_effects(
@@ -31,61 +37,71 @@ def additive_effects(
     weight: Column,
     outcome: Column,
     shrinkage: float = SHRINKAGE_ROWS,
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
 ) -> DataFrame:
     """One row per ``factor`` and ``factor_level``: ``weight``, ``overall_mean`` and ``effect``.
 
     An input row stands for ``weight`` observations whose outcomes add up to ``outcome``. Levels
-    must not be null. The first factor may have any number of levels and is never collected. While
-    the others have at most ``max_direct_levels`` together, the system is solved in a single pass;
-    beyond that, by distributed sweeps.
+    must not be null. Every level's effect equals its rows' residual sum, after the overall mean and
+    the other effects, divided by their number plus the shrinkage.
     """
     wide, *narrow = factors
     cells = materialize(
         rows.groupBy(*(F.col(factor).cast("string").alias(factor) for factor in factors))
-        .agg(F.sum(weight).alias("n"), F.sum(outcome).cast("double").alias("total"))
-        .where("n > 0")
+        .agg(F.sum(weight).alias("_n"), F.sum(outcome).cast("double").alias("total"))
+        .where("_n > 0")
     )
-    (mean,) = cells.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()
+    (mean,) = cells.agg(F.try_divide(F.sum("total"), F.sum("_n"))).first()
     overall = F.lit(mean).cast("double")
-    cells = cells.withColumn("residual", F.col("total") - overall * F.col("n"))
-
-    levels = cells.select(records(*({"factor": f, "level": F.col(f)} for f in narrow))).distinct()
-    known = [tuple(level) for level in levels.limit(max_direct_levels + 1).collect()]
-    if len(known) <= max_direct_levels:
-        fitted = _solve_directly(cells, wide, narrow, known, shrinkage)
-    else:
-        fitted = _solve_by_sweeps(cells, factors, shrinkage)
+    cells = cells.withColumn("excess", F.col("total") - overall * F.col("_n"))
+    fitted = _with_narrow_effects(cells, wide, narrow, ["excess"], shrinkage)
+    unexplained = F.sum(F.col("excess") - F.col("_n") * _explained(narrow, 0))
 
     def report(factor: str) -> DataFrame:
-        effect = _best_effect(narrow, shrinkage) if factor == wide else F.min(_effect(factor))
+        if factor == wide:
+            effect = unexplained / (F.sum("_n") + shrinkage)
+        else:
+            effect = F.min(_explained([factor], 0))
         return fitted.groupBy(
             F.lit(factor).alias("factor"), F.col(factor).alias("factor_level")
-        ).agg(F.sum("n").alias("weight"), overall.alias("overall_mean"), effect.alias("effect"))
+        ).agg(F.sum("_n").alias("weight"), overall.alias("overall_mean"), effect.alias("effect"))
 
     return union_all(map(report, factors))
 
 
-def _effect(factor: str) -> str:
-    return f"_effect_{factor}"
+def residuals(rows: DataFrame, factors: Sequence[str], outcomes: Sequence[str]) -> DataFrame:
+    """Replace each outcome column by what is left of it after the unshrunk effects of the factors.
 
+    Factors must be text and not null. The rows are read several times.
+    """
+    wide, *narrow = factors
+    counted = rows.withColumn("_n", F.lit(1))
+    fitted = _with_narrow_effects(counted, wide, narrow, outcomes, _NO_SHRINKAGE)
+    rest = {name: F.col(name) - _explained(narrow, place) for place, name in enumerate(outcomes)}
+    net = fitted.withColumns(rest)
+    means = net.groupBy(wide).agg(*(F.avg(name).alias(f"_mean_{name}") for name in outcomes))
+    centred = {name: F.col(name) - F.col(f"_mean_{name}") for name in outcomes}
+    return skew_join(net, means, wide).withColumns(centred).select(*rows.columns)
 
-def _best_effect(others: Sequence[str], shrinkage: float) -> Column:
-    """The aggregate that gives a level's effect while the other factors' effects are held."""
-    explained = sum(F.col(_effect(factor)) for factor in others)
-    return F.sum(F.col("residual") - F.col("n") * explained) / (F.sum("n") + shrinkage)
 
+def _explained(factors: Sequence[str], outcome: int) -> Column:
+    return sum(F.col(f"_effects_{factor}")[outcome] for factor in factors)
 
-def _solve_directly(
-    cells: DataFrame, wide: str, narrow: Sequence[str], levels: list[tuple], shrinkage: float
-) -> DataFrame:
-    """Add the narrow factors' effects, found by eliminating the wide factor from the equations.
 
-    Its block of the normal equations is diagonal, so eliminating it subtracts one outer product per
-    level, and a system of ``len(levels)`` unknowns remains.
-    """
+def _levels(cells: DataFrame, factors: Sequence[str]) -> list[Level]:
+    levels = cells.select(records(*({"factor": f, "level": F.col(f)} for f in factors))).distinct()
+    known = sorted(map(tuple, levels.limit(MAX_UNKNOWNS + 1).collect()))
+    if len(known) > MAX_UNKNOWNS:
+        raise ValueError(f"{factors} have over {MAX_UNKNOWNS} levels; name the largest one first")
+    return known
+
+
+def _with_narrow_effects(
+    cells: DataFrame, wide: str, narrow: Sequence[str], outcomes: Sequence[str], shrinkage: float
+) -> DataFrame:
+    """Add, for each narrow factor, the array of its level's effects on the outcomes."""
+    levels = _levels(cells, narrow)
 
-    def with_values(values: Sequence[float], prefix: str, kind: str) -> DataFrame:
+    def with_values(values: Sequence[object], prefix: str, kind: str) -> DataFrame:
         joined = cells
         for factor in narrow:
             own = [(level, v) for (f, level), v in zip(levels, values, strict=True) if f == factor]
@@ -99,61 +115,49 @@ def _solve_directly(
 
     slots = F.array(*(f"_slot_{factor}" for factor in narrow))
     indexed = with_values(range(len(levels)), "_slot_", "int")
-    sums = (F.sum("n").cast("double").alias("n"), F.sum("residual").alias("residual"))
+    sums = [F.sum(name).cast("double").alias(name) for name in ("_n", *outcomes)]
     combinations = indexed.groupBy(slots.alias("slots")).agg(*sums)
-    added = combinations.select(F.transform("slots", lambda s: entry(s, F.lit(1))), "n", "residual")
+    indicators = F.transform("slots", lambda slot: entry(slot, F.lit(1)))
+    added = combinations.select(indicators.alias("entries"), "_n", *outcomes)
     # Every cell appears once per narrow factor here, hence the division.
-    scale = -1 / (F.sum("n") / len(narrow) + shrinkage)
+    scale = -1 / (F.sum("_n") / len(narrow) + shrinkage)
     subtracted = (
         indexed.withColumn("slot", F.explode(slots))
         .groupBy(wide, "slot")
         .agg(*sums)
         .groupBy(wide)
         .agg(
-            F.collect_list(entry(F.col("slot"), F.col("n"))),
+            F.collect_list(entry(F.col("slot"), F.col("_n"))),
             scale,
-            scale * F.sum("residual") / len(narrow),
+            *(scale * F.sum(name) / len(narrow) for name in outcomes),
         )
         .drop(wide)
     )
-    system = _normal_equations(added.union(subtracted), len(levels))
-    effects = np.linalg.solve(system[:, :-1] + shrinkage * np.eye(len(levels)), system[:, -1])
-    return with_values(effects.tolist(), _effect(""), "double")
+    size = len(levels)
+    gram, targets = np.hsplit(_normal_equations(added.union(subtracted), size), [size])
+    effects = np.linalg.solve(gram + shrinkage * np.eye(size), targets)
+    return with_values(effects.tolist(), "_effects_", "array<double>")
 
 
 def _normal_equations(vectors: DataFrame, size: int) -> np.ndarray:
-    """Sum ``[weight * v v', target * v]`` over rows of a sparse vector, a weight and a target."""
+    """Sum ``[weight * v v', v targets']`` over rows of a sparse vector, a weight and targets."""
+    shape = (size, size + len(vectors.columns) - 2)
+    step = _ROWS_PER_PRODUCT
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            entries, weights, targets = batch.columns
+        system = np.zeros(shape)
+        for some in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
+            entries, weights, *targets = some.columns
             slots, values = (part.to_numpy() for part in entries.flatten().flatten())
-            dense = np.zeros((len(batch), size))
-            dense[entries.value_parent_indices().to_numpy(), slots] = values
-            system += dense.T @ np.column_stack([dense * weights.to_numpy()[:, None], targets])
+            dense = np.zeros((len(some), size))
+            dense[np.arange(len(some)).repeat(entries.value_lengths()), slots] = values
+            system += dense.T @ np.column_stack([dense * weights.to_numpy()[:, None], *targets])
         filled = np.flatnonzero(system)
         yield pa.record_batch([filled, system.flat[filled]], names=["place", "amount"])
 
-    named = vectors.toDF("entries", "weight", "target")
-    parts = named.mapInArrow(accumulate, "place bigint, amount double")
+    parts = vectors.mapInArrow(accumulate, "place bigint, amount double")
     totals = parts.groupBy("place").sum("amount")
     places, amounts = (column.to_numpy() for column in totals.toArrow().columns)
-    system = np.zeros((size, size + 1))
+    system = np.zeros(shape)
     system.flat[places] = amounts
     return system
-
-
-def _solve_by_sweeps(cells: DataFrame, factors: Sequence[str], shrinkage: float) -> DataFrame:
-    """Add all effects, refitting one factor at a time until none of them moves."""
-    cells = cells.withColumns({_effect(factor): F.lit(0.0) for factor in factors})
-    while True:
-        moved = 0.0
-        for factor in factors:
-            best = _best_effect([other for other in factors if other != factor], shrinkage)
-            refitted = cells.groupBy(factor).agg(best.alias("new"))
-            cells = materialize(skew_join(cells, refitted, factor))
-            moved += cells.agg(F.max(F.abs(F.col("new") - F.col(_effect(factor))))).first()[0]
-            cells = cells.drop(_effect(factor)).withColumnRenamed("new", _effect(factor))
-        if moved < SWEEP_TOLERANCE:
-            return cells

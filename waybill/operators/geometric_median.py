@@ -47,20 +47,25 @@ def geometric_medians(
     """Per non-null key: ``points``, the median as ``x`` and ``y``, and the ``mean_distance`` to it.
 
     The mean distance is at most ``tolerance`` above the least possible. Rows that lack a coordinate
-    are skipped, and repeated points count each time.
+    are skipped, and repeated points count each time. The rows are read once, into weighted distinct
+    points. A search that doesn't reach the tolerance in ``MAX_STEPS`` steps is an error.
     """
-    points = rows.select(key, x, y).toDF("key", "x", "y").dropna()
+    placed = rows.select(key, x, y).toDF("key", "x", "y").dropna()
+    points = materialize(placed.groupBy("key", "x", "y").agg(F.count("*").alias("times")))
     schema = f"key {dict(points.dtypes)['key']}, points bigint, x double, y double, distance double"
     sizes = points.groupBy("key").agg(
-        F.count("*").alias("points"), F.avg("x").alias("x"), F.avg("y").alias("y")
+        F.count("*").alias("places"),
+        F.sum("times").alias("points"),
+        *(_mean(F.col(axis)).alias(axis) for axis in "xy"),
     )
-    large = materialize(sizes.where(F.col("points") > max_points_per_task))
+    large = materialize(sizes.where(F.col("places") > max_points_per_task))
 
     def solve_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_solve_in_task(batch, tolerance) for batch in batches)
 
     small = skew_join(points, large, "key", "left_anti")
-    gathered = small.groupBy("key").agg(F.collect_list(F.struct("x", "y")).alias("points"))
+    members = F.collect_list(F.struct("x", "y", "times")).alias("points")
+    gathered = small.groupBy("key").agg(members)
     parts = [gathered.mapInArrow(solve_small, schema)]
     pending = large.toLocalIterator()
     while groups := list(islice(pending, LARGE_GROUPS_AT_ONCE)):
@@ -69,6 +74,10 @@ def geometric_medians(
     return union_all(parts).toDF(key, "points", x, y, "mean_distance")
 
 
+def _mean(term: Column) -> Column:
+    return F.sum(term * F.col("times")) / F.sum("times")
+
+
 def _smoothing(tolerance: float) -> float:
     return tolerance / 4
 
@@ -85,7 +94,7 @@ def _descend(start: np.ndarray, measure: Measure, tolerance: float) -> list[np.n
         slope = np.hypot(*means[2:4, active])
         active = active[(2 * means[1, active] * slope > tolerance / 2) & (slope > 1e-12)]
         if not len(active):
-            break
+            return [*position, means[0]]
         _, smoothed, u, v, pull, curve_x, curve_y, twist = means[:, active]
         weight = damping[active]
         a, b = ((1 - weight) * curve / pull + weight for curve in (curve_x, curve_y))
@@ -97,14 +106,15 @@ def _descend(start: np.ndarray, measure: Measure, tolerance: float) -> list[np.n
         position[:, active[better]] = trial[:, better]
         means[:, active[better]] = at_trial[:, better]
         damping[active] = np.clip(np.where(better, weight / 4, weight * 8), 1e-12, 1)
-    return [*position, means[0]]
+    raise ArithmeticError(f"{len(active)} medians haven't converged in {MAX_STEPS} steps")
 
 
 def _solve_in_task(batch: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
     lists = batch.column("points")
     sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    points = np.array([axis.to_numpy() for axis in lists.flatten().flatten()])
-    firsts = np.cumsum(sizes) - sizes
+    *axes, times = (field.to_numpy() for field in lists.flatten().flatten())
+    points, firsts = np.array(axes), np.cumsum(sizes) - sizes
+    totals = np.add.reduceat(times, firsts)
 
     def measure(groups: np.ndarray, positions: np.ndarray) -> np.ndarray:
         counts = sizes[groups]
@@ -113,10 +123,11 @@ def _solve_in_task(batch: pa.RecordBatch, tolerance: float) -> pa.RecordBatch:
         offset = points[:, members] - np.repeat(positions, counts, axis=1)
         r = np.hypot(*offset)
         s = np.hypot(r, _smoothing(tolerance))
-        return np.array([np.add.reduceat(term, starts) for term in _terms(r, s, *offset)]) / counts
+        sums = [np.add.reduceat(term * times[members], starts) for term in _terms(r, s, *offset)]
+        return np.array(sums) / totals[groups]
 
-    centroids = np.add.reduceat(points, firsts, axis=1) / sizes
-    columns = [batch.column("key"), sizes, *_descend(centroids, measure, tolerance)]
+    centroids = np.add.reduceat(points * times, firsts, axis=1) / totals
+    columns = [batch.column("key"), totals, *_descend(centroids, measure, tolerance)]
     return pa.record_batch(columns, names=["key", "points", "x", "y", "distance"])
 
 
@@ -129,7 +140,7 @@ def _solve_across_tasks(points: DataFrame, groups: list[Row], tolerance: float)
     def measure(numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
         trials = zip((groups[n].key for n in numbers), numbers, *positions, strict=True)
         placed = points.join(F.broadcast(small_table(points.sparkSession, trials, schema)), "key")
-        means = placed.groupBy("number").agg(*map(F.avg, terms))
+        means = placed.groupBy("number").agg(*map(_mean, terms))
         return np.array(sorted(means.collect()), dtype=float).T[1:]
 
     centroids = np.array([(group.x, group.y) for group in groups]).T

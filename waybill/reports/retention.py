@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from waybill.functions.measures import Z_95
 from waybill.functions.times import month_start
 from waybill.model.exports import ESTIMATE
-from waybill.operators.additive_effects import SHRINKAGE_ROWS, additive_effects
+from waybill.operators.additive_effects import SHRINKAGE_ROWS, residuals
 from waybill.operators.joins import skew_join
-from waybill.operators.reshape import records
 from waybill.sources.scratch import materialize
 
 RETURN_DAYS = 180
@@ -48,12 +47,13 @@ def lateness_revenue_loss(order_details: DataFrame, days: int = RETURN_DAYS) ->
 
     An arrived order is *followed* if its buyer purchases again within ``days`` after the promised
     date, a clock that lateness doesn't move. ``return_rate_drop`` is how much less often late
-    orders are followed, net of seller, category, destination, month, order value and the buyer's
-    earlier purchases. It is fitted once, on the orders old enough to show their whole follow-up.
+    orders are followed than punctual ones *of the same seller*, net of category, destination,
+    month, order value and the buyer's earlier purchases. One drop serves all sellers and routes,
+    and it is fitted on the orders old enough to show their whole follow-up.
     ``next_purchase_value`` is what the returning buyers of that seller and route spent on their
     next day of purchase, shrunk toward the overall mean. ``lost_revenue`` is the late orders times
-    both, with an approximate 95% interval. A negative loss means that late buyers came back more
-    often. Without both late and punctual orders to compare, the estimates are null.
+    both, with a 95% interval for the drop. A negative loss means that late buyers came back more
+    often. Without comparable late and punctual orders, the estimates are null.
     """
     orders = materialize(
         order_details.select(
@@ -91,17 +91,17 @@ def lateness_revenue_loss(order_details: DataFrame, days: int = RETURN_DAYS) ->
 def _follow_ups(orders: DataFrame, days: int) -> DataFrame:
     """The fully observed orders, with their buyer's ``earlier`` purchase days and ``next_value``.
 
-    The windows run over one row per person, purchase day and promised day, not over orders.
+    The windows run over a person's days, not over their orders.
     """
     known = orders.dropna(subset=[_PERSON, "bought"])
-    visits = known.groupBy(_PERSON, "bought", "promised").agg(F.sum("order_value").alias("value"))
-    # Each visit stands on the person's timeline twice: as a purchase, and where its clock starts.
-    timeline = visits.select(
-        "*",
-        records(
-            {"day": F.col("bought"), "is_start": False},
-            {"day": F.col("promised"), "is_start": True},
-        ),
+    keys = [_PERSON, "bought", "promised"]
+    # A person's timeline holds each day's whole spend, and each day on which a clock starts.
+    spent = known.groupBy(_PERSON, "bought").agg(F.sum("order_value").alias("value"))
+    clocks = known.select(*keys).distinct().withColumn("is_start", F.lit(True))
+    timeline = (
+        spent.withColumn("is_start", F.lit(False))
+        .unionByName(clocks, allowMissingColumns=True)
+        .withColumn("day", F.greatest("bought", "promised"))
     )
     person = Window.partitionBy(_PERSON)
     from_the_end = person.orderBy(F.desc("day"), F.desc("is_start"))
@@ -113,7 +113,6 @@ def _follow_ups(orders: DataFrame, days: int) -> DataFrame:
         }
     ).where("is_start")
     next_value = F.when(F.datediff("next.day", "promised") <= days, F.col("next.value"))
-    keys = [_PERSON, "bought", "promised"]
     (last_day,) = known.agg(F.max("bought")).first()
     observed = known.where(F.col("late").isNotNull() & (F.date_add("promised", days) <= last_day))
     outcomes = outlooks.select(*keys, "earlier", next_value.cast("double").alias("next_value"))
@@ -121,16 +120,13 @@ def _follow_ups(orders: DataFrame, days: int) -> DataFrame:
 
 
 def _return_rate_drop(follow_ups: DataFrame) -> tuple[float | None, float | None, float | None]:
-    """The adjusted drop in the return rate, its standard error and the mean next purchase."""
-    followed = F.col("next_value").isNotNull().cast("int")
-    late, punctual, rate, value = follow_ups.agg(
-        F.sum("late"), F.sum(1 - F.col("late")), F.avg(followed), F.avg("next_value")
-    ).first()
-    if not (late and punctual):
-        return None, None, value
+    """The adjusted drop in the return rate, its standard error and the mean next purchase.
+
+    Lateness and return are both freed of the other factors, and what remains of one is regressed on
+    what remains of the other. A person's orders are not independent, so errors cluster by person.
+    """
     factors = {
         "seller": F.col("seller_id"),
-        "late": F.col("late"),
         "category": F.col("category"),
         "destination": F.col("customer_state"),
         "month": F.trunc("bought", "month"),
@@ -138,8 +134,19 @@ def _return_rate_drop(follow_ups: DataFrame) -> tuple[float | None, float | None
         "history_band": F.floor(F.log2(F.col("earlier") + 1)),
     }
     levels = (F.coalesce(level.cast("string"), F.lit("")).alias(f) for f, level in factors.items())
-    described = follow_ups.select(*levels, "next_value")
-    effects = additive_effects(described, list(factors), weight=F.lit(1), outcome=followed)
-    effect = dict(effects.where("factor = 'late'").select("factor_level", "effect").collect())
-    error = math.sqrt(rate * (1 - rate) * (1 / late + 1 / punctual))
-    return effect["0"] - effect["1"], error, value
+    followed = F.col("next_value").isNotNull().cast("int").alias("followed")
+    described = follow_ups.select(_PERSON, "late", followed, "next_value", *levels)
+    effects = sum(F.count_distinct(factor) - 1 for factor in factors) + 2
+    count, fitted, value = described.agg(F.count("*"), effects, F.avg("next_value")).first()
+
+    x, y, xx, xy = map(F.col, ("late", "followed", "xx", "xy"))
+    people = residuals(described, list(factors), ["late", "followed"]).groupBy(_PERSON)
+    moments = people.agg(F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"))
+    slope = F.try_divide(F.sum(xy), F.sum(xx))
+    scatter = F.sum(xy * xy) - 2 * slope * F.sum(xy * xx) + slope * slope * F.sum(xx * xx)
+    contrast, rise, spread = moments.agg(F.sum(xx), slope, scatter).first()
+    # One late and one punctual order that agree in all else would give a contrast of a half.
+    if (contrast or 0) < 0.01:
+        return None, None, value
+    inflation = count / max(count - fitted, 1)
+    return -rise, math.sqrt(max(spread, 0) * inflation) / contrast, value
