@@ -51,7 +51,7 @@ def test_a_days_work(spark, run, target, tidy_csv, tmp_path, monkeypatch):
         monkeypatch.setenv(URL_VARIABLE, database.url)
         assert ("stg_orders", "order_id", 2, 2, 4) in run("deliver", "staging", *target)
         delivered = run("deliver", "analytics", *target)
-        assert ("vw_customer_sentiment", "review_score", 7, 7, None) in delivered
+        assert ("vw_customer_sentiment", "view", 7, None, 0, 0) in delivered
 
 
 def test_a_stored_model_scores_the_open_orders(spark, run, warehouse, target, odd):

@@ -5,19 +5,31 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows_of, sql_frame, tidy_rows, write_exports
-from waybill.jobs import changes, dashboard, full_build, ingest, publish, refresh
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    sql_frame,
+    tidy_rows,
+    write_csv_rows,
+    write_exports,
+)
+from waybill.jobs import changes, dashboard, full_build, history, ingest, publish, refresh
 from waybill.model import exports
 from waybill.model.tables import FACT_ORDER_ITEMS, STAR_TABLES, Calendar
-from waybill.model.views import REPORT_VIEWS
+from waybill.model.views import EXECUTIVE_OVERVIEW, REPORT_VIEWS
 from waybill.plans.star import Star
 from waybill.queries import loads
+from waybill.queries.equivalent_sql import equivalent_sql
 from waybill.sources.deliveries import DEFAULT_MANIFEST
 from waybill.sources.tables import Namespace
 
@@ -77,6 +89,56 @@ def test_a_missing_file_keeps_its_table_and_stops_the_build(spark, warehouse, ti
     assert warehouse.analytics.tables() == []
 
 
+def test_a_refused_build_leaves_the_published_views_as_they_were(warehouse, tidy_csv, tmp_path):
+    build(warehouse, tidy_csv)
+    before = [rows_of(view) for view in publish.published_views(warehouse)]
+    for export, rows in tidy_rows().items():
+        if export is exports.ORDER_REVIEWS:
+            rows = [row | {"review_score": 1} for row in rows]
+        if export is not exports.SELLERS:
+            write_csv_rows(tmp_path / f"{export.raw_name}.csv", export, rows)
+
+    with pytest.raises(full_build.IncompleteDelivery):
+        build(warehouse, tmp_path)
+
+    for view, rows in zip(publish.published_views(warehouse), before, strict=True):
+        assert_same_rows(view, rows)
+
+
+def test_date_filters_on_the_published_view_skip_the_other_months(spark, warehouse, sample):
+    refresh.store_unchecked(warehouse, Star.from_exports(spark, sample), EXECUTIVE_OVERVIEW.tables)
+    publish.publish_views(warehouse, [EXECUTIVE_OVERVIEW])
+    fact = warehouse.read(FACT)
+    warehouse.analytics.merge(FACT, ["order_id"], fact.where("purchase_date_key = 20180301"))
+    periods = {
+        "key": "purchase_date_key = 20180105",
+        "dates": "date BETWEEN DATE '2018-02-20' AND DATE '2018-03-02'",
+        "quarter": "year = 2018 AND quarter = 'Q1'",
+    }
+    expected = rows_of(publish.period_report(warehouse, periods))
+    report = publish.period_report(warehouse, periods)
+
+    # Reading any other month would now fail.
+    for file in fact.inputFiles():
+        if not re.search("purchase_month_key=20180[123]", file):
+            Path(urlparse(file).path).write_text("spoiled for this test")
+
+    assert_same_rows(report, expected)
+    assert final_plan(report).count("dynamicpruningexpression(purchase_month_key") >= len(periods)
+
+
+def test_history_takes_the_feed_in_any_order_and_reproduces_the_past(spark, warehouse, odd):
+    star = Star.from_exports(spark, odd)
+    feed = star.staged(exports.ORDER_UPDATES)
+    history.start_history(warehouse, star.staged(exports.ORDERS))
+    for batch in ("update_id % 3 = 2", "update_id % 3 != 2", "update_id % 2 = 0"):
+        versions = history.merge_history(warehouse, feed.where(batch))
+
+    assert_matches_sql(versions, equivalent_sql("order_history"), odd)
+    at_export = history.orders_as_of(versions, F.expr("TIMESTAMP_NTZ '2000-01-01'"))
+    assert_same_rows(at_export, star.staged(exports.ORDERS).distinct())
+
+
 def test_a_strict_load_stores_sound_tables_and_keeps_refused_ones(spark, warehouse, tmp_path):
     rows = tidy_rows()
 

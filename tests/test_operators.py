@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_is_median, assert_same_rows, rows_of, settings
 from waybill.model.tables import Calendar, Field, ForeignKey, Table
-from waybill.operators import daily, outliers, profiling
-from waybill.operators.additive_effects import additive_effects
-from waybill.operators.bootstrap import resampled_sums
+from waybill.operators import daily, geometric_median, outliers, profiling
+from waybill.operators.additive_effects import additive_effects, residuals
 from waybill.operators.clustering import segment
 from waybill.operators.constraints import screen
 from waybill.operators.geometric_median import geometric_medians
@@ -173,7 +172,7 @@ def test_screening_names_every_broken_rule(spark):
     screened = screen(built, table, lambda _: small_table(spark, [(1,), (1,), (None,)], "id int"))
 
     assert_same_rows(
-        screened.select("k", "copies", "reasons"),
+        screened.rows.select("k", "copies", "reasons"),
         [
             ("a", 3, ""),
             ("📦📦", 1, ""),
@@ -210,8 +209,7 @@ def test_geometric_medians_of_hard_shapes(spark, random, max_points_per_task):
         assert_is_median(np.array(shapes[name], dtype=float), *median)
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 2], ids=["direct", "sweeps"])
-def test_additive_effects_equal_ridge_regression(spark, random, max_direct_levels):
+def test_additive_effects_equal_ridge_regression(spark, random):
     sizes = {"shop": 30, "kind": 4, "flag": 2}
     frame = pd.DataFrame({name: random.integers(size, size=120) for name, size in sizes.items()})
     frame["y"] = frame.kind - 2 * frame.flag + random.normal(size=len(frame))
@@ -219,9 +217,7 @@ def test_additive_effects_equal_ridge_regression(spark, random, max_direct_level
     gram = design.T @ design + 100 * np.eye(design.shape[1])
     expected = np.linalg.solve(gram, design.T @ (frame.y - frame.y.mean()))
 
-    effects = additive_effects(
-        spark.createDataFrame(frame), list(sizes), F.lit(1), F.col("y"), 100, max_direct_levels
-    )
+    effects = additive_effects(spark.createDataFrame(frame), list(sizes), F.lit(1), F.col("y"), 100)
 
     found = {f"{row.factor}_{row.factor_level}": row.effect for row in effects.collect()}
     assert found == pytest.approx(dict(zip(design, expected, strict=True)), abs=1e-4)
@@ -243,14 +239,23 @@ def test_least_squares(spark, columns, coefficients, r_squared):
     assert_same_rows(fit, [(*term, 10, r_squared) for term in terms])
 
 
-def test_resampling_is_repeatable_and_has_the_right_spread(spark):
-    units = spark.range(900).selectExpr("'all' AS k", "id % 3 AS x")
-    sums = resampled_sums(units, ["k"], ["x"])
+def test_a_median_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(geometric_median, "MAX_STEPS", 1)
+    points = spark.range(9).selectExpr("'k' AS k", "double(id * id * id) AS a", "double(id) AS b")
+    with pytest.raises(ArithmeticError, match="converged"):
+        geometric_medians(points, "k", "a", "b", max_points_per_task=0)
+
+
+def test_residuals_equal_those_of_least_squares(spark, random):
+    sizes = {"shop": 40, "kind": 4, "flag": 2}
+    levels = pd.DataFrame({name: random.integers(size, size=150) for name, size in sizes.items()})
+    frame = levels.astype(str).assign(id=range(150), y=levels.kind + random.normal(size=150))
+    design = pd.get_dummies(frame[list(sizes)], dtype=float).to_numpy()
+    expected = frame.y - design @ np.linalg.lstsq(design, frame.y)[0]
+
+    found = residuals(spark.createDataFrame(frame), list(sizes), ["y"]).orderBy("id").toPandas()
 
-    assert_same_rows(sums, resampled_sums(units.repartition(5), ["k"], ["x"]))
-    totals = sums.orderBy("resample").toPandas().x
-    assert totals[0] == 900
-    assert totals.std() == pytest.approx((300 * 1 + 300 * 4) ** 0.5, rel=0.1)
+    assert found.y.tolist() == pytest.approx(expected.tolist(), abs=1e-3)
 
 
 @pytest.mark.parametrize(

@@ -17,6 +17,7 @@ from waybill.plans.views import with_tally
 from waybill.queries import checks, delivery, profiles, reviews, sales, staging, star_schema
 from waybill.queries.catalog import queries_of
 from waybill.reports import sentiment
+from waybill.sources.scratch import materialize
 
 ROWS = 30_000
 UNIQUE_KEY = "md5(string(id))"
@@ -38,6 +39,7 @@ LAZY_QUERIES = [
     *(profiles.orders_preview, profiles.order_date_gaps, profiles.null_profile),
     *(sales.executive_kpis, sales.revenue_sparkline_points, sales.kpi_sparkline_paths),
     *(reviews.negative_review_rate, reviews.cross_view_filter, reviews.delivery_correlation),
+    reviews.late_penalty_interval,
 ]
 
 
@@ -72,6 +74,29 @@ def test_a_report_reads_only_the_columns_it_needs(spark, odd):
     assert not re.search("review_comment|price|customer_city|product_weight|order_status", read)
 
 
+def test_reports_that_span_two_pages_read_the_items_once(spark, odd, monkeypatch):
+    def item_scans(rows) -> int:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return plan.count("raw_order_items.parquet")
+
+    stored = []
+    monkeypatch.setattr(
+        "waybill.plans.star.materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    with settings(spark, AS_IF_HUGE | {"spark.sql.maxMetadataStringLength": 1000}):
+        assert item_scans(reviews.delivery_correlation(spark, odd)) == 1
+        assert sum(map(item_scans, [reviews.cross_view_filter(spark, odd), *stored])) == 1
+
+
+def test_the_kpis_shuffle_orders_and_baskets_by_order_once_each(spark, odd):
+    with settings(spark, AS_IF_HUGE):
+        plan = sales.executive_kpis(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    above_join = plan.split("SortMergeJoin [order_id")[0]
+
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+, \d+\)", plan)) == 2
+    assert "hashpartitioning(order_id" not in above_join
+
+
 def generated_star(spark, **hot_columns: list[str]) -> Star:
     """A marketplace of ``ROWS`` rows per table. One value fills a third of each hot column."""
     keys = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id")

@@ -10,16 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_exports import odd_rows
-from tests.support import assert_matches_sql, assert_same_rows, write_csv_rows, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    settings,
+    tidy_rows,
+    write_csv_rows,
+    write_exports,
+    write_rows,
+)
+from waybill.jobs import changes, headlines, refresh
 from waybill.model.exports import ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from waybill.plans.staging import stage
 from waybill.plans.star import Star
 from waybill.queries.equivalent_sql import equivalent_sql
-from waybill.sources.csv import MISSING_MARKERS, stream_csv_export
+from waybill.sources.csv import MISSING_MARKERS, arriving_csv_files
 from waybill.sources.deliveries import read_export
 from waybill.sources.parquet import stream_export
 from waybill.sources.tables import Namespace
 from waybill.streaming import sinks, tables
+from waybill.streaming.standing import StandingTable
 
 PARTS = 3
 
@@ -85,7 +96,7 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(catch_up, warehous
     assert_is_complete(warehouse, table, odd)
 
 
-@pytest.mark.parametrize("table", [tables.ORDER_STATE, tables.SELLER_SENTIMENT])
+@pytest.mark.parametrize("table", [tables.FACT, tables.ORDER_STATE, tables.SELLER_SENTIMENT])
 def test_a_batch_that_was_stored_but_not_recorded_counts_once(
     catch_up, warehouse, odd, monkeypatch, table
 ):
@@ -103,7 +114,7 @@ def test_a_batch_that_was_stored_but_not_recorded_counts_once(
 
 def test_csv_files_are_staged_once_each_across_a_stop(spark, warehouse, odd, tmp_path):
     def start(**options):
-        arriving = stream_csv_export(spark, str(tmp_path), ORDERS)
+        arriving = arriving_csv_files(spark, str(tmp_path))
         return tables.keep_staged_orders(warehouse, arriving, **options)
 
     rows = odd_rows()[ORDERS]
@@ -117,7 +128,66 @@ def test_csv_files_are_staged_once_each_across_a_stop(spark, warehouse, odd, tmp
     start().awaitTermination()
 
     as_read = read_export(spark, odd, ORDERS).replace(["", *MISSING_MARKERS], None)
-    assert_same_rows(warehouse.live.read(tables.STAGED_ORDERS), stage(ORDERS, as_read))
+    assert_same_rows(warehouse.staging.read(tables.STAGED_ORDERS), stage(ORDERS, as_read))
+
+
+def test_a_refresh_sees_streamed_orders_and_a_view_streamed_items(spark, warehouse, tmp_path):
+    rows = tidy_rows()
+    first, second = rows[ORDERS]
+    folder = write_exports(tmp_path / "exports", rows | {ORDERS: [first]})
+    refresh.store_unchecked(
+        warehouse, Star.from_exports(spark, folder), [export.staging_name for export in rows]
+    )
+    write_csv_rows(tmp_path / "in" / "crlf.csv", ORDERS, [second | {"order_status": "a\r\nb"}])
+
+    files = arriving_csv_files(spark, str(tmp_path / "in"))
+    tables.keep_staged_orders(warehouse, files).awaitTermination()
+    refresh.refresh_star(warehouse, warehouse.star())
+    items = stream_export(spark, folder, ORDER_ITEMS)
+    tables.keep_fact(warehouse, items, warehouse.star()).awaitTermination()
+
+    expected = [*[("o1", "delivered")] * 3, ("o2", "a\r\nb")]
+    live_view = spark.table(warehouse.live.catalog_name("vw_executive_overview"))
+    for table in (warehouse.read(tables.FACT), live_view):
+        assert_same_rows(table.select("order_id", "clean_order_status"), expected)
+
+
+def test_a_batch_never_moves_the_standing_table(spark):
+    standing = StandingTable(spark.range(1000).selectExpr("string(id % 500) AS k", "id"), "k")
+    batch = spark.range(40).selectExpr("string(id % 4) AS k")
+
+    huge = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 50}
+    with settings(spark, huge):
+        found = standing.matching(batch)
+        above_scan = final_plan(found).split("FileScan")[0]
+
+    assert "Exchange" not in above_scan and "Sort" not in above_scan
+    assert found.count() == 8
+
+
+def test_headlines_follow_the_feed_across_a_stop_between_two_tables(
+    spark, warehouse, odd, tmp_path, monkeypatch
+):
+    star = Star.from_exports(spark, odd)
+    refresh.store_unchecked(warehouse, star, [ORDER_REVIEWS.staging_name])
+    changes.load_for_changes(warehouse, star)
+
+    def follow(*parts: int) -> None:
+        for part in parts:
+            land(tmp_path, ORDER_UPDATES, part)
+        feed = stream_export(spark, str(tmp_path), ORDER_UPDATES)
+        tables.keep_headlines(warehouse, feed, star).awaitTermination()
+
+    def fail(*_) -> None:
+        raise RuntimeError("lost between the fact and the figures")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(headlines, "refresh_headlines", fail)
+        follow(2)
+    follow(0, 1)
+
+    stored = warehouse.dashboard.read(tables.HEADLINES)
+    assert_matches_sql(stored, equivalent_sql("monthly_headlines"), odd)
 
 
 def test_state_is_off_heap_and_the_session_is_left_as_it_was(spark, warehouse, odd):

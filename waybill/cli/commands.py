@@ -92,7 +92,7 @@ def predict(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def deliver(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Copy staging, or the star schema and views, to the database that the environment names."""
+    """Deliver staging, or the star schema with keys and views, to the environment's database."""
     connection = jdbc.Database.from_environment()
     if connection is None:
         raise ValueError(f"{jdbc.URL_VARIABLE} is not set")
@@ -108,7 +108,7 @@ def stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
     follow = partial(parquet.stream_export, spark, arguments.source)
     match arguments.table:
         case live.STAGED_ORDERS:
-            landing = csv.stream_csv_export(spark, arguments.source, exports.ORDERS)
+            landing = csv.arriving_csv_files(spark, arguments.source)
             keep, inputs = live.keep_staged_orders, [landing]
         case live.FACT:
             keep, inputs = live.keep_fact, [follow(exports.ORDER_ITEMS), warehouse.star()]
@@ -122,8 +122,10 @@ def stream(spark: SparkSession, arguments: Arguments) -> DataFrame:
         case live.LATE_REVIEW_ALERTS:
             inputs = [follow(exports.ORDERS), follow(exports.ORDER_REVIEWS)]
             keep = live.keep_late_review_alerts
+        case live.HEADLINES:
+            keep, inputs = live.keep_headlines, [follow(exports.ORDER_UPDATES), warehouse.star()]
     keep(warehouse, *inputs, every=arguments.every).awaitTermination()
-    return _row_count(warehouse.live.read(arguments.table))
+    return _row_count(live.home_of(warehouse, arguments.table).read(arguments.table))
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> DataFrame:

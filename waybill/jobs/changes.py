@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.jobs.refresh import FACT_PARENTS, refresh_dimensions, refresh_fact
 from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRECEDENCE
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.operators.constraints import conform, rejected_rows, sound_rows
 from waybill.operators.joins import carry_selection
 from waybill.plans.fact import fact_order_items, order_facts, screened_fact
 from waybill.plans.star import Star
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, temporary_tables
 from waybill.warehouse import Warehouse
 
 _KEY = ["order_id"]
@@ -29,6 +30,13 @@ def store_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     warehouse.staging.replace(ORDERS.staging_name, orders.withColumns(unchanged))
 
 
+def load_for_changes(warehouse: Warehouse, star: Star) -> None:
+    """Load what a checked merge needs: the staged orders, the fact's parents and the fact."""
+    store_orders(warehouse, star.staged(ORDERS))
+    refresh_dimensions(warehouse, star, FACT_PARENTS)
+    refresh_fact(warehouse, star)
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change of each order. A hot order is reduced before the shuffle."""
     rest = (name for name in changes.columns if name not in (*_KEY, *PRECEDENCE))
@@ -67,18 +75,19 @@ def merge_fact(
     """
     fact = FACT_ORDER_ITEMS
     orders = merge_orders(warehouse, changes)
-    # Storing the two small sides tells the planner their size, so that it can broadcast them past
-    # the customers and the items instead of shuffling those.
-    touched = materialize(carry_selection(_changed(orders), changes, _KEY))
-    order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
-    items = star.staged(ORDER_ITEMS)
-    if checked:
-        screened = screened_fact(items, order_half, warehouse.analytics.read)
-        warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
-        rows = sound_rows(screened)
-    else:
-        rows = conform(fact_order_items(items, order_half), fact)
-    warehouse.analytics.merge(fact.name, _KEY, rows, keys=touched)
+    with temporary_tables(warehouse.spark):
+        # Storing the two small sides tells the planner their size, so that it can broadcast them
+        # past the customers and the items instead of shuffling those.
+        touched = materialize(carry_selection(_changed(orders), changes, _KEY))
+        order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
+        items = star.staged(ORDER_ITEMS)
+        if checked:
+            screened = screened_fact(items, order_half, warehouse.analytics.read)
+            warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)
+            rows = sound_rows(screened)
+        else:
+            rows = conform(fact_order_items(items, order_half), fact)
+        warehouse.analytics.merge(fact.name, _KEY, rows, keys=touched)
     return warehouse.read(fact.name)
 
 

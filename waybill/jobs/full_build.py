@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.jobs.ingest import LOADED, ingest
+from waybill.jobs.ingest import ingest
 from waybill.jobs.publish import publish_views, published_views
 from waybill.jobs.refresh import refresh_star
 from waybill.model.exports import EXPORTS
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar
 from waybill.plans.views import with_tally
 from waybill.reports.executive import headline_figures
-from waybill.sources.deliveries import Manifest
+from waybill.sources.deliveries import Manifest, manifest_of
+from waybill.sources.files import Location
 from waybill.warehouse import Warehouse
 
 
@@ -30,13 +31,16 @@ def build_warehouse(
 ) -> DataFrame:
     """Stage the exports, load the checked star schema, publish the views and return the figures.
 
-    Each step replaces its tables all at once from the stored result of the step before. To recover
-    from a stop at any point, run it again.
+    An incomplete delivery is refused before anything is written. Each step replaces its tables all
+    at once from the stored result of the step before. To recover from a stop, run it again.
     """
     warehouse = Warehouse(spark, target, prefix)
-    statuses = ingest(warehouse, source_folder, manifest)
-    if absent := [e.staging_name for e in EXPORTS if statuses.get(e.staging_name) != LOADED]:
+    manifest = manifest or manifest_of(spark, source_folder)
+    paths = {export: f"{source_folder}/{file}" for file, export in manifest.items()}
+    came = {export for export, path in paths.items() if Location(spark, path).exists()}
+    if absent := [export.staging_name for export in EXPORTS if export not in came]:
         raise IncompleteDelivery(f"{source_folder} has no file for {', '.join(absent)}")
+    ingest(warehouse, source_folder, manifest)
     refresh_star(warehouse, warehouse.star(calendar))
     publish_views(warehouse)
     overview, bottlenecks, sentiment = published_views(warehouse)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import measures
-from waybill.model.views import REPORT_VIEWS, View
+from waybill.model.tables import FACT_ORDER_ITEMS
+from waybill.model.views import EXECUTIVE_OVERVIEW, REPORT_VIEWS, View
 from waybill.operators.reshape import stack
 from waybill.plans.views import view_sql
 from waybill.session import in_parallel
@@ -17,16 +20,33 @@ from waybill.warehouse import Warehouse
 VIEW_TABLES = tuple(dict.fromkeys(table for view in REPORT_VIEWS for table in view.tables))
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the three views in the ``analytics`` database.
+def publish_views(warehouse: Warehouse, views: Sequence[View] = REPORT_VIEWS) -> None:
+    """Create or replace the views in the ``analytics`` database.
 
-    They name their tables and hold no data, so they follow every later refresh or merge.
+    They name their tables and hold no data, so they follow every later refresh or merge. A filter
+    on the executive view's date key, date, year or quarter reads only those months of the fact.
     """
 
     def publish(view: View) -> None:
-        warehouse.analytics.define_view(view.name, view_sql(view, warehouse.catalog_name))
+        query = view_sql(view, warehouse.catalog_name, by_month=True)
+        warehouse.analytics.define_view(view.name, query)
+
+    in_parallel(warehouse.spark, publish, views)
+
 
-    in_parallel(warehouse.spark, publish, REPORT_VIEWS)
+def publish_live_views(warehouse: Warehouse) -> None:
+    """Publish the views over the streamed fact in the ``live`` database, where their tables exist.
+
+    They stay apart from those in ``analytics``, since no constraint has checked these items yet.
+    """
+
+    def home_of(table: str) -> Namespace:
+        return warehouse.live if table == FACT_ORDER_ITEMS.name else warehouse.home_of(table)
+
+    for view in REPORT_VIEWS:
+        if all(home_of(table).exists(table) for table in view.tables):
+            query = view_sql(view, lambda table: home_of(table).catalog_name(table))
+            warehouse.live.define_view(view.name, query)
 
 
 def alias_views(warehouse: Warehouse) -> None:
@@ -69,3 +89,11 @@ def describe_views(warehouse: Warehouse) -> DataFrame:
         for view, rows in zip(REPORT_VIEWS, published_views(warehouse), strict=True)
     }
     return stack("view_name", descriptions)
+
+
+def period_report(warehouse: Warehouse, periods: Mapping[str, str]) -> DataFrame:
+    """Items, orders, revenue and on-time rate of the executive view under each named filter."""
+    overview = warehouse.spark.table(warehouse.catalog_name(EXECUTIVE_OVERVIEW.name))
+    figures = measures.items(), measures.orders(), measures.revenue(), measures.on_time_rate()
+    answers = {name: overview.where(condition).agg(*figures) for name, condition in periods.items()}
+    return stack("period", answers)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from waybill.model.exports import ORDER_REVIEWS
+from waybill.model.exports import ARRIVAL, HAND_OVER, ORDER_REVIEWS
 from waybill.model.tables import (
     CATEGORY,
     DIM_CUSTOMERS,
@@ -19,18 +19,25 @@ from waybill.model.tables import (
 # and of their squares, and the count of negative ones.
 TALLY = ("answers", "scores", "stars", "squared_stars", "negatives")
 
+# The column by which the stored fact is partitioned: the purchase month as YYYYMM.
+MONTH_KEY = "purchase_month_key"
+
 
 @dataclass(frozen=True)
 class Lookup:
     """An inner join from the fact's ``fact_column`` to ``table_column`` of ``table``.
 
     If ``tallied``, the table holds reviews, and they are first summed to one ``TALLY`` per order.
+    If ``optional``, items without a match stay. ``month`` is the SQL that gives a table row's
+    ``MONTH_KEY``; joining on it too lets a filter on the table skip months of the stored fact.
     """
 
     fact_column: str
     table: str
     table_column: str
     tallied: bool = False
+    optional: bool = False
+    month: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +53,7 @@ class View:
         return (FACT_ORDER_ITEMS.name, *(lookup.table for lookup in self.lookups))
 
 
-_DAY = Lookup("purchase_date_key", DIM_DATE.name, "date_key")
+_DAY = Lookup("purchase_date_key", DIM_DATE.name, "date_key", month="int(date_key div 100)")
 _PERSON = Lookup("customer_unique_id", DIM_CUSTOMERS.name, "customer_unique_id")
 _PRODUCT = Lookup("product_id", DIM_PRODUCTS.name, "product_id")
 _SELLER = Lookup("seller_id", DIM_SELLERS.name, "seller_id")
@@ -116,9 +123,24 @@ RATED_ITEMS = View(
     columns=(*(name for name in CUSTOMER_SENTIMENT.columns if name != "review_score"), *TALLY),
 )
 
-# Not published: it serves the route report, which alone needs both ends of a delivery.
+# Not published: every item of the logistics view with the columns of both pages, and the tally of
+# its order's reviews if it has any. Reports that span the two pages read the items once through it.
+BOTH_PAGES = View(
+    "both_pages",
+    lookups=(replace(_REVIEWS, tallied=True, optional=True), _SELLER, _PRODUCT),
+    columns=tuple(dict.fromkeys((*BOTTLENECK_ANALYSIS.columns, *RATED_ITEMS.columns))),
+)
+
+# Not published: it serves the route report, which needs both ends of a delivery.
 ROUTES = View(
     "routes",
     lookups=(_PERSON, _SELLER),
     columns=("order_id", "seller_state", "customer_state", "carrier_transit_days", "is_late"),
 )
+
+# Not published: the routes with each parcel's volume and its time with the carrier.
+ROUTE_PARCELS = View(
+    "route_parcels",
+    lookups=(*ROUTES.lookups, _PRODUCT),
+    columns=(*ROUTES.columns, "product_volume_cm3", HAND_OVER, ARRIVAL),
+)

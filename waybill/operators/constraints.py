@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ from waybill.sources.scratch import materialize
 Parents = Callable[[str], DataFrame]
 
 
+class Screened(NamedTuple):
+    """The distinct ``rows`` with their verdicts, and how many were ``built``, copies included."""
+
+    rows: DataFrame
+    built: int
+
+
 def _as_declared(field: Field) -> Column:
     column = F.col(field.name)
     return column.try_cast(field.type) if field.is_decimal else column.cast(field.type)
@@ -126,7 +134,7 @@ def _row_faults(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     return conform(find_parents(rows, table, parents), table, reasons.alias("reasons"))
 
 
-def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+def screen(rows: DataFrame, table: Table, parents: Parents) -> Screened:
     """Check every constraint, row by row. The rows are computed once, by this call.
 
     The result has each distinct conformed row once, with ``copies``, how often it came, and
@@ -151,14 +159,14 @@ def screen(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
         .withColumn("reasons", F.trim(F.concat_ws(" ", "reasons", shared)))
     )
     columns = [*table.columns, "copies", "reasons"]
-    return single.select(columns).union(versions.select(columns))
+    return Screened(single.select(columns).union(versions.select(columns)), keyed.count())
 
 
-def sound_rows(screened: DataFrame) -> DataFrame:
+def sound_rows(screened: Screened) -> DataFrame:
     """The screened rows that break no rule, with the table's columns only."""
-    return screened.where("reasons = ''").drop("copies", "reasons")
+    return screened.rows.where("reasons = ''").drop("copies", "reasons")
 
 
-def rejected_rows(screened: DataFrame) -> DataFrame:
+def rejected_rows(screened: Screened) -> DataFrame:
     """The screened rows that break a rule, with ``reasons`` as an array."""
-    return screened.where("reasons != ''").withColumn("reasons", F.split("reasons", " "))
+    return screened.rows.where("reasons != ''").withColumn("reasons", F.split("reasons", " "))

@@ -47,8 +47,11 @@ def correlations(
         (spread_x > 0) & (spread_y > 0),
         spread(F.sum(value * y), sum_x, sum_y) / F.sqrt(spread_x * spread_y),
     )
-    raw = F.col("correlation")
-    tidy = F.when(F.abs(raw) < NEGLIGIBLE, 0.0).when(F.abs(raw) > 1, F.signum(raw)).otherwise(raw)
     return aggregate_scopes(
         per_value, scopes, F.sum("n").alias("row_count"), coefficient.alias("correlation")
-    ).withColumn("correlation", tidy)
+    ).withColumn("correlation", tidy_coefficient(F.col("correlation")))
+
+
+def tidy_coefficient(raw: Column) -> Column:
+    """Remove the rounding noise around 0 and beyond 1."""
+    return F.when(F.abs(raw) < NEGLIGIBLE, 0.0).when(F.abs(raw) > 1, F.signum(raw)).otherwise(raw)

@@ -90,47 +90,66 @@ def open_intervals(
 
 def _scaled(offset: Column, extent: Column, size: int) -> Column:
     """``size * offset / extent`` rounded down without floating-point error; 0 without extent."""
-    offset, extent = (number.cast("decimal(33,12)") for number in (offset, extent))
     quotient = F.call_function("div", offset * size, extent)
     return F.when(extent == 0, 0).otherwise(quotient).cast("int")
 
 
-def sparkline_points(rows: DataFrame, measure: Column, scopes: Scopes) -> DataFrame:
+def sparkline_points(
+    rows: DataFrame, measure: Column, scopes: Scopes, per: Column | None = None
+) -> DataFrame:
     """Evaluate a measure per ``date`` and scale each group's series to the sparkline's box.
 
     The result has one row per group, with ``points``: ``date``, ``value``, ``x`` and ``y`` in date
-    order. A null measure counts as 0, and days without rows are not filled in.
+    order. A null measure counts as 0, and days without rows are not filled in. To draw a rate, give
+    its two counts as ``measure`` and ``per``: it is then scaled as a fraction, and never rounded.
     """
     value = F.coalesce(measure, F.lit(0)).alias("value")
+    whole = (F.max(F.lit(1)) if per is None else per).alias("per")
     keys = ["scope", *scope_keys(scopes)]
+
+    def rise(low: Column, high: Column, other: Column | None = None) -> Column:
+        """``high - low``, times the denominators of all the days that are given."""
+        if per is None:
+            return (high["value"] - low["value"]).cast("decimal(33,12)")
+        a, b = (day["value"].cast("decimal(38,0)") for day in (high, low))
+        return (a * low["per"] - b * high["per"]) * (1 if other is None else other["per"])
+
+    def extreme(sign: int) -> Column:
+        def pick(best: Column, day: Column) -> Column:
+            return F.when(F.signum(rise(best, day)) == sign, day).otherwise(best)
+
+        return F.aggregate("days", F.get("days", 0), pick)
+
     series = (
-        aggregate_scopes(rows, scopes, value, within=["date"])
+        aggregate_scopes(rows, scopes, value, whole, within=["date"])
         .groupBy(*keys)
         .agg(
-            F.array_sort(F.collect_list(F.struct("date", "value"))).alias("days"),
+            F.array_sort(F.collect_list(F.struct("date", "value", "per"))).alias("days"),
             F.min("date").alias("first"),
             F.datediff(F.max("date"), F.min("date")).alias("length"),
-            F.min("value").alias("lowest"),
-            (F.max("value") - F.min("value")).alias("range"),
         )
+        .withColumns({"lowest": extreme(-1), "highest": extreme(1)})
     )
 
     def place(day: Column) -> Column:
+        lowest, highest = F.col("lowest"), F.col("highest")
         x = _scaled(F.datediff(day["date"], "first"), F.col("length"), SPARKLINE_WIDTH)
-        y = _scaled(day["value"] - F.col("lowest"), F.col("range"), SPARKLINE_HEIGHT)
-        return day.withField("x", x).withField("y", y)
+        y = _scaled(rise(lowest, day, highest), rise(lowest, highest, day), SPARKLINE_HEIGHT)
+        return day.dropFields("per").withField("x", x).withField("y", y)
 
     return series.select(*keys, F.transform("days", place).alias("points"))
 
 
-def sparkline_paths(rows: DataFrame, measure: Column, scopes: Scopes) -> DataFrame:
+def sparkline_paths(
+    rows: DataFrame, measure: Column, scopes: Scopes, per: Column | None = None
+) -> DataFrame:
     """Per group, the ``points`` of an SVG polyline, whose y axis runs down, and the last point."""
     points = F.col("points")
     pairs = F.transform(
         points, lambda point: F.format_string("%s,%s", point["x"], SPARKLINE_HEIGHT - point["y"])
     )
     last = F.element_at(points, -1)
-    return sparkline_points(rows, measure, scopes).select(
+    return sparkline_points(rows, measure, scopes, per).select(
         "scope",
         *scope_keys(scopes),
         F.size(points).cast("bigint").alias("days"),

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waybill.functions import measures
 from waybill.model import exports, tables
 from waybill.model.exports import Export
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar, Table
-from waybill.model.views import RATED_ITEMS, View
-from waybill.operators.constraints import Parents, conform, screen
-from waybill.operators.joins import skew_join
+from waybill.model.views import BOTH_PAGES, EXECUTIVE_OVERVIEW, RATED_ITEMS, Lookup, View
+from waybill.operators.constraints import Parents, Screened, conform, screen
+from waybill.operators.joins import carry_selection, skew_join
 from waybill.plans import dimensions, fact, orders, views
 from waybill.plans.staging import stage
 from waybill.sources.deliveries import read_export
+from waybill.sources.scratch import materialize
 
 _EXPORTS = {export.staging_name: export for export in exports.EXPORTS}
 _TABLES = {table.name: table for table in tables.STAR_TABLES}
@@ -75,7 +78,7 @@ class Star:
         """A table's rows with their declared types."""
         return conform(self.computed(table), table)
 
-    def screened(self, table: Table, parents: Parents) -> DataFrame:
+    def screened(self, table: Table, parents: Parents) -> Screened:
         """A table's distinct rows with the constraints that they break, computed by this call."""
         if table is tables.FACT_ORDER_ITEMS:
             return fact.screened_fact(self.staged(exports.ORDER_ITEMS), self.order_facts(), parents)
@@ -91,17 +94,32 @@ class Star:
         Days, persons and reviews belong to an order, so they are joined to the fact's order half
         before it meets the items, of which there are several times as many.
         """
-        half = self.order_facts()
-        half = half.drop(*set(half.columns).difference(tables.FACT_ORDER_ITEMS.columns))
-        of_orders = [lookup for lookup in view.lookups if lookup.fact_column in half.columns]
-        of_items = [lookup for lookup in view.lookups if lookup not in of_orders]
+        half, of_items = self._order_side(view)
         items = fact.item_facts(self.staged(exports.ORDER_ITEMS), narrowed=True)
-        rows = skew_join(items, views.look_up(half, of_orders, self.read), "order_id")
+        rows = skew_join(items, half, "order_id")
         return views.look_up(rows, of_items, self.read).select(*view.columns)
 
-    def rated_items(self) -> DataFrame:
-        """The sentiment view in tallied form."""
-        return self.view(RATED_ITEMS)
+    def overview_orders(self) -> DataFrame:
+        """The executive view before it meets the items: a row per version of an order."""
+        return self._order_side(EXECUTIVE_OVERVIEW)[0]
+
+    def baskets(self) -> DataFrame:
+        """Each order's number of ``items`` and their ``revenue``."""
+        items = fact.item_facts(self.staged(exports.ORDER_ITEMS), narrowed=True)
+        return items.groupBy("order_id").agg(measures.items(), measures.revenue())
+
+    def rated_items(self, selection: Column | str | None = None) -> DataFrame:
+        """The sentiment view in tallied form.
+
+        A ``selection`` is a condition on the logistics view. It keeps all items of the orders in
+        which some item meets it. Both views then come from one pass over the items, in this call.
+        """
+        if selection is None:
+            return self.view(RATED_ITEMS)
+        meets = (F.expr(selection) if isinstance(selection, str) else selection).alias("selected")
+        reviewed = self.view(BOTH_PAGES).where("answers > 0")
+        rated = materialize(reviewed.select(*RATED_ITEMS.columns, meets))
+        return carry_selection(rated, rated.where("selected")).drop("selected")
 
     def pages(self) -> views.Pages:
         """The rows behind the three dashboard pages."""
@@ -121,3 +139,11 @@ class Star:
             self.table(tables.DIM_PRODUCTS),
             self.staged(exports.SELLERS),
         )
+
+    def _order_side(self, view: View) -> tuple[DataFrame, list[Lookup]]:
+        """The order half joined to the view's tables that belong to orders, and the other ones."""
+        half = self.order_facts()
+        half = half.drop(*set(half.columns).difference(tables.FACT_ORDER_ITEMS.columns))
+        of_orders = [lookup for lookup in view.lookups if lookup.fact_column in half.columns]
+        of_items = [lookup for lookup in view.lookups if lookup not in of_orders]
+        return views.look_up(half, of_orders, self.read), of_items

@@ -14,6 +14,7 @@ from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.model.views import (
     BOTTLENECK_ANALYSIS,
     EXECUTIVE_OVERVIEW,
+    MONTH_KEY,
     RATED_ITEMS,
     TALLY,
     Lookup,
@@ -41,7 +42,10 @@ def look_up(rows: DataFrame, lookups: Iterable[Lookup], read: Reader) -> DataFra
         table = read(lookup.table).withColumnRenamed(lookup.table_column, lookup.fact_column)
         if lookup.tallied:
             table = tally_by_order(table)
-        rows = skew_join(rows, table, lookup.fact_column)
+        keys = [lookup.fact_column]
+        if lookup.month and MONTH_KEY in rows.columns:
+            table, keys = table.withColumn(MONTH_KEY, F.expr(lookup.month)), [*keys, MONTH_KEY]
+        rows = skew_join(rows, table, keys, "left" if lookup.optional else "inner")
     return rows
 
 
@@ -56,13 +60,22 @@ def page_rows(read: Reader) -> Pages:
     return Pages(*(view_rows(view, read_once) for view in PAGE_VIEWS))
 
 
-def view_sql(view: View, catalog_name: Callable[[str], str]) -> str:
-    """The query that gives the view's rows from tables in the catalog."""
-    columns = (f"f.{name}" if name in FACT_ORDER_ITEMS.columns else name for name in view.columns)
-    query = f"SELECT {', '.join(columns)} FROM {catalog_name(FACT_ORDER_ITEMS.name)} f"
-    for lookup in view.lookups:
-        table = catalog_name(lookup.table)
-        query += f" JOIN {table} ON f.{lookup.fact_column} = {table}.{lookup.table_column}"
+def view_sql(
+    view: View, table_name: Callable[[str], str], *, by_month: bool = False, quote: str = "`"
+) -> str:
+    """The query that gives the view's rows. ``by_month`` says that the fact is partitioned."""
+
+    def column(table: str, name: str) -> str:
+        return f"{table}{quote}{name}{quote}"
+
+    own = FACT_ORDER_ITEMS.columns
+    columns = (column("f." if name in own else "", name) for name in view.columns)
+    query = f"SELECT {', '.join(columns)} FROM {table_name(FACT_ORDER_ITEMS.name)} f"
+    for number, lookup in enumerate(view.lookups):
+        match = f"{column('f.', lookup.fact_column)} = {column(f't{number}.', lookup.table_column)}"
+        query += f" JOIN {table_name(lookup.table)} t{number} ON {match}"
+        if by_month and lookup.month:
+            query += f" AND f.{MONTH_KEY} = {lookup.month}"
     return query
 
 

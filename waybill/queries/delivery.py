@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.model.exports import SELLERS
 from waybill.model.tables import DIM_GEOGRAPHY, FACT_ORDER_ITEMS
-from waybill.model.views import ROUTES
+from waybill.model.views import ROUTE_PARCELS, ROUTES
 from waybill.plans.star import Star
 from waybill.queries.staging import stage_orders
-from waybill.queries.star_schema import bottleneck_analysis, fact_order_items
-from waybill.reports import logistics
+from waybill.queries.star_schema import bottleneck_analysis, executive_overview, fact_order_items
+from waybill.reports import logistics, reliability
+
+# The day before the exports were taken.
+LAST_DAY_OBSERVED = date(2018, 10, 31)
 
 
 def fulfillment_waterfall(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +63,20 @@ def seller_rolling_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, the orders waiting at sellers, with carriers and past their promised date."""
     return logistics.daily_order_backlog(stage_orders(spark, folder))
+
+
+def delivery_without_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the delivery figures shift without anomalous orders, and without undelivered ones."""
+    return reliability.delivery_without_anomalies(fact_order_items(spark, folder))
+
+
+def delivery_survival(
+    spark: SparkSession, folder: str, last_day: date = LAST_DAY_OBSERVED
+) -> DataFrame:
+    """The share of orders delivered within each number of days, counting those still open."""
+    return reliability.delivery_survival(executive_overview(spark, folder), last_day)
+
+
+def route_capacity_strain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's peak volume under way, and whether transit slows as that volume rises."""
+    return reliability.route_capacity_strain(Star.from_exports(spark, folder).view(ROUTE_PARCELS))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from waybill.model.views import BOTTLENECK_ANALYSIS, CUSTOMER_SENTIMENT
-from waybill.operators.joins import carry_selection
+from waybill.model.exports import ORDER_REVIEWS
+from waybill.model.views import BOTH_PAGES, CUSTOMER_SENTIMENT
+from waybill.operators.joins import skew_join
 from waybill.plans.star import Star
 from waybill.queries.star_schema import order_summary
 from waybill.reports import sentiment
@@ -59,8 +60,7 @@ def review_score_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How package volume correlates with delivery days, and those with the score."""
-    star = Star.from_exports(spark, folder)
-    return sentiment.delivery_correlation(star.view(BOTTLENECK_ANALYSIS), star.rated_items())
+    return sentiment.delivery_correlation(Star.from_exports(spark, folder).view(BOTH_PAGES))
 
 
 def cross_view_filter(
@@ -68,5 +68,13 @@ def cross_view_filter(
 ) -> DataFrame:
     """The sentiment view's rows for the orders that a condition selects in the logistics view."""
     star = Star.from_exports(spark, folder)
-    selected = star.view(BOTTLENECK_ANALYSIS).where(selection)
-    return carry_selection(star.view(CUSTOMER_SENTIMENT), selected)
+    scores = star.staged(ORDER_REVIEWS).select("order_id", "review_score")
+    paired = skew_join(star.rated_items(selection), scores, "order_id")
+    return paired.select(*CUSTOMER_SENTIMENT.columns)
+
+
+def sentiment_under_selection(
+    spark: SparkSession, folder: str, selection: Column | str = BULKY_AND_SLOW
+) -> DataFrame:
+    """The sentiment page for the orders that a condition selects in the logistics view."""
+    return sentiment.sentiment_page(Star.from_exports(spark, folder).rated_items(selection))

@@ -15,7 +15,8 @@ from waybill.warehouse import Warehouse
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, order volume and on-time rate by month and customer state, with all totals."""
-    return executive.executive_kpis(executive_overview(spark, folder))
+    star = Star.from_exports(spark, folder)
+    return executive.executive_kpis_by_order(star.overview_orders(), star.baskets())
 
 
 def revenue_sparkline_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.jobs.changes import load_for_changes
+from waybill.jobs.publish import publish_views
+from waybill.jobs.refresh import store_unchecked
 from waybill.model.exports import ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from waybill.plans.star import Star
 from waybill.queries.star_schema import fact_order_items
@@ -50,3 +53,14 @@ def stream_late_review_alerts(spark: SparkSession, folder: str) -> DataFrame:
     orders, reviews = (stream_export(spark, folder, export) for export in (ORDERS, ORDER_REVIEWS))
     tables.keep_late_review_alerts(warehouse, orders, reviews).awaitTermination()
     return warehouse.live.read(tables.LATE_REVIEW_ALERTS)
+
+
+def stream_changes_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly headline figures of a checked warehouse that follows the change feed."""
+    warehouse, star = Warehouse.scratch(spark), Star.from_exports(spark, folder)
+    store_unchecked(warehouse, star, [ORDER_REVIEWS.staging_name])
+    load_for_changes(warehouse, star)
+    publish_views(warehouse)
+    changes = stream_export(spark, folder, ORDER_UPDATES)
+    tables.keep_headlines(warehouse, changes, star).awaitTermination()
+    return warehouse.dashboard.read(tables.HEADLINES)

@@ -21,14 +21,39 @@ def _with_month(overview: DataFrame) -> DataFrame:
 
 
 def executive_kpis(overview: DataFrame, scopes: Scopes = BY_MONTH_AND_STATE) -> DataFrame:
-    """Items, orders, revenue and on-time rate, with subtotals and the grand total.
+    """Items, orders, revenue and on-time rate, with subtotals and the grand total."""
+    cells = _with_month(overview).groupBy("order_id", *scope_keys(scopes))
+    on_time = F.count_if(F.col("is_late") == 0).alias("on_time")
+    return _add_up_cells(cells.agg(measures.items(), measures.revenue(), on_time), scopes)
 
-    A plain distinct count would shuffle every order once per scope. But nearly every order lies in
-    a single cell of the report and can simply be counted; only the others need that treatment.
+
+def executive_kpis_by_order(
+    orders: DataFrame, baskets: DataFrame, scopes: Scopes = BY_MONTH_AND_STATE
+) -> DataFrame:
+    """The same from a star's ``overview_orders`` and ``baskets``, without building the view.
+
+    Both sides are reduced before they meet, so no order is hot, and the one shuffle of each side by
+    order also serves the count of distinct orders.
     """
-    cells = _with_month(overview).groupBy("order_id", *scope_keys(scopes)).agg(
-        measures.items(), measures.revenue(), F.count_if(F.col("is_late") == 0).alias("on_time")
+    versions = _with_month(orders).groupBy("order_id", *scope_keys(scopes))
+    counted = versions.agg(F.count("*").alias("n"), F.count_if(F.col("is_late") == 0).alias("kept"))
+    items, times = F.col("items"), F.col("n")
+    cells = counted.join(baskets, "order_id").withColumns(
+        {
+            "on_time": items * F.col("kept"),
+            "items": items * times,
+            "revenue": (F.col("revenue") * times).cast(measures.TOTAL),
+        }
     )
+    return _add_up_cells(cells, scopes)
+
+
+def _add_up_cells(cells: DataFrame, scopes: Scopes) -> DataFrame:
+    """Add up rows that each hold one order's share of one cell of the report.
+
+    A plain distinct count would shuffle every order once per scope. But nearly every order lies in
+    a single cell and can simply be counted; only the others need that treatment.
+    """
     is_scattered = F.count("*").over(Window.partitionBy("order_id")) > 1
     return aggregate_scopes(
         cells.withColumn("scattered", F.when(is_scattered, F.col("order_id"))),
@@ -53,11 +78,20 @@ def revenue_sparkline_paths(overview: DataFrame, scopes: Scopes = BY_CUSTOMER_ST
 
 def kpi_sparkline_paths(overview: DataFrame) -> DataFrame:
     """The sparkline of each headline card: ``revenue``, ``orders`` and ``on_time_rate``."""
-    kpis = measures.revenue(), measures.orders(), measures.on_time_rate()
-    days = overview.groupBy("date").agg(*kpis)
-    cards = ({"kpi": kpi, "value": F.col(kpi).cast("decimal(30,12)")} for kpi in days.columns[1:])
-    series = days.select("date", records(*cards))
-    return daily.sparkline_paths(series, F.max("value"), {"kpi": ("kpi",)}).drop("scope")
+    on_time = F.count_if(F.col("is_late") == 0).alias("on_time")
+    totals = measures.revenue(), measures.orders(), measures.items(), on_time
+    fractions = {
+        "revenue": (F.col("revenue") * 100, F.lit(100)),
+        "orders": (F.col("orders"), F.lit(1)),
+        "on_time_rate": (F.col("on_time"), F.col("items")),
+    }
+    cards = (
+        {"kpi": kpi, "part": part.cast("decimal(22,0)"), "whole": whole.cast("bigint")}
+        for kpi, (part, whole) in fractions.items()
+    )
+    series = overview.groupBy("date").agg(*totals).select("date", records(*cards))
+    paths = daily.sparkline_paths(series, F.max("part"), {"kpi": ("kpi",)}, per=F.max("whole"))
+    return paths.drop("scope")
 
 
 def headline_figures(overview: DataFrame, bottlenecks: DataFrame, rated: DataFrame) -> DataFrame:

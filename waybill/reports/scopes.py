@@ -12,6 +12,7 @@ OVERALL: Scopes = {"all": ()}
 BY_CATEGORY: Scopes = {"category": ("category",), **OVERALL}
 BY_SELLER_STATE: Scopes = {"state": ("seller_state",), **OVERALL}
 BY_CUSTOMER_STATE: Scopes = {"state": ("customer_state",), **OVERALL}
+BY_MONTH: Scopes = {"month": ("purchase_month",), **OVERALL}
 BY_MONTH_AND_STATE: Scopes = {
     "month_state": ("purchase_month", "customer_state"),
     "month": ("purchase_month",),

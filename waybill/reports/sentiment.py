@@ -6,18 +6,19 @@ view or of a selection from it. A review counts once for each item of its order.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import measures
 from waybill.functions.logistics import PHASES
 from waybill.operators.additive_effects import additive_effects
-from waybill.operators.bootstrap import resampled_sums
 from waybill.operators.clustering import segment
 from waybill.operators.correlation import correlations
 from waybill.operators.least_squares import least_squares
 from waybill.operators.ranking import number_rows
-from waybill.operators.reshape import Scopes, aggregate_scopes, scope_keys, stack
+from waybill.operators.reshape import Scopes, aggregate_scopes, records, scope_keys
 from waybill.reports.scopes import BY_CATEGORY, with_category
 from waybill.sources.scratch import small_table
 
@@ -25,9 +26,11 @@ from waybill.sources.scratch import small_table
 MIN_SELLER_ORDERS = 5
 SELLER_SEGMENTS = 4
 
-# With fewer late or other orders than this, a resampled interval would mislead.
+# With fewer late or other orders than this, an interval would mislead.
 MIN_ORDERS_PER_SIDE = 30
 
+_EXACT = "decimal(38,0)"
+
 
 def negative_review_rate(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> DataFrame:
     """The share of one- and two-star scores. The grand total is there even without rows."""
@@ -60,40 +63,42 @@ def late_star_penalty(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> DataFra
 
 
 def late_penalty_interval(rated: DataFrame, scopes: Scopes = BY_CATEGORY) -> DataFrame:
-    """The star penalty with a bootstrap standard error and a 95% interval.
+    """The star penalty with a standard error and a 95% interval.
 
-    The items of an order share its reviews, so whole orders are resampled. The interval is null
-    unless both the late rows and the others span ``MIN_ORDERS_PER_SIDE`` orders.
+    The items of an order share its reviews, so each order is one observation. The penalty is a
+    difference of two ratios of sums, and the delta method gives its variance from the orders'
+    second moments. The interval is null unless both sides span ``MIN_ORDERS_PER_SIDE`` orders.
     """
-    keys = ["scope", *scope_keys(scopes)]
-    sums = {"orders": F.lit(1)}
-    for side, is_late in (("late", 1), ("other", 0)):
-        scores = measures.total_by_lateness("scores", is_late)
-        sums[f"{side}_orders"] = (scores > 0).cast("int")
-        sums[f"{side}_scores"] = scores
-        sums[f"{side}_stars"] = measures.total_by_lateness("stars", is_late)
+    sums = {
+        f"{side}_{name}": measures.total_by_lateness(name, is_late)
+        for side, is_late in (("late", 1), ("other", 0))
+        for name in ("scores", "stars")
+    }
     orders = aggregate_scopes(
         with_category(rated.where("scores > 0")),
         scopes,
         *(column.alias(name) for name, column in sums.items()),
         within=["order_id"],
     )
-
-    def observed(value: Column) -> Column:
-        return F.max(F.when(F.col("resample") == 0, value))
-
-    late, other = (F.try_divide(f"{side}_stars", f"{side}_scores") for side in ("late", "other"))
-    penalty = late - other
-    enough = observed(F.least("late_orders", "other_orders")) >= MIN_ORDERS_PER_SIDE
+    means, slopes = {}, {}
+    for side, sign in (("late", 1), ("other", -1)):
+        scores = F.sum(f"{side}_scores")
+        means[side] = F.try_divide(F.sum(f"{side}_stars"), scores)
+        slopes[f"{side}_stars"] = F.try_divide(F.lit(sign), scores)
+        slopes[f"{side}_scores"] = F.try_divide(-sign * means[side], scores)
+    variance = sum(
+        (1 if a == b else 2) * slopes[a] * slopes[b] * F.sum(F.col(a).cast(_EXACT) * F.col(b))
+        for a, b in combinations_with_replacement(sums, 2)
+    )
+    spans = (F.count_if(F.col(f"{side}_scores") > 0) for side in means)
+    error = F.when(F.least(*spans) >= MIN_ORDERS_PER_SIDE, F.sqrt(F.greatest(variance, F.lit(0.0))))
     margin = measures.Z_95 * F.col("std_error")
     return (
-        resampled_sums(orders, keys, list(sums))
-        .groupBy(*keys)
+        orders.groupBy("scope", *scope_keys(scopes))
         .agg(
-            observed(F.col("orders")).alias("orders"),
-            observed(penalty).alias("star_penalty"),
-            # The last digits of a deviation depend on the order in which its parts are merged.
-            F.when(enough, F.round(F.stddev_samp(penalty), 9)).alias("std_error"),
+            F.count("*").alias("orders"),
+            (means["late"] - means["other"]).alias("star_penalty"),
+            error.alias("std_error"),
         )
         .withColumns(
             {"ci_low": F.col("star_penalty") - margin, "ci_high": F.col("star_penalty") + margin}
@@ -108,42 +113,74 @@ def score_by_variance(rated: DataFrame) -> DataFrame:
     )
 
 
-def delivery_correlation(
-    bottlenecks: DataFrame, rated: DataFrame, scopes: Scopes = BY_CATEGORY
-) -> DataFrame:
-    """Pearson's coefficient of package volume with delivery days, and of those with the score."""
-    days = F.col("actual_delivery_days")
+def delivery_correlation(items: DataFrame, scopes: Scopes = BY_CATEGORY) -> DataFrame:
+    """Pearson's coefficient of package volume with delivery days, and of those with the score.
+
+    ``items`` is the view ``BOTH_PAGES``, so one pass over the items serves both pairs.
+    """
     volume = (F.col("product_volume_cm3") * 100).cast("decimal(10,0)")
-    volumes = (volume.isNotNull().cast("int"), volume, volume * volume)
-    scores = map(F.col, ("scores", "stars", "squared_stars"))
     pairs = {
-        "volume_delivery": correlations(with_category(bottlenecks), scopes, days, *volumes),
-        "delivery_score": correlations(with_category(rated), scopes, days, *scores),
+        "volume_delivery": (volume.isNotNull(), volume, volume * volume),
+        "delivery_score": map(F.col, ("scores", "stars", "squared_stars")),
     }
-    return stack("pair", pairs)
+    sides = (
+        {"pair": pair, "n": n.cast("bigint"), "y": y.cast(_EXACT), "yy": yy.cast(_EXACT)}
+        for pair, (n, y, yy) in pairs.items()
+    )
+    found = correlations(
+        with_category(items).select("*", records(*sides)),
+        {name: ("pair", *keys) for name, keys in scopes.items()},
+        *map(F.col, ("actual_delivery_days", "n", "y", "yy")),
+    )
+    return found.select("pair", *found.drop("pair").columns)
+
+
+def _ratings() -> list[Column]:
+    late_rate = (measures.total_by_lateness("answers", 1) / F.sum("answers")).alias("late_rate")
+    return [late_rate, measures.mean_score(), measures.negative_review_rate()]
 
 
 def seller_ratings(rated: DataFrame) -> DataFrame:
     """Each seller's orders, late rate, mean score and negative review rate."""
-    return rated.groupBy("seller_id", "seller_state").agg(
-        measures.orders(),
-        (measures.total_by_lateness("answers", 1) / F.sum("answers")).alias("late_rate"),
-        measures.mean_score(),
-        measures.negative_review_rate(),
-    )
+    return rated.groupBy("seller_id", "seller_state").agg(measures.orders(), *_ratings())
 
 
 def _is_established(min_orders: int) -> Column:
     return (F.col("orders") >= min_orders) & F.col("mean_score").isNotNull()
 
 
+def _with_risk_rank(rows: DataFrame, is_ranked: Column) -> DataFrame:
+    ties = [F.desc("orders"), "seller_id", F.asc_nulls_last("seller_state")]
+    numbered = number_rows(rows, [~is_ranked, "mean_score", *ties], "risk_rank")
+    return numbered.withColumn("risk_rank", F.when(is_ranked, F.col("risk_rank")))
+
+
 def seller_risk_matrix(rated: DataFrame, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
     """``seller_ratings`` with a ``risk_rank`` for established sellers, the lowest score first."""
-    established = _is_established(min_orders)
-    ties = [F.desc("orders"), "seller_id", F.asc_nulls_last("seller_state")]
-    order = [~established, "mean_score", *ties]
-    numbered = number_rows(seller_ratings(rated), order, "risk_rank")
-    return numbered.withColumn("risk_rank", F.when(established, F.col("risk_rank")))
+    return _with_risk_rank(seller_ratings(rated), _is_established(min_orders))
+
+
+def sentiment_page(rated: DataFrame, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
+    """All figures of the page from one pass: in total, by days early or late, and by seller.
+
+    The total is there even without rows, and sellers are ranked among those that ``rated`` holds.
+    """
+    scopes = {
+        "all": (),
+        "variance": ("delivery_variance_days",),
+        "seller": ("seller_id", "seller_state"),
+    }
+    blank = small_table(rated.sparkSession, [(None,)], "order_id string")
+    figures = aggregate_scopes(
+        rated.unionByName(blank, allowMissingColumns=True),
+        scopes,
+        measures.orders(),
+        measures.total("scores").alias("scored_rows"),
+        *_ratings(),
+        measures.star_penalty(),
+    )
+    is_ranked = (F.col("scope") == "seller") & _is_established(min_orders)
+    return _with_risk_rank(figures.where("orders > 0 OR scope = 'all'"), is_ranked)
 
 
 def seller_segments(

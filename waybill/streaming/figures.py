@@ -21,8 +21,6 @@ from waybill.plans.views import tally_by_order
 
 # A review raises an alert only if it is answered within this many days of the purchase.
 ALERT_DAYS = 90
-
-# The reviews of one order are spread over this many tasks. A checkpoint depends on the number.
 ALERT_SALTS = 8
 
 
@@ -108,11 +106,14 @@ def seller_sentiment(tallies: DataFrame) -> DataFrame:
     )
 
 
-def late_review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def late_review_alerts(
+    orders: DataFrame, reviews: DataFrame, salts: int = ALERT_SALTS
+) -> DataFrame:
     """One alert per late delivery and negative review of it, whichever of the two comes first.
 
     Both sides are filtered and freed of repeats before the join, so its state holds only the late
-    orders and the negative reviews.
+    orders and the negative reviews. An order's reviews are spread over ``salts`` tasks, and each of
+    those keeps a copy of the order. The number must not change once there is a checkpoint.
     """
     answered, bought = F.col("review_answer_timestamp"), F.col(PURCHASE)
     days_late = logistics.delivery_variance_days().alias("days_late")
@@ -120,8 +121,8 @@ def late_review_alerts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     negative = reviews.select("order_id", "review_id", "review_score", answered).where(
         F.col("review_score").isin(*measures.NEGATIVE_SCORES)
     )
-    one_salt = F.pmod(F.hash("review_id", answered), ALERT_SALTS)
-    every_salt = F.explode(F.lit(list(range(ALERT_SALTS))))
+    one_salt = F.pmod(F.hash("review_id", answered), salts)
+    every_salt = F.explode(F.lit(list(range(salts))))
     return (
         first_seen(negative)
         .withColumn("salt", one_salt)

@@ -1,4 +1,4 @@
-"""Writing streams to the warehouse's ``live`` tables, each row exactly once.
+"""Writing streams to the warehouse's tables, each row exactly once.
 
 Progress and state are kept under the warehouse's root, so a stream that is started again goes on
 where it stopped. With ``every``, such as ``"5 minutes"``, it keeps running at that interval.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.sources.scratch import held, small_table
+from waybill.sources.tables import Namespace
 from waybill.warehouse import Warehouse
 
 # No row is dropped for coming late, so there is no watermark and state grows with the distinct
@@ -30,13 +31,24 @@ _starting = threading.Lock()
 
 
 def append_to(
-    rows: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    home: Namespace,
+    table: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append the stream's rows. The file sink's log hides the files of an unfinished batch."""
-    if not warehouse.live.exists(table):
-        warehouse.live.replace(table, small_table(warehouse.spark, [], rows.schema.toDDL()))
-    writer = rows.writeStream.format("parquet").option("path", warehouse.live.location(table))
-    return _start(writer, warehouse, table, every)
+    """Append what ``prepare`` makes of each batch. The table remembers the last one it took."""
+    if not home.exists(table):
+        home.replace(table, prepare(small_table(warehouse.spark, [], rows.schema.toDDL())))
+
+    def append(batch: DataFrame, number: int) -> None:
+        stream = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with held(batch):
+            home.append(table, prepare(batch), f"{stream}/{number}")
+        home.tidy(table)
+
+    return start(rows.writeStream.foreachBatch(append), warehouse, table, every)
 
 
 def merge_into(
@@ -49,9 +61,10 @@ def merge_into(
 
     def merge(changed: DataFrame, _batch: int) -> None:
         warehouse.live.merge(table, key, changed)
+        warehouse.live.tidy(table)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, warehouse, table, every)
+    return start(writer, warehouse, table, every)
 
 
 def add_into(
@@ -81,11 +94,12 @@ def add_into(
             totals = add_up(with_stored(parts, number))
             stamped = totals.withColumn("last_batch", F.lit(number).cast("bigint"))
             warehouse.live.merge(table, key, stamped)
+        warehouse.live.tidy(table)
 
-    return _start(rows.writeStream.foreachBatch(add), warehouse, table, every)
+    return start(rows.writeStream.foreachBatch(add), warehouse, table, every)
 
 
-def _start(
+def start(
     writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream with those ``STATE_SETTINGS`` that the session leaves open."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from waybill.jobs.headlines import HEADLINES, apply_changes, refresh_headlines
+from waybill.jobs.publish import publish_live_views
 from waybill.model.exports import ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.model.views import TALLY
@@ -16,9 +18,12 @@ from waybill.operators.constraints import conform
 from waybill.plans.fact import fact_order_items
 from waybill.plans.staging import stage
 from waybill.plans.star import Star
-from waybill.sources.scratch import materialize
+from waybill.sources.csv import read_csv_export
+from waybill.sources.scratch import held, small_table
+from waybill.sources.tables import Namespace
 from waybill.streaming import figures
-from waybill.streaming.sinks import add_into, append_to, merge_into
+from waybill.streaming.sinks import add_into, append_to, merge_into, start
+from waybill.streaming.standing import StandingTable
 from waybill.warehouse import Warehouse
 
 STAGED_ORDERS = ORDERS.staging_name
@@ -34,25 +39,64 @@ TABLES = (
     ORDER_STATE,
     SELLER_SENTIMENT,
     LATE_REVIEW_ALERTS,
+    HEADLINES,
 )
 
 # What the seller figures keep only so that the next batch can be added to them.
 BOOKKEEPING_COLUMNS = (*TALLY, "last_batch")
 
 
+def home_of(warehouse: Warehouse, table: str) -> Namespace:
+    """The namespace in which a stream keeps its table."""
+    homes = {STAGED_ORDERS: warehouse.staging, HEADLINES: warehouse.dashboard}
+    return homes.get(table, warehouse.live)
+
+
 def keep_staged_orders(
-    warehouse: Warehouse, orders: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Clean arriving orders and append them."""
-    return append_to(stage(ORDERS, orders), warehouse, STAGED_ORDERS, every)
+    """Clean the orders in ``arriving_csv_files`` and append them to the staging table."""
+
+    def staged(batch: DataFrame) -> DataFrame:
+        if paths := [path for (path,) in batch.collect()]:
+            return stage(ORDERS, read_csv_export(warehouse.spark, paths, ORDERS))
+        return stage(ORDERS, small_table(warehouse.spark, [], ORDERS.schema))
+
+    return append_to(files, warehouse, warehouse.staging, STAGED_ORDERS, staged, every)
 
 
 def keep_fact(
     warehouse: Warehouse, items: DataFrame, standing: Star, every: str | None = None
 ) -> StreamingQuery:
-    """Turn arriving items into fact rows, by the standing orders and customers, and append them."""
-    rows = fact_order_items(stage(ORDER_ITEMS, items), materialize(standing.order_facts()))
-    return append_to(conform(rows, FACT_ORDER_ITEMS), warehouse, FACT, every)
+    """Turn arriving items into fact rows, by the standing orders and customers, and append them.
+
+    The report views of the ``live`` database show them at once.
+    """
+    orders = StandingTable(standing.order_facts(), "order_id")
+
+    def fact_rows(batch: DataFrame) -> DataFrame:
+        return conform(fact_order_items(batch, orders.matching(batch)), FACT_ORDER_ITEMS)
+
+    query = append_to(stage(ORDER_ITEMS, items), warehouse, warehouse.live, FACT, fact_rows, every)
+    publish_live_views(warehouse)
+    return query
+
+
+def keep_headlines(
+    warehouse: Warehouse, changes: DataFrame, standing: Star, every: str | None = None
+) -> StreamingQuery:
+    """Carry order changes through staging and the checked fact to the monthly headline figures.
+
+    All months are computed once at the start, which also completes a batch that a stop cut short.
+    """
+
+    def apply(batch: DataFrame, _number: int) -> None:
+        with held(batch):
+            apply_changes(warehouse, standing, batch)
+
+    refresh_headlines(warehouse)
+    writer = stage(ORDER_UPDATES, changes).writeStream.foreachBatch(apply)
+    return start(writer, warehouse, HEADLINES, every)
 
 
 def keep_daily_order_volume(
@@ -75,21 +119,25 @@ def keep_seller_sentiment(
     warehouse: Warehouse, reviews: DataFrame, fact: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each seller's mean score and negative review rate, by the standing fact."""
-    sellers = materialize(figures.order_sellers(fact))
+    sellers = StandingTable(figures.order_sellers(fact), "order_id")
     return add_into(
         figures.distinct_reviews(stage(ORDER_REVIEWS, reviews)),
         warehouse,
         SELLER_SENTIMENT,
         key=["seller_id"],
-        increments=lambda batch: figures.seller_tallies(batch, sellers),
+        increments=lambda batch: figures.seller_tallies(batch, sellers.matching(batch)),
         add_up=figures.seller_sentiment,
         every=every,
     )
 
 
 def keep_late_review_alerts(
-    warehouse: Warehouse, orders: DataFrame, reviews: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    reviews: DataFrame,
+    every: str | None = None,
+    salts: int = figures.ALERT_SALTS,
 ) -> StreamingQuery:
     """Append an alert once both a late delivery and a negative review of it have arrived."""
-    rows = figures.late_review_alerts(stage(ORDERS, orders), stage(ORDER_REVIEWS, reviews))
-    return append_to(rows, warehouse, LATE_REVIEW_ALERTS, every)
+    rows = figures.late_review_alerts(stage(ORDERS, orders), stage(ORDER_REVIEWS, reviews), salts)
+    return append_to(rows, warehouse, warehouse.live, LATE_REVIEW_ALERTS, every=every)

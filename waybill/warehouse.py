@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.model import tables
 from waybill.model.exports import EXPORTS
 from waybill.model.tables import DEFAULT_CALENDAR, Calendar
+from waybill.model.views import MONTH_KEY
 from waybill.plans.star import Star
 from waybill.sources.layout import Layout, Partitioning
 from waybill.sources.scratch import scratch_folder
 from waybill.sources.tables import Namespace
 
-_BY_MONTH = Partitioning("purchase_month_key", "purchase_date_key", lambda d: (d / 100).cast("int"))
+_BY_MONTH = Partitioning(MONTH_KEY, "purchase_date_key", lambda d: (d / 100).cast("int"))
 
 # What takes the place of indexes. A date finds its month's folder. The statistics of sorted files
 # lead to the pages of a seller, a state or a category, and Bloom filters rule out the row groups
