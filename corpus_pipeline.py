@@ -13,7 +13,7 @@ from waybill.llm import language, mixing, packing, secrets, tokens
 from waybill.llm.columns import is_held_out
 from waybill.llm.jaccard.join import jaccard_groups, keep_one_per_group
 from waybill.llm.queries import read_table
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.llm.columns import spare_name
-from waybill.llm.tasks import Batches, ship_library
+from waybill.llm.tasks import Batches
 from waybill.llm.tokens import SEQUENCE_LENGTH
 from waybill.sources.scratch import materialize
+from waybill.sources.shipping import ship_library
 
 OPEN_BINS = 8192
 LANE_PIECES = 65_536
