@@ -8,7 +8,6 @@ say where a notice may begin. The notice's shingles are then counted in that str
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,10 +30,10 @@ class Banding:
     retrieved, however the edits that the containment threshold allows are spread over it.
     """
 
-    window: int = 4
+    window: int = 3
     stride: int = 2
     rows: int = 2
-    recall: float = 0.999
+    recall: float = 0.9999
 
     @property
     def piece(self) -> int:
@@ -123,7 +122,7 @@ def _windows(texts: DataFrame, width: int, stride: int) -> DataFrame:
 
     def shingle(place: int) -> Column:
         first, second = F.get("words", place), F.get("words", place + 1)
-        return F.when(second.isNotNull(), F.shiftrightunsigned(F.xxhash64(first, second), 32))
+        return F.when(second.isNotNull(), F.xxhash64(first, second))
 
     kept = texts.drop("text").columns
     hashed = F.transform(_words(), lambda word: F.xxhash64(word))
@@ -134,18 +133,15 @@ def _windows(texts: DataFrame, width: int, stride: int) -> DataFrame:
 
 def _band_keys(windows: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """A row per window and band, with the ``key`` of that band's MinHash values."""
-    draw = random.Random(0)
 
-    def minimum() -> Column:
-        # Exclusive-or, then an odd factor, permutes the 32-bit hashes without overflowing a long.
-        mask = F.lit([draw.getrandbits(32) for _ in range(bands)])[F.col("band")]
-        factor = F.lit([draw.getrandbits(31) | 1 for _ in range(bands)])[F.col("band")]
+    def minimum(row: int) -> Column:
+        seed = F.col("band").bitwiseOR(row << 16)
         hashes = (F.col(f"hash_{place}") for place in range(width))
-        permuted = ((it.bitwiseXOR(mask) * factor).bitwiseAND(2**32 - 1) for it in hashes)
-        return F.least(*permuted, F.lit(2**32))
+        permuted = (F.when(it.isNotNull(), F.xxhash64(seed, it)) for it in hashes)
+        return F.least(*permuted, F.lit(None))
 
     banded = windows.withColumn("band", F.explode(F.lit(list(range(bands)))))
-    return banded.withColumn("key", F.xxhash64(*(minimum() for _ in range(rows))))
+    return banded.withColumn("key", F.xxhash64(*map(minimum, range(rows))))
 
 
 def _candidates(collisions: DataFrame, width: int) -> DataFrame:
