@@ -29,6 +29,7 @@ RATIOS = {
     "capital_ratio": ("n_capitals", "word_chars"),
     "digit_ratio": ("n_digits", "word_chars"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
+    "doubled_word_ratio": ("n_doubled_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
@@ -64,6 +65,7 @@ RULES = (
     Rule("shouting", "capital_ratio", most=0.4),
     Rule("mostly_digits", "digit_ratio", most=0.4),
     Rule("no_stop_words", "stop_word_ratio", least=0.04),
+    Rule("stutter", "doubled_word_ratio", most=0.3),
     Rule("repeated_lines", "dup_line_ratio", most=0.3),
     Rule("bullet_list", "bullet_line_ratio", most=0.9),
     Rule("teasers", "ellipsis_line_ratio", most=0.3),
@@ -107,6 +109,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_capitals": F.size(matches(text, r"\p{Lu}")),
             "n_digits": F.size(matches(text, r"[0-9]")),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+            "n_doubled_words": F.size(F.filter(words, lambda it, at: it == F.get(words, at - 1))),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -130,17 +133,16 @@ def _repeated_words(words: Column) -> Column:
     Distinct hashes prove that most texts have no such window. The others sort the windows
     themselves, so the count is exact and takes n log n steps.
     """
-    starts = indices(F.size(words) - (REPEAT_WINDOW - 1))
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, REPEAT_WINDOW)
+    windows = F.size(words) - (REPEAT_WINDOW - 1)
 
     def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (entry["text"] == before["text"]) | (entry["text"] == after["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -150,7 +152,11 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    any_repeat = F.size(F.array_distinct(hashes)) < F.size(words) - (REPEAT_WINDOW - 1)
-    repeats = let(F.sort_array(F.transform(starts, placed)), repeated_starts)
-    return F.when(any_repeat, let(repeats, covered)).otherwise(0)
+    def window_hashes(hashes: Column) -> Column:
+        return F.transform(
+            indices(windows), lambda start: F.xxhash64(F.slice(hashes, start + 1, REPEAT_WINDOW))
+        )
+
+    hashed = let(F.transform(words, lambda word: F.crc32(word)), window_hashes)
+    repeats = let(F.sort_array(F.transform(indices(windows), placed)), repeated_starts)
+    return F.when(F.size(F.array_distinct(hashed)) < windows, let(repeats, covered)).otherwise(0)
