@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ _WINDOW = re.compile(r"\w{1,24}")
 _LEVEL = 9
 # Zstandard stores a tiny input as it is. A run of zeros after it makes it worth compressing.
 _PADDING = bytes(24)
+_SEAL_BYTES = 6
 _REMEMBERED_WINDOWS = 500_000
 _CALIBRATION_FOLDS = 3
 
@@ -133,7 +135,7 @@ class _Gains(dict):
     def __missing__(self, window: str) -> int:
         if len(self) >= _REMEMBERED_WINDOWS:
             self.clear()
-        data = f" {window} ".encode() + _PADDING
+        data = _sealed(window) + _PADDING
         gain = len(self._ordinary(data)) - len(self._toxic(data))
         self[window] = gain = min(max(gain, 0), MAX_GAIN)
         return gain
@@ -152,6 +154,12 @@ def _windows(text: str | None) -> list[str]:
     return _WINDOW.findall((text or "").lower())
 
 
+def _sealed(window: str) -> bytes:
+    """A window and its checksum, so that a whole match, however short, saves more than a part."""
+    data = window.encode()
+    return b" " + data + xxhash.xxh3_64_digest(data)[:_SEAL_BYTES]
+
+
 def _window_holders(sample: DataFrame) -> DataFrame:
     """Per ``set_aside`` and ``window``, how many ``toxic`` and ``ordinary`` documents hold it."""
 
@@ -172,7 +180,7 @@ def _window_holders(sample: DataFrame) -> DataFrame:
 
 
 def _train_dictionaries(holders: DataFrame) -> Dictionaries:
-    """Give each dictionary the windows most typical of its class, the best last, where it's cheap."""
+    """Fill each dictionary with its class's typical windows; the best go last, where it's cheap."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     sums = F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary")
     in_toxic, in_ordinary = (1 + (total or 0) for total in holders.agg(*sums).first())
@@ -188,11 +196,11 @@ def _train_dictionaries(holders: DataFrame) -> Dictionaries:
     def content(rows: DataFrame, limit: int) -> bytes:
         best = rows.orderBy(F.desc("worth"), "window").limit(limit).toArrow()["window"].to_pylist()
         # Zstandard doesn't index a dictionary's first and last few bytes.
-        return " ".join(["\n" * 8, *reversed(best), "\n" * 8]).encode()
+        return b"".join([b"\n" * 8, *map(_sealed, reversed(best)), b"\n" * 8])
 
     return Dictionaries(
-        content(windows.where(is_toxic).select("window", evidence.alias("worth")), TOXIC_WINDOWS),
-        content(windows.where(~is_toxic).select("window", ordinary.alias("worth")), ORDINARY_WINDOWS),
+        content(windows.where(is_toxic).withColumn("worth", evidence), TOXIC_WINDOWS),
+        content(windows.where(~is_toxic).withColumn("worth", ordinary), ORDINARY_WINDOWS),
     )
 
 
