@@ -12,6 +12,42 @@ from waybill.llm.jaccard.join import jaccard_groups
 from waybill.llm.neighbours.search import build_index, nearest_neighbours
 from waybill.sources.files import literal_path
 
+# What ``near_duplicate_groups`` returns, in DuckDB SQL that compares every pair of documents.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[place:place + 2], ' ')
+        FOR place IN generate_series(1, greatest(len(words) - 2, 1))
+    ]) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM sized AS a JOIN sized AS b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id,
+    (SELECT count(*) FROM shingles WHERE doc_id = own.doc_id) AS n_shingles,
+    (SELECT min(reached) FROM reach WHERE doc_id = own.doc_id) AS component_id,
+    (SELECT count(*) FROM links WHERE doc_id = own.doc_id) AS n_links
+FROM documents AS own
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``, a file or a folder of files."""
