@@ -74,7 +74,7 @@ def jaccard_groups(
     found = materialize(
         map_groups(
             _searches(blocks, block_shingles),
-            ["block", "lane"],
+            ["host", "lane"],
             partial(_search, threshold=exact),
             "set_id long, root long, links long",
         )
@@ -144,7 +144,8 @@ def _searches(blocks: DataFrame, block_shingles: int) -> DataFrame:
     """Group each block's own sets with the guests that query it.
 
     Of two blocks that meet on a short list, the smaller one travels. A block with many guests is
-    indexed once per ``lane``, and each lane takes about a block's worth of them.
+    indexed once per ``lane``, and each lane takes about a block's worth of them. Every set ``asks``
+    a block in one lane only, so each link is found once.
     """
     place = F.struct("load", "block").alias("place")
     directory = blocks.select(F.explode("short_lists").alias("list"), place).distinct()
@@ -155,36 +156,30 @@ def _searches(blocks: DataFrame, block_shingles: int) -> DataFrame:
     lanes = visits.groupBy("host").agg(F.ceil(F.sum("load") / block_shingles).alias("lanes"))
     lanes = materialize(lanes)
 
-    def entries(rows: DataFrame, lane: Column, is_guest: bool) -> DataFrame:
-        return rows.select(
-            F.col("host").alias("block"),
-            lane.alias("lane"),
-            F.lit(is_guest).alias("is_guest"),
-            "set_id",
-            "copies",
-            "shingles",
-        )
-
     hosts = lookup_join(blocks.withColumnRenamed("block", "host"), lanes, "host", "left")
-    every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    hosts = hosts.fillna({"lanes": 1}).withColumn("is_guest", F.lit(False))
     guests = lookup_join(lookup_join(blocks, visits.drop("load"), "block"), lanes, "host")
-    return entries(hosts, every_lane, False).unionByName(
-        entries(guests, _share(F.col("lanes"), "lane"), True)
+    own_lane = _share(F.col("lanes"), "lane")
+    entries = hosts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    entries = entries.unionByName(
+        guests.drop("block").withColumns({"is_guest": F.lit(True), "lane": own_lane})
     )
+    asks = (F.col("lane") == own_lane).alias("asks")
+    return entries.select("host", "lane", "is_guest", asks, "set_id", "copies", "shingles")
 
 
 def _search(group: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per linked set: its id, the least id that it reaches here, and its linked documents."""
     group = group.take(np.unique(group["set_id"].to_numpy(), return_index=True)[1])
-    group = group.sort_by("is_guest")
+    group = group.sort_by([("is_guest", "ascending"), ("set_id", "ascending")])
     ids, copies = group["set_id"].to_numpy(), group["copies"].to_numpy()
     sets = numpy_rows(group["shingles"])
     own = len(sets) - np.count_nonzero(group["is_guest"].to_numpy())
     roots, links = ids.copy(), np.zeros(len(sets), np.int64)
     if len(sets) > 1:
         block = Block(sets[:own], threshold)
-        for number, query in enumerate(sets):
-            partners = block.similar(query)
+        for number in np.flatnonzero(group["asks"].to_numpy()):
+            partners = block.similar(sets[number])
             partners = partners[partners < number]
             links[number] += copies[partners].sum()
             links[partners] += copies[number]
