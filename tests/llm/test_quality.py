@@ -44,7 +44,7 @@ def test_each_kind_of_junk_breaks_its_own_rule(spark, chance):
         "no_stop_words": " ".join(prose[::2]),
         "stutter": " ".join(f"{word} {word}" for word in prose),
         "repeated_lines": " ".join(prose) + "\nmenu" * 3,
-        "teasers": "".join(f"{a} {b}...\n" for a, b in zip(prose[::2], prose[1::2])),
+        "teasers": "".join(f"{b} {a}...\n" for a, b in zip(prose[::2], prose[1::2])),
     }
     found = apply_rules(documents(spark, texts.values())).orderBy("doc_id").collect()
 

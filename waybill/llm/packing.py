@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.llm.columns import spare_name
 from waybill.llm.tasks import Batches
 from waybill.llm.tokens import SEQUENCE_LENGTH
 from waybill.sources.scratch import materialize
@@ -83,28 +82,28 @@ def pack(
     count = max(stored.count(), 1)
     lanes = math.ceil(count / lane_pieces)
     rounds = math.ceil(count / lanes / open_bins)
-    lane, dealt = spare_name(stored, "lane"), F.pmod(F.xxhash64("doc_id", "piece"), lanes * rounds)
+    dealt = F.pmod(F.xxhash64("doc_id", "piece"), lanes * rounds)
 
     def place(batches: Batches) -> Batches:
         current = packer = None
         for batch in batches:
             places = []
-            for number, length in zip(batch[lane].to_pylist(), batch["length"].to_pylist()):
-                if number != current:
-                    current, packer = number, BestFit(capacity, open_bins, first_bin=number << 32)
+            for lane, length in zip(batch["lane"].to_pylist(), batch["length"].to_pylist()):
+                if lane != current:
+                    current, packer = lane, BestFit(capacity, open_bins, first_bin=lane << 32)
                 places.append(packer.place(length or 0))
-            sequences, offsets = (pa.array(part, pa.int64()) for part in zip(*places, strict=True))
-            placed = batch.append_column("sequence_id", sequences).append_column("offset", offsets)
-            yield placed.drop_columns(lane)
+            found = (pa.array(part, pa.int64()) for part in zip(*places, strict=True))
+            yield pa.record_batch([batch["row"], *found], names=["row", "sequence_id", "offset"])
 
     ship_library(spark)
     arriving = (
-        stored.withColumn(lane, dealt % lanes)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), lane)
-        .sortWithinPartitions(lane, dealt, F.desc("length"), "doc_id", "piece")
+        stored.select(F.struct("*").alias("row"), dealt.alias("round"), "length")
+        .withColumn("lane", F.col("round") % lanes)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "lane")
+        .sortWithinPartitions("lane", "round", F.desc("length"), "row.doc_id", "row.piece")
     )
-    added = StructType.fromDDL("sequence_id long, offset long")
-    return arriving.mapInArrow(place, StructType([*stored.schema, *added]))
+    schema = StructType([arriving.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return arriving.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
