@@ -227,10 +227,8 @@ def _training_vectors(
     ids = bounded_sample(labelled.select("doc_id", "lang"), "doc_id", max_rows, balance="lang")
     sample = labelled.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
     sample = sample.groupBy("lang", "doc_id").agg(F.max("text").alias("text"))
-    stored = materialize(
-        map_texts(sample, "text", vectorize, "features array<binary>, values array<binary>")
-    )
-    rows = sorted(stored.where(F.size("features") > 0).collect())
+    described = map_texts(sample, "text", vectorize, "features array<binary>, values array<binary>")
+    rows = sorted(described.where(F.size("features") > 0).collect())
     vectors = [
         [
             (np.frombuffer(features, np.int32), np.frombuffer(values, np.float32))
