@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, table, words
 from tests.support import assert_same_rows
-from waybill.llm.jaccard import census
+from waybill.llm.jaccard import census, join
 from waybill.llm.jaccard.components import connected_components
 from waybill.llm.jaccard.divide_skip import Block, InvertedLists, merge_skip
+from waybill.llm.jaccard.families import searches
 from waybill.llm.jaccard.join import jaccard_groups, keep_one_per_group
 from waybill.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from waybill.sources.scratch import small_table
@@ -65,7 +66,7 @@ def test_a_block_with_a_core_finds_exactly_the_similar_sets(chance, threshold):
         assert block.similar(np.array(sorted(query))).tolist() == np.flatnonzero(similar).tolist()
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 10**6), (5, 80, 2500)])
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 20_000), (5, 80, 2500)])
 def test_groups_and_links_equal_those_of_all_pairs(spark, chance, monkeypatch, width, percent, block):
     monkeypatch.setattr(census, "CHUNK_SHINGLES", 3000)
     monkeypatch.setattr(census, "RANGE_TEXT_BYTES", 20_000)
@@ -90,6 +91,18 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, chance, monkeypatch, w
     assert_same_rows(found, compared(texts, width, percent))
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, chance, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(join, "searches", lambda *given: dealt.append(searches(*given)) or dealt[0])
+    original = words(chance, 200)
+    texts = [" ".join([*original[: n % 200], str(n), *original[n % 200 + 1 :]]) for n in range(3000)]
+
+    found = jaccard_groups(documents(spark, texts), 3, 0.9, block_shingles=20_000)
+
+    assert_same_rows(found, [(n, 198, 0, 2999) for n in range(3000)])
+    assert dealt[0].count() < 3 * len(texts)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, chance):
     text = " ".join(words(chance, 50))
     rows = [(-4, text), (-4, text), (None, text), (9, text + " more"), (5, None)]

@@ -3,7 +3,7 @@
 1. A census of all inverted lists gives each document its short lists. Equal sets collapse into
    one, and a set whose short lists hold no other set is done.
 2. The remaining sets are indexed in blocks of bounded size, near copies together. A block queries
-   another only if they meet on a short list.
+   another only if they meet on a short list, and their links aren't certain anyway.
 3. DivideSkip finds, within a block, every set that reaches the required overlap with a query.
 
 A task reports how many links each set has and a spanning forest of them, never the pairs.
@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.jaccard.census import profile_documents
 from waybill.llm.jaccard.components import connected_components
 from waybill.llm.jaccard.divide_skip import Block
+from waybill.llm.jaccard.families import searches, sure_links, with_rings
 from waybill.llm.jaccard.shingles import fingerprint, shingle_set
 from waybill.llm.tasks import map_groups, map_texts, numpy_rows
 from waybill.operators.joins import lookup_join, skew_join
@@ -70,15 +71,10 @@ def jaccard_groups(
             *(F.first(name).alias(name) for name in search_keys),
         )
     )
-    blocks = _deal_into_blocks(_open_sets(texts, sets, width), block_shingles)
-    found = materialize(
-        map_groups(
-            _searches(blocks, block_shingles),
-            ["host", "lane"],
-            partial(_search, threshold=exact),
-            "set_id long, root long, links long",
-        )
-    )
+    unsettled = with_rings(_open_sets(texts, sets, width), exact, block_shingles)
+    cells, search = searches(unsettled, block_shingles), partial(_search, threshold=exact)
+    searched = map_groups(cells, ["cell"], search, "set_id long, root long, links long")
+    found = materialize(searched.union(sure_links(unsettled)))
     roots = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     related = sets.join(links.join(roots, "set_id", "left"), "set_id", "left").select(
@@ -126,48 +122,6 @@ def _open_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _share(count: Column, salt: str) -> Column:
-    """Which of ``count`` shares a set falls into."""
-    return F.pmod(F.xxhash64(F.lit(salt), "set_id"), count)
-
-
-def _deal_into_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Add ``block`` and its expected ``load``. Sets with one anchor fill as few as they can."""
-    families = materialize(sets.groupBy("anchor").agg(F.sum("volume").alias("total")))
-    parts = F.ceil(F.col("total") / block_shingles)
-    return lookup_join(sets, families, "anchor").withColumns(
-        {"block": F.xxhash64("anchor", _share(parts, "block")), "load": F.col("total") / parts}
-    )
-
-
-def _searches(blocks: DataFrame, block_shingles: int) -> DataFrame:
-    """Group each block's own sets with the guests that query it.
-
-    Of two blocks that meet on a short list, the smaller one travels. A block with many guests is
-    indexed once per ``lane``, and each lane takes about a block's worth of them. Every set ``asks``
-    a block in one lane only, so each link is found once.
-    """
-    place = F.struct("load", "block").alias("place")
-    directory = blocks.select(F.explode("short_lists").alias("list"), place).distinct()
-    directory = materialize(directory)
-    meetings = skew_join(directory, directory.withColumnRenamed("place", "host"), "list")
-    visits = meetings.where("place < host").select("place.*", F.col("host.block").alias("host"))
-    visits = materialize(visits.distinct())
-    lanes = visits.groupBy("host").agg(F.ceil(F.sum("load") / block_shingles).alias("lanes"))
-    lanes = materialize(lanes)
-
-    hosts = lookup_join(blocks.withColumnRenamed("block", "host"), lanes, "host", "left")
-    hosts = hosts.fillna({"lanes": 1}).withColumn("is_guest", F.lit(False))
-    guests = lookup_join(lookup_join(blocks, visits.drop("load"), "block"), lanes, "host")
-    own_lane = _share(F.col("lanes"), "lane")
-    entries = hosts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    entries = entries.unionByName(
-        guests.drop("block").withColumns({"is_guest": F.lit(True), "lane": own_lane})
-    )
-    asks = (F.col("lane") == own_lane).alias("asks")
-    return entries.select("host", "lane", "is_guest", asks, "set_id", "copies", "shingles")
-
-
 def _search(group: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per linked set: its id, the least id that it reaches here, and its linked documents."""
     group = group.take(np.unique(group["set_id"].to_numpy(), return_index=True)[1])
