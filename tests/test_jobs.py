@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     final_plan,
     rows_of,
+    settings,
     sql_frame,
     tidy_rows,
     write_csv_rows,
@@ -124,7 +125,8 @@ def test_date_filters_on_the_published_view_skip_the_other_months(spark, warehou
             Path(urlparse(file).path).write_text("spoiled for this test")
 
     assert_same_rows(report, expected)
-    assert final_plan(report).count("dynamicpruningexpression(purchase_month_key") >= len(periods)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert final_plan(report).count("dynamicpruningexpression(purchase_month") >= len(periods)
 
 
 def test_history_takes_the_feed_in_any_order_and_reproduces_the_past(spark, warehouse, odd):
