@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, table, words
 from tests.support import assert_same_rows
 from waybill.llm import tokens
-from waybill.llm.packing import BestFit, assemble, pack
+from waybill.llm.packing import BestFit, assemble, deal_into_lanes, pack
 from waybill.llm.queries import packed_pieces
 from waybill.llm.tokens import DEFAULT_TOKENIZER, SegmentEncoder, token_pieces
 
@@ -62,9 +62,10 @@ def test_documents_come_back_from_their_sequences(spark, chance):
     texts += [" ".join(words(chance, chance.randint(1, 40))) for _ in range(200)]
     plain = Tokenizer.from_str(definition())
 
-    packed = pack(token_pieces(documents(spark, texts), length=64), capacity=64, lane_pieces=300)
+    packed = pack(token_pieces(documents(spark, texts), length=64), capacity=64, open_bins=50)
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    assembled = assemble(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert max(map(len, sequences.values())) == 64
     rebuilt = defaultdict(list)
     for row in packed.orderBy("doc_id", "piece").collect():
@@ -79,10 +80,10 @@ def test_odd_pieces_are_placed_and_the_partitioning_changes_nothing(spark, chanc
     rows = [(n, 0, chance.randint(1, 10)) for n in range(300)]
     pieces = table(spark, [*rows, *rows[:5], (None, None, 3), (7, 1, None)], PIECES)
 
-    packed = pack(pieces, capacity=10, open_bins=4, lane_pieces=100)
+    packed = pack(deal_into_lanes(pieces, 100), capacity=10, open_bins=4)
 
     assert packed.count() == 307
-    assert_same_rows(pack(packed.repartition(7), 10, open_bins=4, lane_pieces=100), packed)
+    assert_same_rows(pack(deal_into_lanes(packed.repartition(7), 100), 10, open_bins=4), packed)
     assert pack(token_pieces(documents(spark, []))).count() == 0
     with pytest.raises(ValueError, match="doesn't fit"):
         BestFit(10, 4).place(11)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,48 +64,43 @@ def _lowest_bit(bits: int) -> int:
 
 
 def pack(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_LENGTH,
-    open_bins: int = OPEN_BINS,
-    lane_pieces: int = LANE_PIECES,
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to rows that have a ``length``.
 
-    Pieces are dealt by hash into lanes of about ``lane_pieces``, and each lane streams through a
-    packer of its own. They arrive in rounds of about ``open_bins``, longest first, so that a
-    round's short pieces find the gaps of its long ones still open. The result doesn't depend on
-    the partitioning.
+    Each partition streams through a packer of its own, so no token is shuffled. Pieces go in rounds
+    of ``open_bins``, longest first, and a round's short pieces find the gaps of its long ones open.
 
     Other columns ride along, except earlier ones with the two new names. Every row is placed, also
     repeated rows and null ids. A null length takes no room, and one over ``capacity`` is an error.
     """
-    spark = pieces.sparkSession
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    count = max(stored.count(), 1)
-    lanes = math.ceil(count / lane_pieces)
-    rounds = math.ceil(count / lanes / open_bins)
-    dealt = F.pmod(F.xxhash64("doc_id", "piece"), lanes * rounds)
 
     def place(batches: Batches) -> Batches:
-        current = packer = None
-        for batch in batches:
-            places = []
-            for lane, length in zip(batch["lane"].to_pylist(), batch["length"].to_pylist()):
-                if lane != current:
-                    current, packer = lane, BestFit(capacity, open_bins, first_bin=lane << 32)
-                places.append(packer.place(length or 0))
-            found = (pa.array(part, pa.int64()) for part in zip(*places, strict=True))
-            yield pa.record_batch([batch["row"], *found], names=["row", "sequence_id", "offset"])
-
-    ship_library(spark)
-    arriving = (
-        stored.select(F.struct("*").alias("row"), dealt.alias("round"), "length")
-        .withColumn("lane", F.col("round") % lanes)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "lane")
-        .sortWithinPartitions("lane", "round", F.desc("length"), "row.doc_id", "row.piece")
+        packer = BestFit(capacity, open_bins, first_bin=TaskContext.get().partitionId() << 32)
+        for arrived in _rounds(batches, open_bins):
+            ordered = arrived.sort_by([("length", "descending")])
+            places = zip(*map(packer.place, ordered["length"].to_pylist()), strict=True)
+            found = (pa.array(part, pa.int64()) for part in places)
+            yield from pa.table([ordered["row"], *found], names=schema.names).to_batches()
+
+    ship_library(pieces.sparkSession)
+    rows = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"), F.zeroifnull("length").alias("length")
     )
-    schema = StructType([arriving.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return arriving.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+
+
+def deal_into_lanes(pieces: DataFrame, lane_pieces: int = LANE_PIECES) -> DataFrame:
+    """Shuffle pieces, by a hash of ``doc_id`` and ``piece``, into partitions of ``lane_pieces``.
+
+    Packing these mixes the corpus, is as tight for many small files as for few large ones, and
+    gives the same sequences however the input was partitioned.
+    """
+    stored, dealt = materialize(pieces), F.xxhash64("doc_id", "piece")
+    lanes = max(math.ceil(stored.count() / lane_pieces), 1)
+    laned = stored.repartitionById(lanes, F.pmod(dealt, lanes).cast("int"))
+    return laned.sortWithinPartitions(dealt, "length")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -116,3 +113,15 @@ def assemble(packed: DataFrame) -> DataFrame:
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )
+
+
+def _rounds(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """The rows, ``size`` at a time, whatever batches they come in."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        whole = len(rows) - len(rows) % size
+        yield from (rows.slice(start, size) for start in range(0, whole, size))
+        waiting = rows.slice(whole).to_batches() if whole < len(rows) else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)

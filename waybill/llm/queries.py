@@ -159,4 +159,5 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's pieces in sequences of 2,048 tokens, with a checksum of ids."""
     pieces = tokens.token_pieces(read_table(spark, folder, "documents"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(packing.deal_into_lanes(summed))
