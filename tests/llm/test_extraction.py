@@ -26,7 +26,7 @@ MARKUP = {
     '<article><p>a</p><div class="adSlot">buy</div><form>name</form><p>b</p></article>': "a\nb",
     '<main><p>body</p><div id="comments"><article>a far longer remark</article></div>': "body",
     '<form><div class="has-sidebar"><h1>T</h1><p>body</p></div><nav>m</nav></form>': "T\nbody",
-    '<div><a href="/">home</a> <a href="/b">blog</a></div><p>see <a href="/c">it</a> now': "see it now",
+    '<div><a href=/>home</a> <a href=/b>blog</a></div><p>see <a href=/c>it</a> now': "see it now",
     '<p hidden>no</p><p>yes<span style="display: none">no</span><button>no</button>': "yes",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p><![odd[ x ]]>": "a\nb\nc",
     "<p>&#" + "9" * 5000 + ";": "�",
@@ -47,7 +47,8 @@ def page(article: str, number: int) -> str:
 
 def test_what_a_site_repeats_goes_and_its_articles_stay_whole(spark, chance):
     articles = [" ".join(words(chance, size)) for size in range(1, 13)]
-    rows = [(n, f"https://{'sS'[n % 2]}ite.example:80/{n}", page(it, n)) for n, it in enumerate(articles)]
+    hosts = ["https://site.example", "HTTP://Site.Example:80"]
+    rows = [(n, f"{hosts[n % 2]}/{n}", page(it, n)) for n, it in enumerate(articles)]
     elsewhere = (99, "https://other.example/", "<div class='a'>Tell a friend</div>")
 
     found = extract_main_text(table(spark, [*rows, elsewhere], PAGES))
@@ -56,6 +57,21 @@ def test_what_a_site_repeats_goes_and_its_articles_stay_whole(spark, chance):
     assert_same_rows(found.drop("url"), [*expected, (99, "Tell a friend")])
 
 
+def test_unmarked_adverts_and_comments_go_although_they_differ_on_every_page(spark, chance):
+    def text(size: int) -> str:
+        return " ".join(words(chance, size))
+
+    stories = [(text(3), text(size), text(4)) for size in (2, 60, 70, 80)]
+    pages = [
+        f'<div class="c1">{text(5)}</div><div class="ad3f9" id="p{n}"><div><h1>{title}</h1></div>'
+        f'<section>{first}</section><section>{last}</section></div><div class="c2">{text(20)}</div>'
+        for n, (title, first, last) in enumerate(stories)
+    ]
+    found = extract_main_text(table(spark, [(0, "//site", markup) for markup in pages], PAGES))
+
+    assert_same_rows(found.select("text"), [("\n".join(story),) for story in stories])
+
+
 def test_an_article_that_its_site_repeats_still_stays(spark):
     body = "<article><p>the same story</p><ul><li>its list</li></ul></article>"
     rows = [(n, "http://site.example/", f"<nav>{n % 4}</nav>{body}") for n in range(9)]

@@ -45,13 +45,14 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes such as "has-sidebar" or "tag-cookies" describe their element without naming it.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[0-9]*(?:[A-Z]?[a-z][a-z0-9]*|[A-Z]+[0-9]*)")
+_NUMBERING = re.compile(r"[0-9]+\b")
 # Python refuses to read a number of thousands of digits. Eight are already out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 PAGE_COLUMNS = (
-    "nodes array<struct<path: long, parent: int, role: int, style: long, content: long,"
-    " chars: long, link_chars: long, has_title: boolean>>,"
+    "nodes array<struct<path: long, label: long, parent: int, role: int, style: long,"
+    " content: long, chars: long, link_chars: long, has_title: boolean>>,"
     " blocks array<struct<node: int, text: string>>"
 )
 
@@ -85,6 +86,7 @@ def _hash(*parts: object) -> int:
 @dataclass
 class _Node:
     path: int
+    label: str
     parent: int
     role: Role
     in_article: bool
@@ -95,7 +97,7 @@ class _Node:
 
     def row(self) -> tuple:
         content, chars = _hash(*self.texts) if self.texts else None, sum(map(len, self.texts))
-        place = self.path, self.parent, int(self.role)
+        place = self.path, _hash(self.label), self.parent, int(self.role)
         links = min(self.link_chars, chars)
         return *place, _hash(*self.layout), content, chars, links, "h1" in self.layout
 
@@ -115,7 +117,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.nodes = [_Node(0, -1, Role.PLAIN, False)]
+        self.nodes = [_Node(0, "", -1, Role.PLAIN, False)]
         self.blocks: list[tuple[int, str]] = []
         self._stack = [_Element("", 0, "", False, False)]
         self._open: Counter[str] = Counter()
@@ -133,7 +135,7 @@ class _Reader(HTMLParser):
         words = _naming_words(given) if given and tag not in _HEADINGS else []
         unseen = unseen or tag in _UNSEEN or _is_hidden(given)
         if tag not in _BLOCKS:
-            unseen = unseen or (block != "pre" and not _FURNITURE_WORDS.isdisjoint(words))
+            unseen = unseen or (block != "pre" and _names_furniture(words))
         else:
             block, node = tag, node if unseen else self._add_child(node, tag, words)
         self._stack.append(_Element(tag, node, block, unseen, linked or "href" in given))
@@ -182,14 +184,19 @@ class _Reader(HTMLParser):
         parent.siblings[label] = place = parent.siblings.get(label, 0) + 1
         role = _role(tag, words, parent.in_article)
         in_article = parent.in_article or role >= Role.MAIN
-        self.nodes.append(_Node(_hash(parent.path, label, place), number, role, in_article))
+        self.nodes.append(_Node(_hash(parent.path, label, place), label, number, role, in_article))
         return len(self.nodes) - 1
 
 
 def _naming_words(attributes: dict[str, str]) -> list[str]:
-    """The words of an element's class, id and role. Digits differ by page, so they are left out."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return [word.lower() for word in _LETTERS.findall(_DESCRIPTIVE.sub("", names))]
+    """The words of an element's class, role and id, without the numbers that differ by page."""
+    own_name = _NUMBERING.sub("", attributes.get("id", ""))
+    names = f"{attributes.get('class', '')} {attributes.get('role', '')} {own_name}"
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))]
+
+
+def _names_furniture(words: list[str]) -> bool:
+    return any(word.rstrip("0123456789") in _FURNITURE_WORDS for word in words)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -200,6 +207,6 @@ def _role(tag: str, words: list[str], in_article: bool) -> Role:
     if tag == "main":
         return Role.MAIN
     is_page_header = "header" in (tag, *words) and not in_article
-    if tag in _FURNITURE or is_page_header or not _FURNITURE_WORDS.isdisjoint(words):
+    if tag in _FURNITURE or is_page_header or _names_furniture(words):
         return Role.FURNITURE
     return Role.ARTICLE if tag == "article" else Role.PLAIN

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -17,11 +18,13 @@ class Node(NamedTuple):
     """A container on a page, and what the site's pages show at its place."""
 
     parent: int
+    label: int
     role: int
     chars: int
     link_chars: int
     has_title: bool
     pages: int
+    usual_chars: float
     styles: int
     style_entropy: float
     content_entropy: float
@@ -41,12 +44,15 @@ def kept_nodes(nodes: Sequence[Node], threshold: float) -> list[int]:
     """
     eligible = _allowed_by_markup(nodes)
     chars = [node.chars * allowed for node, allowed in zip(nodes, eligible, strict=True)]
-    weights = [size * (node.content_importance + _LEAST_WEIGHT) for node, size in zip(nodes, chars)]
+    weights = [
+        node.usual_chars * (node.content_importance + _LEAST_WEIGHT) if size else 0
+        for node, size in zip(nodes, chars, strict=True)
+    ]
     main = weights.index(max(weights))
-    least = threshold * nodes[main].content_importance
+    least, usual = threshold * nodes[main].content_importance, nodes[main].pages / 2
     holds_main = _summed_up(nodes, (number == main for number in range(len(nodes))))
-    in_main = _handed_down(nodes, (number == main for number in range(len(nodes))))
-    spared = [inside and 2 * node.pages <= nodes[main].pages for node, inside in zip(nodes, in_main)]
+    in_main, in_story = _branch(nodes, main), _branch(nodes, _story(nodes, main, least))
+    spared = [inside and node.pages <= usual for node, inside in zip(nodes, in_main, strict=True)]
 
     branches = zip(_composite_importance(nodes, chars), holds_main, spared, strict=True)
     removed = _handed_down(nodes, (value < least and not (a or b) for value, a, b in branches))
@@ -54,11 +60,30 @@ def kept_nodes(nodes: Sequence[Node], threshold: float) -> list[int]:
         number
         for number, node in enumerate(nodes)
         if chars[number]
+        and in_story[number]
         and not removed[number]
         and (node.content_importance >= least or spared[number])
     ]
 
 
+def _story(nodes: Sequence[Node], main: int, least: float) -> int:
+    """The smallest branch with the main text and a title of the page's own; else the whole page.
+
+    A branch with a sibling of the same label may be one section of several, and one inside a
+    marked article is only a part of it. Both are too small.
+    """
+    titles = _summed_up(nodes, (it.has_title and it.content_importance >= least for it in nodes))
+    alike = Counter((node.parent, node.label) for node in nodes)
+    in_article = _handed_down(nodes, (node.role == Role.ARTICLE for node in nodes))
+    number = main
+    while number:
+        parent = nodes[number].parent
+        if titles[number] and alike[parent, nodes[number].label] == 1 and not in_article[parent]:
+            break
+        number = parent
+    return number
+
+
 def _composite_importance(nodes: Sequence[Node], chars: Sequence[int]) -> list[float]:
     """A branch is as important as its average character, and more if its layout varies."""
     sizes = _summed_up(nodes, chars)
@@ -96,6 +121,11 @@ def _allowed_by_markup(nodes: Sequence[Node]) -> list[bool]:
     return [not ruled_out for ruled_out in furniture]
 
 
+def _branch(nodes: Sequence[Node], top: int) -> list[bool]:
+    """Whether each node is ``top`` or lies below it."""
+    return _handed_down(nodes, (number == top for number in range(len(nodes))))
+
+
 def _summed_up(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
     """Each node's value plus those of all nodes below it."""
     totals = list(values)

@@ -28,18 +28,19 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """Per row of ``page_id``, ``url`` and ``html``: the first two, and the article's ``text``.
 
     Branches below ``min_importance`` times that of the main text are removed, and so are those
-    that the markup calls menus, adverts, forms or comments. Character references are decoded,
-    white space in a block becomes one space, and the blocks are joined by line feeds.
+    that the markup calls menus, adverts, forms or comments, or that lie apart from title and main
+    text. Character references are decoded, white space in a block becomes one space, and the blocks
+    are joined by line feeds.
 
     A null page gives an empty text. Pages without a host, or alone on theirs, are judged by markup
     and link density alone. Equal pages count once in the tree, and each gets its row.
     """
     parsed = materialize(parse_pages(pages))
-    layouts = parsed.select("version", "site", "nodes").dropDuplicates(["version"])
+    layouts = parsed.select("version", "site", "nodes").dropDuplicates(["site", "version"])
     visits = layouts.select("version", "site", F.posexplode("nodes").alias("number", "node"))
     visits = visits.select("version", "site", "number", "node.*")
     judged = skew_join(visits, style_tree(visits), ["site", "path"])
-    trees = judged.groupBy("version").agg(
+    trees = judged.groupBy("site", "version").agg(
         F.sort_array(F.collect_list(F.struct("number", *Node._fields))).alias("nodes")
     )
 
@@ -47,17 +48,18 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_STEP):
                 some = batch.slice(start, _PAGES_PER_STEP)
-                yield [some["version"], [flags(tree) for tree in some["nodes"].to_pylist()]]
+                yield [some["site"], some["version"], [*map(flags, some["nodes"].to_pylist())]]
 
     def flags(tree: list[dict]) -> list[bool]:
         nodes = [Node(*map(node.get, Node._fields)) for node in tree]
         kept = set(kept_nodes(nodes, min_importance))
         return [number in kept for number in range(len(nodes))]
 
-    verdicts = materialize(map_batches(trees, prune, "version long, stays array<boolean>"))
+    columns = "site long, version long, stays array<boolean>"
+    verdicts = materialize(map_batches(trees, prune, columns))
     blocks = F.filter("blocks", lambda block: F.col("stays")[block["node"]])
     text = F.array_join(blocks["text"], "\n").alias("text")
-    return lookup_join(parsed, verdicts, "version").select("page_id", "url", text)
+    return lookup_join(parsed, verdicts, ["site", "version"]).select("page_id", "url", text)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -65,18 +67,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = map_texts(pages.select("page_id", "url", "html"), "html", parse_page, PAGE_COLUMNS)
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("nodes"))
-    return parsed.withColumns({"site": site, "version": F.xxhash64(site, "nodes")})
+    return parsed.withColumns({"site": site, "version": F.xxhash64("nodes")})
 
 
 def style_tree(visits: DataFrame) -> DataFrame:
     """Merge the pages' containers into one row per ``site`` and ``path``.
 
-    It has the number of ``pages`` and ``styles``, and the entropies of style and content. They are
-    taken to the base of the number of pages: 0 if all agree, 1 if all differ or there is only one.
+    It has the number of ``pages`` and ``styles``, the usual length of its own text, and the
+    entropies of style and content. Those are taken to the base of the number of pages: 0 if all
+    agree, 1 if all differ or there is only one.
     """
     aspects = F.explode(F.create_map(F.lit("style"), "style", F.lit("content"), "content"))
-    shown = visits.select("site", "path", aspects.alias("aspect", "value")).dropna()
-    variants = shown.groupBy("site", "path", "aspect", "value").count()
+    shown = visits.select("site", "path", "chars", aspects.alias("aspect", "value")).dropna()
+    variants = shown.groupBy("site", "path", "aspect", "value").agg(
+        F.count("*").alias("count"), F.sum("chars").alias("chars")
+    )
+    written = F.sum(F.when(F.col("aspect") == "content", F.col("chars")))
 
     def times(aspect: str) -> Column:
         return F.when(F.col("aspect") == aspect, F.col("count"))
@@ -88,6 +94,7 @@ def style_tree(visits: DataFrame) -> DataFrame:
 
     return variants.groupBy("site", "path").agg(
         F.sum(times("style")).alias("pages"),
+        F.zeroifnull(written / F.sum(times("content"))).alias("usual_chars"),
         F.count(times("style")).alias("styles"),
         entropy("style"),
         entropy("content"),
