@@ -67,7 +67,7 @@ def test_a_block_with_a_core_finds_exactly_the_similar_sets(chance, threshold):
 
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 90, 20_000), (5, 80, 2500)])
-def test_groups_and_links_equal_those_of_all_pairs(spark, chance, monkeypatch, width, percent, block):
+def test_the_groups_are_those_of_all_pairs(spark, chance, monkeypatch, width, percent, block):
     monkeypatch.setattr(census, "CHUNK_SHINGLES", 3000)
     monkeypatch.setattr(census, "RANGE_TEXT_BYTES", 20_000)
 
@@ -95,7 +95,8 @@ def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, chan
     dealt = []
     monkeypatch.setattr(join, "searches", lambda *given: dealt.append(searches(*given)) or dealt[0])
     original = words(chance, 200)
-    texts = [" ".join([*original[: n % 200], str(n), *original[n % 200 + 1 :]]) for n in range(3000)]
+    places = enumerate([*range(200)] * 15)
+    texts = [" ".join([*original[:at], str(n), *original[at + 1 :]]) for n, at in places]
 
     found = jaccard_groups(documents(spark, texts), 3, 0.9, block_shingles=20_000)
 

@@ -24,7 +24,8 @@ def test_a_rare_language_is_learned_and_odd_texts_have_an_answer(spark, chance):
 
     langs = ["common"] * 400 + ["close"] * 100 + ["rare"] * 6
     rows = [(n, lang, text(lang)) for n, lang in enumerate(langs)]
-    rows += [rows[0], (600, None, "abc"), (601, "close", None), (602, "mute", "42"), (None, "x", "x")]
+    rows += [rows[0], (600, None, "abc"), (601, "close", None)]
+    rows += [(602, "mute", "42"), (None, "x", "x")]
     model = train_language_model(table(spark, rows, LABELLED), max_rows=90)
     mostly_close = f"{text('common', 2000)} {text('close', 200_000)}"
     docs = documents(spark, [*map(text, ALPHABETS), mostly_close, None, "", "1 + 2 = ³"])

@@ -19,7 +19,7 @@ def shingles(text: str) -> set[tuple[str, str]]:
 
 def test_every_notice_is_found_at_any_offset_and_told_from_its_relatives(spark, chance, stored):
     planted = [(name, text, at) for name in NOTICES for text in NOTICES[name] for at in range(4)]
-    texts = [" ".join([*words(chance, at), text, *words(chance, at // 2)]) for _, text, at in planted]
+    texts = [" ".join([*words(chance, at), it, *words(chance, at // 2)]) for _, it, at in planted]
 
     found = find_licenses(documents(spark, texts))
 
@@ -53,8 +53,8 @@ def test_odd_rows(spark, chance):
     two = "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."
     scattered = "released under x x x x x x under the x x x x x x the MIT x x x x x x MIT license"
     long = " ".join([*words(chance, 100_000), "All rights reserved"])
-    rows = [(0, None), (1, ""), (2, "all"), (None, two), (3, two), (3, two), (4, scattered), (5, long)]
-    docs = table(spark, rows, "doc_id long, text string")
+    rows = [(0, None), (1, ""), (2, "all"), (None, two), (3, two), (3, two)]
+    docs = table(spark, [*rows, (4, scattered), (5, long)], "doc_id long, text string")
 
     found = find_licenses(docs).select("doc_id", "license", "start_word")
 

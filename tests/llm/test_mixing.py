@@ -43,8 +43,8 @@ def test_the_excess_of_capped_sources_is_shared_again(spark):
 
 
 def test_documents_are_repeated_with_all_their_columns(spark):
-    rows = [(0, "a", "one two"), (0, "a", "one two"), (1, "unweighted", "w " * 4), (2, "void", None)]
-    docs = table(spark, [*rows, (None, "void", "")], DOCS)
+    rows = [(0, "a", "one two"), (0, "a", "one two"), (1, "unweighted", "w " * 4)]
+    docs = table(spark, [*rows, (2, "void", None), (None, "void", "")], DOCS)
     weights = table(spark, [("a", 1.0), ("void", 1.0)], "source string, weight double")
 
     taken = take_copies(docs, mix(word_sizes(docs), weights))

@@ -39,7 +39,8 @@ def test_probing_retrieves_exactly_the_codes_within_any_radius(substrings, bits)
 
 def test_the_learned_rotation_keeps_angles_and_quantizes_better_than_chance():
     random = np.random.default_rng(2)
-    points = directions(random.normal(size=(6, 16)).repeat(50, 0) + random.normal(0, 0.2, (300, 16)))
+    centres = random.normal(size=(6, 16)).repeat(50, 0)
+    points = directions(centres + random.normal(0, 0.2, (300, 16)))
 
     rotation = Coder.learn(points, substrings=2, substring_bits=8).rotation
 

@@ -115,10 +115,11 @@ def _windows(texts: DataFrame, width: int, stride: int) -> DataFrame:
     def cut(words: Column) -> Column:
         shingles = F.size(words) - 1
         starts = indices(F.least(shingles, F.greatest(shingles - width + stride, F.lit(1))), stride)
-        return F.transform(
-            starts,
-            lambda at: F.struct(at.alias("start"), F.slice(words, at + 1, width + 1).alias("words")),
-        )
+
+        def window(at: Column) -> Column:
+            return F.struct(at.alias("start"), F.slice(words, at + 1, width + 1).alias("words"))
+
+        return F.transform(starts, window)
 
     def shingle(place: int) -> Column:
         first, second = F.get("words", place), F.get("words", place + 1)

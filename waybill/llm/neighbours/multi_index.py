@@ -34,7 +34,8 @@ class Coder:
         bits, dimension = substrings * substring_bits, sample.shape[1]
         points, random, rotations = directions(sample), np.random.default_rng(0), []
         for start in range(0, bits, dimension):
-            rotation = np.linalg.qr(random.normal(size=(dimension, min(dimension, bits - start))))[0]
+            axes = min(dimension, bits - start)
+            rotation = np.linalg.qr(random.normal(size=(dimension, axes)))[0]
             for _ in range(_ROTATION_STEPS):
                 # The last term holds in place the axes on which the sample has no say.
                 pull = points.T @ np.sign(points @ rotation) + rotation

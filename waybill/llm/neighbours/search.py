@@ -91,7 +91,8 @@ def nearest_neighbours(
         placed(asked, each_of(shards), one_of(blocks), True)
     )
     search = partial(_search, coder=index.coder, k=k, confidence=confidence)
-    found = map_groups(cells, ["shard", "block"], search, "query_id long, vec_id long, score double")
+    columns = "query_id long, vec_id long, score double"
+    found = map_groups(cells, ["shard", "block"], search, columns)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -109,7 +109,7 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> Da
     column = spare_name(docs, "gaps")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    spans = findings.select("doc_id", "start", "end", covered.alias("covered"))
+    spans = findings.select("doc_id", "start", "end").dropna().withColumn("covered", covered)
     opens_mask = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
     tail = F.struct(F.max("end").alias("start"), F.lit(2**31 - 1).cast("long").alias("end"))
