@@ -58,7 +58,8 @@ def test_a_prefix_has_its_mean_point_and_separately_greatest_names(spark, market
 
 def test_order_summary_counts_each_review_once(spark, market):
     first = star_schema.order_summary(spark, market()).where("order_id = 'o1'")
-    assert rows_of(first) == [("o1", "u1", datetime(2018, 3, 1), 3, 1, 36, 1, 10, 11, 2, 1, 2, 1, 3)]
+    bought = datetime(2018, 3, 1)
+    assert rows_of(first) == [("o1", "u1", bought, 3, 1, 36, 1, 10, 11, 2, 1, 2, 1, 3)]
 
 
 def test_a_seller_with_two_states_is_on_two_routes_and_null_is_a_state(spark, market):
@@ -130,7 +131,8 @@ def test_a_constant_column_has_no_correlation(table):
         *(("c", Decimal(8), days, score) for days, score in [(1, 5), (2, 3), (3, 4), (4, None)]),
     )
     found = sentiment.delivery_correlation(with_tally(items), OVERALL)
-    assert_same_rows(found, [("volume_delivery", "all", 4, None), ("delivery_score", "all", 3, -0.5)])
+    expected = [("volume_delivery", "all", 4, None), ("delivery_score", "all", 3, -0.5)]
+    assert_same_rows(found, expected)
 
 
 def test_phases_add_up_and_a_mean_on_its_target_misses_it(table):

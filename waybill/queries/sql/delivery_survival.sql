@@ -17,7 +17,7 @@ SELECT scope, customer_state, wait_days, at_risk, arrived, waited - arrived AS s
     1 - product(1 - arrived / at_risk) OVER (PARTITION BY scope, customer_state ORDER BY wait_days)
         AS delivered_share
 FROM (
-    SELECT *, (sum(waited) OVER (PARTITION BY scope, customer_state ORDER BY wait_days DESC))::BIGINT
-        AS at_risk
+    SELECT *, (sum(waited) OVER longer)::BIGINT AS at_risk
     FROM counts
+    WINDOW longer AS (PARTITION BY scope, customer_state ORDER BY wait_days DESC)
 )
