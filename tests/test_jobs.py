@@ -117,16 +117,17 @@ def test_date_filters_on_the_published_view_skip_the_other_months(spark, warehou
         "quarter": "year = 2018 AND quarter = 'Q1'",
     }
     expected = rows_of(publish.period_report(warehouse, periods))
-    report = publish.period_report(warehouse, periods)
+    reports = [publish.period_report(warehouse, {name: it}) for name, it in periods.items()]
 
     # Reading any other month would now fail.
     for file in fact.inputFiles():
-        if not re.search("purchase_month_key=20180[123]", file):
+        if re.search("purchase_month_key=(?!20180[123])", file):
             Path(urlparse(file).path).write_text("spoiled for this test")
 
-    assert_same_rows(report, expected)
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        assert final_plan(report).count("dynamicpruningexpression(purchase_month") >= len(periods)
+        for report in reports:
+            assert re.search(r"purchase_month_key#\d+ (= 201801|IN dynamic)", final_plan(report))
+    assert_same_rows([row for report in reports for row in rows_of(report)], expected)
 
 
 def test_history_takes_the_feed_in_any_order_and_reproduces_the_past(spark, warehouse, odd):

@@ -39,12 +39,12 @@ PAGE_VIEWS = (EXECUTIVE_OVERVIEW, BOTTLENECK_ANALYSIS, RATED_ITEMS)
 def look_up(rows: DataFrame, lookups: Iterable[Lookup], read: Reader) -> DataFrame:
     """Join some of a view's tables to the rows. Every match counts, and nulls never match."""
     for lookup in lookups:
-        table = read(lookup.table).withColumnRenamed(lookup.table_column, lookup.fact_column)
+        table, keys = read(lookup.table), [lookup.fact_column]
         if lookup.tallied:
             table = tally_by_order(table)
-        keys = [lookup.fact_column]
         if lookup.month and MONTH_KEY in rows.columns:
             table, keys = table.withColumn(MONTH_KEY, F.expr(lookup.month)), [*keys, MONTH_KEY]
+        table = table.withColumnRenamed(lookup.table_column, lookup.fact_column)
         rows = skew_join(rows, table, keys, "left" if lookup.optional else "inner")
     return rows
 
