@@ -21,10 +21,12 @@ def test_one_insult_shows_anywhere_in_a_text_and_lookalikes_do_not(spark, chance
 
     marks = [int(n % 6 == 0) for n in range(360)]
     texts = [text(chance.randint(5, 200), *chance.sample(INSULTS, toxic)) for toxic in marks]
-    labels = [*enumerate(marks), (0, 1), (1, None), (None, 1), (999, 1), (360, 0)]
+    bystanders = " ".join(words(chance, 80))
+    texts, marks = texts + [f"{bystanders} zog {n}" for n in range(40)], marks + [1] * 40
+    labels = [*enumerate(marks), (0, 1), (1, None), (None, 1), (999, 1), (400, 0)]
     model = train_toxicity_model(documents(spark, [*texts, None]), table(spark, labels, LABELS))
     toxic = [text(30, "Zog!"), text(100_000, "blorple"), "snarfwit"]
-    clean = [text(30, "zoge"), text(100_000), " ".join(words(chance, 500)), None, "", "?!"]
+    clean = [text(30, "zoge"), text(100_000), bystanders, None, "", "?!"]
 
     found = score_toxicity(documents(spark, toxic + clean), model).orderBy("doc_id").collect()
 

@@ -20,9 +20,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.jaccard.shingles import shingle_set
 from waybill.llm.sampling import bounded_sample
 from waybill.llm.tasks import Batches, map_batches, map_texts, text_slices
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, small_table
 
 MAX_TRAINING_ROWS = 30_000
 TOXIC_WINDOWS = 4096
@@ -38,6 +39,7 @@ _PADDING = bytes(24)
 _SEAL_BYTES = 6
 _REMEMBERED_WINDOWS = 500_000
 _CALIBRATION_FOLDS = 3
+_SKETCH_WORDS, _SKETCH_SIZE = 4, 16
 
 
 @dataclass(frozen=True)
@@ -82,14 +84,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents whose ``labels.toxic`` is 0 or 1.
 
-    The threshold and the probabilities are calibrated on a third of them, under dictionaries that
-    never saw that third. The final dictionaries are then trained on all. A document with both
-    labels is toxic, and null labels and ids are ignored. Without toxic examples nothing is toxic.
+    Copies and near copies count once. The threshold and the probabilities are calibrated on a third
+    of the rest, under dictionaries that never saw it; the final ones are trained on all. A document
+    with both labels is toxic, and null labels and ids are ignored. Without toxic examples nothing
+    is toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic")))
-    chosen = F.broadcast(bounded_sample(known, "doc_id", max_rows))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text")
+    drawn = texts.join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
+    sample = texts.join(F.broadcast(_originals(drawn)), "doc_id")
     sample = sample.withColumn("set_aside", F.pmod(F.hash("doc_id"), _CALIBRATION_FOLDS) == 0)
 
     holders = materialize(_window_holders(sample))
@@ -160,6 +164,24 @@ def _sealed(window: str) -> bytes:
     return b" " + data + xxhash.xxh3_64_digest(data)[:_SEAL_BYTES]
 
 
+def _originals(sample: DataFrame) -> DataFrame:
+    """The ids and labels, without documents whose least shingles their class has mostly shown.
+
+    Every word of a toxic document with many copies would otherwise look toxic.
+    """
+
+    def sketch(text: str | None) -> list[np.ndarray]:
+        return [shingle_set((text or "").encode(), _SKETCH_WORDS)[:_SKETCH_SIZE].view(np.int64)]
+
+    sketched = map_texts(sample, "text", sketch, "sketch array<long>").groupBy("doc_id", "toxic")
+    seen, originals = {False: set(), True: set()}, []
+    for doc_id, toxic, least in sorted(sketched.agg(F.max("sketch")).collect()):
+        if 2 * len(seen[toxic].intersection(least)) < len(least):
+            originals.append((doc_id, toxic))
+        seen[toxic].update(least)
+    return small_table(sample.sparkSession, originals, sample.drop("text").schema.toDDL())
+
+
 def _window_holders(sample: DataFrame) -> DataFrame:
     """Per ``set_aside`` and ``window``, how many ``toxic`` and ``ordinary`` documents hold it."""
 
