@@ -91,6 +91,21 @@ def test_the_groups_are_those_of_all_pairs(spark, chance, monkeypatch, width, pe
     assert_same_rows(found, compared(texts, width, percent))
 
 
+@pytest.mark.parametrize("fan_out", [100, 3], ids=["direct", "two_levels_of_relays"])
+def test_the_census_counts_each_list_exactly(spark, monkeypatch, fan_out):
+    for name, value in {"CHUNK_SHINGLES": 9, "RANGE_TEXT_BYTES": 10**5}.items():
+        monkeypatch.setattr(census, name, value)
+    monkeypatch.setattr(census, "MAX_FAN_OUT", fan_out)
+    # Word n stands in n texts, and the blanks make the corpus fill about twenty ranges.
+    holders = [n for n in range(2, 21) for _ in range(n)]
+    texts = documents(spark, [f"everywhere w{n}".ljust(10_000) for n in holders])
+
+    found = census.profile_documents(texts.selectExpr("doc_id", "binary(text)"), 1, Fraction(1, 2))
+
+    expected = [(doc_id, [n, len(holders)]) for doc_id, n in enumerate(holders)]
+    assert_same_rows(found.select("doc_id", "short_lengths"), expected)
+
+
 def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, chance, monkeypatch):
     dealt = []
     monkeypatch.setattr(join, "searches", lambda *given: dealt.append(searches(*given)) or dealt[0])

@@ -3,19 +3,23 @@
 A row per shingle would shuffle several times the corpus, and a common shingle would flood one task.
 So documents are taken in chunks. Each chunk asks once about each of its distinct shingles, in one
 compressed message per range of hashes, and the task of that range answers with the totals.
+
+With very many ranges those messages would be tiny. They then go through relays, each of which
+merges what some chunks ask about a wider range, asks on, and hands the answers back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,14 +30,26 @@ from waybill.llm.tasks import Batches, map_batches, map_groups, text_slices
 
 CHUNK_SHINGLES = 2**20
 RANGE_TEXT_BYTES = 12 * 2**20
+# A chunk or relay writes to at most this many ranges. One level of relays then serves 200 TB.
+MAX_FAN_OUT = 4096
 
 _CHUNK_DOCUMENTS = 2**16
-# A message with a negative address is its chunk's roster, which travels on without an answer.
-_MESSAGE = "address long, chunk long, arrays array<binary>"
+_MESSAGE = "address string, kind int, sender string, arrays array<binary>"
 _PROFILE = (
     "doc_id long, n_shingles long, fingerprint binary,"
     " short_places array<int>, short_lengths array<long>, anchor_place int"
 )
+# Whoever asks also sends itself a roster, which says whose shingles the answers will be about.
+_ROSTER, _QUESTION, _ANSWER = range(3)
+
+
+class _Message(NamedTuple):
+    """An address is ``level range share``. Chunks are at level 0."""
+
+    address: str
+    kind: int
+    sender: str
+    arrays: list[bytes]
 
 
 def profile_documents(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -44,34 +60,57 @@ def profile_documents(texts: DataFrame, width: int, threshold: Fraction) -> Data
     the sorted set, of those among them that another row holds too, and ``short_lengths`` their
     lists' lengths. ``anchor_place`` is a shingle that near copies very likely choose as well.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # Shorter hashes merge the odd pair of lists. That keeps the order consistent, which is enough.
-    bits = min(total.bit_length() + 6, 62)
-    range_width = math.ceil(2**bits / math.ceil(total / RANGE_TEXT_BYTES))
-    ask = partial(_ask, width=width, bits=bits, range_width=range_width, limit=CHUNK_SHINGLES)
+    widths = _range_widths(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    begin = partial(_begin, shingle_words=width, widths=widths, limit=CHUNK_SHINGLES)
     # Sorted, so that a task which is run again forms the same chunks.
-    questions = map_batches(texts.sortWithinPartitions("doc_id", "text"), ask, _MESSAGE)
-    answers = map_groups(questions, ["address"], _answer, _MESSAGE)
-    return map_groups(answers, ["chunk"], partial(_profile, threshold=threshold), _PROFILE)
+    messages = map_batches(texts.sortWithinPartitions("doc_id", "text"), begin, _MESSAGE)
+    for _ in range(2 * len(widths) - 3):
+        messages = map_groups(messages, ["address"], partial(_handle, widths=widths), _MESSAGE)
+    return map_groups(messages, ["address"], partial(_profile, threshold=threshold), _PROFILE)
+
+
+def _range_widths(text_bytes: int) -> list[int]:
+    """The width of a range of hashes at each level, beginning with all hashes at level 0."""
+    # Shorter hashes merge the odd pair of lists. That keeps the order consistent, which is enough.
+    hashes = 2 ** min(text_bytes.bit_length() + 6, 62)
+    ranges = math.ceil(text_bytes / RANGE_TEXT_BYTES)
+    levels = max(math.ceil(math.log(ranges, MAX_FAN_OUT)), 1)
+    fan_out, narrowest = math.ceil(ranges ** (1 / levels)), -(-hashes // ranges)
+    return [hashes, *(narrowest * fan_out**power for power in reversed(range(levels)))]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that small ones take few bits."""
-    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress the byte planes that the integers use, so that small ones take few bits."""
+    words = numbers.astype("<i8", copy=False).view("<u8")
+    used = max(-(-int(words.max(initial=0)).bit_length() // 8), 1)
+    planes = words.view(np.uint8).reshape(-1, 8).T[:used]
+    return bytes([used]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    words = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        words[:, place] = plane
+    return words.view("<i8").ravel()
+
+
+def _parts(address: str) -> list[int]:
+    return [int(part) for part in address.split()]
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.frombuffer(planes.reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+def _read(group: pa.Table) -> list[_Message]:
+    """An address's messages: its roster first, and answers in the order of their ranges."""
+    messages = (_Message(**row) for row in group.to_pylist())
+    return sorted(messages, key=lambda message: (message.kind, _parts(message.sender)))
 
 
-def _chunks(batches: Batches, width: int, limit: int) -> Iterator[tuple[list, list]]:
+def _chunks(batches: Batches, shingle_words: int, limit: int) -> Iterator[tuple[list, list]]:
     ids, sets, held = [], [], 0
     for batch in text_slices(batches, "text"):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             ids.append(doc_id)
-            sets.append(shingle_set(text, width))
+            sets.append(shingle_set(text, shingle_words))
             held += len(sets[-1])
             if held >= limit or len(ids) == _CHUNK_DOCUMENTS:
                 yield ids, sets
@@ -80,50 +119,75 @@ def _chunks(batches: Batches, width: int, limit: int) -> Iterator[tuple[list, li
         yield ids, sets
 
 
-def _ask(batches: Batches, width: int, bits: int, range_width: int, limit: int) -> Iterator[tuple]:
+def _begin(batches: Batches, shingle_words: int, widths: list[int], limit: int) -> Iterator[list]:
     first_chunk = TaskContext.get().partitionId() << 32
-    for chunk, (ids, sets) in enumerate(_chunks(batches, width, limit), first_chunk):
-        shingles = (np.concatenate(sets) >> np.uint64(64 - bits)).astype(np.int64)
-        holders = np.arange(len(ids), dtype=np.uint16).repeat([len(it) for it in sets])
-        distinct, counts = np.unique(shingles, return_counts=True)
-        counts = counts.astype(np.uint32)
-        roster = [
-            _pack(np.array(ids, np.int64)),
-            b"".join(map(fingerprint, sets)),
-            _pack(holders[shingles.argsort()]),
-            _pack(counts),
-        ]
-        ranges = distinct // range_width
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        questions = [
-            [_pack(np.diff(distinct[start:end], prepend=0)), _pack(counts[start:end])]
-            for start, end in pairwise([*starts, len(distinct)])
-        ]
-        yield [~chunk, *ranges[starts].tolist()], [chunk] * (len(starts) + 1), [roster, *questions]
-
-
-def _answer(messages: pa.Table) -> list:
-    if messages["address"][0].as_py() < 0:
-        return messages.columns
-    questions = messages["arrays"].to_pylist()
-    asked = [_unpack(steps, np.int64).cumsum() for steps, _ in questions]
-    counts = np.concatenate([_unpack(counts, np.uint32) for _, counts in questions])
-    lists = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    lengths = np.bincount(lists, counts).astype(np.int64)[lists]
-    bounds = pairwise(np.cumsum([0, *map(len, asked)]))
-    return [messages["address"], messages["chunk"], [[_pack(lengths[a:b])] for a, b in bounds]]
-
-
-def _profile(messages: pa.Table, threshold: Fraction) -> list[tuple]:
-    roster, *answers = messages["arrays"].take(pc.sort_indices(messages["address"])).to_pylist()
-    ids, fingerprints = _unpack(roster[0], np.int64), roster[1]
-    holders, counts = _unpack(roster[2], np.uint16), _unpack(roster[3], np.uint32)
-    totals = np.concatenate([np.empty(0, np.int64), *(_unpack(it, np.int64) for (it,) in answers)])
-    by_document = totals.repeat(counts)[holders.argsort(kind="stable")]
-    ends = np.bincount(holders, minlength=len(ids)).cumsum()
+    unused_bits = np.uint64(65 - widths[0].bit_length())
+    for chunk, (ids, sets) in enumerate(_chunks(batches, shingle_words, limit), first_chunk):
+        documents = [_pack(np.array(ids)), b"".join(map(fingerprint, sets))]
+        shortened = [(shingles >> unused_bits).view(np.int64) for shingles in sets]
+        yield list(zip(*_ask(f"0 0 {chunk}", shortened, None, documents, widths), strict=True))
+
+
+def _ask(
+    asker: str,
+    sets: Sequence[np.ndarray],
+    counts: np.ndarray | None,
+    notes: list[bytes],
+    widths: list[int],
+) -> Iterator[_Message]:
+    """Merge sorted sets, whose members stand for ``counts`` documents, and ask the next level."""
+    shingles = np.concatenate(sets)
+    order = shingles.argsort()
+    firsts = np.flatnonzero(np.diff(shingles[order], prepend=-1))
+    distinct, repeats = shingles[order[firsts]], np.diff(firsts, append=len(order))
+    totals = repeats if counts is None else np.add.reduceat(counts[order], firsts)
+    holders = np.arange(len(sets)).repeat([len(it) for it in sets])[order]
+    yield _Message(asker, _ROSTER, asker, [_pack(holders), _pack(repeats), *notes])
+
+    level = _parts(asker)[0] + 1
+    share = xxhash.xxh3_64_intdigest(asker) % (widths[level] // widths[-1])
+    ranges = distinct // widths[level]
+    for start, end in pairwise([*np.flatnonzero(np.diff(ranges, prepend=-1)), len(ranges)]):
+        arrays = [_pack(np.diff(distinct[start:end], prepend=0)), _pack(totals[start:end])]
+        yield _Message(f"{level} {ranges[start]} {share}", _QUESTION, asker, arrays)
+
+
+def _hand_back(roster: _Message, answers: Sequence[_Message], sets: int) -> list[np.ndarray]:
+    """For each set that ``_ask`` merged, the lengths of its shingles' lists."""
+    holders, repeats = map(_unpack, roster.arrays[:2])
+    totals = np.concatenate([repeats[:0], *(_unpack(answer.arrays[0]) for answer in answers)])
+    in_order = holders.astype(np.min_scalar_type(sets)).argsort(kind="stable")
+    ends = np.bincount(holders, minlength=sets).cumsum()
+    return np.split(totals.repeat(repeats)[in_order], ends[:-1])
+
+
+def _handle(group: pa.Table, widths: list[int]) -> list[tuple]:
+    """One hop for one address: ask on, answer, or keep the roster until its answers have come."""
+    first, *others = messages = _read(group)
+    if first.kind == _QUESTION:
+        askers = [message.sender for message in messages]
+        sets = [_unpack(message.arrays[0]).cumsum() for message in messages]
+        counts = np.concatenate([_unpack(message.arrays[1]) for message in messages])
+        if _parts(first.address)[0] < len(widths) - 1:
+            notes = [",".join(askers).encode()]
+            return list(zip(*_ask(first.address, sets, counts, notes, widths), strict=True))
+        lists = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        lengths = np.split(np.bincount(lists, counts)[lists], np.cumsum([*map(len, sets)])[:-1])
+    elif others:
+        askers = first.arrays[2].decode().split(",")
+        lengths = _hand_back(first, others, len(askers))
+    else:
+        return list(zip(first))
+    replies = zip(askers, lengths, strict=True)
+    return list(zip(*(_Message(to, _ANSWER, first.address, [_pack(it)]) for to, it in replies)))
+
+
+def _profile(group: pa.Table, threshold: Fraction) -> list[tuple]:
+    roster, *answers = _read(group)
+    ids, fingerprints = _unpack(roster.arrays[2]), roster.arrays[3]
     rows = [
-        (doc_id, len(lengths), fingerprints[16 * at : 16 * at + 16], *_rarest(lengths, threshold))
-        for at, (doc_id, lengths) in enumerate(zip(ids, np.split(by_document, ends[:-1])))
+        (ids[at], len(lengths), fingerprints[16 * at : 16 * at + 16], *_rarest(lengths, threshold))
+        for at, lengths in enumerate(_hand_back(roster, answers, len(ids)))
     ]
     return list(zip(*rows, strict=True))
 
