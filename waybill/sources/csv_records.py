@@ -1,6 +1,6 @@
 """Cutting CSV files into records across many tasks, although quoted fields hold line breaks.
 
-Files are read as lines, in blocks at fixed byte offsets. A survey of the files that have several
+Files are read as lines, in blocks at fixed byte offsets. A first pass over files with several
 blocks tells which blocks begin inside a quoted field. Each task then puts its own records together
 where they lie, and only the few that straddle two blocks are shuffled.
 """
@@ -45,7 +45,7 @@ def read_records(
     ship_library(spark)
     long_pieces = [piece for piece in pieces if piece.size > block_bytes]
     long_lines = _lines(spark, long_pieces, block_bytes) if long_pieces else None
-    origins = _survey(long_lines) if long_pieces else {}
+    origins = _find_origins(long_lines) if long_pieces else {}
     cut = partial(_cut, origins=origins, header=header.removesuffix("\r").encode())
     schema = "file long, origin long, block long, record binary"
 
@@ -106,7 +106,7 @@ def _describe(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _survey(lines: DataFrame) -> Origins:
+def _find_origins(lines: DataFrame) -> Origins:
     """Chain the blocks of each file. This collects one row per task."""
     schema = "file long, block long, ends array<boolean>, unbroken long"
     origins, described = {}, sorted(lines.mapInArrow(_describe, schema).collect())
