@@ -132,7 +132,7 @@ def test_repeated_rows_null_ids_and_no_rows(spark, chance):
     assert jaccard_groups(docs.limit(0)).count() == 0
 
 
-def test_a_long_path_takes_few_rounds(spark, stored):
+def test_a_long_path_takes_few_steps(spark, stored):
     edges = [(n, n + 1) for n in range(64)] + [(100, 99), (99, 100), (7, 7)]
 
     found = connected_components(small_table(spark, edges, "a long, b long"))

@@ -12,7 +12,7 @@ from waybill.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges in two columns, each ``node`` and its ``root``, the least node that it reaches.
 
-    Roots themselves have no row. The rounds grow with the logarithm of a component's size, and
+    Roots themselves have no row. The steps grow with the logarithm of a component's size, and
     each is stored. No task gathers a node's neighbours, however many there are.
     """
     ends = edges.toDF("a", "b").where("a != b")
