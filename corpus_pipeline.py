@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import language, mixing, packing, secrets, tokens
+from waybill.llm import language, mixing, packing, secrets
 from waybill.llm.columns import is_held_out
 from waybill.llm.jaccard.join import jaccard_groups, keep_one_per_group
 from waybill.llm.queries import read_table
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, with its token ids, a place in a training sequence."""
-    return packing.pack(tokens.token_pieces(docs))
+    return packing.pack_documents(docs)
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, table, words
 from tests.support import assert_same_rows
 from waybill.llm import tokens
-from waybill.llm.packing import BestFit, assemble, deal_into_lanes, pack
+from waybill.llm.packing import BestFit, assemble, deal_into_lanes, pack, pack_documents
 from waybill.llm.queries import packed_pieces
 from waybill.llm.tokens import DEFAULT_TOKENIZER, SegmentEncoder, token_pieces
 
@@ -62,7 +62,7 @@ def test_documents_come_back_from_their_sequences(spark, chance):
     texts += [" ".join(words(chance, chance.randint(1, 40))) for _ in range(200)]
     plain = Tokenizer.from_str(definition())
 
-    packed = pack(token_pieces(documents(spark, texts), length=64), capacity=64, open_bins=50)
+    packed = pack_documents(documents(spark, texts), capacity=64, open_bins=50)
 
     assembled = assemble(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}

@@ -5,21 +5,25 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.llm.tasks import Batches
-from waybill.llm.tokens import SEQUENCE_LENGTH
+from waybill.llm.tasks import Batches, arrow_schema, map_batches
+from waybill.llm.tokens import PIECE_COLUMNS, SEQUENCE_LENGTH, binary_texts, piece_cutter
 from waybill.sources.scratch import materialize
 from waybill.sources.shipping import ship_library
 
 OPEN_BINS = 8192
 LANE_PIECES = 65_536
 
+_PLACE_COLUMNS = "sequence_id long, offset long"
+
 
 class BestFit:
     """Puts each piece into the open bin that it fills best, with at most ``open_bins`` open.
@@ -74,21 +78,30 @@ def pack(
     Other columns ride along, except earlier ones with the two new names. Every row is placed, also
     repeated rows and null ids. A null length takes no room, and one over ``capacity`` is an error.
     """
-
-    def place(batches: Batches) -> Batches:
-        packer = BestFit(capacity, open_bins, first_bin=TaskContext.get().partitionId() << 32)
-        for arrived in _rounds(batches, open_bins):
-            ordered = arrived.sort_by([("length", "descending")])
-            places = zip(*map(packer.place, ordered["length"].to_pylist()), strict=True)
-            found = (pa.array(part, pa.int64()) for part in places)
-            yield from pa.table([ordered["row"], *found], names=schema.names).to_batches()
-
     ship_library(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.zeroifnull("length").alias("length")
     )
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    schema = StructType([*rows.schema, *StructType.fromDDL(_PLACE_COLUMNS)])
+    placed = rows.mapInArrow(partial(_place, capacity=capacity, open_bins=open_bins), schema)
+    return placed.select("row.*", "sequence_id", "offset")
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = SEQUENCE_LENGTH,
+    open_bins: int = OPEN_BINS,
+    separator: int = 0,
+) -> DataFrame:
+    """``pack`` the ``token_pieces`` of documents, with one Python worker per task, not two."""
+    cut, schema = piece_cutter(tokenizer_file, capacity, separator), arrow_schema(PIECE_COLUMNS)
+
+    def cut_and_place(batches: Batches) -> Iterator[list[pa.Array]]:
+        pieces = (pa.record_batch(columns, schema=schema) for columns in cut(batches))
+        return (placed.columns for placed in _place(pieces, capacity, open_bins))
+
+    return map_batches(binary_texts(docs), cut_and_place, f"{PIECE_COLUMNS}, {_PLACE_COLUMNS}")
 
 
 def deal_into_lanes(pieces: DataFrame, lane_pieces: int = LANE_PIECES) -> DataFrame:
@@ -115,6 +128,18 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _place(batches: Batches, capacity: int, open_bins: int) -> Batches:
+    """Add the ``_PLACE_COLUMNS`` to one partition's pieces, which keep their order."""
+    packer = BestFit(capacity, open_bins, first_bin=TaskContext.get().partitionId() << 32)
+    for arrived in _rounds(batches, open_bins):
+        lengths = arrived["length"].to_pylist()
+        sequences, offsets = np.zeros((2, len(lengths)), np.int64)
+        for at in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
+            sequences[at], offsets[at] = packer.place(lengths[at])
+        placed = arrived.append_column("sequence_id", [sequences])
+        yield from placed.append_column("offset", [offsets]).to_batches()
+
+
 def _rounds(batches: Batches, size: int) -> Iterator[pa.Table]:
     """The rows, ``size`` at a time, whatever batches they come in."""
     waiting: list[pa.RecordBatch] = []

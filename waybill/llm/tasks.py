@@ -39,10 +39,14 @@ def map_batches(
     """Run ``work`` on each partition. It yields its results as a sequence of values per column."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(list(made), schema=schema) for made in work(batches)),
-        columns,
-    )
+
+    def apply(batches: Batches) -> Batches:
+        for made in work(batches):
+            yield pa.record_batch(list(made), schema=schema)
+            # Arrow would keep all that it ever used, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, columns)
 
 
 def map_groups(

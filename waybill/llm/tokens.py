@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from waybill.llm.columns import text_or_empty
 from waybill.llm.tasks import Batches, map_batches, text_slices
@@ -21,10 +21,12 @@ from waybill.llm.tasks import Batches, map_batches, text_slices
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker forgets the segments that it has encoded once they and their ids fill this many bytes.
-MEMORY_BYTES = 48 * 2**20
-_SLICE_BYTES = 6 * 2**20
-_SEGMENTS_PER_CALL = 8192
+PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
+
+# Once a worker's segments and their ids fill this many bytes, it forgets the later, rarer half.
+MEMORY_BYTES = 24 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_SEGMENTS_PER_CALL = 4096
 
 
 def token_pieces(
@@ -42,12 +44,24 @@ def token_pieces(
     ``tokenizer_file`` is a file of the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in
     ``$TOKENIZER_DIR``. It is read here and sent along, so executors don't need it.
     """
+    cut = piece_cutter(tokenizer_file, length, separator)
+    return map_batches(binary_texts(docs), cut, PIECE_COLUMNS)
+
+
+def binary_texts(docs: DataFrame) -> DataFrame:
+    """What a ``piece_cutter`` reads."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+
+
+def piece_cutter(
+    tokenizer_file: str | None, length: int, separator: int
+) -> Callable[[Batches], Iterator[list[tuple]]]:
+    """The work of ``token_pieces`` on one partition, which yields the ``PIECE_COLUMNS``."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
 
     def cut(batches: Batches) -> Iterator[list[tuple]]:
-        encoder = _worker_encoder(definition)
-        ending = separator.to_bytes(4, "little")
+        encoder, ending = _worker_encoder(definition), separator.to_bytes(4, "little")
         for batch in text_slices(batches, "text", _SLICE_BYTES):
             pieces = []
             documents = encoder.encode(batch["text"].to_pylist())
@@ -60,8 +74,7 @@ def token_pieces(
                 ]
             yield list(zip(*pieces, strict=True))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return cut
 
 
 class SegmentEncoder:
@@ -75,13 +88,14 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_at_word_ends(json.loads(definition))
-        self._forget()
+        self._cuts_words = _splits_at_word_ends(self._tokenizer)
+        self._known = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without added special tokens."""
-        if self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
+        while self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._known, self._ids = (it[: len(it) // 2] for it in (self._known, self._ids))
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum([0, *map(len, texts)])
         is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
@@ -107,10 +121,6 @@ class SegmentEncoder:
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
             yield pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), flat)
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> SegmentEncoder:
@@ -133,18 +143,18 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
-            for token in definition.get("added_tokens", ())
+            token.lstrip
+            or token.rstrip
+            or token.single_word
+            or _word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
