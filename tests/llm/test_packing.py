@@ -62,7 +62,7 @@ def test_documents_come_back_from_their_sequences(spark, chance):
     texts += [" ".join(words(chance, chance.randint(1, 40))) for _ in range(200)]
     plain = Tokenizer.from_str(definition())
 
-    packed = pack_documents(documents(spark, texts), capacity=64, open_bins=50)
+    packed = pack_documents(documents(spark, texts), capacity=64, open_bins=50).coalesce(1)
 
     assembled = assemble(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,19 +71,22 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``.
 
-    Each partition streams through a packer of its own, so no token is shuffled. Pieces go in rounds
-    of ``open_bins``, longest first, and a round's short pieces find the gaps of its long ones open.
+    Each partition streams through a packer of its own, so no token is shuffled. Pieces go in waves
+    of ``open_bins``, longest first, and a wave's short pieces find the gaps of its long ones open.
 
     Other columns ride along, except earlier ones with the two new names. Every row is placed, also
     repeated rows and null ids. A null length takes no room, and one over ``capacity`` is an error.
     """
+
+    def place(batches: Batches) -> Batches:
+        return _place(*_lane_of(batches), capacity, open_bins)
+
     ship_library(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("row"), F.zeroifnull("length").alias("length")
+        F.struct("*").alias("row"), F.zeroifnull("length").alias("length"), _lane()
     )
     schema = StructType([*rows.schema, *StructType.fromDDL(_PLACE_COLUMNS)])
-    placed = rows.mapInArrow(partial(_place, capacity=capacity, open_bins=open_bins), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    return rows.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def pack_documents(
@@ -98,10 +100,12 @@ def pack_documents(
     cut, schema = piece_cutter(tokenizer_file, capacity, separator), arrow_schema(PIECE_COLUMNS)
 
     def cut_and_place(batches: Batches) -> Iterator[list[pa.Array]]:
-        pieces = (pa.record_batch(columns, schema=schema) for columns in cut(batches))
-        return (placed.columns for placed in _place(pieces, capacity, open_bins))
+        lane, texts = _lane_of(batches)
+        pieces = (pa.record_batch(columns, schema=schema) for columns in cut(texts))
+        return (placed.columns for placed in _place(lane, pieces, capacity, open_bins))
 
-    return map_batches(binary_texts(docs), cut_and_place, f"{PIECE_COLUMNS}, {_PLACE_COLUMNS}")
+    rows = binary_texts(docs).select("*", _lane())
+    return map_batches(rows, cut_and_place, f"{PIECE_COLUMNS}, {_PLACE_COLUMNS}")
 
 
 def deal_into_lanes(pieces: DataFrame, lane_pieces: int = LANE_PIECES) -> DataFrame:
@@ -128,10 +132,21 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(batches: Batches, capacity: int, open_bins: int) -> Batches:
+def _lane() -> Column:
+    """The partition's number. The task's own would repeat if partitions are coalesced later."""
+    return F.spark_partition_id().alias("lane")
+
+
+def _lane_of(batches: Batches) -> tuple[int, Batches]:
+    """A partition's ``_lane``, and still all its batches."""
+    first = next(batches, None)
+    return (0, batches) if first is None else (first["lane"][0].as_py(), chain([first], batches))
+
+
+def _place(lane: int, batches: Batches, capacity: int, open_bins: int) -> Batches:
     """Add the ``_PLACE_COLUMNS`` to one partition's pieces, which keep their order."""
-    packer = BestFit(capacity, open_bins, first_bin=TaskContext.get().partitionId() << 32)
-    for arrived in _rounds(batches, open_bins):
+    packer = BestFit(capacity, open_bins, first_bin=lane << 32)
+    for arrived in _waves(batches, open_bins):
         lengths = arrived["length"].to_pylist()
         sequences, offsets = np.zeros((2, len(lengths)), np.int64)
         for at in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
@@ -140,7 +155,7 @@ def _place(batches: Batches, capacity: int, open_bins: int) -> Batches:
         yield from placed.append_column("offset", [offsets]).to_batches()
 
 
-def _rounds(batches: Batches, size: int) -> Iterator[pa.Table]:
+def _waves(batches: Batches, size: int) -> Iterator[pa.Table]:
     """The rows, ``size`` at a time, whatever batches they come in."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
