@@ -100,10 +100,9 @@ def test_the_census_counts_each_list_exactly(spark, monkeypatch, fan_out):
     holders = [n for n in range(2, 21) for _ in range(n)]
     texts = documents(spark, [f"everywhere w{n}".ljust(10_000) for n in holders])
 
-    found = census.profile_documents(texts.selectExpr("doc_id", "binary(text)"), 1, Fraction(1, 2))
+    found = census.profile_documents(texts.selectExpr("doc_id", "binary(text)"), 1, Fraction(1))
 
-    expected = [(doc_id, [n, len(holders)]) for doc_id, n in enumerate(holders)]
-    assert_same_rows(found.select("doc_id", "short_lengths"), expected)
+    assert_same_rows(found.select("doc_id", "longest_short"), enumerate(holders))
 
 
 def test_a_large_group_of_close_copies_is_linked_without_comparisons(spark, chance, monkeypatch):

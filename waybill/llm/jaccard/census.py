@@ -37,7 +37,7 @@ _CHUNK_DOCUMENTS = 2**16
 _MESSAGE = "address string, kind int, sender string, arrays array<binary>"
 _PROFILE = (
     "doc_id long, n_shingles long, fingerprint binary,"
-    " short_places array<int>, short_lengths array<long>, anchor_place int"
+    " short_mask binary, longest_short long, anchor_place int"
 )
 # Whoever asks also sends itself a roster, which says whose shingles the answers will be about.
 _ROSTER, _QUESTION, _ANSWER = range(3)
@@ -56,9 +56,10 @@ def profile_documents(texts: DataFrame, width: int, threshold: Fraction) -> Data
     """Describe each row of ``doc_id`` and binary ``text`` by its rarest shingles.
 
     Order all shingles by the length of their inverted list. Two similar sets must then meet among
-    the first ``n - ceil(threshold * n) + 1`` shingles of each. ``short_places`` are the places, in
-    the sorted set, of those among them that another row holds too, and ``short_lengths`` their
-    lists' lengths. ``anchor_place`` is a shingle that near copies very likely choose as well.
+    the first ``n - ceil(threshold * n) + 1`` shingles of each. ``short_mask`` has a bit per shingle
+    of the sorted set, which marks those among them that another row holds too, and
+    ``longest_short`` is the length of their longest list. ``anchor_place`` is the place of a
+    shingle that near copies very likely choose as well.
     """
     widths = _range_widths(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
     begin = partial(_begin, shingle_words=width, widths=widths, limit=CHUNK_SHINGLES)
@@ -192,15 +193,17 @@ def _profile(group: pa.Table, threshold: Fraction) -> list[tuple]:
     return list(zip(*rows, strict=True))
 
 
-def _rarest(lengths: np.ndarray, threshold: Fraction) -> tuple[list[int], list[int], int]:
+def _rarest(lengths: np.ndarray, threshold: Fraction) -> tuple[bytes, int, int]:
     """A document's short lists and anchor, from the lengths of its lists in hash order."""
     size = len(lengths)
     short = size - math.ceil(threshold * size) + 1
     if not size or np.count_nonzero(lengths == 1) >= short:
-        return [], [], 0
+        return b"", 0, 0
     order = lengths.argsort(kind="stable")
-    places = order[:short][lengths[order[:short]] > 1]
+    is_short = np.zeros(size, bool)
+    is_short[order[:short]] = True
+    mask = np.packbits(is_short & (lengths > 1)).tobytes()
     # Edits are rarer than the text that a group of copies shares, and stock phrases more common.
     median = lengths[order[size // 2]]
     is_typical = (2 * lengths > median) & (lengths <= 2 * median)
-    return places.tolist(), lengths[places].tolist(), int(is_typical.argmax())
+    return mask, int(lengths[order[short - 1]]), int(is_typical.argmax())

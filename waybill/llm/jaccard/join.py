@@ -11,6 +11,7 @@ A task reports how many links each set has and a spanning forest of them, never
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -24,7 +25,7 @@ from waybill.llm.jaccard.components import connected_components
 from waybill.llm.jaccard.divide_skip import Block
 from waybill.llm.jaccard.families import searches, sure_links, with_rings
 from waybill.llm.jaccard.shingles import fingerprint, shingle_set
-from waybill.llm.tasks import map_groups, map_texts, numpy_rows
+from waybill.llm.tasks import Batches, map_batches, map_groups, numpy_rows, text_slices
 from waybill.operators.joins import lookup_join, skew_join
 from waybill.sources.scratch import materialize
 
@@ -34,6 +35,10 @@ BLOCK_SHINGLES = 500_000
 
 # Counted on top of a set's shingles, so that a block of tiny sets doesn't hold too many.
 _SET_OVERHEAD = 150
+_OPEN_SET = (
+    "set_id long, copies long, shingles array<long>, volume long, short_lists array<long>,"
+    " anchor long"
+)
 
 
 def jaccard_groups(
@@ -58,7 +63,7 @@ def jaccard_groups(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     texts = texts.where("doc_id IS NOT NULL")
 
-    search_keys = ["short_places", "short_lengths", "anchor_place"]
+    search_keys = ["short_mask", "longest_short", "anchor_place"]
     least = F.min(F.struct("fingerprint", "n_shingles", *search_keys)).alias("profile")
     profiles = profile_documents(texts, width, exact).groupBy("doc_id").agg(least)
     profiles = materialize(profiles.select("doc_id", "profile.*"))
@@ -100,26 +105,22 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _open_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Store the shingles of the sets that meet another on a short list."""
-    shared = F.filter("short_places", lambda _, at: F.col("short_lengths")[at] > F.col("copies"))
-    unsettled = sets.withColumns({"short_places": shared, "doc_id": F.col("set_id")})
-    unsettled = materialize(unsettled.where(F.size("short_places") > 0).drop("short_lengths"))
-
-    def shingled(text: bytes | None) -> tuple[np.ndarray, bytes]:
-        shingles = shingle_set(text, width)
-        return shingles.view(np.int64), fingerprint(shingles)
-
-    joined = lookup_join(texts, unsettled, "doc_id")
-    rows = map_texts(joined, "text", shingled, "shingles array<long>, own_fingerprint binary")
-    return materialize(
-        rows.where("own_fingerprint = fingerprint").select(
-            "set_id",
-            "copies",
-            "shingles",
-            (F.size("shingles") + _SET_OVERHEAD).alias("volume"),
-            F.transform("short_places", lambda at: F.col("shingles")[at]).alias("short_lists"),
-            F.col("shingles")[F.col("anchor_place")].alias("anchor"),
-        )
-    )
+    unsettled = sets.where("longest_short > copies").withColumn("doc_id", F.col("set_id"))
+    joined = lookup_join(texts, materialize(unsettled), "doc_id")
+
+    def shingled(row: dict) -> Iterator[tuple]:
+        shingles = shingle_set(row["text"], width).view(np.int64)
+        if fingerprint(shingles) == row["fingerprint"]:
+            short = np.flatnonzero(np.unpackbits(np.frombuffer(row["short_mask"], np.uint8)))
+            anchor, volume = shingles[row["anchor_place"]], len(shingles) + _SET_OVERHEAD
+            yield row["set_id"], row["copies"], shingles, volume, shingles[short], anchor
+
+    def shingle_again(batches: Batches) -> Iterator[list[tuple]]:
+        for batch in text_slices(batches, "text"):
+            if found := [it for row in batch.to_pylist() for it in shingled(row)]:
+                yield list(zip(*found, strict=True))
+
+    return materialize(map_batches(joined, shingle_again, _OPEN_SET))
 
 
 def _search(group: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
