@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from waybill.llm.jaccard.shingles import fingerprint, shingle_set
 from waybill.llm.tasks import Batches, map_batches, map_groups, text_slices
 
-CHUNK_SHINGLES = 2**20
-RANGE_TEXT_BYTES = 12 * 2**20
-# A chunk or relay writes to at most this many ranges. One level of relays then serves 200 TB.
+CHUNK_SHINGLES = 2**19
+RANGE_TEXT_BYTES = 6 * 2**20
+# A chunk or relay writes to at most this many ranges. One level of relays then serves 100 TB.
 MAX_FAN_OUT = 4096
 
 _CHUNK_DOCUMENTS = 2**16

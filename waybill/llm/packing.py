@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.llm.tasks import Batches, arrow_schema, map_batches
+from waybill.llm.tasks import Batches, arrow_schema, map_batches, prepare_workers
 from waybill.llm.tokens import PIECE_COLUMNS, SEQUENCE_LENGTH, binary_texts, piece_cutter
 from waybill.sources.scratch import materialize
-from waybill.sources.shipping import ship_library
 
 OPEN_BINS = 8192
 LANE_PIECES = 65_536
@@ -81,7 +80,7 @@ def pack(
     def place(batches: Batches) -> Batches:
         return _place(*_lane_of(batches), capacity, open_bins)
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.zeroifnull("length").alias("length"), _lane()
     )

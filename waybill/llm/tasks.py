@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,18 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and ask for small batches unless the session has chosen a size.
+
+    By default a batch of long texts takes 64 MB, outside the heap and again in the worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a schema that is written as ``name type, name type``."""
@@ -37,7 +49,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence[Any]]], columns: str
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields its results as a sequence of values per column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def apply(batches: Batches) -> Batches:
@@ -53,7 +65,7 @@ def map_groups(
     rows: DataFrame, by: Sequence[str], work: Callable[[pa.Table], Sequence[Any]], columns: str
 ) -> DataFrame:
     """Run ``work`` on each group, whose size the caller must bound. It returns the columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(columns)
     # An explicit count keeps Spark from merging partitions that are small in bytes but not in work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -65,7 +77,7 @@ def map_texts(
     rows: DataFrame, column: str, work: Callable[[Any], Sequence[Any]], columns: str
 ) -> DataFrame:
     """Replace a text column by the ``columns`` that ``work`` returns for each of its values."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = arrow_schema(columns)
 
     def apply(batches: Batches) -> Batches:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,10 +24,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 
-# Once a worker's segments and their ids fill this many bytes, it forgets the later, rarer half.
+# Once a worker's segments and their ids fill this many bytes, it forgets the latest, rarest ones.
 MEMORY_BYTES = 24 * 2**20
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
 _SEGMENTS_PER_CALL = 4096
+_KNOWN_CHUNKS = 512
+_IDS = pa.list_(pa.uint32())
+_KNOWN = pa.schema({"segment": pa.binary(), "ids": _IDS})
 
 
 def token_pieces(
@@ -89,37 +93,43 @@ class SegmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _splits_at_word_ends(self._tokenizer)
-        self._known = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without added special tokens."""
-        while self._known.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._known, self._ids = (it[: len(it) // 2] for it in (self._known, self._ids))
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum([0, *map(len, texts)])
         is_cut = _word_ends(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        self._known = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._encode_new(self._known[known:])])
-        found = self._ids.take(coded.indices[known:])
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+        coded = segments.dictionary_encode()
+        found = self._ids_of(coded.dictionary).take(coded.indices)
         ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[cuts.searchsorted(text_ends)]
         return [ids[start:end].astype("<u4", copy=False) for start, end in pairwise(ends)]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each segment. Only the few segments asked for are put in a hash table."""
+        if self._known.nbytes > MEMORY_BYTES or self._known["ids"].num_chunks > _KNOWN_CHUNKS:
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) * 3 // 4], _KNOWN)
+        places = pc.index_in(self._known["segment"], distinct)
+        parts = self._known["ids"].filter(places.is_valid()).chunks
+        known = places.drop_null().to_numpy()
+        fresh = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
+        segments = distinct.take(fresh)
+        ids = pa.chunked_array([*self._encode_new(segments)], _IDS).combine_chunks()
+        self._known = pa.concat_tables([self._known, pa.table([segments, ids], schema=_KNOWN)])
+        return pa.concat_arrays([*parts, ids]).take(np.concatenate([known, fresh]).argsort())
+
     def _encode_new(self, segments: pa.Array) -> Iterator[pa.Array]:
         for start in range(0, len(segments), _SEGMENTS_PER_CALL):
             some = segments[start : start + _SEGMENTS_PER_CALL].to_pylist()
             texts = [segment.decode(errors="replace") for segment in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            yield pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]), flat)
+            yield pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
 @lru_cache(maxsize=1)
