@@ -10,20 +10,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_is_median, assert_same_rows, rows_of, settings
+from tests.support import assert_is_median, assert_same_rows, final_plan, rows_of, settings
 from waybill.model.tables import Calendar, Field, ForeignKey, Table
 from waybill.operators import daily, geometric_median, outliers, profiling
 from waybill.operators.additive_effects import additive_effects, residuals
 from waybill.operators.clustering import segment
 from waybill.operators.constraints import screen
 from waybill.operators.geometric_median import geometric_medians
-from waybill.operators.joins import carry_selection, skew_join
+from waybill.operators.joins import carry_selection, lookup_join, skew_join
 from waybill.operators.least_squares import least_squares
 from waybill.operators.quantiles import Distribution
 from waybill.operators.ranking import number_rows
 from waybill.operators.reshape import aggregate_scopes
 from waybill.plans.dimensions import dim_date
-from waybill.sources.scratch import small_table
+from waybill.sources.scratch import materialize, small_table
 
 OVERALL = {"all": ()}
 
@@ -246,6 +246,17 @@ def test_a_median_that_has_not_converged_is_an_error(spark, monkeypatch):
         geometric_medians(points, "k", "a", "b", max_points_per_task=0)
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (30_000, False)])
+def test_a_lookup_is_broadcast_by_its_size_in_memory_not_on_disk(spark, length, is_broadcast):
+    stored = materialize(spark.range(100).withColumn("zeros", F.array_repeat(F.lit(0), length)))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookup_join(spark.range(95, 105), stored, "id").select("id", F.size("zeros"))
+        assert ("Broadcast" in final_plan(joined)) == is_broadcast
+
+    assert_same_rows(joined, [(n, length) for n in range(95, 100)])
+
+
 def test_residuals_equal_those_of_least_squares(spark, random):
     sizes = {"shop": 40, "kind": 4, "flag": 2}
     levels = pd.DataFrame({name: random.integers(size, size=150) for name, size in sizes.items()})

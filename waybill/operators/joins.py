@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 _HASH = "_key_hash"
 
-# The most that ``lookup_join`` broadcasts.
-BROADCAST_ROWS = 500_000
-BROADCAST_FILE_BYTES = 8 * 2**20
+# The most that ``lookup_join`` broadcasts, as rows in memory.
+BROADCAST_BYTES = 16 * 2**20
+_ROW_OVERHEAD = 24
 
 
 def skew_join(
@@ -45,15 +46,31 @@ def lookup_join(
 ) -> DataFrame:
     """Join wide rows to a narrow stored table, leaving the rows where they are if that is safe.
 
-    The table is measured first. It is broadcast if both its rows and its files are within fixed
-    bounds, and goes through ``skew_join`` otherwise. The result is the same either way.
+    The table is broadcast only if it measures at most ``BROADCAST_BYTES``, and goes through
+    ``skew_join`` otherwise. Small files prove nothing, since Parquet can shrink rows a hundredfold.
     """
     file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if file_bytes <= BROADCAST_FILE_BYTES and stored.count() <= BROADCAST_ROWS:
+    row_bytes = F.sum(_bytes_of(F.struct("*"), stored.schema) + _ROW_OVERHEAD)
+    if file_bytes <= BROADCAST_BYTES and (stored.agg(row_bytes).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), on if isinstance(on, str) else list(on), how)
     return skew_join(rows, stored, on, how)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a Spark row."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        parts = F.aggregate(value, slot, lambda total, it: total + _bytes_of(it, kind.elementType))
+        return slot + F.zeroifnull(parts)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, AtomicType):
+        return slot
+    raise TypeError(f"can't measure a column of type {kind.simpleString()}")
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a boolean ``flag``: whether the row's values occur in ``keys``. Nulls never match."""
     found = keys.distinct().withColumn(flag, F.lit(True))
