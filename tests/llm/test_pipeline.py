@@ -9,12 +9,15 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import table, words
+from waybill.operators import joins
 from waybill.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_every_stages_decisions_reach_the_next(spark, chance, tmp_path):
+def test_every_stages_decisions_reach_the_next(spark, chance, tmp_path, monkeypatch):
+    # As in a huge corpus, no verdicts are small enough to be broadcast by hint.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     alphabets = {"aa": "abcdefg", "oo": "hiklmno"}
     langs = [*alphabets] * 30
     texts = [" ".join(words(chance, 100, alphabets[lang])) for lang in langs]
