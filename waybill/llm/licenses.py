@@ -40,11 +40,15 @@ class Banding:
         """The longest run of shingles that always lies within one window."""
         return self.window - self.stride + 1
 
-    def least_similarity(self, shingles: int, containment: float) -> float:
-        """The Jaccard similarity that some window and piece of a matching notice must reach."""
+    def least_overlap(self, shingles: int, containment: float) -> int:
+        """How many shingles some window must share with some piece of a matching notice."""
         kept = math.ceil(containment * shingles - 1e-9)
-        unbroken = min(math.ceil(kept / (shingles - kept + 1)), self.piece)
-        return unbroken / (self.window + min(self.piece, shingles) - unbroken)
+        return min(math.ceil(kept / (shingles - kept + 1)), self.piece)
+
+    def least_similarity(self, shingles: int, containment: float) -> float:
+        """The Jaccard similarity that this window and piece then reach."""
+        shared = self.least_overlap(shingles, containment)
+        return shared / (self.window + min(self.piece, shingles) - shared)
 
     def bands(self, notice_sizes: Iterable[int], containment: float) -> int:
         """The fewest bands for which ``1 - (1 - similarity ** rows) ** bands`` reaches recall."""
@@ -83,7 +87,8 @@ def find_licenses(
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     windows = _windows(texts, banding.window, banding.stride)
     keyed = _band_keys(windows, banding.window, bands, banding.rows)
-    candidates = _candidates(lookup_join(keyed, materialize(index), "key"), banding.window)
+    overlap = min((banding.least_overlap(size, min_containment) for size in sizes), default=1)
+    candidates = _candidates(lookup_join(keyed, materialize(index), "key"), banding.window, overlap)
     found = _verified(texts, lookup_join(candidates, wanted, "notice"), wanted, min_containment)
     return _best_per_stretch(found)
 
@@ -145,9 +150,15 @@ def _band_keys(windows: DataFrame, width: int, bands: int, rows: int) -> DataFra
     return banded.withColumn("key", F.xxhash64(*map(minimum, range(rows))))
 
 
-def _candidates(collisions: DataFrame, width: int) -> DataFrame:
-    """Where each retrieved notice would begin, if aligned on a shingle that the window shares."""
-    met = collisions.drop("key", "band").distinct().withColumn("window", _hashes(width))
+def _candidates(collisions: DataFrame, width: int, overlap: int) -> DataFrame:
+    """Where each retrieved notice would begin, if aligned on a shingle that the window shares.
+
+    A phrase such as "of the" collides everywhere. Collisions with less than the ``overlap`` that
+    the bands were made for are dropped before the shuffle.
+    """
+    held = (F.array_contains("piece", F.col(f"hash_{place}")) for place in range(width))
+    close = collisions.where(sum(F.when(it, 1).otherwise(0) for it in held) >= overlap)
+    met = close.drop("key", "band").distinct().withColumn("window", _hashes(width))
     shared = F.get(F.array_compact(F.array_intersect("window", "piece")), 0)
     in_text = F.col("start") + F.array_position("window", shared)
     in_notice = F.col("offset") + F.array_position("piece", shared)
