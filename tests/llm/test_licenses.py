@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import assert_runs_without_python, documents, table, words
 from tests.support import assert_same_rows
+from waybill.llm import licenses
 from waybill.llm.license_notices import NOTICES
 from waybill.llm.licenses import Banding, find_licenses
 
@@ -61,10 +62,23 @@ def test_odd_rows(spark, chance):
     reserved = (5, "LicenseRef-All-Rights-Reserved", 100_000)
     assert_same_rows(found, [(3, "MIT", 0), (3, "Apache-2.0", 5), reserved])
     assert find_licenses(docs.limit(0)).count() == 0
+    assert find_licenses(docs, {}).count() == 0
     with pytest.raises(ValueError, match="two words"):
         find_licenses(docs, {"short": ["MIT"]})
 
 
+def test_notices_too_many_to_broadcast_together_still_compete(spark, chance, monkeypatch, stored):
+    shared, apart = words(chance, 20), " ".join(words(chance, 12))
+    first, second = (" ".join([*shared, last]) for last in ("one", "two"))
+    monkeypatch.setattr(licenses, "MAX_INDEX_ROWS", 1)
+
+    notices = {"first": [first], "second": [second], "apart": [apart]}
+    found = find_licenses(documents(spark, [first, f"{second} {apart}"]), notices)
+
+    assert sum("containment" in frame.columns for frame in stored) == len(notices)
+    assert_same_rows(found.select("doc_id", "license"), [(0, "first"), (1, "second"), (1, "apart")])
+
+
 @pytest.mark.parametrize("banding", [Banding(), Banding(window=8, stride=4, rows=3, recall=0.99)])
 def test_the_bands_are_the_fewest_that_reach_the_recall(banding):
     sizes = range(1, 60)

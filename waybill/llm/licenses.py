@@ -3,6 +3,10 @@
 Every text is cut into overlapping windows of two-word shingles, and every notice into pieces short
 enough that a copy of one lies wholly in some window. Windows and pieces that share a MinHash band
 say where a notice may begin. The notice's shingles are then counted in that stretch of the text.
+
+Retrieval and counting happen in the task that reads a text, so only verified stretches are ever
+shuffled. They form one stage of generated code, in which a window refers to its text's shingles
+without copying them. A lambda function between the two would break that stage.
 """
 
 from __future__ import annotations
@@ -10,16 +14,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.columns import indices, let, matches, text_or_empty
 from waybill.llm.license_notices import NOTICES
-from waybill.operators.joins import lookup_join
+from waybill.operators.joins import union_all
 from waybill.sources.scratch import materialize, small_table
 
 MIN_CONTAINMENT = 0.8
+# The most band keys, besides those of one notice, that are broadcast. More take further scans.
+MAX_INDEX_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,23 +81,31 @@ def find_licenses(
     listed = [(name, text) for name, texts in sorted(notices.items()) for text in texts]
     numbered = [(number, *notice) for number, notice in enumerate(listed)]
     templates = small_table(docs.sparkSession, numbered, "notice int, license string, text string")
-    wanted = materialize(templates.select("notice", "license", _shingles().alias("wanted")))
-    sizes = [size for (size,) in wanted.select(F.size("wanted")).distinct().collect()]
+    templates = materialize(templates.select("notice", "license", _shingles().alias("shingles")))
+    sizes = [size for _, size in sorted(templates.select("notice", F.size("shingles")).collect())]
     if 0 in sizes:
         raise ValueError("a notice needs at least two words")
     bands = banding.bands(sizes, min_containment)
+    overlap = min((banding.least_overlap(size, min_containment) for size in sizes), default=1)
 
-    pieces = _windows(templates.select("notice", "text"), banding.piece, 1)
-    index = _band_keys(pieces, banding.piece, bands, banding.rows).select(
-        "key", "notice", F.col("start").alias("offset"), _hashes(banding.piece).alias("piece")
-    )
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _shingles().alias("shingles"))
     windows = _windows(texts, banding.window, banding.stride)
     keyed = _band_keys(windows, banding.window, bands, banding.rows)
-    overlap = min((banding.least_overlap(size, min_containment) for size in sizes), default=1)
-    candidates = _candidates(lookup_join(keyed, materialize(index), "key"), banding.window, overlap)
-    found = _verified(texts, lookup_join(candidates, wanted, "notice"), wanted, min_containment)
-    return _best_per_stretch(found)
+
+    def scan(numbers: list[int]) -> DataFrame:
+        sought = templates.where(F.col("notice").isin(numbers))
+        collisions = keyed.join(F.broadcast(_index(sought, banding, bands)), "key")
+        candidates = _candidates(collisions, banding.window, overlap)
+        return materialize(_verified(candidates, sought, min_containment))
+
+    return _best_per_stretch(union_all(map(scan, _notices_per_scan(sizes, bands))))
+
+
+def _notices_per_scan(sizes: Sequence[int], bands: int) -> list[list[int]]:
+    """The notices' numbers, in runs whose band keys may be broadcast together."""
+    keys_before = [0, *accumulate(size * bands for size in sizes)]
+    runs = groupby(range(len(sizes)), lambda number: keys_before[number] // MAX_INDEX_ROWS)
+    return [list(numbers) for _, numbers in runs] or [[]]
 
 
 def _words() -> Column:
@@ -112,91 +127,79 @@ def _hashes(width: int) -> Column:
 
 
 def _windows(texts: DataFrame, width: int, stride: int) -> DataFrame:
-    """Replace ``text`` by a row per window: its ``start``, and a column per shingle's hash.
+    """A row per window of the ``shingles``, with its ``start`` and a column per shingle's hash.
 
     Scalar columns keep the MinHash in generated code. Those past the end of the text are null.
     """
+    count = F.size("shingles")
+    starts = indices(F.least(count, F.greatest(count - width + stride, F.lit(1))), stride)
 
-    def cut(words: Column) -> Column:
-        shingles = F.size(words) - 1
-        starts = indices(F.least(shingles, F.greatest(shingles - width + stride, F.lit(1))), stride)
-
-        def window(at: Column) -> Column:
-            return F.struct(at.alias("start"), F.slice(words, at + 1, width + 1).alias("words"))
+    def hashed(place: int) -> Column:
+        shingle = F.get("shingles", F.col("start") + place)
+        return F.when(shingle.isNotNull(), F.xxhash64(shingle))
 
-        return F.transform(starts, window)
-
-    def shingle(place: int) -> Column:
-        first, second = F.get("words", place), F.get("words", place + 1)
-        return F.when(second.isNotNull(), F.xxhash64(first, second))
-
-    kept = texts.drop("text").columns
-    hashed = F.transform(_words(), lambda word: F.xxhash64(word))
-    windows = texts.select(*kept, F.inline(let(hashed, cut)))
-    hashes = (shingle(place).alias(f"hash_{place}") for place in range(width))
-    return windows.select(*kept, "start", *hashes)
+    windows = texts.withColumn("start", F.explode(starts))
+    return windows.withColumns({f"hash_{place}": hashed(place) for place in range(width)})
 
 
 def _band_keys(windows: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """A row per window and band, with the ``key`` of that band's MinHash values."""
+    hashes = [F.col(f"hash_{place}") for place in range(width)]
 
     def minimum(row: int) -> Column:
         seed = F.col("band").bitwiseOR(row << 16)
-        hashes = (F.col(f"hash_{place}") for place in range(width))
         permuted = (F.when(it.isNotNull(), F.xxhash64(seed, it)) for it in hashes)
         return F.least(*permuted, F.lit(None))
 
-    banded = windows.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    # What a generator names is computed before its loop: once per window, not once per band.
+    numbers = F.when(F.coalesce(*hashes).isNotNull(), F.lit(list(range(bands))))
+    banded = windows.withColumn("band", F.explode(numbers))
     return banded.withColumn("key", F.xxhash64(*map(minimum, range(rows))))
 
 
+def _index(notices: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """Store the band keys of the notices' pieces, with each ``piece`` and its ``offset``."""
+    pieces = _band_keys(_windows(notices, banding.piece, 1), banding.piece, bands, banding.rows)
+    offset, piece = F.col("start").alias("offset"), _hashes(banding.piece).alias("piece")
+    return materialize(pieces.select("key", "notice", offset, piece))
+
+
 def _candidates(collisions: DataFrame, width: int, overlap: int) -> DataFrame:
-    """Where each retrieved notice would begin, if aligned on a shingle that the window shares.
+    """Where each retrieved notice would ``begin``, if aligned on the first shingle that is shared.
 
     A phrase such as "of the" collides everywhere. Collisions with less than the ``overlap`` that
-    the bands were made for are dropped before the shuffle.
+    the bands were made for are dropped.
     """
-    held = (F.array_contains("piece", F.col(f"hash_{place}")) for place in range(width))
-    close = collisions.where(sum(F.when(it, 1).otherwise(0) for it in held) >= overlap)
-    met = close.drop("key", "band").distinct().withColumn("window", _hashes(width))
-    shared = F.get(F.array_compact(F.array_intersect("window", "piece")), 0)
-    in_text = F.col("start") + F.array_position("window", shared)
-    in_notice = F.col("offset") + F.array_position("piece", shared)
-    begin = (in_text - in_notice).cast("int").alias("begin")
-    return met.select("doc_id", "notice", begin).dropna().distinct()
-
-
-def _verified(
-    texts: DataFrame, candidates: DataFrame, wanted: DataFrame, min_containment: float
-) -> DataFrame:
+    places = [F.array_position("piece", F.col(f"hash_{place}")) - 1 for place in range(width)]
+    close = collisions.where(sum(F.when(it >= 0, 1).otherwise(0) for it in places) >= overlap)
+    shift = F.coalesce(*(F.when(it >= 0, in_window - it) for in_window, it in enumerate(places)))
+    begin = (F.col("start") + shift - F.col("offset")).cast("int")
+    return close.select("doc_id", "shingles", "notice", begin.alias("begin"))
+
+
+def _verified(candidates: DataFrame, notices: DataFrame, min_containment: float) -> DataFrame:
     """Count each candidate's shingles in its stretch, widened by the words that may be inserted."""
+    size = F.size(F.array_distinct("shingles")).alias("size")
+    wanted = notices.select("notice", "license", F.col("shingles").alias("wanted"), size)
     slack = F.floor(F.size("wanted") * (1 - min_containment) + 1e-9).cast("int")
     first = F.greatest(F.col("begin") - slack, F.lit(0))
-    count = F.col("begin") + F.size("wanted") + slack - first
-    stretch = F.struct("notice", first.alias("first"), count.alias("count"))
-    per_text = materialize(candidates.groupBy("doc_id").agg(F.collect_set(stretch).alias("places")))
-
-    def cut(shingles: Column) -> Column:
-        return F.transform(
-            "places",
-            lambda it: it.withField("seen", F.slice(shingles, it["first"] + 1, it["count"])),
-        )
-
-    retrieved = lookup_join(texts, per_text, "doc_id")
-    stretches = retrieved.select("doc_id", F.inline(let(_shingles(), cut)))
-    hits = F.array_compact(
-        F.transform("seen", lambda it, at: F.when(F.array_contains("wanted", it), at))
+    seen = F.slice("shingles", first + 1, F.col("begin") + F.size("wanted") + slack - first)
+    stretches = candidates.join(F.broadcast(wanted), "notice").select(
+        "doc_id", "license", "wanted", "size", first.alias("first"), seen.alias("seen")
     )
-    found, size = F.size(F.array_intersect("wanted", "seen")), F.size(F.array_distinct("wanted"))
-    measured = lookup_join(stretches, wanted, "notice").select(
+
+    found = F.size(F.array_intersect("wanted", "seen"))
+    containment = found / F.col("size")
+    hits = F.transform("seen", lambda it, at: F.when(F.array_contains("wanted", it), at))
+    verified = stretches.where(containment >= min_containment).distinct()
+    return verified.select(
         "doc_id",
         "license",
-        (found / size).alias("containment"),
+        containment.alias("containment"),
         (F.col("first") + F.array_min(hits)).alias("start_word"),
         (F.col("first") + F.array_max(hits) + 2).alias("end_word"),
-        (2 * found - size).alias("merit"),
+        (2 * found - F.col("size")).alias("merit"),
     )
-    return measured.where(F.col("containment") >= min_containment).distinct()
 
 
 def _best_per_stretch(found: DataFrame) -> DataFrame:
