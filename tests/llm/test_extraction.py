@@ -12,6 +12,7 @@ from tests.llm.support import table, words
 from tests.support import assert_same_rows, rows_of
 from waybill.llm.extraction.style_tree import extract_main_text, parse_pages, style_tree
 from waybill.llm.queries import page_texts, read_table
+from waybill.operators import joins
 
 PAGES = "page_id long, url string, html string"
 
@@ -45,7 +46,9 @@ def page(article: str, number: int) -> str:
     )
 
 
-def test_what_a_site_repeats_goes_and_its_articles_stay_whole(spark, chance):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0])
+def test_what_a_site_repeats_goes_and_its_articles_stay_whole(spark, chance, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     articles = [" ".join(words(chance, size)) for size in range(1, 13)]
     hosts = ["https://site.example", "HTTP://Site.Example:80"]
     rows = [(n, f"{hosts[n % 2]}/{n}", page(it, n)) for n, it in enumerate(articles)]
@@ -88,6 +91,14 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_text_that_the_markup_rules_out_is_never_stored(spark):
+    markup = "<nav>menu</nav><article>story</article><footer>legal</footer>"
+
+    parsed = parse_pages(table(spark, [(0, "//site", markup)], PAGES)).first()
+
+    assert [block.text for block in parsed.blocks] == ["story"] and len(parsed.nodes) == 4
+
+
 def test_entropy_is_taken_to_the_base_of_the_pages(spark):
     rows = [(n, "//s", f"<div>same</div><div>{n % 2}</div><div>{n}</div>") for n in range(4)]
     visits = parse_pages(table(spark, rows, PAGES)).select("site", F.inline("nodes"))

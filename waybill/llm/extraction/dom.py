@@ -66,7 +66,21 @@ class Role(IntEnum):
     ARTICLE = 3
 
 
-def parse_page(html: str | None) -> tuple[list[tuple], list[tuple[int, str]]]:
+class Container(NamedTuple):
+    """A node of one page's tree."""
+
+    path: int
+    label: int
+    parent: int
+    role: int
+    style: int
+    content: int | None
+    chars: int
+    link_chars: int
+    has_title: bool
+
+
+def parse_page(html: str | None) -> tuple[list[Container], list[tuple[int, str]]]:
     """The values of ``PAGE_COLUMNS``. Parents come before their children, blocks in page order.
 
     ``path`` hashes the labels from the root down, so it names the same container on a site's other
@@ -95,11 +109,11 @@ class _Node:
     texts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
-    def row(self) -> tuple:
+    def row(self) -> Container:
         content, chars = _hash(*self.texts) if self.texts else None, sum(map(len, self.texts))
         place = self.path, _hash(self.label), self.parent, int(self.role)
         links = min(self.link_chars, chars)
-        return *place, _hash(*self.layout), content, chars, links, "h1" in self.layout
+        return Container(*place, _hash(*self.layout), content, chars, links, "h1" in self.layout)
 
 
 class _Element(NamedTuple):

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from waybill.llm.extraction.dom import Role
+from waybill.llm.extraction.dom import Container, Role
 
 # The more layouts a container has across the site, the more their entropy counts.
 _ATTENUATION = 0.9
@@ -35,14 +35,17 @@ class Node(NamedTuple):
         return self.content_entropy * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
-def kept_nodes(nodes: Sequence[Node], threshold: float) -> list[int]:
-    """The numbers of the nodes whose own text belongs to the article.
+Tree = Sequence[Container] | Sequence[Node]
+
+
+def pruned_nodes(nodes: Sequence[Node], threshold: float) -> list[bool]:
+    """Whether each node has text of its own that the markup allows, but that is not the article's.
 
     Importance is measured against that of the page's main text, so an article that the site
     publishes many times still stays. Within the main text, only what most of the site's pages have
     at that place can be template.
     """
-    eligible = _allowed_by_markup(nodes)
+    eligible = allowed_by_markup(nodes)
     chars = [node.chars * allowed for node, allowed in zip(nodes, eligible, strict=True)]
     weights = [
         node.usual_chars * (node.content_importance + _LEAST_WEIGHT) if size else 0
@@ -56,13 +59,10 @@ def kept_nodes(nodes: Sequence[Node], threshold: float) -> list[int]:
 
     branches = zip(_composite_importance(nodes, chars), holds_main, spared, strict=True)
     removed = _handed_down(nodes, (value < least and not (a or b) for value, a, b in branches))
+    important = (node.content_importance >= least or it for node, it in zip(nodes, spared))
     return [
-        number
-        for number, node in enumerate(nodes)
-        if chars[number]
-        and in_story[number]
-        and not removed[number]
-        and (node.content_importance >= least or spared[number])
+        size > 0 and (is_removed or not inside or not matters)
+        for size, is_removed, inside, matters in zip(chars, removed, in_story, important)
     ]
 
 
@@ -97,7 +97,7 @@ def _composite_importance(nodes: Sequence[Node], chars: Sequence[int]) -> list[f
     return importance
 
 
-def _allowed_by_markup(nodes: Sequence[Node]) -> list[bool]:
+def allowed_by_markup(nodes: Tree) -> list[bool]:
     """Rule out what entropy can't: adverts and comments differ on every page, as articles do.
 
     A mark of furniture is void on a wrapper of the main element, or of the title and most text.
@@ -126,7 +126,7 @@ def _branch(nodes: Sequence[Node], top: int) -> list[bool]:
     return _handed_down(nodes, (number == top for number in range(len(nodes))))
 
 
-def _summed_up(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
+def _summed_up(nodes: Tree, values: Iterable[int]) -> list[int]:
     """Each node's value plus those of all nodes below it."""
     totals = list(values)
     for number in range(len(nodes) - 1, 0, -1):
@@ -134,7 +134,7 @@ def _summed_up(nodes: Sequence[Node], values: Iterable[int]) -> list[int]:
     return totals
 
 
-def _handed_down(nodes: Sequence[Node], flags: Iterable[bool]) -> list[bool]:
+def _handed_down(nodes: Tree, flags: Iterable[bool]) -> list[bool]:
     """Whether each node, or any above it, has the flag."""
     inherited = list(flags)
     for number in range(1, len(nodes)):

@@ -12,8 +12,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.llm.extraction.dom import PAGE_COLUMNS, parse_page
-from waybill.llm.extraction.pruning import Node, kept_nodes
+from waybill.llm.extraction.dom import PAGE_COLUMNS, Container, parse_page
+from waybill.llm.extraction.pruning import Node, allowed_by_markup, pruned_nodes
 from waybill.llm.tasks import Batches, map_batches, map_texts
 from waybill.operators.joins import lookup_join, skew_join
 from waybill.sources.scratch import materialize
@@ -51,20 +51,28 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
                 yield [some["site"], some["version"], [*map(flags, some["nodes"].to_pylist())]]
 
     def flags(tree: list[dict]) -> list[bool]:
-        nodes = [Node(*map(node.get, Node._fields)) for node in tree]
-        kept = set(kept_nodes(nodes, min_importance))
-        return [number in kept for number in range(len(nodes))]
+        return pruned_nodes([Node(*map(node.get, Node._fields)) for node in tree], min_importance)
 
-    columns = "site long, version long, stays array<boolean>"
-    verdicts = materialize(map_batches(trees, prune, columns))
-    blocks = F.filter("blocks", lambda block: F.col("stays")[block["node"]])
+    verdicts = map_batches(trees, prune, "site long, version long, pruned array<boolean>")
+    # Only pages that lose something need a row, and the fewer rows, the longer texts stay in place.
+    losses = materialize(verdicts.where(F.array_contains("pruned", True)))
+    blocks = F.filter("blocks", lambda block: ~F.col("pruned")[block["node"]].eqNullSafe(True))
     text = F.array_join(blocks["text"], "\n").alias("text")
-    return lookup_join(parsed, verdicts, ["site", "version"]).select("page_id", "url", text)
+    return lookup_join(parsed, losses, ["site", "version"], "left").select("page_id", "url", text)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's containers and blocks, its ``site``, and a ``version`` that equal pages share."""
-    parsed = map_texts(pages.select("page_id", "url", "html"), "html", parse_page, PAGE_COLUMNS)
+    """Each page's containers and blocks, its ``site``, and a ``version`` that equal pages share.
+
+    Blocks that the page's own markup rules out are left behind here. Their containers stay.
+    """
+
+    def read(html: str | None) -> tuple[list[Container], list[tuple[int, str]]]:
+        containers, blocks = parse_page(html)
+        allowed = allowed_by_markup(containers)
+        return containers, [(node, text) for node, text in blocks if allowed[node]]
+
+    parsed = map_texts(pages.select("page_id", "url", "html"), "html", read, PAGE_COLUMNS)
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("nodes"))
     return parsed.withColumns({"site": site, "version": F.xxhash64("nodes")})
