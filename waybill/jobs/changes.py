@@ -15,6 +15,7 @@ from waybill.model.exports import CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS,
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.operators.constraints import conform, rejected_rows, sound_rows
 from waybill.operators.joins import carry_selection
+from waybill.operators.sieve import candidates
 from waybill.plans.fact import fact_order_items, order_facts, screened_fact
 from waybill.plans.star import Star
 from waybill.sources.scratch import materialize, temporary_tables
@@ -76,11 +77,12 @@ def merge_fact(
     fact = FACT_ORDER_ITEMS
     orders = merge_orders(warehouse, changes)
     with temporary_tables(warehouse.spark):
-        # Storing the two small sides tells the planner their size, so that it can broadcast them
-        # past the customers and the items instead of shuffling those.
+        # Storing the two small sides tells the planner their size, so that it can broadcast them.
+        # If they are too large for that, only the changed orders' customers and items are shuffled.
         touched = materialize(carry_selection(_changed(orders), changes, _KEY))
-        order_half = materialize(order_facts(touched, star.staged(CUSTOMERS)))
-        items = star.staged(ORDER_ITEMS)
+        customers = candidates(star.staged(CUSTOMERS), touched, ["customer_id"])
+        order_half = materialize(order_facts(touched, customers))
+        items = candidates(star.staged(ORDER_ITEMS), order_half, _KEY)
         if checked:
             screened = screened_fact(items, order_half, warehouse.analytics.read)
             warehouse.rejected.merge(fact.name, _KEY, rejected_rows(screened), keys=touched)

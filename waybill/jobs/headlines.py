@@ -16,7 +16,8 @@ from waybill.jobs.changes import merge_fact
 from waybill.model.exports import ORDER_REVIEWS, ORDERS
 from waybill.model.tables import FACT_ORDER_ITEMS
 from waybill.model.views import MONTH_KEY, TALLY
-from waybill.operators.joins import carry_selection, skew_join
+from waybill.operators.joins import carry_selection
+from waybill.operators.sieve import candidates
 from waybill.plans.star import Star
 from waybill.plans.views import tally_by_order
 from waybill.warehouse import Warehouse
@@ -49,8 +50,8 @@ def apply_changes(warehouse: Warehouse, star: Star, changes: DataFrame) -> None:
 
     def months_of_changed_orders() -> set[int]:
         rows = warehouse.read(FACT_ORDER_ITEMS.name).select("order_id", MONTH_KEY)
-        months = carry_selection(rows, changes).select(MONTH_KEY).distinct()
-        return {month for (month,) in months.collect()}
+        changed = carry_selection(candidates(rows, changes, ["order_id"]), changes)
+        return {month for (month,) in changed.select(MONTH_KEY).distinct().collect()}
 
     left = months_of_changed_orders()
     merge_fact(warehouse, star, changes, checked=True)
@@ -61,15 +62,23 @@ def apply_changes(warehouse: Warehouse, star: Star, changes: DataFrame) -> None:
 
 
 def _monthly_sums(fact: DataFrame, reviews: DataFrame) -> DataFrame:
-    rated = skew_join(fact, tally_by_order(reviews), "order_id", "left")
-    return rated.groupBy(MONTH_KEY, "is_late").agg(
+    """Items are summed where they lie. Only a row per order is shuffled, to meet its reviews."""
+    groups = (MONTH_KEY, "is_late")
+    of_items = fact.groupBy(*groups).agg(
         measures.items(),
-        measures.orders(),
         measures.revenue(),
         *(F.sum(days).alias(f"{phase}_days") for phase, days in _PHASES.items()),
         *(F.count(days).alias(f"{phase}_items") for phase, days in _PHASES.items()),
-        *(F.sum(name).alias(name) for name in TALLY),
     )
+    baskets = fact.groupBy("order_id", *groups).agg(measures.items())
+    rated = baskets.join(tally_by_order(reviews), "order_id", "left")
+    of_orders = rated.groupBy(*groups).agg(
+        F.count("order_id").alias("orders"),
+        *(F.sum(F.col(name) * F.col("items")).alias(name) for name in TALLY),
+    )
+    both = of_items.unionByName(of_orders, allowMissingColumns=True)
+    sums = (F.max(name).alias(name) for name in both.columns if name not in groups)
+    return both.groupBy(*groups).agg(*sums)
 
 
 def _figures() -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.text import quoted
+from waybill.operators.sieve import sift_by_key
 from waybill.sources.files import Location, literal_path
 from waybill.sources.layout import Layout
 from waybill.sources.scratch import held
@@ -65,7 +66,9 @@ class Namespace:
         fresh = changes.where(~F.col(_HIDES_KEY))
         if key := list(version.key):
             hidden = changes.where(_HIDES_KEY).groupBy(key).agg(F.max(_WRITTEN).alias("_before"))
-            rows = rows.join(hidden, key, "left_anti").select(*map(quoted, rows.columns))
+            # Only the rows that a change may hide are joined, so the table is never shuffled whole.
+            doubtful, untouched = sift_by_key(rows, changes.where(_HIDES_KEY), key)
+            rows = untouched.unionByName(doubtful.join(hidden, key, "left_anti"))
             is_hidden = F.coalesce(F.col(_WRITTEN) < F.col("_before"), F.lit(False))
             fresh = fresh.join(hidden, key, "left").where(~is_hidden)
         return rows.union(fresh.select(*map(quoted, rows.columns)))
