@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, settings
 from waybill.jobs import changes, headlines, refresh
 from waybill.model import exports
-from waybill.model.tables import FACT_ORDER_ITEMS
+from waybill.model.tables import FACT_ORDER_ITEMS, Field, ForeignKey, Table
 from waybill.operators import sieve
+from waybill.operators.constraints import screen
 from waybill.plans.staging import stage
 from waybill.plans.star import Star
 from waybill.sources.scratch import small_table
@@ -119,3 +120,36 @@ def test_the_monthly_figures_shuffle_orders_and_not_items(warehouse, star, monke
     assert sum(moved) < ITEMS / 2
     figures = warehouse.dashboard.read(headlines.HEADLINES)
     assert_same_rows(figures.select("items", "orders"), [(ITEMS, ORDERS)] * 2)
+
+
+def test_a_refresh_does_not_shuffle_the_items_to_find_their_parents(warehouse, star, monkeypatch):
+    refresh.store_unchecked(warehouse, star, [table.name for table in refresh.FACT_PARENTS])
+    moved = watch_writes(monkeypatch)
+
+    report = refresh.refresh_fact(warehouse, star)
+
+    # To meet their orders, to count their keys and to reach their month's folder.
+    assert sum(moved) < 3.5 * ITEMS
+    assert_same_rows(report, [(FACT, ITEMS, ITEMS, 0)])
+
+
+@pytest.mark.parametrize("words", [sieve.SIEVE_WORDS, 1])
+def test_screening_is_exact_however_full_its_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    parent = Table("parent", ("id",), (Field("id", "bigint"),))
+    fields = tuple(Field(name, "bigint") for name in ("a", "b", "parent"))
+    table = Table("child", ("a", "b"), fields, (ForeignKey("parent", parent),))
+    verdicts = [
+        *((n, 0, n, 1, "no_parent:parent" if n % 2 else "") for n in range(600)),
+        (None, 1, 2, 1, ""),
+        (1, None, None, 3, ""),
+        (None, None, 2, 2, "shared_key"),
+        (None, None, 3, 1, "no_parent:parent shared_key"),
+    ]
+    rows = [row for *row, copies, _ in verdicts for _ in range(copies)]
+
+    built = small_table(spark, rows, "a long, b long, parent long")
+    screened = screen(built, table, lambda _: spark.range(0, 600, 2))
+
+    assert_same_rows(screened.rows, verdicts)
+    assert screened.built == len(rows)

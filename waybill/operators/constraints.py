@@ -15,9 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.model.tables import Field, Table
-from waybill.operators.joins import mark_matches, skew_join
+from waybill.model.tables import Field, ForeignKey, Table
+from waybill.operators.joins import mark_matches
 from waybill.operators.reshape import aggregate_records, records
+from waybill.operators.sieve import sift
 from waybill.sources.scratch import materialize
 
 Parents = Callable[[str], DataFrame]
@@ -63,16 +64,15 @@ def _found(column: str) -> str:
     return f"_found_{column}"
 
 
-def find_parents(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
-    """Look up those of the table's foreign keys that the rows have and that aren't looked up yet.
+def _parent_keys(foreign_key: ForeignKey, parents: Parents) -> DataFrame:
+    parent = foreign_key.parent
+    return parents(parent.name).select(*parent.key).toDF(foreign_key.column)
 
-    The checks do this themselves. For a table that is a join, it is cheaper done on its inputs.
-    """
+
+def find_parents(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+    """Mark, for each of the table's foreign keys, whether a row's value has a parent."""
     for foreign_key in table.foreign_keys:
-        column, parent = foreign_key.column, foreign_key.parent
-        if column in rows.columns and _found(column) not in rows.columns:
-            keys = parents(parent.name).select(*parent.key).toDF(column)
-            rows = mark_matches(rows, keys, _found(column))
+        rows = mark_matches(rows, _parent_keys(foreign_key, parents), _found(foreign_key.column))
     return rows
 
 
@@ -125,13 +125,44 @@ def bound_violations(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _row_faults(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+def _row_faults(rows: DataFrame, table: Table) -> DataFrame:
     """The conformed rows with the ``reasons`` that each has on its own."""
     tests = {f"null:{field.name}": test for field, test in _missing(table).items()}
     tests |= {f"too_large:{field.name}": test for field, test in _oversized(table).items()}
-    tests |= {f"no_parent:{column}": test for column, test in _orphaned(table).items()}
     reasons = F.concat_ws(" ", *(F.when(test, name) for name, test in tests.items()))
-    return conform(find_parents(rows, table, parents), table, reasons.alias("reasons"))
+    return conform(rows, table, reasons.alias("reasons"))
+
+
+def _doubts(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+    """Each key ``_hash`` that repeats, and each foreign key without a parent, with its hash."""
+    counts = rows.groupBy(F.xxhash64(*table.key).alias("_hash")).count()
+    doubts = counts.where(F.col("count") > 1).select("_hash")
+    for foreign_key in table.foreign_keys:
+        column = foreign_key.column
+        used = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        known = _parent_keys(foreign_key, parents).distinct().withColumn("_known", F.lit(True))
+        # Spark may move an anti join ahead of the distinct, and then shuffles a hot value's rows.
+        orphans = used.join(known, column, "left").where(F.col("_known").isNull())
+        hashed = orphans.select(column, F.xxhash64(column).alias("_hash"))
+        doubts = doubts.unionByName(hashed, allowMissingColumns=True)
+    return doubts
+
+
+def _judge(suspects: DataFrame, table: Table, doubts: DataFrame) -> DataFrame:
+    """Merge copies, then add the reasons that depend on other rows. A key's rows must all come."""
+
+    def blame(rows: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
+        reasons = F.trim(F.concat_ws(" ", "reasons", F.when(F.col("_blamed"), reason)))
+        return mark_matches(rows, keys, "_blamed").withColumn("reasons", reasons).drop("_blamed")
+
+    versions = suspects.groupBy(*table.columns, "reasons").agg(F.count("*").alias("copies"))
+    for column in (foreign_key.column for foreign_key in table.foreign_keys):
+        versions = blame(versions, doubts.select(column), f"no_parent:{column}")
+    # A struct is never null and its null fields equal each other, as null keys must here.
+    key = F.struct(*table.key).alias("_key")
+    versions = materialize(versions)
+    shared = versions.groupBy(*table.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return blame(versions.select("*", key), shared.select(key), "shared_key")
 
 
 def screen(rows: DataFrame, table: Table, parents: Parents) -> Screened:
@@ -141,25 +172,18 @@ def screen(rows: DataFrame, table: Table, parents: Parents) -> Screened:
     ``reasons``, the rules it breaks, separated by spaces and empty for a sound row:
     ``null:<column>``, ``too_large:<column>``, ``no_parent:<column>`` and ``shared_key``.
 
-    Repeated keys are found from the key columns alone, and only their rows are compared in full.
-    While they are few, Spark broadcasts them and the other rows are never shuffled. A window would
-    move every row, and put all versions of a hot key in one task.
+    Repeated keys and missing parents are found from the key columns alone. A sieve picks the rows
+    that may have one, and only those are shuffled and compared in full, however large the parents
+    are. A window would move every row, and put all versions of a hot key in one task.
     """
-    # A struct is never null and its null fields equal each other, as null keys must here.
-    keyed = materialize(_row_faults(rows, table, parents)).withColumn("_key", F.struct(*table.key))
-    counts = keyed.groupBy(*table.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    repeated = materialize(counts.select(F.struct(*table.key).alias("_key"), "_rows"))
-
-    single = skew_join(keyed, repeated, "_key", "left_anti").withColumn("copies", F.lit(1))
-    shared = F.when(F.col("copies") < F.col("_rows"), "shared_key")
-    versions = materialize(
-        skew_join(keyed, repeated, "_key")
-        .groupBy(*table.columns, "reasons", "_rows")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("reasons", F.trim(F.concat_ws(" ", "reasons", shared)))
-    )
+    stored = materialize(_row_faults(rows, table))
+    doubts = materialize(_doubts(stored, table, parents))
+    hashes = [F.xxhash64(*table.key), *(F.xxhash64(key.column) for key in table.foreign_keys)]
+    suspects, cleared = sift(stored, hashes, doubts.select("_hash"))
+
     columns = [*table.columns, "copies", "reasons"]
-    return Screened(single.select(columns).union(versions.select(columns)), keyed.count())
+    single = cleared.withColumn("copies", F.lit(1)).select(columns)
+    return Screened(single.union(_judge(suspects, table, doubts).select(columns)), stored.count())
 
 
 def sound_rows(screened: Screened) -> DataFrame:

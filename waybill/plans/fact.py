@@ -13,7 +13,7 @@ from waybill.functions import logistics
 from waybill.functions.times import date_key
 from waybill.model.exports import MONEY, ORDERS, PURCHASE
 from waybill.model.tables import FACT_ORDER_ITEMS
-from waybill.operators.constraints import Parents, Screened, find_parents, screen
+from waybill.operators.constraints import Parents, Screened, screen
 from waybill.operators.joins import skew_join
 
 
@@ -53,6 +53,8 @@ def fact_order_items(items: DataFrame, order_half: DataFrame) -> DataFrame:
 
 
 def screened_fact(items: DataFrame, order_half: DataFrame, parents: Parents) -> Screened:
-    """The ``screen`` of the fact. Each half finds its own parents, so no whole row is shuffled."""
-    halves = [find_parents(h, FACT_ORDER_ITEMS, parents) for h in (item_facts(items), order_half)]
-    return screen(skew_join(*halves, "order_id"), FACT_ORDER_ITEMS, parents)
+    """The ``screen`` of the fact.
+
+    It keeps all milestones, so what follows from them is derived after the joins, not shuffled.
+    """
+    return screen(with_delivery(fact_order_items(items, order_half)), FACT_ORDER_ITEMS, parents)
