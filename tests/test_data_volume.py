@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.java_gateway import JavaObject
@@ -69,9 +71,9 @@ def watch_writes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
     """A list that from now on gets the ``shuffled_rows`` behind each Parquet write."""
     moved, write = [], DataFrameWriter.parquet
 
-    def count_and_write(writer, path):
+    def count_and_write(writer, path, **options):
         moved.append(shuffled_rows(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
     return moved
@@ -153,3 +155,14 @@ def test_screening_is_exact_however_full_its_sieve(spark, monkeypatch, words):
 
     assert_same_rows(screened.rows, verdicts)
     assert screened.built == len(rows)
+
+
+def test_stored_changed_and_screened_ids_take_far_less_than_their_text(spark, warehouse):
+    ids = spark.range(0, ITEMS, 1, 1).selectExpr("md5(string(id)) AS k")
+    warehouse.staging.replace("t", ids)
+    warehouse.staging.append("t", ids, "again")
+    screened = screen(ids, Table("t", ("k",), (Field("k", "string"),)), warehouse.read)
+
+    for rows in (warehouse.staging.read("t"), screened.rows):
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert sum(file.stat().st_size for file in files) < 20 * rows.count()

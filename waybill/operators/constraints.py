@@ -19,6 +19,7 @@ from waybill.model.tables import Field, ForeignKey, Table
 from waybill.operators.joins import mark_matches
 from waybill.operators.reshape import aggregate_records, records
 from waybill.operators.sieve import sift
+from waybill.sources.files import TABLE_CODEC
 from waybill.sources.scratch import materialize
 
 Parents = Callable[[str], DataFrame]
@@ -160,7 +161,7 @@ def _judge(suspects: DataFrame, table: Table, doubts: DataFrame) -> DataFrame:
         versions = blame(versions, doubts.select(column), f"no_parent:{column}")
     # A struct is never null and its null fields equal each other, as null keys must here.
     key = F.struct(*table.key).alias("_key")
-    versions = materialize(versions)
+    versions = materialize(versions, codec=TABLE_CODEC)
     shared = versions.groupBy(*table.key).agg(F.count("*").alias("_rows")).where("_rows > 1")
     return blame(versions.select("*", key), shared.select(key), "shared_key")
 
@@ -176,7 +177,7 @@ def screen(rows: DataFrame, table: Table, parents: Parents) -> Screened:
     that may have one, and only those are shuffled and compared in full, however large the parents
     are. A window would move every row, and put all versions of a hot key in one task.
     """
-    stored = materialize(_row_faults(rows, table))
+    stored = materialize(_row_faults(rows, table), codec=TABLE_CODEC)
     doubts = materialize(_doubts(stored, table, parents))
     hashes = [F.xxhash64(*table.key), *(F.xxhash64(key.column) for key in table.foreign_keys)]
     suspects, cleared = sift(stored, hashes, doubts.select("_hash"))

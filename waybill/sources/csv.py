@@ -45,9 +45,9 @@ _QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"\G((?:{_QUOTED_TEXT})?[^,]*+),"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, codec: str | None = None) -> None:
     """Write a new folder of CSV pieces, with every value untrimmed and null as an empty field."""
-    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path)
+    rows.write.options(**_DIALECT, header=True, lineSep="\n").csv(path, compression=codec)
 
 
 def read_csv(

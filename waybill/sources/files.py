@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 16 * 2**30
 
+# The codec of warehouse tables. They are mostly random ids in text form, which Snappy can't shrink.
+TABLE_CODEC = "zstd"
+
 
 def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
     """A reader of arriving files. Spark's default would skip any a week older than the newest."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.files import Location
+from waybill.sources.files import TABLE_CODEC, Location
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Layout:
             rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
         options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = True
-        rows.write.options(**options).partitionBy(*folders).parquet(path)
+        rows.write.options(**options, compression=TABLE_CODEC).partitionBy(*folders).parquet(path)
         if folders and not Location(rows.sparkSession, path).entries():
             # Without rows there are no partitions, and the catalog view needs a file's schema.
             rows.limit(0).write.mode("append").parquet(path)

@@ -43,16 +43,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False, codec: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of it.
 
     This cuts the lineage like ``checkpoint()``. Unlike it, later steps can prune columns, and the
     planner knows the true size when it decides whether to broadcast. A ``lasting`` table outlives
-    the ``temporary_tables`` block that it is made in.
+    the ``temporary_tables`` block that it is made in. The ``codec`` defaults to the session's.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    writer = rows.write.option("compression", codec) if codec else rows.write
+    writer.parquet(path)
     if not lasting and (made := _temporary.get()) is not None:
         made.append(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

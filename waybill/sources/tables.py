@@ -125,7 +125,7 @@ class Namespace:
             self.compact(table)
         elif len(current.changes) >= MAX_CHANGE_FOLDERS:
             folder = versions.next_folder()
-            self._changes(table, current).write.parquet(versions.path(folder))
+            Layout().write(self._changes(table, current), versions.path(folder))
             self._publish(table, replace(current, changes=(folder,)))
 
     def superseded(self) -> list[str]:
@@ -170,7 +170,7 @@ class Namespace:
         if hidden is not None:
             hiding = hidden.withColumn(_HIDES_KEY, F.lit(True))
             changes = changes.unionByName(hiding, allowMissingColumns=True)
-        changes.withColumn(_WRITTEN, F.lit(folder)).write.parquet(versions.path(folder))
+        Layout().write(changes.withColumn(_WRITTEN, F.lit(folder)), versions.path(folder))
         self._publish(table, replace(current, changes=(*current.changes, folder), **facts))
 
     def _files(self, table: str, folders: Sequence[str]) -> str:
